@@ -117,5 +117,12 @@ def labor_catalog(figures: DataFrame, catalog: DataFrame, areas: DataFrame) -> D
     )
 
 
+def series_titles(catalog: DataFrame, areas: DataFrame) -> DataFrame:
+    """Each series with a known area, and whether its title contains that area's name."""
+    named = catalog.withColumn("code", area_code(F.col("id"))).join(areas, "code")
+    names_area = F.col("title").contains(F.col("text")).alias("names_area")
+    return named.select("id", "title", "text", names_area)
+
+
 def _total(name: str) -> Column:
     return F.sum(name).alias(name)

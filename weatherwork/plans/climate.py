@@ -4,7 +4,8 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherwork.functions.geo import CELL, POSITION, has_position, map_cell
+from weatherwork.functions.geo import POSITION, has_position, map_cell
+from weatherwork.operators.joins import lookup_join
 from weatherwork.operators.kmeans import DEFAULT_SEED, with_features
 from weatherwork.operators.moments import moments, pool, repeated, sample_deviation, times
 from weatherwork.operators.seasonal import BY_DAY, amplitude
@@ -49,12 +50,28 @@ def profiles(observations: DataFrame, members: DataFrame, keys: list[str]) -> Da
     )
 
 
-def grid_profiles(
-    observations: DataFrame, stations: DataFrame, degrees: int = PROFILE_CELL_DEGREES
-) -> DataFrame:
-    """The `profiles` of map cells."""
-    members = stations.where(has_position()).select("sid", *POSITION, *map_cell(degrees))
-    return profiles(observations, members, CELL)
+def supported_groups(observations: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
+    """The groups of `members` that have enough readings for a profile, and how many they have."""
+    counted = {"n_tmax": HIGH, "n_tmin": LOW, "n_prcp": RAIN}
+    return (
+        observations.where(is_measure(*counted.values()))
+        .groupBy("sid", "measure")
+        .count()
+        .join(members, "sid")
+        .groupBy(keys)
+        .agg(*(F.sum(only(measure, "count")).alias(name) for name, measure in counted.items()))
+        .where(enough_for_climate(*map(F.col, counted)))
+    )
+
+
+def tag_readings(observations: DataFrame, members: DataFrame) -> DataFrame:
+    """Each reading of the `members`, with its station's position and group."""
+    return lookup_join(observations.select("sid", "date", "measure", "value"), members, ["sid"])
+
+
+def grid_members(stations: DataFrame, degrees: int = PROFILE_CELL_DEGREES) -> DataFrame:
+    """The placed stations, grouped by map cell."""
+    return stations.where(has_position()).select("sid", *POSITION, *map_cell(degrees))
 
 
 def region_profiles(

@@ -27,10 +27,15 @@ MIN_SHARED_MONTHS = 6
 MIN_SPAN = 1e-9
 
 
+def located(zip_codes: DataFrame) -> DataFrame:
+    """The ZIP codes that have a latitude; the longitude may still be missing."""
+    return zip_codes.where(F.col("lat").isNotNull())
+
+
 def centroids(zip_codes: DataFrame) -> DataFrame:
-    """Each county at the mean position of its ZIP codes that have a latitude."""
+    """Each county at the mean position of its located ZIP codes."""
     return (
-        zip_codes.where(F.col("lat").isNotNull())
+        located(zip_codes)
         .groupBy(COUNTY)
         .agg(F.count("*").alias("n_zips"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
     )

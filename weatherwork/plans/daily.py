@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from weatherwork.functions.dates import date_of
 from weatherwork.operators.extremes import rows_at_maximum
-from weatherwork.operators.histogram import histogram
+from weatherwork.operators.histogram import bin_edges, histogram
 from weatherwork.operators.joins import lookup_join
+from weatherwork.operators.seasonal import BY_DAY, amplitude
 
 TEMPERATURES = ["tmax", "tmin", "tave"]
 
@@ -47,6 +48,24 @@ def hottest_days(days: DataFrame) -> DataFrame:
     return rows_at_maximum(days, "tmax")
 
 
+def first_hottest_day(days: DataFrame) -> DataFrame:
+    """The site, date and high of the earliest day that reached the highest high."""
+    highs = days.select("site", "year", "doy", "tmax")
+    return highs.orderBy(F.desc("tmax"), "year", "doy", "site").limit(1)
+
+
+def temperature_ranges(days: DataFrame) -> DataFrame:
+    """Each day's `high` and the `daily_range` down to its low."""
+    high = F.col("tmax")
+    daily_range = (high - F.col("tmin")).alias("daily_range")
+    return days.select("site", "year", "doy", high.alias("high"), daily_range)
+
+
+def by_precipitation(days: DataFrame) -> DataFrame:
+    """The days with known precipitation in its order, and then in the order of their records."""
+    return days.where(F.col("precip") >= 0).orderBy("precip", "site", "year", "doy")
+
+
 def record_high(days: DataFrame, per: list[str]) -> DataFrame:
     """Each group's highest high, how many days reached it, and the earliest of them."""
     # Ordering by one number instead of a struct lets Spark aggregate without sorting.
@@ -116,6 +135,20 @@ def high_histogram(days: DataFrame) -> DataFrame:
     return histogram(days, "tmax", LOWEST_HIGH, HIGHEST_HIGH, n_bins=HIGHEST_HIGH - LOWEST_HIGH)
 
 
+def high_bin_edges(days: DataFrame) -> DataFrame:
+    """One row per site and whole-degree `edge`, from below its lowest high to above its highest."""
+    edges = bin_edges(F.floor(F.min("tmax")), F.max("tmax"), width=1.0)
+    return days.groupBy("site").agg(edges.alias("edge")).withColumn("edge", F.explode("edge"))
+
+
+def seasonal_amplitudes(days: DataFrame) -> DataFrame:
+    """The sine and cosine weights of the annual curve of each site's highs, and its amplitude."""
+    doy, curve = F.col("doy"), F.col("curve")
+    fit = BY_DAY.fit(BY_DAY.moments(doy, F.col("tmax")), BY_DAY.positions(doy))
+    curves = days.groupBy("site").agg(fit.alias("curve"))
+    return curves.select("site", "curve.a", "curve.b", amplitude(curve).alias("amplitude"))
+
+
 def yearly_precipitation(days: DataFrame) -> DataFrame:
     """Each site's known rain and snow by year, with the days measured and the rainy ones."""
     return days.groupBy("site", "year").agg(

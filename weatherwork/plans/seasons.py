@@ -40,6 +40,12 @@ def with_harmonics(readings: DataFrame) -> DataFrame:
     return readings.withColumns({"doy": day, "doy_sin": sine, "doy_cos": cosine})
 
 
+def day_of_year_means(observations: DataFrame) -> DataFrame:
+    """The mean of all highs, and of all lows, on each day of the year."""
+    by_day = usable(observations, HIGH, LOW).groupBy("measure", F.dayofyear("date").alias("doy"))
+    return by_day.agg(F.count("*").alias("n_values"), F.avg("value").alias("mean_value"))
+
+
 def station_amplitudes(observations: DataFrame) -> DataFrame:
     """The curve and seasonal swing of each station's highs and of its lows."""
     return _station_curves(usable(observations, HIGH, LOW)).select(

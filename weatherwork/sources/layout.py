@@ -89,14 +89,21 @@ class Layout:
         self._fields = fields
         self._required = [field for field in fields if field.required]
 
+    def raw_fields(self, lines: DataFrame) -> DataFrame:
+        """The unconverted text of each line's fields, null where the line has too few."""
+        fields = (_raw(field).alias(field.name) for field in self._fields)
+        return self._with_fields(lines).select(*LINE_POSITION, *fields)
+
     def parse(self, lines: DataFrame) -> Parsed:
         """Read every line. Fields beyond the layout are ignored."""
-        n_fields = max(field.position for field in self._fields)
-        split = _evaluate_once(lines, {"fields": self._split(F.col("line"), n_fields)})
         values = {field.name: field.convert(_raw(field)) for field in self._fields}
-        typed = _evaluate_once(split, values)
+        typed = _evaluate_once(self._with_fields(lines), values)
         return Parsed(typed.withColumn("reason", self._reason()).drop("fields"), list(values))
 
+    def _with_fields(self, lines: DataFrame) -> DataFrame:
+        n_fields = max(field.position for field in self._fields)
+        return _evaluate_once(lines, {"fields": self._split(F.col("line"), n_fields)})
+
     def _reason(self) -> Column:
         needed = max((field.position for field in self._required), default=0)
         reason = F.when(F.size("fields") < needed, TOO_FEW_FIELDS)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weatherwork.sources.folder import Folder
+
 SCHEMAS = {
     "observations": (
         "sid string, date date, measure string, value double, received_at timestamp_ntz"
@@ -38,3 +40,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables of a data folder, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Run Spark SQL in which the stored tables of a data folder go by their names."""
+    folder = Folder(spark, data_dir)
+    for name in SCHEMAS:
+        if folder.exists(f"{name}.parquet"):
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return spark.sql(statement)

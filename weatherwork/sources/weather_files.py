@@ -46,24 +46,20 @@ DAILY_LAYOUT = Layout(
 )
 
 
-def parse_observations(lines: DataFrame, require_key: bool = False) -> Parsed:
-    """One reading per line that isn't blank; a bad field is null and spoils no other.
-
-    With `require_key`, lines that lack a station, a date or a measure are rejected.
-    """
-    layout = Layout(
+def observation_layout(require_key: bool = False) -> Layout:
+    """Comma-separated readings without a header. Flags and a time of day follow unread."""
+    return Layout(
         delimited(","),
         Field("sid", 1, non_empty, required=require_key),
         Field("date", 2, to_compact_date, required=require_key),
         Field("measure", 3, non_empty, required=require_key),
         Field("value", 4, to_number),
     )
-    return layout.parse(lines.where(~is_blank(F.col("line"))))
 
 
-def parse_stations(lines: DataFrame, require_elevation: bool = True) -> Parsed:
-    """Stations with a readable position and, if required, a readable elevation."""
-    layout = Layout(
+def station_layout(require_elevation: bool = True) -> Layout:
+    """Fixed-width stations without a header."""
+    return Layout(
         fixed_width(*STATION_RANGES),
         Field("sid", 1, as_written),
         Field("lat", 2, to_number, required=True),
@@ -71,7 +67,19 @@ def parse_stations(lines: DataFrame, require_elevation: bool = True) -> Parsed:
         Field("elev", 4, to_number, required=require_elevation),
         Field("name", 5, as_written),
     )
-    return layout.parse(lines)
+
+
+def parse_observations(lines: DataFrame, require_key: bool = False) -> Parsed:
+    """One reading per line that isn't blank; a bad field is null and spoils no other.
+
+    With `require_key`, lines that lack a station, a date or a measure are rejected.
+    """
+    return observation_layout(require_key).parse(lines.where(~is_blank(F.col("line"))))
+
+
+def parse_stations(lines: DataFrame, require_elevation: bool = True) -> Parsed:
+    """Stations with a readable position and, if required, a readable elevation."""
+    return station_layout(require_elevation).parse(lines)
 
 
 def parse_days(lines: DataFrame, header_marker: str | None = DAILY_HEADER) -> Parsed:
