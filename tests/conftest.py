@@ -5,8 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from tests.support import frame
+from weatherwork.jobs.output import Output
 from weatherwork.operators.joins import BROADCAST_SETTING
 from weatherwork.session import build_session, default_settings
+from weatherwork.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +39,40 @@ def no_broadcasts(spark):
     limits = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with default_settings(spark, limits):
         yield
+
+
+@pytest.fixture
+def table(spark):
+    """Build rows of a stored table; columns left off the end of a row are null."""
+    return lambda name, rows: frame(spark, SCHEMAS[name], rows)
+
+
+@pytest.fixture
+def stored(table, tmp_path):
+    """Add rows to a stored table on disk and return its path."""
+
+    def write(name: str, rows: list[tuple]) -> str:
+        path = str(tmp_path / f"{name}.parquet")
+        table(name, rows).coalesce(1).write.mode("append").parquet(path)
+        return path
+
+    return write
+
+
+@pytest.fixture
+def text_file(tmp_path):
+    """Write lines to a text file and return its path."""
+
+    def write(name: str, *lines: str) -> str:
+        path = tmp_path / name
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+        return str(path)
+
+    return write
+
+
+@pytest.fixture
+def out(spark, tmp_path):
+    """An empty output folder."""
+    return Output(spark, str(tmp_path / "out"))

@@ -1,16 +1,25 @@
-"""Comparing results with each other and with DuckDB."""
+"""Building small tables, and comparing results with each other and with DuckDB."""
 
 import math
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 TOLERANCE = 1e-7
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the given rows; columns left off the end of a row are null."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns), schema)
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """The same rows in any order, with floats equal up to rounding."""
     left, right = _sorted_rows(actual), _sorted_rows(expected)

@@ -17,11 +17,11 @@ class Output:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = path
+        self.path = path
 
     def table(self, name: str) -> VersionedTable:
         """The table of that name, whether or not it exists yet."""
-        return VersionedTable(self._spark, f"{self._path}/{name}")
+        return VersionedTable(self._spark, f"{self.path}/{name}")
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -39,7 +39,7 @@ class Output:
 
     def report_rejected(self) -> None:
         """Print how many lines were rejected and where to find them."""
-        print(f"{self.read(REJECTED).count()} rejected lines are in {self._path}/{REJECTED}")
+        print(f"{self.read(REJECTED).count()} rejected lines are in {self.path}/{REJECTED}")
 
 
 def preview(title: str, rows: DataFrame, n_rows: int = PREVIEW_ROWS) -> None:

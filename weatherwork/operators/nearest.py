@@ -49,8 +49,8 @@ def nearest_join(
         if most_sites <= LEAF_SITES:
             break
 
-    leaves = places.rows.select(*_cell(side), site_id, F.struct(*POSITION).alias("site"))
-    distance = _length(*(F.col(axis) - F.col("site")[axis] for axis in POSITION))
+    leaves = places.rows.select(*_cell(side), site_id, F.struct(*POSITION).alias("_at"))
+    distance = _length(*(F.col(axis) - F.col("_at")[axis] for axis in POSITION))
     return (
         Lookup(leaves, 2 * places.n_bytes)
         .join_to(open_cells, CELL)

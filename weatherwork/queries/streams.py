@@ -18,7 +18,7 @@ from weatherwork.workspace import new_folder
 def stream_load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a continuously loaded observation table holds, by date and measure."""
     job = ObservationIngest(spark, new_folder(spark, "ingest"))
-    return job.catch_up(line_feed(spark, table_path(data_dir, "observation_lines")))
+    return job.run(line_feed(spark, table_path(data_dir, "observation_lines")))
 
 
 STREAM_LOAD_OBSERVATIONS_SQL = f"""
@@ -48,7 +48,7 @@ def stream_station_mean_temperature(spark: SparkSession, data_dir: str) -> DataF
     """Each station's mean temperature, kept current through late readings and corrections."""
     stations = read_table(spark, data_dir, "stations")
     job = StationMeans(spark, new_folder(spark, "station-means"), stations)
-    return job.catch_up(_feed(spark, data_dir, "observations"))
+    return job.run(_feed(spark, data_dir, "observations"))
 
 
 STREAM_STATION_MEAN_TEMPERATURE_SQL = f"""
@@ -63,7 +63,7 @@ def stream_grid_weekly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly temperature and rain per five-degree cell, without readings over 30 days late."""
     stations = read_table(spark, data_dir, "stations")
     job = WeeklyGrid(spark, new_folder(spark, "weekly-grid"), stations)
-    return job.catch_up(_feed(spark, data_dir, "observations"))
+    return job.run(_feed(spark, data_dir, "observations"))
 
 
 STREAM_GRID_WEEKLY_WEATHER_SQL = f"""
@@ -97,7 +97,7 @@ def stream_latest_unemployment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' newest monthly unemployment rate, kept current as releases arrive."""
     catalog = read_table(spark, data_dir, "labor_series")
     job = RateBoard(spark, new_folder(spark, "rate-board"), catalog)
-    return job.catch_up(_feed(spark, data_dir, "labor_data"))
+    return job.run(_feed(spark, data_dir, "labor_data"))
 
 
 STREAM_LATEST_UNEMPLOYMENT_SQL = f"""

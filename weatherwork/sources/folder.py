@@ -20,6 +20,10 @@ class Folder:
         """Whether there is such an entry."""
         return self._files.exists(self._entry(name))
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to name a single file."""
+        return self._files.isFile(self._hadoop_path(self.path))
+
     def names_in(self, name: str) -> list[str]:
         """The sorted entries of a subfolder; none if it doesn't exist."""
         if not self.exists(name):

@@ -6,7 +6,7 @@ lines of many files in these three columns. Labour archives mix file kinds and
 tell them apart in a fourth column, `kind`.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weatherwork.sources.tables import table_path
@@ -37,6 +37,13 @@ def read_archive(
     return read_lines(spark, table_path(data_dir, name), kind)
 
 
+def source_file_name() -> Column:
+    """`file_name` for the rows of a file scan. Spark gives it percent-encoded."""
+    name = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name).alias("file_name")
+
+
 def _read_text(spark: SparkSession, path: str) -> DataFrame:
     """Number the lines of text files without passing a whole file through one task.
 
@@ -46,7 +53,7 @@ def _read_text(spark: SparkSession, path: str) -> DataFrame:
     _pin_file_splits(spark)
     lines = spark.read.text(path).select(
         "_metadata.file_path",
-        "_metadata.file_name",
+        source_file_name(),
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),

@@ -1,13 +1,11 @@
 """Streaming sources: growing folders, and stored history replayed in order of arrival."""
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from weatherwork.sources.folder import Folder
-from weatherwork.sources.lines import LINE_SCHEMA, is_archive
+from weatherwork.sources.lines import LINE_SCHEMA, is_archive, source_file_name
 from weatherwork.sources.tables import SCHEMAS
 from weatherwork.streaming.job import StreamJob
 from weatherwork.workspace import new_folder
@@ -20,16 +18,16 @@ MIN_DELIVERIES = 3
 
 def table_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet files of a stored table as they land, in no particular order of rows."""
-    return _paced(spark).schema(SCHEMAS[name]).parquet(_as_pattern(path))
+    return _paced(spark).schema(SCHEMAS[name]).parquet(_streamable(spark, path))
 
 
 def line_feed(spark: SparkSession, path: str) -> DataFrame:
     """The lines of text files, or of a line archive, as they land. Text has no `line_no`."""
     if is_archive(path):
-        return _paced(spark).schema(LINE_SCHEMA).parquet(_as_pattern(path))
-    text = _paced(spark).text(_as_pattern(path))
+        return _paced(spark).schema(LINE_SCHEMA).parquet(_streamable(spark, path))
+    text = _paced(spark).text(_streamable(spark, path))
     return text.select(
-        "_metadata.file_name", F.lit(None).cast("long").alias("line_no"), text.value.alias("line")
+        source_file_name(), F.lit(None).cast("long").alias("line_no"), text.value.alias("line")
     )
 
 
@@ -63,7 +61,7 @@ def replay(history: DataFrame, job: StreamJob, min_deliveries: int = MIN_DELIVER
     for number in range(n_deliveries):
         if folder.exists(f"waiting/delivery={number}"):
             folder.rename(f"waiting/delivery={number}", f"landed/{number}")
-            job.catch_up(feed)
+            job.start(feed).awaitTermination()
     return job.result()
 
 
@@ -72,6 +70,6 @@ def _paced(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxBytesPerTrigger", n_bytes)
 
 
-def _as_pattern(path: str) -> str:
-    """The path as a glob, the only form in which a stream may read a single file."""
-    return re.sub(r"(\w)/*$", r"[\1]", path)
+def _streamable(spark: SparkSession, path: str) -> str:
+    """The path, turned into a glob if it names a single file, which a stream can't read."""
+    return f"{path[:-1]}[{path[-1]}]" if Folder(spark, path).is_file() else path

@@ -39,13 +39,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
-    def start(self, feed: DataFrame, interval: str = "1 minute") -> StreamingQuery:
-        """Follow the feed until stopped, with a batch every `interval`."""
-        return self._start(self.writer(feed).trigger(processingTime=interval))
+    def start(self, feed: DataFrame, every: str = "") -> StreamingQuery:
+        """Start on the feed, with a batch `every` interval such as "1 minute".
 
-    def catch_up(self, feed: DataFrame) -> DataFrame:
-        """Process all that has arrived since the last run, stop, and return the `result`."""
-        self._start(self.writer(feed).trigger(availableNow=True)).awaitTermination()
+        Without an interval the job takes what has arrived since its last run and stops.
+        """
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.writer(feed).trigger(**trigger)
+        with default_settings(self.spark, STATE_SETTINGS):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+
+    def run(self, feed: DataFrame, every: str = "") -> DataFrame:
+        """`start` the job, wait until it stops, and return its `result`."""
+        self.start(feed, every).awaitTermination()
         return self.result()
 
     def table(self, name: str) -> VersionedTable:
@@ -61,10 +67,6 @@ class StreamJob(ABC):
         paths = [f"{self.folder}/{name}"] if Folder(self.spark, self.folder).exists(name) else []
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        with default_settings(self.spark, STATE_SETTINGS):
-            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
-
 
 def is_new_batch(table: VersionedTable, batch_id: int) -> bool:
     """Whether the table, whose commits note their `batch_id`, still lacks this batch.
