@@ -34,14 +34,11 @@ def test_curves_match_least_squares(spark, pooled):
         expected.append((name, *(least_squares(days, values) if name in DAYS else [None] * 4)))
     points = frame(spark, "name string, part int, day int, y double", rows)
 
-    day, m, days = F.col("day"), F.col("m"), F.col("days")
-    sums = points.groupBy(["name", "part"] if pooled else ["name"]).agg(
-        BY_DAY.moments(day, F.col("y")).alias("m"), BY_DAY.positions(day).alias("days")
-    )
+    sums = BY_DAY.sums(points, ["name", "part"] if pooled else ["name"], F.col("day"), F.col("y"))
     if pooled:
-        sums = pool(sums, ["name"], ["m"], BY_DAY.merge_positions(days).alias("days"))
-    fits = sums.withColumn("curve", BY_DAY.fit(m, days))
-    assert_same_rows(fits.select("name", "curve.*", plane_rmse(F.col("curve"), m)), expected)
+        sums = pool(sums, ["name"], ["m"], BY_DAY.merge_steps(F.col("steps")).alias("steps"))
+    rmse = plane_rmse(F.col("curve"), F.col("m"))
+    assert_same_rows(BY_DAY.with_curve(sums).select("name", "curve.*", rmse), expected)
 
 
 def test_pooled_deviations_survive_a_large_offset_and_are_zero_for_equal_values(spark):

@@ -1,5 +1,8 @@
 """Cutting text and reading typed values from it. Unreadable text gives null, never an error."""
 
+import math
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +16,8 @@ COMPACT_DATE_PATTERN = r"^(?!0000)[0-9]{8}\z"
 def to_number(text: Column) -> Column:
     """A finite double from plain decimal text."""
     number = text.try_cast("double")
-    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(number) < float("inf")), number)
+    is_finite = (F.octet_length(text) <= sys.float_info.max_10_exp) | (F.abs(number) < math.inf)
+    return F.when(text.rlike(NUMBER_PATTERN) & is_finite, number)
 
 
 def to_number_or(text: Column, default: float) -> Column:

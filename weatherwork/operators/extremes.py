@@ -39,8 +39,17 @@ def current_value(among: Column | None = None) -> Column:
     return F.max(version if among is None else F.when(among, version))["value"]
 
 
+def per_key(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    """Group by `keys` for aggregates over structs, such as `current_value`.
+
+    Spark sorts the rows for these. A leading hash of the keys settles nearly every
+    comparison at once, where ids that begin alike would be compared in full.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+
+
 def last_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Each key's last row in ascending `order`, reduced before the shuffle."""
     others = [name for name in rows.columns if name not in keys + order]
-    last = rows.groupBy(keys).agg(F.max(F.struct(*order, *others)).alias("last"))
+    last = per_key(rows, keys, F.max(F.struct(*order, *others)).alias("last"))
     return last.select(*keys, "last.*").select(rows.columns)

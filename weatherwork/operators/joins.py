@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, StringType, StructType
 
+from weatherwork.session import shuffle_partitions
 from weatherwork.workspace import checkpoint_measured
 
 BROADCAST_SETTING = "spark.weatherwork.maxBroadcastBytes"
@@ -15,6 +16,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 LOOKUP_BAND_ROWS = 1_000_000
 PAIRING_BAND_ROWS = 2_000
 MAX_BANDS = 10_000
+# Crowded keys are found in a sample with this many rows per band.
+SAMPLED_PER_BAND = 20
 
 
 @dataclass(frozen=True)
@@ -68,7 +71,7 @@ def tiled_join(
     crowded = F.broadcast(bands.rows) if bands.fits_broadcast else bands.rows
     tile = [*keys, "left_band", "right_band"]
     # A fixed count keeps Spark from merging tiles, whose inputs are small but outputs large.
-    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(left.sparkSession)
     left_tiles = _deal(left, crowded, keys, "left", "right").repartition(n_tasks, *tile)
     right_tiles = _deal(right, crowded, keys, "right", "left").repartition(n_tasks, *tile)
     return left_tiles.join(right_tiles, tile).drop("left_band", "right_band")
@@ -99,14 +102,20 @@ def _layout(struct: StructType, prefix: str) -> tuple[int, list[str]]:
 def _bands_of_crowded_keys(
     left: DataFrame, right: DataFrame, keys: list[str], band_rows: int
 ) -> Lookup:
-    def bands(on_side: Column) -> Column:
-        return F.least(F.ceil(F.count_if(on_side) / band_rows), F.lit(MAX_BANDS)).cast("int")
+    """How many bands each crowded key needs. The estimate affects balance, never the result."""
 
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(
-        right.select(*keys, F.lit(False))
-    )
-    counted = sides.dropna(subset=keys).groupBy(keys).agg(
-        bands(F.col("is_left")).alias("left_bands"), bands(~F.col("is_left")).alias("right_bands")
+    def bands(on_side: Column) -> Column:
+        return F.least(F.ceil(F.count_if(on_side) / sampled_per_band), F.lit(MAX_BANDS)).cast("int")
+
+    sampled_per_band = min(SAMPLED_PER_BAND, band_rows)
+    is_left = F.col("is_left")
+    counted = (
+        left.select(*keys, F.lit(True).alias("is_left"))
+        .union(right.select(*keys, F.lit(False)))
+        .dropna(subset=keys)
+        .sample(fraction=sampled_per_band / band_rows, seed=0)
+        .groupBy(keys)
+        .agg(bands(is_left).alias("left_bands"), bands(~is_left).alias("right_bands"))
     )
     return Lookup.measure(counted.where(F.greatest("left_bands", "right_bands") > 1))
 

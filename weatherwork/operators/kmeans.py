@@ -1,11 +1,12 @@
 """K-means on map positions, with Euclidean distance on raw degrees.
 
-MLlib chooses the starting centres. The passes that refine them are Spark jobs of
-their own, for two reasons: MLlib's estimator can't start from given centres, and
-it tries every centre for every point, where on a map all but a few of some
-thousand centres can be ruled out. A pass shuffles one row per task and cluster.
+Each pass is a Spark job that shuffles one row per task and cluster. MLlib's
+estimator isn't used here: it can't start from given centres, and it tries every
+centre for every point, where on a map all but a few of some thousand centres can
+be ruled out.
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,8 +15,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,13 +29,13 @@ cloudpickle.register_pickle_by_value(nearest_centre)
 
 DEFAULT_SEED = 42
 # Centres travel with every task, so their number is bounded.
-MAX_CENTRES = 1_000_000
+MAX_CENTRES = 100_000
 # A fit ends when moving the centres again would save less than this share of the cost.
 SETTLED_GAIN = 0.005
 MAX_PASSES = 200
-# Starting centres are chosen among at least this many grid cells per centre.
-SEED_CELLS_PER_CENTRE = 4
-SEED_GRID_SIDE = 256
+# Starting centres are chosen among at most this many grid cells per centre.
+SEED_CELLS_PER_CENTRE = 16
+MIN_SEED_CELLS = 4096
 
 LABEL_SCHEMA = "cluster int, centre_lat double, centre_lon double"
 TOTALS_SCHEMA = "cluster int, weight double, north double, east double, cost double"
@@ -102,25 +101,21 @@ class Positions:
     def _starting_centres(self, k: int, seed: int) -> np.ndarray:
         if self.count <= k:
             return coordinates(fetch_centres(self.rows, POSITION))
-        n_tasks = self.rows.sparkSession.sparkContext.defaultParallelism
-        points = self._summary(k).repartition(n_tasks, *POSITION).sortWithinPartitions(POSITION)
-        model = KMeans(k=k, seed=seed, maxIter=0, weightCol="weight").fit(with_features(points))
-        return np.unique(model.clusterCenters(), axis=0).T
-
-    def _summary(self, k: int) -> DataFrame:
-        """All the positions, merged on a grid just fine enough to choose `k` centres from."""
-        wanted = SEED_CELLS_PER_CENTRE * k
-        if self.count <= max(wanted, SEED_GRID_SIDE**2):
-            return self.rows
-        side, weight = self.extent / SEED_GRID_SIDE, F.sum("weight")
+        cells = self._grid_summary(max(SEED_CELLS_PER_CENTRE * k, MIN_SEED_CELLS))
+        return _spread_out(coordinates(cells), cells["weight"].to_numpy(), k, seed)
+
+    def _grid_summary(self, max_cells: int) -> pa.Table:
+        """All the positions, merged on about the finest grid that has at most `max_cells`."""
+        weight = F.sum("weight")
         means = [(F.sum(F.col(axis) * F.col("weight")) / weight).alias(axis) for axis in POSITION]
+        # Sides are powers of two, so grids nest and halving one at most quadruples the cells.
+        side = 2.0 ** math.ceil(math.log2(self.extent / (math.isqrt(max_cells) - 1)))
         while True:
-            cells = self.rows.groupBy(*(F.rint(F.col(axis) / side) for axis in POSITION))
-            cells = cells.agg(*means, weight.alias("weight")).select(*POSITION, "weight")
-            cells, measured = checkpoint_measured(cells, count=F.count("*"))
-            if measured["count"] >= wanted:
-                return cells
-            side /= 4
+            corners = (F.col(axis) - F.pmod(axis, F.lit(side)) for axis in POSITION)
+            cells = self.rows.groupBy(*corners).agg(*means, weight.alias("weight")).toArrow()
+            if len(cells) == self.count or 4 * len(cells) > max_cells:
+                return cells.sort_by([(corner, "ascending") for corner in cells.column_names[:2]])
+            side /= 2 ** int(math.log2(max_cells / len(cells)) / 2)
 
 
 @contextmanager
@@ -165,6 +160,14 @@ def fetch_centres(centres: DataFrame, order: list[str]) -> pa.Table:
     return fetched.sort_by([(name, "ascending") for name in order])
 
 
-def with_features(rows: DataFrame, columns: list[str] = POSITION) -> DataFrame:
-    """Add `features`, the given non-null columns as an MLlib vector."""
-    return VectorAssembler(inputCols=columns, outputCol="features").transform(rows)
+def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Draw `k` points, favouring those far from the ones drawn before (k-means++)."""
+    lat, lon = points
+    chosen, odds, gaps = [], weights, np.inf
+    for draw in np.random.default_rng(seed).random(k):
+        totals = np.cumsum(odds)
+        index = np.searchsorted(totals, draw * totals[-1])
+        chosen.append(index)
+        gaps = np.minimum(gaps, np.square(lat - lat[index]) + np.square(lon - lon[index]))
+        odds = weights * gaps
+    return points[:, chosen]

@@ -6,9 +6,7 @@ of any size is reduced before the shuffle, and one aggregation fits a regression
 to every group. A variable that never changes has a variance of exactly 0.
 """
 
-from functools import reduce
 from itertools import combinations, combinations_with_replacement
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +18,9 @@ from weatherwork.workspace import checkpoint
 NOISE = 1e-12
 
 
-def moments(**variables: Column) -> Column:
-    """An aggregate: the moments of the rows in which no variable is null."""
-    complete = reduce(and_, (column.isNotNull() for column in variables.values()))
-    values = {name: F.when(complete, column) for name, column in variables.items()}
-    fields = [F.count_if(complete).alias("n")]
+def moments(**values: Column) -> Column:
+    """An aggregate: the moments of the named variables, which must be null on the same rows."""
+    fields = [F.count(next(iter(values.values()))).alias("n")]
     for name, value in values.items():
         lowest = F.min(value)
         constant = lowest == F.max(value)

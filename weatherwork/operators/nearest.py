@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from weatherwork.functions.geo import POSITION
 from weatherwork.operators.joins import Lookup, total_bytes
+from weatherwork.session import shuffle_partitions
 from weatherwork.workspace import checkpoint_measured
 
 # Each grid cuts the side of a cell in this many parts. Powers of two keep the cuts exact.
@@ -39,7 +40,9 @@ def nearest_join(
     per_point = Window.partitionBy(points.columns)
 
     quadrants = F.array(F.lit(-1).cast("long"), F.lit(0).cast("long"))
-    open_cells = points.withColumn("row", F.explode(quadrants))
+    # A fixed count keeps Spark from merging partitions that are small but much work.
+    open_cells = points.repartition(shuffle_partitions(points.sparkSession), *points.columns)
+    open_cells = open_cells.withColumn("row", F.explode(quadrants))
     open_cells = open_cells.withColumn("column", F.explode(quadrants))
     for _ in range(MAX_GRIDS):
         grid, most_sites = _finer_grid(places.rows, side)

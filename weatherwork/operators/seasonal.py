@@ -1,58 +1,71 @@
 """Annual curves, value = a*sin(t) + b*cos(t) + c, fitted to every group in one aggregation.
 
-A *position* is a whole step of the cycle, such as a day of the year or a month.
-A curve is determined exactly when its values fall on three or more positions.
-That is decided by counting them, as no threshold on the determinant can tell
-three neighbouring days from two days and rounding noise.
+A *step* is a whole position in the year, such as a day or a month. A curve is
+determined exactly when its values fall on three or more steps. That is decided by
+counting them, as no threshold on the determinant can tell three neighbouring days
+from two days and rounding noise.
 """
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weatherwork.functions.bits import WORD_BITS, bit_mask, bit_word
 from weatherwork.functions.dates import DAYS_PER_YEAR, MONTHS_PER_YEAR, harmonics
 from weatherwork.operators.moments import fit_plane, moments
 
-MIN_POSITIONS = 3
-WORD_BITS = 64
+MIN_STEPS = 3
 
 
 @dataclass(frozen=True)
 class Cycle:
-    """A year divided into `period` positions."""
+    """A year divided into `period` steps."""
 
     period: int
 
-    def moments(self, position: Column, value: Column) -> Column:
-        """An aggregate: the moments from which a curve and its errors follow."""
-        sine, cosine = harmonics(position, self.period)
-        return moments(u=sine, v=cosine, y=value)
-
-    def positions(self, position: Column) -> Column:
-        """An aggregate: the non-null positions seen, as an array of bit masks of fixed size."""
-        bit = F.pmod(position, F.lit(self.period))
-        word = (bit / WORD_BITS).cast("int")
-        mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % WORD_BITS)
-        return F.array(*(F.bit_or(F.when(word == index, mask)) for index in self._words))
-
-    def merge_positions(self, positions: Column) -> Column:
-        """An aggregate: the union of sets of positions."""
-        return F.array(*(F.bit_or(positions[index]) for index in self._words))
-
-    def is_determined(self, positions: Column) -> Column:
-        """Whether values on these positions fix a single best curve."""
-        counts = (F.coalesce(F.bit_count(positions[index]), F.lit(0)) for index in self._words)
-        return sum(counts) >= MIN_POSITIONS
-
-    def fit(self, m: Column, positions: Column) -> Column:
+    def sums(
+        self, rows: DataFrame, keys: list[str], step: Column, value: Column, *others: Column
+    ) -> DataFrame:
+        """Reduce each group to what its curve follows from, and any `others` aggregates.
+
+        That is the moments `m` and the set of `steps`, both of a fixed size and both
+        over the rows that have a step and a value.
+        """
+        used = F.col("step")
+        sine, cosine = harmonics(used, self.period)
+        terms = rows.withColumn(
+            "step", F.when(value.isNotNull(), F.pmod(step, F.lit(self.period)))
+        ).withColumns({"u": sine, "v": cosine, "y": F.when(used.isNotNull(), value)})
+        word, mask = bit_word(used), bit_mask(used)
+        return terms.groupBy(keys).agg(
+            moments(u=F.col("u"), v=F.col("v"), y=F.col("y")).alias("m"),
+            F.array(*(F.bit_or(F.when(word == index, mask)) for index in self._words)).alias("steps"),
+            *others,
+        )
+
+    def merge_steps(self, steps: Column) -> Column:
+        """An aggregate: the union of sets of steps."""
+        return F.array(*(F.bit_or(steps[index]) for index in self._words))
+
+    def is_determined(self, steps: Column) -> Column:
+        """Whether values on these steps fix a single best curve."""
+        counts = (F.coalesce(F.bit_count(steps[index]), F.lit(0)) for index in self._words)
+        return sum(counts) >= MIN_STEPS
+
+    def fit(self, m: Column, steps: Column) -> Column:
         """The least-squares curve as a struct (a, b, c); null if it isn't determined."""
-        return F.when(self.is_determined(positions), fit_plane(m))
+        return F.when(self.is_determined(steps), fit_plane(m))
+
+    def with_curve(self, sums: DataFrame) -> DataFrame:
+        """Add `n_values` and the fitted `curve` to groups that have their `sums`."""
+        curve = self.fit(F.col("m"), F.col("steps"))
+        return sums.withColumns({"n_values": F.col("m.n"), "curve": curve})
 
-    def value_at(self, curve: Column, position: Column) -> Column:
-        """The curve's value at a position."""
-        sine, cosine = harmonics(position, self.period)
+    def value_at(self, curve: Column, step: Column) -> Column:
+        """The curve's value at a step."""
+        sine, cosine = harmonics(step, self.period)
         return curve["a"] * sine + curve["b"] * cosine + curve["c"]
 
     @property

@@ -3,16 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weatherwork.functions.bits import bit_mask, bit_word
 from weatherwork.functions.series import area_code
+from weatherwork.operators.joins import lookup_join
 from weatherwork.plans.readings import (
     HIGH,
     LOW,
     RAIN,
     READING_KEY,
-    STATION_DAY,
     enough_for_climate,
     has_key,
     is_measure,
+    only,
 )
 from weatherwork.sources.layout import MISSING_VALUE, TOO_FEW_FIELDS, UNREADABLE
 from weatherwork.sources.weather_files import DAILY_HEADER, DAILY_LAYOUT
@@ -33,27 +35,34 @@ def daily_files(lines: DataFrame) -> DataFrame:
         "n_kept": kept,
         "n_unknown_precip": kept & (F.col("precip") < 0),
     }
-    by_day = (
+    doy = F.when(kept, F.col("doy"))
+    stretches = (
         DAILY_LAYOUT.parse(lines)
         .lines.withColumn(
             "reason", F.when(F.col("line").contains(DAILY_HEADER), HEADER).otherwise(reason)
         )
-        .groupBy("file_name", *(F.when(kept, F.col(name)).alias(name) for name in ("year", "doy")))
-        .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+        .groupBy("file_name", F.when(kept, F.col("year")).alias("year"), bit_word(doy))
+        .agg(*_counts(counted), F.bit_or(bit_mask(doy)).alias("days"))
     )
-    return by_day.groupBy("file_name").agg(
+    return stretches.groupBy("file_name").agg(
         *map(_total, counted),
-        (F.sum("n_kept") - F.count("year")).alias("n_repeated"),
+        (F.sum("n_kept") - _members(F.col("days"))).alias("n_repeated"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     )
 
 
 def key_conflicts(observations: DataFrame) -> DataFrame:
-    """The station days reported more than once for a measure, and whether the values differ."""
+    """The station days reported more than once for a measure, and whether the values differ.
+
+    Most keys occur once. Counting bare key hashes first spares them the two wide
+    shuffles that counting distinct values takes.
+    """
+    readings = observations.where(has_key()).withColumn("key_hash", F.xxhash64(*READING_KEY))
+    repeated = readings.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
     value = F.col("value")
     return (
-        observations.where(has_key())
+        lookup_join(readings.drop("received_at"), repeated, ["key_hash"])
         .groupBy(READING_KEY)
         .agg(
             F.count("*").alias("n_rows"),
@@ -75,26 +84,33 @@ def station_coverage(observations: DataFrame, stations: DataFrame) -> DataFrame:
         "n_tmin": is_measure(LOW),
         "n_prcp": is_measure(RAIN),
     }
-    n_tmax, n_tmin, n_prcp = F.col("n_tmax"), F.col("n_tmin"), F.col("n_prcp")
+    day = F.unix_date("date")
     reported = (
         observations.where(F.col("sid").isNotNull())
-        .groupBy(STATION_DAY)
-        .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
-        .groupBy("sid")
+        .withColumn("day", bit_mask(day))
+        .groupBy("sid", bit_word(day))
         .agg(
-            *map(_total, counted),
-            F.count("date").alias("n_dates"),
-            F.count(F.when((n_tmax > 0) & (n_tmin > 0), F.col("date"))).alias("n_paired_dates"),
+            *_counts(counted),
+            F.bit_or("day").alias("days"),
+            F.bit_or(only(HIGH, "day")).bitwiseAND(F.bit_or(only(LOW, "day"))).alias("paired_days"),
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
         )
+        .groupBy("sid")
+        .agg(
+            *map(_total, counted),
+            _members(F.col("days")).alias("n_dates"),
+            _members(F.col("paired_days")).alias("n_paired_dates"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
     )
     return (
         stations.select("sid", F.lit(True).alias("listed"))
         .join(reported, "sid", "full")
         .fillna(0)
         .fillna(False)
-        .withColumn("enough", enough_for_climate(n_tmax, n_tmin, n_prcp))
+        .withColumn("enough", enough_for_climate(F.col("n_tmax"), F.col("n_tmin"), F.col("n_prcp")))
     )
 
 
@@ -124,5 +140,14 @@ def series_titles(catalog: DataFrame, areas: DataFrame) -> DataFrame:
     return named.select("id", "title", "text", names_area)
 
 
+def _counts(conditions: dict[str, Column]) -> list[Column]:
+    return [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+
+
+def _members(masks: Column) -> Column:
+    """An aggregate: the size of a set that is spread over several bit masks."""
+    return F.coalesce(F.sum(F.bit_count(masks)), F.lit(0))
+
+
 def _total(name: str) -> Column:
     return F.sum(name).alias(name)

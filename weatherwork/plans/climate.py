@@ -5,12 +5,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherwork.functions.geo import POSITION, has_position, map_cell
+from weatherwork.operators.features import with_features
 from weatherwork.operators.joins import lookup_join
-from weatherwork.operators.kmeans import DEFAULT_SEED, with_features
+from weatherwork.operators.kmeans import DEFAULT_SEED
 from weatherwork.operators.moments import moments, pool, repeated, sample_deviation, times
 from weatherwork.operators.seasonal import BY_DAY, amplitude
 from weatherwork.plans.readings import HIGH, LOW, RAIN, enough_for_climate, is_measure, only
-from weatherwork.plans.seasons import curve_sums
 from weatherwork.workspace import checkpoint_measured
 
 PROFILE_CELL_DEGREES = 5
@@ -35,8 +35,8 @@ def profiles(observations: DataFrame, members: DataFrame, keys: list[str]) -> Da
         parts,
         keys,
         ["lat", "lon", "tmax", "tmin", "precip", "tmax_curve", "tmin_curve"],
-        BY_DAY.merge_positions(only(HIGH, "days")).alias("tmax_days"),
-        BY_DAY.merge_positions(only(LOW, "days")).alias("tmin_days"),
+        BY_DAY.merge_steps(only(HIGH, "steps")).alias("tmax_days"),
+        BY_DAY.merge_steps(only(LOW, "steps")).alias("tmin_days"),
         enough_for_climate(*counts).alias("enough"),
     )
     return pooled.where("enough").select(
@@ -138,15 +138,13 @@ def climate_types(
 
 def _station_parts(observations: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
     """One row of moments per member and measure, each column null for the other measures."""
-    temperature = F.when(is_measure(HIGH, LOW), F.col("value"))
-    sums = (
-        observations.withColumn("measure", F.when(is_measure(HIGH, LOW, RAIN), F.col("measure")))
-        .groupBy("sid", "measure")
-        .agg(
-            F.count("*").alias("n_rows"),
-            moments(x=F.col("value")).alias("level"),
-            *curve_sums(temperature),
-        )
+    sums = BY_DAY.sums(
+        observations.withColumn("measure", F.when(is_measure(HIGH, LOW, RAIN), F.col("measure"))),
+        ["sid", "measure"],
+        F.dayofyear("date"),
+        F.when(is_measure(HIGH, LOW), F.col("value")),
+        F.count("*").alias("n_rows"),
+        moments(x=F.col("value")).alias("level"),
     )
     listed = members.groupBy(*keys, "sid", *POSITION).agg(F.count("*").alias("copies"))
     copies, n_rows = F.col("copies"), F.col("n_rows")
@@ -161,7 +159,7 @@ def _station_parts(observations: DataFrame, members: DataFrame, keys: list[str])
         *keys,
         "measure",
         "n_rows",
-        "days",
+        "steps",
         *(repeated(F.col(axis), n_rows).alias(axis) for axis in POSITION),
         only(HIGH, "level").alias("tmax"),
         only(LOW, "level").alias("tmin"),

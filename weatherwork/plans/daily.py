@@ -7,6 +7,7 @@ Except for `dry_spells`, these expect days that have all three temperatures, as
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weatherwork.functions.bits import bit_mask, bit_word
 from weatherwork.functions.dates import date_of
 from weatherwork.operators.extremes import rows_at_maximum
 from weatherwork.operators.histogram import bin_edges, histogram
@@ -143,10 +144,8 @@ def high_bin_edges(days: DataFrame) -> DataFrame:
 
 def seasonal_amplitudes(days: DataFrame) -> DataFrame:
     """The sine and cosine weights of the annual curve of each site's highs, and its amplitude."""
-    doy, curve = F.col("doy"), F.col("curve")
-    fit = BY_DAY.fit(BY_DAY.moments(doy, F.col("tmax")), BY_DAY.positions(doy))
-    curves = days.groupBy("site").agg(fit.alias("curve"))
-    return curves.select("site", "curve.a", "curve.b", amplitude(curve).alias("amplitude"))
+    curves = BY_DAY.with_curve(BY_DAY.sums(days, ["site"], F.col("doy"), F.col("tmax")))
+    return curves.select("site", "curve.a", "curve.b", amplitude(F.col("curve")).alias("amplitude"))
 
 
 def yearly_precipitation(days: DataFrame) -> DataFrame:
@@ -162,9 +161,16 @@ def yearly_precipitation(days: DataFrame) -> DataFrame:
 
 def warming_trends(days: DataFrame) -> DataFrame:
     """The slope of each site's yearly mean high. Partial years, biased by season, are left out."""
+    doy = F.col("doy")
     full_years = (
-        days.groupBy("site", "year")
-        .agg(F.count_distinct("doy").alias("n_dates"), F.avg("tmax").alias("high"))
+        days.groupBy("site", "year", bit_word(doy))
+        .agg(
+            F.bit_count(F.bit_or(bit_mask(doy))).alias("n_dates"),
+            F.sum("tmax").alias("total"),
+            F.count("*").alias("n"),
+        )
+        .groupBy("site", "year")
+        .agg(F.sum("n_dates").alias("n_dates"), (F.sum("total") / F.sum("n")).alias("high"))
         .where(F.col("n_dates") >= FULL_YEAR_DAYS)
     )
     trends = full_years.groupBy("site").agg(

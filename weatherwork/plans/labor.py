@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weatherwork.functions import series
 from weatherwork.functions.dates import decade
 from weatherwork.functions.text import drop_ends
-from weatherwork.operators.extremes import current_value, mark_peaks
+from weatherwork.operators.extremes import current_value, mark_peaks, per_key
 from weatherwork.operators.joins import lookup_join
 from weatherwork.operators.seasonal import BY_MONTH, amplitude
 
@@ -50,7 +50,7 @@ def dated_monthly(figures: DataFrame) -> DataFrame:
 
 def current_rates(figures: DataFrame) -> DataFrame:
     """Each rate series' `rate` for each month, after revisions."""
-    return dated_monthly(rates(figures)).groupBy(SERIES_MONTH).agg(current_value().alias("rate"))
+    return per_key(dated_monthly(rates(figures)), SERIES_MONTH, current_value().alias("rate"))
 
 
 def rate_snapshot(
@@ -146,16 +146,17 @@ def state_rates(figures: DataFrame) -> DataFrame:
     series_id = F.col("id")
     is_unemployed = series_id.endswith(series.UNEMPLOYED)
     is_labor_force = series_id.endswith(series.LABOR_FORCE)
-    counties = (
+    head_counts = (
         dated_monthly(figures)
         .where(series_id.startswith(series.COUNTY) & (is_unemployed | is_labor_force))
-        .groupBy(drop_ends(series_id, 0, 2).alias("county"), "year", "month")
-        .agg(
-            current_value(among=is_unemployed).alias("unemployed"),
-            current_value(among=is_labor_force).alias("labor_force"),
-        )
-        .dropna()
+        .withColumn("county", drop_ends(series_id, 0, 2))
     )
+    counties = per_key(
+        head_counts,
+        ["county", "year", "month"],
+        current_value(among=is_unemployed).alias("unemployed"),
+        current_value(among=is_labor_force).alias("labor_force"),
+    ).dropna()
     return (
         counties.groupBy(series.state_number(F.col("county")).alias("state_no"), "year", "month")
         .agg(
@@ -169,16 +170,10 @@ def state_rates(figures: DataFrame) -> DataFrame:
 
 def seasonality(figures: DataFrame) -> DataFrame:
     """The level and seasonal swing of each rate series with enough monthly figures."""
-    month, m = F.col("month"), F.col("m")
+    sums = BY_MONTH.sums(monthly(rates(figures)), ["id"], F.col("month"), F.col("value"))
     swing = amplitude(F.col("curve"))
     return (
-        monthly(rates(figures))
-        .groupBy("id")
-        .agg(
-            BY_MONTH.moments(month, F.col("value")).alias("m"),
-            BY_MONTH.positions(month).alias("months"),
-        )
-        .select("id", m["n"].alias("n_values"), BY_MONTH.fit(m, F.col("months")).alias("curve"))
+        BY_MONTH.with_curve(sums)
         .where((F.col("n_values") >= MIN_SEASONAL_VALUES) & F.col("curve").isNotNull())
         .select(
             "id",

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherwork.functions.series import known_period
-from weatherwork.operators.extremes import current_value, last_per_key
+from weatherwork.operators.extremes import current_value, last_per_key, per_key
 from weatherwork.plans.readings import READING_KEY, has_key
 from weatherwork.sources.lines import LINE_POSITION
 
@@ -19,7 +19,7 @@ UNCHANGED = "unchanged"
 
 def current_readings(observations: DataFrame) -> DataFrame:
     """The current value of each station, date and measure."""
-    return observations.where(has_key()).groupBy(READING_KEY).agg(current_value().alias("value"))
+    return per_key(observations.where(has_key()), READING_KEY, current_value().alias("value"))
 
 
 def delivered_readings(readings: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def current_figures(figures: DataFrame) -> DataFrame:
         & F.col("value").isNotNull()
         & known_period(F.col("period")).isNotNull()
     )
-    return figures.where(is_usable).groupBy(FIGURE_KEY).agg(current_value().alias("value"))
+    return per_key(figures.where(is_usable), FIGURE_KEY, current_value().alias("value"))
 
 
 def merge_figures(stored: DataFrame, released: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherwork.functions.dates import harmonics
+from weatherwork.functions.bits import bit_mask
+from weatherwork.functions.dates import DAYS_PER_YEAR, harmonics
+from weatherwork.operators.features import with_features
 from weatherwork.operators.joins import lookup_join
-from weatherwork.operators.kmeans import with_features
 from weatherwork.operators.moments import fit_plane, plane_bias, plane_rmse, pool
-from weatherwork.operators.seasonal import BY_DAY, amplitude
+from weatherwork.operators.seasonal import BY_DAY, MIN_STEPS, amplitude
 from weatherwork.plans.readings import HIGH, LOW, STATION_DAY, is_measure, usable
 
 MIN_CURVE_VALUES = 20
@@ -21,18 +22,6 @@ OUTLIER_MARGIN = 1e-6
 FIRST_TEST_YEAR = 2017
 
 
-def curve_sums(value: Column) -> list[Column]:
-    """Aggregates from which a group's curve follows: `m` and the `days` that have a value."""
-    day = F.when(value.isNotNull(), F.dayofyear("date"))
-    return [BY_DAY.moments(day, value).alias("m"), BY_DAY.positions(day).alias("days")]
-
-
-def with_curve(sums: DataFrame) -> DataFrame:
-    """Add `n_values` and the fitted `curve` to groups that have `curve_sums`."""
-    curve = BY_DAY.fit(F.col("m"), F.col("days"))
-    return sums.withColumns({"n_values": F.col("m.n"), "curve": curve})
-
-
 def with_harmonics(readings: DataFrame) -> DataFrame:
     """Add the day of the year as `doy`, and its angle as `doy_sin` and `doy_cos`."""
     day = F.dayofyear("date")
@@ -48,7 +37,7 @@ def day_of_year_means(observations: DataFrame) -> DataFrame:
 
 def station_amplitudes(observations: DataFrame) -> DataFrame:
     """The curve and seasonal swing of each station's highs and of its lows."""
-    return _station_curves(usable(observations, HIGH, LOW)).select(
+    return _curves(usable(observations, HIGH, LOW), ["sid", "measure"]).select(
         "sid", "measure", "n_values", "curve.*", amplitude(F.col("curve")).alias("amplitude")
     )
 
@@ -61,10 +50,10 @@ def hemisphere_curves(observations: DataFrame, stations: DataFrame) -> DataFrame
     hemispheres = stations.where(F.col("lat").isNotNull()).select(
         "sid", F.when(F.col("lat") >= 0, "north").otherwise("south").alias("hemisphere")
     )
-    parts = _station_sums(usable(observations, HIGH, LOW)).join(hemispheres, "sid")
-    days = BY_DAY.merge_positions(F.col("days")).alias("days")
+    parts = _sums(usable(observations, HIGH, LOW), ["sid", "measure"]).join(hemispheres, "sid")
+    steps = BY_DAY.merge_steps(F.col("steps")).alias("steps")
     curve = F.col("curve")
-    return with_curve(pool(parts, ["hemisphere", "measure"], ["m"], days)).select(
+    return BY_DAY.with_curve(pool(parts, ["hemisphere", "measure"], ["m"], steps)).select(
         "hemisphere",
         "measure",
         "n_values",
@@ -79,10 +68,10 @@ def overall_curve(observations: DataFrame, measure: str = HIGH) -> DataFrame:
 
     There is no row unless the readings determine the curve.
     """
-    readings = usable(observations, measure)
+    readings = with_harmonics(usable(observations, measure).select("date", "value"))
     coefficients = []
-    if readings.agg(BY_DAY.is_determined(BY_DAY.positions(F.dayofyear("date")))).first()[0]:
-        features = with_features(with_harmonics(readings), ["doy_sin", "doy_cos"])
+    if readings.select(F.col("doy") % DAYS_PER_YEAR).distinct().count() >= MIN_STEPS:
+        features = with_features(readings, ["doy_sin", "doy_cos"])
         model = LinearRegression(labelCol="value", solver="normal").fit(features)
         coefficients.append((*map(float, model.coefficients), model.intercept))
     curve = observations.sparkSession.createDataFrame(coefficients, "a double, b double, c double")
@@ -118,21 +107,19 @@ def estimated_highs(observations: DataFrame) -> DataFrame:
 def forecast_check(observations: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """How well each station's curve of earlier highs predicts later ones, against their mean.
 
-    A curve's errors follow from the moments of the test rows, so one pass does both
+    A curve's errors follow from the moments of the test rows, so one scan does both
     the fitting and the testing. Training must cover all four quarters.
     """
-    day, trains = F.dayofyear("date"), F.year("date") < first_test_year
+    highs = usable(observations, HIGH).withColumn("is_test", F.year("date") >= first_test_year)
+    n_quarters = F.bit_count(F.bit_or(bit_mask(F.quarter("date"))))
+    m, is_test = F.col("m"), F.col("is_test")
+    can_train = ~is_test & (m["n"] >= MIN_CURVE_VALUES) & (F.col("n_quarters") == 4)
     train, test, curve = F.col("train"), F.col("test"), F.col("curve")
-    quarter = F.call_function("shiftleft", F.lit(1), F.quarter("date"))
     return (
-        usable(observations, HIGH)
+        _sums(highs, ["sid", "is_test"], n_quarters.alias("n_quarters"))
         .groupBy("sid")
-        .agg(
-            BY_DAY.moments(day, F.when(trains, F.col("value"))).alias("train"),
-            BY_DAY.moments(day, F.when(~trains, F.col("value"))).alias("test"),
-            F.bit_count(F.bit_or(F.when(trains, quarter))).alias("n_quarters"),
-        )
-        .where((train["n"] >= MIN_CURVE_VALUES) & (F.col("n_quarters") == 4) & (test["n"] > 0))
+        .agg(F.max(F.when(can_train, m)).alias("train"), F.max(F.when(is_test, m)).alias("test"))
+        .where(train.isNotNull() & test.isNotNull())
         .withColumn("curve", fit_plane(train))
         .select(
             "sid",
@@ -145,14 +132,14 @@ def forecast_check(observations: DataFrame, first_test_year: int = FIRST_TEST_YE
     )
 
 
-def _station_sums(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("sid", "measure").agg(*curve_sums(F.col("value")))
+def _sums(readings: DataFrame, keys: list[str], *others: Column) -> DataFrame:
+    return BY_DAY.sums(readings, keys, F.dayofyear("date"), F.col("value"), *others)
 
 
-def _station_curves(readings: DataFrame) -> DataFrame:
-    return with_curve(_station_sums(readings)).where(F.col("n_values") >= MIN_CURVE_VALUES)
+def _curves(readings: DataFrame, keys: list[str]) -> DataFrame:
+    return BY_DAY.with_curve(_sums(readings, keys)).where(F.col("n_values") >= MIN_CURVE_VALUES)
 
 
 def _high_curves(observations: DataFrame) -> DataFrame:
-    curves = _station_curves(usable(observations, HIGH)).where(BY_DAY.is_determined(F.col("days")))
+    curves = _curves(usable(observations, HIGH), ["sid"]).where(BY_DAY.is_determined(F.col("steps")))
     return curves.select("sid", "curve", plane_rmse(F.col("curve"), F.col("m")).alias("rmse"))

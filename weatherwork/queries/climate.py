@@ -4,9 +4,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherwork.functions.geo import CELL
+from weatherwork.functions.geo import CELL, POSITION
 from weatherwork.jobs import saved_regions
-from weatherwork.operators.kmeans import with_features
+from weatherwork.operators.features import with_features
 from weatherwork.plans import charts, climate, regions
 from weatherwork.queries import sql_parts as sql
 from weatherwork.sources.tables import read_table, read_tables, table_path
@@ -86,7 +86,7 @@ CELL_MEASURES_SQL = f"""
 
 def station_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each placed station's MLlib feature vector, as an array."""
-    features = with_features(regions.placed(read_table(spark, data_dir, "stations")))
+    features = with_features(regions.placed(read_table(spark, data_dir, "stations")), POSITION)
     return features.select("sid", vector_to_array("features").alias("features"))
 
 

@@ -1,17 +1,20 @@
 """Pairing each day's high and low as they arrive."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from weatherwork.functions.units import midpoint_fahrenheit
+from weatherwork.operators.joins import tiled_join
 from weatherwork.plans.readings import HIGH, LOW, STATION_DAY, has_key, is_measure
-from weatherwork.streaming.feeds import arrival_micros
-from weatherwork.streaming.job import StreamJob
+from weatherwork.sources.tables import SCHEMAS
+from weatherwork.streaming.job import StreamJob, is_new_batch
 
-MAX_WAIT = "168 hours"
-# How far the feed may run out of `received_at` order.
-FEED_DISORDER = "1 day"
+MAX_WAIT = timedelta(hours=168)
+# How far the feed may run out of `received_at` order without losing a pair.
+FEED_DISORDER = timedelta(days=1)
 
 PAIR_SCHEMA = "sid string, date date, tmax double, tmin double, tave double"
 
@@ -19,29 +22,57 @@ PAIR_SCHEMA = "sid string, date date, tmax double, tmin double, tave double"
 class DailyPairs(StreamJob):
     """Appends a pair for each high and low of a station day that arrive within a week.
 
-    The feed must come in `received_at` order. Its watermark lets the join forget
-    readings that can no longer find a partner, so state covers about a week.
+    The feed must come in `received_at` order. Readings wait in a table until no
+    partner can come any more, so state covers about a week. A stream-stream join
+    would instead put every reading of a backlog through the state store, and all of
+    a crowded station day through one task.
     """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._pairs = self.table("pairs")
+        self._waiting = self.table("waiting")
+
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        wait = F.expr(f"INTERVAL {MAX_WAIT}")
-        high_arrival, low_arrival = F.col("tmax_arrival"), F.col("tmin_arrival")
-        tave = midpoint_fahrenheit(F.col("tmax"), F.col("tmin"))
-        pairs = (
-            _side(feed, HIGH, "tmax")
-            .join(_side(feed, LOW, "tmin"), STATION_DAY)
-            .where(low_arrival.between(high_arrival - wait, high_arrival + wait))
-            .select(*STATION_DAY, "tmax", "tmin", tave.alias("tave"))
-        )
-        return self.file_sink(pairs, "pairs")
+        return feed.where(is_measure(HIGH, LOW) & has_key()).writeStream.foreachBatch(self._pair)
 
     def result(self) -> DataFrame:
-        return self.read_sink("pairs", PAIR_SCHEMA)
+        return self._pairs.read_or_empty(PAIR_SCHEMA)
+
+    def _pair(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Commit the pairs first: until then, the waiting readings must stay as they were."""
+        waiting = self._waiting.read_or_empty(SCHEMAS["observations"])
+        if is_new_batch(self._pairs, batch_id):
+            self._pairs.append(new_pairs(waiting, arrivals), batch_id=batch_id)
+        if is_new_batch(self._waiting, batch_id):
+            self._waiting.replace(still_waiting(waiting.unionByName(arrivals)), batch_id=batch_id)
+
 
+def new_pairs(waiting: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The pairs of which at least one reading is among the `arrivals`."""
+    readings = waiting.withColumn("is_new", F.lit(False)).unionByName(
+        arrivals.withColumn("is_new", F.lit(True))
+    )
+
+    def side(measure: str, name: str) -> DataFrame:
+        reading = F.struct("value", "received_at", "is_new").alias(name)
+        return readings.where(is_measure(measure)).select(*STATION_DAY, reading)
 
-def _side(feed: DataFrame, measure: str, name: str) -> DataFrame:
-    arrival = f"{name}_arrival"
-    readings = feed.where(is_measure(measure) & has_key()).select(
-        *STATION_DAY, F.col("value").alias(name), F.timestamp_micros(arrival_micros()).alias(arrival)
+    high, low = F.col("high"), F.col("low")
+    in_time = low["received_at"].between(high["received_at"] - MAX_WAIT, high["received_at"] + MAX_WAIT)
+    return (
+        tiled_join(side(HIGH, "high"), side(LOW, "low"), STATION_DAY)
+        .where(in_time & (high["is_new"] | low["is_new"]))
+        .select(
+            *STATION_DAY,
+            high["value"].alias("tmax"),
+            low["value"].alias("tmin"),
+            midpoint_fahrenheit(high["value"], low["value"]).alias("tave"),
+        )
     )
-    return readings.withWatermark(arrival, FEED_DISORDER)
+
+
+def still_waiting(readings: DataFrame) -> DataFrame:
+    """The readings that a later arrival could yet pair with."""
+    latest = readings.agg(F.max("received_at")).scalar()
+    return readings.where(F.col("received_at") >= latest - (MAX_WAIT + FEED_DISORDER))

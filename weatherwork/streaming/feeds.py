@@ -1,6 +1,6 @@
 """Streaming sources: growing folders, and stored history replayed in order of arrival."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -31,11 +31,6 @@ def line_feed(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def arrival_micros() -> Column:
-    """`received_at` in microseconds since year 1, the same in every time zone."""
-    return F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0001-01-01', received_at)")
-
-
 def replay(history: DataFrame, job: StreamJob, min_deliveries: int = MIN_DELIVERIES) -> DataFrame:
     """Feed stored rows to a new job in `received_at` order, and return its result.
 
@@ -44,7 +39,7 @@ def replay(history: DataFrame, job: StreamJob, min_deliveries: int = MIN_DELIVER
     lands. Rows received together stay together.
     """
     spark = history.sparkSession
-    arrival = arrival_micros()
+    arrival = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01', received_at)")
     n_rows, first, last = history.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
     per_delivery = DELIVERY_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
     n_deliveries = max(min_deliveries, n_rows // per_delivery + 1)
@@ -52,8 +47,7 @@ def replay(history: DataFrame, job: StreamJob, min_deliveries: int = MIN_DELIVER
     folder = Folder(spark, new_folder(spark, "replay"))
     if n_rows:
         span = (last - first) // n_deliveries + 1
-        delivery = F.least(F.floor((arrival - first) / span), F.lit(n_deliveries - 1))
-        cut = history.withColumn("delivery", delivery)
+        cut = history.withColumn("delivery", F.floor((arrival - first) / span))
         cut.write.parquet(folder.path_of("waiting"), partitionBy="delivery")
 
     folder.make("landed")

@@ -31,17 +31,16 @@ class ObservationIngest(StreamJob):
             F.when(accepted, "yes").otherwise("no").alias("accepted"),
             F.when(accepted, F.year("date")).alias("year"),
         )
-        return self.file_sink(rows, "observations").partitionBy("accepted", "year")
+        sink = rows.writeStream.format("parquet").option("path", self._sink_path)
+        return sink.partitionBy("accepted", "year")
 
     def readings(self) -> DataFrame:
         """The loaded readings, partitioned by `year`."""
-        loaded = self.read_sink("observations", SINK_SCHEMA).where(F.col("accepted") == "yes")
-        return loaded.select("sid", "date", "measure", "value", "year")
+        return self._committed(accepted="yes").select("sid", "date", "measure", "value", "year")
 
     def rejected(self) -> DataFrame:
         """The lines set aside, each with its reason."""
-        aside = self.read_sink("observations", SINK_SCHEMA).where(F.col("accepted") == "no")
-        return aside.select("file_name", "line", "reason")
+        return self._committed(accepted="no").select("file_name", "line", "reason")
 
     def result(self) -> DataFrame:
         """What the table holds for each date and measure."""
@@ -52,3 +51,11 @@ class ObservationIngest(StreamJob):
             F.count("value").alias("n_values"),
             F.sum("value").alias("total"),
         )
+
+    @property
+    def _sink_path(self) -> str:
+        return f"{self.folder}/observations"
+
+    def _committed(self, accepted: str) -> DataFrame:
+        rows = self.spark.read.schema(SINK_SCHEMA).parquet(self._sink_path)
+        return rows.where(F.col("accepted") == accepted)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from weatherwork.session import default_settings
-from weatherwork.sources.folder import Folder
 from weatherwork.sources.versioned import VersionedTable
 
 # State is kept off the heap, and a batch uploads only what it changed.
@@ -16,8 +15,6 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No job emits rows on a watermark alone, so a batch without input has nothing to write.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -58,15 +55,6 @@ class StreamJob(ABC):
         """One of the job's tables."""
         return VersionedTable(self.spark, f"{self.folder}/{name}")
 
-    def file_sink(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        """A writer that appends a stream to the Parquet folder `name`, exactly once."""
-        return rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
-
-    def read_sink(self, name: str, schema: str) -> DataFrame:
-        """The committed rows of a `file_sink`."""
-        paths = [f"{self.folder}/{name}"] if Folder(self.spark, self.folder).exists(name) else []
-        return self.spark.read.schema(schema).parquet(*paths)
-
 
 def is_new_batch(table: VersionedTable, batch_id: int) -> bool:
     """Whether the table, whose commits note their `batch_id`, still lacks this batch.
