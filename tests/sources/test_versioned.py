@@ -16,6 +16,8 @@ def test_a_table_can_be_replaced_by_rows_read_from_it(spark, out):
     assert_same_rows(out.read("t"), [(2,)])
     assert out.table("t").notes == {"source": "filter"}
     assert before.count() == table.read(version=1).count() == 3
+    (unused,) = table.unused_folders()
+    assert all(unused in path for path in before.inputFiles())
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, out):
@@ -31,6 +33,7 @@ def test_only_the_partitions_written_are_replaced(spark, out):
     table.replace(frame(spark, SCHEMA, [(2016, "a"), (2017, "b"), (None, "c")]), "year")
     table.replace_partitions(frame(spark, SCHEMA, [(2017, "x"), (2018, "y")]), "year")
     assert_same_rows(table.read(), [(2016, "a"), (2017, "x"), (2018, "y"), (None, "c")])
+    assert table.unused_folders() == []
     assert "PartitionFilters: [isnotnull(year" in physical_plan(table.read().where("year = 2016"))
 
 

@@ -12,7 +12,7 @@ from weatherwork.queries import streams
 from weatherwork.sources.tables import read_table
 from weatherwork.sources.versioned import VersionedTable
 from weatherwork.streaming.daily_pairs import DailyPairs
-from weatherwork.streaming.feeds import line_feed, table_feed
+from weatherwork.streaming.feeds import line_feed, ordered_feed, table_feed
 from weatherwork.streaming.ingest import ObservationIngest
 from weatherwork.streaming.rate_board import RateBoard
 from weatherwork.streaming.record_highs import RecordHighs
@@ -66,9 +66,33 @@ def test_shuffled_deliveries_and_a_crash_change_nothing(
     assert_matches_sql(result, sql, Path(data_dir))
 
 
+@pytest.mark.parametrize(
+    ("job_type", "sql"),
+    [
+        (DailyPairs, streams.STREAM_DAILY_TEMPERATURE_PAIRS_SQL),
+        (RecordHighs, streams.STREAM_RECORD_HIGHS_SQL),
+    ],
+    ids=["daily pairs", "record highs"],
+)
+def test_ordered_deliveries_and_a_crash_change_nothing(
+    spark, data_root, tmp_path, monkeypatch, job_type, sql
+):
+    data_dir, inbox, folder = data_root / "sf0.001", str(tmp_path / "inbox"), str(tmp_path / "job")
+    rows = read_table(spark, str(data_dir), "observations")
+    cuts = ["2016-03-15", "2016-03-18", "2017-06-01"]
+    delivery = sum((F.col("received_at") >= cut).cast("int") for cut in cuts)
+    for part in range(len(cuts) + 1):
+        rows.where(delivery == part).write.mode("append").parquet(inbox)
+        feed = ordered_feed(spark, inbox, "observations")
+        if part == 2:
+            crash_after_first_commit(job_type(spark, folder), feed, monkeypatch)
+        result = job_type(spark, folder).run(feed)
+    assert_matches_sql(result, sql, data_dir)
+
+
 def test_records_carry_over_a_crash(spark, stored, out, monkeypatch):
     def deliver(*rows):
-        return table_feed(spark, stored("observations", list(rows)), "observations")
+        return ordered_feed(spark, stored("observations", list(rows)), "observations")
 
     later = DAY + timedelta(1)
     job = RecordHighs(spark, out.path)
@@ -88,7 +112,7 @@ def test_a_reading_waits_exactly_a_week_for_its_partner(spark, stored, out):
         [reading("TMAX", None, 168), reading("TMAX", 300.0, 168.001)],
     ]
     for rows in deliveries:
-        feed = table_feed(spark, stored("observations", rows), "observations")
+        feed = ordered_feed(spark, stored("observations", rows), "observations")
         pairs = DailyPairs(spark, out.path).run(feed)
     assert_same_rows(pairs.drop("sid", "date"), [(100.0, 0.0, 41.0), (None, 0.0, None)] * 2)
 

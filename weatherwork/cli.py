@@ -21,7 +21,7 @@ from weatherwork.session import build_session
 from weatherwork.sources.tables import read_as, run_sql
 from weatherwork.sources.versioned import VersionedTable
 from weatherwork.streaming.daily_pairs import DailyPairs
-from weatherwork.streaming.feeds import line_feed, table_feed
+from weatherwork.streaming.feeds import line_feed, ordered_feed, table_feed
 from weatherwork.streaming.ingest import ObservationIngest
 from weatherwork.streaming.rate_board import RateBoard
 from weatherwork.streaming.record_highs import RecordHighs
@@ -51,6 +51,12 @@ def show(spark: SparkSession, table: str, rows: int = PREVIEW_ROWS) -> None:
     VersionedTable(spark, table).read().show(rows)
 
 
+def unused(spark: SparkSession, table: str) -> None:
+    """List the folders that a table no longer needs. Run it while no job writes the table."""
+    for path in VersionedTable(spark, table).unused_folders():
+        print(path)
+
+
 def stream_observations(spark: SparkSession, feed: str, output: str, every: str = "") -> None:
     """Load observation files into a typed table as they land."""
     ObservationIngest(spark, output).run(line_feed(spark, feed), every)
@@ -58,12 +64,12 @@ def stream_observations(spark: SparkSession, feed: str, output: str, every: str
 
 def stream_pairs(spark: SparkSession, feed: str, output: str, every: str = "") -> None:
     """Pair each station day's high and low as they arrive."""
-    DailyPairs(spark, output).run(table_feed(spark, feed, "observations"), every)
+    DailyPairs(spark, output).run(ordered_feed(spark, feed, "observations"), every)
 
 
 def stream_records(spark: SparkSession, feed: str, output: str, every: str = "") -> None:
     """Raise an alert for each record high."""
-    RecordHighs(spark, output).run(table_feed(spark, feed, "observations"), every)
+    RecordHighs(spark, output).run(ordered_feed(spark, feed, "observations"), every)
 
 
 def stream_means(spark: SparkSession, feed: str, stations: str, output: str, every: str = "") -> None:
@@ -117,6 +123,7 @@ COMMANDS: dict[str, Callable] = {
     "query": query,
     "sql": sql,
     "show": show,
+    "unused": unused,
 }
 
 

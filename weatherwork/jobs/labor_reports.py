@@ -6,6 +6,7 @@ from weatherwork.jobs.output import Output, preview
 from weatherwork.operators.joins import lookup_join
 from weatherwork.plans import charts, counties, labor
 from weatherwork.sources.labor_files import (
+    SERIES_LAYOUT,
     parse_areas,
     parse_county_figures,
     parse_series,
@@ -51,7 +52,8 @@ def county_rates(
 ) -> DataFrame:
     """From county, series and ZIP files to one month's rates, each at its county's position."""
     county_figures = parse_county_figures(read_lines(spark, figures, kind="county")).records
-    catalog = parse_series(read_lines(spark, series, kind="series"))
+    # A header matches no figure, so no series line is dropped for looking like one.
+    catalog = SERIES_LAYOUT.parse(read_lines(spark, series, kind="series"))
     snapshot = labor.rate_snapshot(county_figures, year, period)
 
     out = Output(spark, output)

@@ -38,7 +38,7 @@ SEED_CELLS_PER_CENTRE = 16
 MIN_SEED_CELLS = 4096
 
 LABEL_SCHEMA = "cluster int, centre_lat double, centre_lon double"
-TOTALS_SCHEMA = "cluster int, weight double, north double, east double, cost double"
+TOTALS_SCHEMA = "cluster int, weight double, lat double, lon double, cost double"
 
 
 @dataclass(frozen=True)
@@ -90,12 +90,12 @@ class Positions:
         """One pass: give every position to its nearest centre and total each cluster."""
         totaller = partial(nearest_centre.total_batches, centres)
         partials = self.rows.mapInArrow(totaller, TOTALS_SCHEMA)
-        found = partials.groupBy("cluster").sum("weight", "north", "east", "cost").toArrow()
+        found = partials.groupBy("cluster").sum("weight", *POSITION, "cost").toArrow()
         totals = np.zeros((4, centres.shape[1]))
         clusters, *sums = (column.to_numpy() for column in found.columns)
         totals[:, clusters] = sums
-        weights, offsets, costs = totals[0], totals[1:3], totals[3]
-        means = centres + offsets / np.maximum(weights, 1)
+        weights, costs = totals[0], totals[3]
+        means = np.where(weights > 0, totals[1:3] / np.maximum(weights, 1), centres)
         return Clustering(centres, weights.astype(np.int64), costs, means)
 
     def _starting_centres(self, k: int, seed: int) -> np.ndarray:

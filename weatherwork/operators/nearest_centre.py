@@ -51,19 +51,19 @@ def total_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Reduce a task's weighted positions to one row per cluster.
 
-    The row holds the total `weight`, and the weighted sums of the offsets from the
-    centre (`north`, `east`) and of their squares (`cost`).
+    The row holds the total `weight`, and the weighted sums of `lat`, of `lon` and of
+    the squared distances from the centre (`cost`).
     """
     totals = np.zeros((4, centres.shape[1]))
     for batch in batches:
         points, weight = coordinates(batch), batch["weight"].to_numpy()
         labels = nearest_centres(points, centres)
-        north, east = points - centres.take(labels, axis=1)
-        for total, values in zip(totals, (1, north, east, north * north + east * east)):
+        costs = np.square(points - centres.take(labels, axis=1)).sum(axis=0)
+        for total, values in zip(totals, (1, *points, costs)):
             total += np.bincount(labels, weight * values, minlength=len(total))
     used = np.flatnonzero(totals[0]).astype(np.int32)
     yield pa.record_batch(
-        [used, *totals.take(used, axis=1)], names=["cluster", "weight", "north", "east", "cost"]
+        [used, *totals.take(used, axis=1)], names=["cluster", "weight", "lat", "lon", "cost"]
     )
 
 

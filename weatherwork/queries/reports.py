@@ -113,7 +113,7 @@ def county_unemployment(spark: SparkSession, data_dir: str) -> DataFrame:
 COUNTY_UNEMPLOYMENT_SQL = f"""
     SELECT id, year, period, value, area, measure, title, lat, lon, state, county
     FROM {sql.COUNTY_RECORDS}
-    JOIN {sql.SERIES_RECORDS} USING (id)
+    JOIN {sql.series_records("true")} USING (id)
     JOIN {sql.centroids(sql.ZIP_RECORDS)} ON {sql.TITLE_NAMES_COUNTY}
     WHERE id LIKE '%03' AND year = 2016 AND period = 'M10'
 """

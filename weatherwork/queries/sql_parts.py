@@ -128,6 +128,14 @@ def labor_fields(kind: str, is_not_header: str) -> str:
         FROM labor_lines WHERE kind = '{kind}' AND {is_not_header})"""
 
 
+def series_records(is_not_header: str) -> str:
+    """The lines of series files that have all their fields."""
+    return f"""(
+        SELECT trim(f[1], ' ') AS id, trim(f[3], ' ') AS area,
+               trim(f[4], ' ') AS measure, trim(f[7], ' ') AS title
+        FROM {labor_fields("series", is_not_header)} WHERE len(f) >= 7)"""
+
+
 CURVE_AT_DATE = (
     "a * sin(2 * pi() * dayofyear(date) / 365) + b * cos(2 * pi() * dayofyear(date) / 365) + c"
 )
@@ -166,10 +174,7 @@ AREA_RECORDS = f"""(
     SELECT trim(f[2], ' ') AS code, trim(f[3], ' ') AS text
     FROM {labor_fields("area", "NOT contains(line, 'area_type')")} WHERE len(f) >= 3)"""
 
-SERIES_RECORDS = f"""(
-    SELECT trim(f[1], ' ') AS id, trim(f[3], ' ') AS area,
-           trim(f[4], ' ') AS measure, trim(f[7], ' ') AS title
-    FROM {labor_fields("series", "NOT contains(line, 'area_code')")} WHERE len(f) >= 7)"""
+SERIES_RECORDS = series_records("NOT contains(line, 'area_code')")
 
 STATE_RECORDS = f"""(
     SELECT trim(f[1], ' ') AS id, {integer("f[2]")} AS year,

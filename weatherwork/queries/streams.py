@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weatherwork.plans.readings import HIGH, LOW, is_measure
 from weatherwork.queries import sql_parts as sql
 from weatherwork.sources.tables import read_table, table_path
 from weatherwork.streaming.daily_pairs import DailyPairs
-from weatherwork.streaming.feeds import line_feed, replay, table_feed
+from weatherwork.streaming.feeds import line_feed, ordered_feed, table_feed
 from weatherwork.streaming.ingest import ObservationIngest
 from weatherwork.streaming.rate_board import RateBoard
 from weatherwork.streaming.record_highs import RecordHighs
@@ -32,8 +31,8 @@ STREAM_LOAD_OBSERVATIONS_SQL = f"""
 
 def stream_daily_temperature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean temperatures, emitted once a high and a low have arrived within a week."""
-    history = read_table(spark, data_dir, "observations").where(is_measure(HIGH, LOW))
-    return replay(history, DailyPairs(spark, new_folder(spark, "daily-pairs")))
+    job = DailyPairs(spark, new_folder(spark, "daily-pairs"))
+    return job.run(ordered_feed(spark, table_path(data_dir, "observations"), "observations"))
 
 
 STREAM_DAILY_TEMPERATURE_PAIRS_SQL = """
@@ -48,7 +47,7 @@ def stream_station_mean_temperature(spark: SparkSession, data_dir: str) -> DataF
     """Each station's mean temperature, kept current through late readings and corrections."""
     stations = read_table(spark, data_dir, "stations")
     job = StationMeans(spark, new_folder(spark, "station-means"), stations)
-    return job.run(_feed(spark, data_dir, "observations"))
+    return job.run(table_feed(spark, table_path(data_dir, "observations"), "observations"))
 
 
 STREAM_STATION_MEAN_TEMPERATURE_SQL = f"""
@@ -63,7 +62,7 @@ def stream_grid_weekly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly temperature and rain per five-degree cell, without readings over 30 days late."""
     stations = read_table(spark, data_dir, "stations")
     job = WeeklyGrid(spark, new_folder(spark, "weekly-grid"), stations)
-    return job.run(_feed(spark, data_dir, "observations"))
+    return job.run(table_feed(spark, table_path(data_dir, "observations"), "observations"))
 
 
 STREAM_GRID_WEEKLY_WEATHER_SQL = f"""
@@ -77,8 +76,8 @@ STREAM_GRID_WEEKLY_WEATHER_SQL = f"""
 
 def stream_record_highs(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each high above everything that its station had reported before."""
-    history = read_table(spark, data_dir, "observations").where(is_measure(HIGH))
-    return replay(history, RecordHighs(spark, new_folder(spark, "record-highs")))
+    job = RecordHighs(spark, new_folder(spark, "record-highs"))
+    return job.run(ordered_feed(spark, table_path(data_dir, "observations"), "observations"))
 
 
 STREAM_RECORD_HIGHS_SQL = f"""
@@ -97,7 +96,7 @@ def stream_latest_unemployment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' newest monthly unemployment rate, kept current as releases arrive."""
     catalog = read_table(spark, data_dir, "labor_series")
     job = RateBoard(spark, new_folder(spark, "rate-board"), catalog)
-    return job.run(_feed(spark, data_dir, "labor_data"))
+    return job.run(table_feed(spark, table_path(data_dir, "labor_data"), "labor_data"))
 
 
 STREAM_LATEST_UNEMPLOYMENT_SQL = f"""
@@ -106,7 +105,3 @@ STREAM_LATEST_UNEMPLOYMENT_SQL = f"""
     WHERE id LIKE '%03' AND year IS NOT NULL
     ORDER BY year DESC, month DESC, received_at DESC, value DESC
 """
-
-
-def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return table_feed(spark, table_path(data_dir, name), name)

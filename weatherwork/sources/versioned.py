@@ -2,12 +2,13 @@
 
 Spark's overwrite mode deletes the old rows before it writes the new ones, so a
 job that stops halfway loses the table, and a job cannot overwrite what it reads.
-Here each write goes to a new folder, and a small commit file then names the
-folders that make up the table. Nothing is ever deleted. One writer at a time.
+Here each write goes to a new folder, and a small commit file then makes it part
+of the table. Nothing is ever deleted. One writer at a time.
 """
 
 import json
 import uuid
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,18 @@ from pyspark.sql.types import StructType
 from weatherwork.sources.folder import Folder
 
 COMMITS = "_commits"
+# Named like a partition, so that Spark reads partitions of different writes together.
+WRITE_PREFIX = "write=w"
+
+
+@dataclass(frozen=True)
+class Commit:
+    """A version of a table: the `folders` of this commit and of all those `since` that version."""
+
+    since: int = 1
+    folders: list[str] = field(default_factory=list)
+    schema: dict[str, Any] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
 
 class VersionedTable:
@@ -33,66 +46,69 @@ class VersionedTable:
             self._known_version += 1
         return self._known_version
 
-    @property
-    def exists(self) -> bool:
-        """Whether anything was committed."""
-        return self.version > 0
-
     @property
     def notes(self) -> dict[str, Any]:
         """The notes of the last commit."""
-        return self._commit(self.version)["notes"]
+        return self._commit(self.version).notes
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of `version`, by default the last. Later writes don't affect them."""
-        if not self.exists:
+        version = version or self.version
+        if version == 0:
             raise FileNotFoundError(f"no table has been committed at {self._folder.path}")
-        commit = self._commit(version or self.version)
-        schema = StructType.fromJson(commit["schema"])
+        schema = StructType.fromJson(self._commit(version).schema)
         reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        return reader.parquet(*map(self._folder.path_of, commit["folders"])).select(schema.names)
+        paths = map(self._folder.path_of, self._folders(version))
+        return reader.parquet(*paths).select(schema.names)
 
     def read_or_empty(self, schema: str) -> DataFrame:
         """The current rows, or no rows of the given schema before the first commit."""
-        return self.read() if self.exists else self._spark.read.schema(schema).parquet()
+        return self.read() if self.version else self._spark.createDataFrame([], schema).limit(0)
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> None:
         """Make `rows` the whole table."""
-        base = self.version
-        self._publish(base + 1, rows.schema, self._write(rows, partition_by), notes)
+        version = self.version + 1
+        folders = self._write(rows, partition_by)
+        self._publish(version, Commit(version, folders, rows.schema.jsonValue(), notes))
 
     def replace_partitions(self, rows: DataFrame, partition_by: str, **notes: Any) -> None:
         """Replace the partitions that `rows` fall into, and leave the others untouched."""
-        base = self.version
-        folders = self._commit(base)["folders"] + self._write(rows, partition_by)
-        newest = {folder.rpartition("/")[2]: folder for folder in folders}
-        self._publish(base + 1, rows.schema, list(newest.values()), notes)
+        version = self.version + 1
+        old_and_new = self._folders(version - 1) + self._write(rows, partition_by)
+        folders = list({folder.rpartition("/")[2]: folder for folder in old_and_new}.values())
+        self._publish(version, Commit(version, folders, rows.schema.jsonValue(), notes))
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add `rows` to an unpartitioned table."""
-        base = self.version
-        folders = self._commit(base)["folders"] + self._write(rows, None)
-        self._publish(base + 1, rows.schema, folders, notes)
-
-    def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
-        # Named like a partition, so that Spark reads partitions of different writes together.
-        folder = f"write=w{uuid.uuid4().hex}"
+        version = self.version + 1
+        since = self._commit(version - 1).since
+        self._publish(version, Commit(since, self._write(rows), rows.schema.jsonValue(), notes))
+
+    def unused_folders(self) -> list[str]:
+        """The paths of superseded and unfinished writes, for a retention job to remove."""
+        used = {folder.partition("/")[0] for folder in self._folders(self.version)}
+        writes = (name for name in self._folder.names_in("") if name.startswith(WRITE_PREFIX))
+        return [self._folder.path_of(name) for name in writes if name not in used]
+
+    def _write(self, rows: DataFrame, partition_by: str | None = None) -> list[str]:
+        folder = WRITE_PREFIX + uuid.uuid4().hex
         rows.write.parquet(self._folder.path_of(folder), partitionBy=partition_by)
         if partition_by is None:
             return [folder]
         return [f"{folder}/{name}" for name in self._folder.names_in(folder) if "=" in name]
 
-    def _commit(self, version: int) -> dict[str, Any]:
+    def _folders(self, version: int) -> list[str]:
+        versions = range(self._commit(version).since, version + 1)
+        return [folder for number in versions for folder in self._commit(number).folders]
+
+    def _commit(self, version: int) -> Commit:
         if version == 0:
-            return {"folders": [], "notes": {}}
-        return json.loads(self._folder.read_text(_commit_file(version)))
+            return Commit()
+        return Commit(**json.loads(self._folder.read_text(_commit_file(version))))
 
-    def _publish(
-        self, version: int, schema: StructType, folders: list[str], notes: dict[str, Any]
-    ) -> None:
+    def _publish(self, version: int, commit: Commit) -> None:
         draft = f"{COMMITS}/{uuid.uuid4().hex}.draft"
-        commit = {"schema": schema.jsonValue(), "folders": folders, "notes": notes}
-        self._folder.write_text(draft, json.dumps(commit))
+        self._folder.write_text(draft, json.dumps(asdict(commit)))
         self._folder.rename(draft, _commit_file(version))
 
 

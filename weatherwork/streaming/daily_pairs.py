@@ -22,10 +22,10 @@ PAIR_SCHEMA = "sid string, date date, tmax double, tmin double, tave double"
 class DailyPairs(StreamJob):
     """Appends a pair for each high and low of a station day that arrive within a week.
 
-    The feed must come in `received_at` order. Readings wait in a table until no
-    partner can come any more, so state covers about a week. A stream-stream join
-    would instead put every reading of a backlog through the state store, and all of
-    a crowded station day through one task.
+    It needs an `ordered_feed`. Readings wait in a table until no partner can come any
+    more, so state covers about a week. A stream-stream join would instead put every
+    reading of a backlog through the state store, and all of a crowded station day
+    through one task.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -1,4 +1,4 @@
-"""Streaming sources: growing folders, and stored history replayed in order of arrival."""
+"""Streaming sources: folders in which files keep landing."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,20 +7,25 @@ from pyspark.sql.streaming import DataStreamReader
 from weatherwork.sources.folder import Folder
 from weatherwork.sources.lines import LINE_SCHEMA, is_archive, source_file_name
 from weatherwork.sources.tables import SCHEMAS
-from weatherwork.streaming.job import StreamJob
-from weatherwork.workspace import new_folder
 
 # A batch takes in about this much for each core, so a backlog is worked off in steps.
 BATCH_BYTES_PER_CORE = 256 * 2**20
-DELIVERY_ROWS_PER_CORE = 10_000_000
-MIN_DELIVERIES = 3
 
 
 def table_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet files of a stored table as they land, in no particular order of rows."""
+    """The rows of a stored table as its files land, in batches of bounded size and any order."""
     return _paced(spark).schema(SCHEMAS[name]).parquet(_streamable(spark, path))
 
 
+def ordered_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The rows of a stored table in batches that follow each other in `received_at` order.
+
+    Deliveries must land whole, and in that order. File names and times say nothing
+    of the order within a backlog, so a batch takes all that has landed.
+    """
+    return spark.readStream.schema(SCHEMAS[name]).parquet(_streamable(spark, path))
+
+
 def line_feed(spark: SparkSession, path: str) -> DataFrame:
     """The lines of text files, or of a line archive, as they land. Text has no `line_no`."""
     if is_archive(path):
@@ -31,34 +36,6 @@ def line_feed(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def replay(history: DataFrame, job: StreamJob, min_deliveries: int = MIN_DELIVERIES) -> DataFrame:
-    """Feed stored rows to a new job in `received_at` order, and return its result.
-
-    Spark takes files in no useful order. So the history is cut, without a shuffle,
-    into deliveries of consecutive time spans, and the job catches up after each
-    lands. Rows received together stay together.
-    """
-    spark = history.sparkSession
-    arrival = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01', received_at)")
-    n_rows, first, last = history.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
-    per_delivery = DELIVERY_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-    n_deliveries = max(min_deliveries, n_rows // per_delivery + 1)
-
-    folder = Folder(spark, new_folder(spark, "replay"))
-    if n_rows:
-        span = (last - first) // n_deliveries + 1
-        cut = history.withColumn("delivery", F.floor((arrival - first) / span))
-        cut.write.parquet(folder.path_of("waiting"), partitionBy="delivery")
-
-    folder.make("landed")
-    feed = spark.readStream.schema(history.schema).parquet(folder.path_of("landed/*"))
-    for number in range(n_deliveries):
-        if folder.exists(f"waiting/delivery={number}"):
-            folder.rename(f"waiting/delivery={number}", f"landed/{number}")
-            job.start(feed).awaitTermination()
-    return job.result()
-
-
 def _paced(spark: SparkSession) -> DataStreamReader:
     n_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     return spark.readStream.option("maxBytesPerTrigger", n_bytes)

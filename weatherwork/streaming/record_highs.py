@@ -4,58 +4,57 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from weatherwork.operators.extremes import per_key
 from weatherwork.plans.readings import HIGH, usable
 from weatherwork.streaming.job import StreamJob, is_new_batch
+from weatherwork.workspace import checkpoint
 
 # A station's highs are thinned in this many groups before they meet in one.
 THINNING_GROUPS = 256
 
-ALERT_SCHEMA = (
-    "sid string, record_no int, date date, value double, previous_value double, "
-    "received_at timestamp_ntz"
-)
+STANDING_SCHEMA = "sid string, n_records int, standing double"
+ALERT_SCHEMA = "sid string, record_no int, date date, value double, previous_value double"
 
 
 class RecordHighs(StreamJob):
     """Appends an alert whenever a station reports a high above all that it reported before.
 
-    The feed must come in `received_at` order, with rows received together in one
-    batch. Of those only the highest counts, with its earliest date. The alerts so
-    far are the only state: each station's last one is its standing record.
+    It needs an `ordered_feed`. Of highs received together only the highest counts,
+    with its earliest date. The state is a table of each station's standing record.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._alerts = self.table("alerts")
+        self._standing = self.table("standing_records")
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         return usable(feed, HIGH).writeStream.foreachBatch(self._raise_alerts)
 
     def result(self) -> DataFrame:
-        return self._alerts.read_or_empty(ALERT_SCHEMA).drop("received_at")
+        return self._alerts.read_or_empty(ALERT_SCHEMA)
 
     def _raise_alerts(self, highs: DataFrame, batch_id: int) -> None:
+        """Commit the alerts first: until then, the standing records must stay as they were."""
+        if not is_new_batch(self._standing, batch_id):
+            return
+        standing = self._standing.read_or_empty(STANDING_SCHEMA)
+        alerts = checkpoint(new_records(highs, standing))
         if is_new_batch(self._alerts, batch_id):
-            earlier = self._alerts.read_or_empty(ALERT_SCHEMA)
-            self._alerts.append(new_records(highs, earlier), batch_id=batch_id)
+            self._alerts.append(alerts, batch_id=batch_id)
+        self._standing.replace(standing_after(standing, alerts), batch_id=batch_id)
 
 
-def new_records(highs: DataFrame, earlier_alerts: DataFrame) -> DataFrame:
-    """The alerts that `highs` raise, numbered on from `earlier_alerts`."""
-    standing = earlier_alerts.groupBy("sid").agg(
-        F.max("record_no").alias("n_records"), F.max("value").alias("standing")
-    )
-    first_of_each_value = (
-        highs.groupBy("sid", "value")
-        .agg(F.min(F.struct("received_at", "date")).alias("first"))
-        .select("sid", "value", "first.*")
-    )
+def new_records(highs: DataFrame, standing: DataFrame) -> DataFrame:
+    """The alerts that `highs` raise, numbered on from the `standing` records."""
+    first = F.min(F.struct("received_at", "date")).alias("first")
+    first_of_each_value = per_key(highs, ["sid", "value"], first).select("sid", "value", "first.*")
     # A high that is beaten within any group of a station's highs is beaten among all.
     group = F.pmod(F.xxhash64("value"), F.lit(THINNING_GROUPS))
-    unbeaten = _unbeaten(_unbeaten(first_of_each_value, group))
     rising = Window.partitionBy("sid").orderBy("value")
     return (
-        unbeaten.join(standing, "sid", "left")
+        _unbeaten(_unbeaten(first_of_each_value, group))
+        .join(standing, "sid", "left")
         .where(F.col("standing").isNull() | (F.col("value") > F.col("standing")))
         .select(
             "sid",
@@ -63,11 +62,19 @@ def new_records(highs: DataFrame, earlier_alerts: DataFrame) -> DataFrame:
             "date",
             "value",
             F.coalesce(F.lag("value").over(rising), "standing").alias("previous_value"),
-            "received_at",
         )
     )
 
 
+def standing_after(standing: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The standing records once `alerts` have been raised."""
+    return (
+        standing.union(alerts.select("sid", "record_no", "value"))
+        .groupBy("sid")
+        .agg(F.max("n_records").alias("n_records"), F.max("standing").alias("standing"))
+    )
+
+
 def _unbeaten(highs: DataFrame, *groups: Column) -> DataFrame:
     """The highs, all of different values, that arrived before every higher one of the station."""
     higher = (
