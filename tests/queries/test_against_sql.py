@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.odd_rows import write_with_odd_rows
 from tests.support import assert_matches_sql, physical_plan
 from weatherwork.catalog import all_queries
 
@@ -9,8 +10,16 @@ QUERIES = {name: query for name, query in all_queries().items() if query.sql}
 UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
+@pytest.fixture(scope="module")
+def data_dir(data_root, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("data")
+    write_with_odd_rows(data_root / "sf0.001", folder)
+    return folder
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(spark, data_root, name):
-    result = QUERIES[name].run(spark, str(data_root / "sf0.001"))
-    assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
-    assert_matches_sql(result, QUERIES[name].sql, data_root / "sf0.001")
+def test_query(spark, data_dir, name):
+    result = QUERIES[name].run(spark, str(data_dir))
+    plan = physical_plan(result)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert_matches_sql(result, QUERIES[name].sql, data_dir)

@@ -19,7 +19,8 @@ ROW_ID_BITS = 33
 def number_rows(rows: DataFrame, order: list[str], name: str) -> DataFrame:
     """Number rows from 1 in ascending `order`, which must have no ties, and keep them in it."""
     in_range = F.monotonically_increasing_id().bitwiseAND(2**ROW_ID_BITS - 1) + 1
-    ranges = checkpoint(_sorted_ranges(rows, order).withColumn(name, in_range))
+    # Choosing the ranges reads the rows a second time, which shouldn't recompute them.
+    ranges = checkpoint(_sorted_ranges(checkpoint(rows), order).withColumn(name, in_range))
     numbered = _with_range_offsets(ranges, F.count("*"))
     return numbered.withColumn(name, F.col(name) + F.col("offset")).drop("range", "offset")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weatherwork.functions.geo import has_position, map_cell
 from weatherwork.functions.units import fahrenheit, midpoint_fahrenheit
 from weatherwork.operators.extremes import rows_at_maximum
-from weatherwork.operators.joins import tiled_join
+from weatherwork.operators.joins import lookup_join, tiled_join
 from weatherwork.operators.moments import determines_plane, fit_plane, moments, plane_rmse
 from weatherwork.operators.ordering import first_rows
 from weatherwork.plans.readings import (
@@ -89,7 +89,9 @@ def station_means(observations: DataFrame) -> DataFrame:
 
 def station_temperatures(observations: DataFrame, stations: DataFrame) -> DataFrame:
     """Each listed station that has a pair, with its mean temperature, position and name."""
-    return station_means(observations).join(stations.select("sid", "lat", "lon", "name"), "sid")
+    listed = stations.select("sid", "lat", "lon", "name")
+    placed = lookup_join(listed, station_means(observations), ["sid"])
+    return placed.select("sid", "tave", "lat", "lon", "name")
 
 
 def temperature_grid(observations: DataFrame, stations: DataFrame, degrees: int = 1) -> DataFrame:
