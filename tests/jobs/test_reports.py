@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import assert_same_rows
-from weatherwork.jobs import labor_reports, weather_reports
+from weatherwork.jobs import labor_reports, loads, weather_reports
 
 DAYS = [
     "Day,DayOfYear,Month,Unused,Year,Precip,Snow,Tave,Tmax,Tmin",
@@ -78,6 +78,16 @@ def test_station_temperatures(spark, text_file, out, capsys):
     assert "NORTH ONE" in capsys.readouterr().out
 
 
+def test_sql_over_loaded_tables_gives_the_same_temperatures(spark, text_file, out):
+    loads.load_observations(spark, text_file("2017.csv", *OBSERVATIONS), out.path)
+    loads.load_stations(spark, text_file("stations.txt", *STATIONS), out.path)
+    tables = f"{out.path}/observations", f"{out.path}/stations"
+    means = weather_reports.station_temperatures_sql(spark, *tables, out.path)
+    assert_same_rows(means.select("sid", "tave"), [("STN00000001", 54.5), ("STN00000002", -40.0)])
+    assert_same_rows(out.read("map_points").select("x", "b"), [(-93, 0), (-94, 255)])
+    assert spark.table("stations").count() == 4
+
+
 def test_climate_regions(spark, text_file, out):
     paths = text_file("2017.csv", *OBSERVATIONS * 7), text_file("stations.txt", *STATIONS)
     regions = weather_reports.climate_regions(spark, *paths, out.path, k=2, list_members=True)
@@ -109,7 +119,8 @@ def test_peak_decades(spark, text_file, out):
     paths = text_file("area", *AREAS), text_file("series", *SERIES), text_file("state", *FIGURES)
     peaks = labor_reports.peak_decades(spark, *paths, out.path)
     assert_same_rows(
-        peaks.select("text", "decade", "avg_rate"), [("Lake, MN", 1990, 6), ("Red Lake, MN", 2010, 8)]
+        peaks.select("text", "decade", "avg_rate"),
+        [("Lake, MN", 1990, 6), ("Red Lake, MN", 2010, 8)],
     )
     assert_same_rows(out.read("rejected").select("file_name", "line_no"), [("series", 5)])
 

@@ -75,7 +75,8 @@ def test_merging_stations(spark, stored, text_file, out):
     lines = (f"STN0000000{i}   1.0000    2.0000    3.0    {name}" for i, name in names)
     delivery = text_file("stations.txt", *lines)
     merged = sorted(upserts.merge_stations(spark, delivery, out.path).collect())
-    assert [row.change for row in merged] == ["moved", "edited", "unchanged", "unchanged", "inserted"]
+    changes = [row.change for row in merged]
+    assert changes == ["moved", "edited", "unchanged", "unchanged", "inserted"]
     again = upserts.merge_stations(spark, delivery, out.path)
     assert_same_rows(again, [(*row[:5], "unchanged") for row in merged])
 

@@ -58,25 +58,23 @@ def _odd_rows(draw: random.Random) -> dict[str, list[tuple]]:
     values = or_null([-50.0, 0.0, 0.1, 100.0, 100.0, 1279.0])
     amounts = or_null([-1.0, 0.0, 0.0, 0.0, 0.0, 0.99, 1.0])
     highs = or_null([-20.5, -20.0, 50.0, 107.0, 150.0])
+    calendar = [1], [0, 1, 2, 3, 364, 365, 366, 367], [1, 13], range(1999, 2003)
     position = [or_null(COORDINATES)] * 2
     states = ["MN", "IN", ""]
     ids = SERIES + [f" {name}  " for name in SERIES]
+    readings = (SIDS, DATE_TEXTS, MEASURES, NUMBER_TEXTS, [""])
     figures = (ids, INTEGER_TEXTS, PERIODS, NUMBER_TEXTS)
     padded = [[f"{text:>{width}.{width}}" for text in NUMBER_TEXTS] for width in (8, 9, 6)]
     county_fields = COUNTIES + [f'"{county}"' for county in COUNTIES]
     return {
         "observations": rows(3000, or_null(SIDS), or_null(DATES), or_null(MEASURES), values, TIMES),
         "stations": keyed(SIDS[1:], *position, or_null([-999.9, 0.0, 10.0]), or_null(["", "É "])),
-        "daily_temps": rows(
-            400,
-            *(["odd", "Odd", ""], [1], [0, 1, 2, 3, 364, 365, 366, 367], [1, 13], range(1999, 2003)),
-            *(amounts, amounts, highs, highs, highs),
-        ),
+        "daily_temps": rows(400, ["odd", "Odd", ""], *calendar, *[amounts] * 2, *[highs] * 3),
         "labor_areas": keyed(AREAS[1:], or_null(["Red Lake County, MN", ""])),
         "labor_series": keyed(SERIES[:-1], or_null(AREAS), or_null(["03"]), or_null(TITLES)),
         "labor_data": rows(4000, ids, or_null([-5, 2015, 2016]), or_null(PERIODS), values, TIMES),
         "zip_codes": rows(80, ["007"], *position, [None], or_null(states), or_null(COUNTIES)),
-        "observation_lines": files(joined(900, ",", SIDS, DATE_TEXTS, MEASURES, NUMBER_TEXTS, [""])),
+        "observation_lines": files(joined(900, ",", *readings)),
         "station_lines": files(joined(60, " ", SIDS[:4], *padded, ["MN"], ["É🌧", "N" * 40])),
         "daily_lines": files(joined(900, ",", *[INTEGER_TEXTS] * 5, *[NUMBER_TEXTS] * 5)),
         "labor_lines": files(joined(15, "\t", ["F", "area_type"], AREAS, TITLES), "area")

@@ -40,6 +40,13 @@ def test_many_positions_in_one_spot_still_fill_the_clusters(spark):
     assert clustering.gain <= kmeans.SETTLED_GAIN * clustering.costs.sum()
 
 
+def test_totals_summed_by_spark_are_the_same(spark, monkeypatch):
+    rows = frame(spark, SCHEMA, np.random.default_rng(3).normal(0, 20, (500, 2)).tolist())
+    fetched = kmeans.fit_positions(rows, k=4).table(spark)
+    monkeypatch.setattr(kmeans, "MAX_FETCHED_TOTALS", 0)
+    assert_same_rows(kmeans.fit_positions(rows, k=4).table(spark), fetched)
+
+
 def test_labels_are_the_numbers_in_the_table_of_centres(spark):
     centres = frame(spark, f"cluster int, {SCHEMA}", [(7, 10.0, 0.0), (3, -10.0, 0.0)])
     labelled = kmeans.label(frame(spark, SCHEMA, [(1.0, 0.0), (0.0, 5.0)]), centres)

@@ -15,13 +15,13 @@ def check(spark, points, positions):
         distances = [math.dist(point, position) for position in positions]
         least = min(distances)
         site = next(i for i, distance in enumerate(distances) if distance <= least + TIE)
-        expected.append((number, *point, site, distances[site]))
+        expected.append((number, site, distances[site]))
 
     def numbered(name, rows):
         schema = f"{name} int, lat double, lon double"
         return frame(spark, schema, [(number, *row) for number, row in enumerate(rows)])
 
-    found = nearest_join(numbered("point", points), numbered("site", positions), "site", TIE)
+    found = nearest_join(numbered("id", points), ["id"], numbered("site", positions), "site", TIE)
     assert_same_rows(found, expected)
 
 

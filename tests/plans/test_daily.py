@@ -12,13 +12,15 @@ def day(year, doy, tmax, precip=0.0, site="A", month=1):
 
 def test_the_histogram_closes_only_its_last_bin(table):
     highs = [-20.5, -20.0, -1e-18, 0.0, 106.0, 107.0, 107.5]
-    bins = daily.high_histogram(table("daily_temps", [day(1990, 1, high) for high in highs])).collect()
+    days = table("daily_temps", [day(1990, 1, high) for high in highs])
+    bins = daily.high_histogram(days).collect()
     assert [row.bin for row in bins] == list(range(1, 128))
     assert {row.lo: row.n for row in bins if row.n} == {-20: 1, -1: 1, 0: 1, 106: 2}
 
 
 def test_tied_records_all_count_but_the_earliest_is_named(table):
-    days = table("daily_temps", [day(1991, 5, 99.0), *[day(1990, 300, 99.0)] * 2, day(1980, 1, 5.0)])
+    rows = [day(1991, 5, 99.0), day(1990, 300, 99.0), day(1990, 300, 99.0), day(1980, 1, 5.0)]
+    days = table("daily_temps", rows)
     assert daily.hottest_days(days).count() == 3
     assert_same_rows(daily.record_high(days, per=[]), [(99.0, 3, 1990, 300)])
     assert_same_rows(daily.first_hottest_day(days), [("A", 1990, 300, 99.0)])
@@ -57,7 +59,8 @@ def test_trends_ignore_partial_years(table):
 
 
 def test_ordered_results_come_in_order(table):
-    days = table("daily_temps", [day(2000 - i, 1, 1.0, i % 5 / 2, month=1 + i % 12) for i in range(40)])
+    rows = [day(2000 - i, 1, 1.0, precip=i % 5 / 2, month=1 + i % 12) for i in range(40)]
+    days = table("daily_temps", rows)
     for ordered in (
         daily.yearly_means(days).select("year"),
         charts.monthly_series(daily.monthly_means(days)).select("series", "x"),

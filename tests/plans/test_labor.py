@@ -40,7 +40,8 @@ def test_a_county_counts_only_with_both_head_counts(table):
 def test_equal_rates_are_ranked_by_id(table):
     rows = [(name, 2016, "M02", 5.0, EARLY) for name in ("LAUb03", "LAUC03", "LAUa03", "LASA03")]
     top = labor.top_areas(table("labor_data", rows), table("labor_areas", [("a", "Alpha")]), 2)
-    assert_same_rows(top.select("place", "id", "area_text"), [(1, "LAUC03", None), (2, "LAUa03", "Alpha")])
+    expected = [(1, "LAUC03", None), (2, "LAUa03", "Alpha")]
+    assert_same_rows(top.select("place", "id", "area_text"), expected)
 
 
 def test_the_longest_county_name_is_the_best_match(table):

@@ -85,7 +85,8 @@ def test_a_profile_is_placed_by_readings_of_any_measure_and_listing(spark, table
 
 def test_curves_fill_gaps_and_flag_only_true_outliers(table):
     rows = readings("exact", "TMAX", range(1, 300), (30, -40, 100))
-    rows += readings("spiky", "TMAX", range(1, 300), (0, 0, 5)) + readings("spiky", "TMAX", [9], (0, 0, 900))
+    rows += readings("spiky", "TMAX", range(1, 300), (0, 0, 5))
+    rows += readings("spiky", "TMAX", [9], (0, 0, 900))
     rows += readings("exact", "TMIN", [1, 365], (0, 0, 70))
     observations = table("observations", rows)
     outliers = seasons.fitted_highs(observations).where("outlier")

@@ -93,7 +93,8 @@ def test_cluster_map(spark, data_dir, stations):
 def test_new_stations_join_the_stored_regions(spark, data_dir, stations):
     labelled = climate.assign_new_stations(spark, data_dir).toPandas()
     delivered = deliveries.station_records(spark, data_dir).count()
-    assert labelled.source.value_counts().to_dict() == {"stored": len(stations), "delivered": delivered}
+    counts = labelled.source.value_counts().to_dict()
+    assert counts == {"stored": len(stations), "delivered": delivered}
     assert_nearest(labelled)
     assert_good_centres(stations, labelled[CENTRE].drop_duplicates(), 2000)
 

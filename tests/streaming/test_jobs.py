@@ -96,7 +96,8 @@ def test_records_carry_over_a_crash(spark, stored, out, monkeypatch):
 
     later = DAY + timedelta(1)
     job = RecordHighs(spark, out.path)
-    job.run(deliver(reading("TMAX", 1.0, 0), reading("TMAX", 5.0, 0, later), reading("TMAX", 5.0, 0)))
+    together = [reading("TMAX", 1.0, 0), reading("TMAX", 5.0, 0, later), reading("TMAX", 5.0, 0)]
+    job.run(deliver(*together))
     feed = deliver(*(reading("TMAX", v, 1 + i, later) for i, v in enumerate([5.0, 7.0, 6.0, 8.0])))
     crash_after_first_commit(job, feed, monkeypatch)
     assert_same_rows(

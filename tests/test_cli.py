@@ -9,7 +9,8 @@ from weatherwork.cli import build_parser, main
 def test_list_gives_every_query_with_its_purpose(capsys):
     main(["list"])
     printed = capsys.readouterr().out
-    assert all(name in printed and query.purpose in printed for name, query in all_queries().items())
+    for name, query in all_queries().items():
+        assert name in printed and query.purpose in printed
 
 
 def test_job_parameters_become_arguments_and_options():

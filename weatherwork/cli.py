@@ -72,13 +72,17 @@ def stream_records(spark: SparkSession, feed: str, output: str, every: str = "")
     RecordHighs(spark, output).run(ordered_feed(spark, feed, "observations"), every)
 
 
-def stream_means(spark: SparkSession, feed: str, stations: str, output: str, every: str = "") -> None:
+def stream_means(
+    spark: SparkSession, feed: str, stations: str, output: str, every: str = ""
+) -> None:
     """Keep each station's mean temperature current."""
     job = StationMeans(spark, output, read_as(spark, stations, "stations"))
     job.run(table_feed(spark, feed, "observations"), every)
 
 
-def stream_weeks(spark: SparkSession, feed: str, stations: str, output: str, every: str = "") -> None:
+def stream_weeks(
+    spark: SparkSession, feed: str, stations: str, output: str, every: str = ""
+) -> None:
     """Keep weekly weather figures per map cell current."""
     job = WeeklyGrid(spark, output, read_as(spark, stations, "stations"))
     job.run(table_feed(spark, feed, "observations"), every)
@@ -144,8 +148,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made queries.")
     for name, function in COMMANDS.items():
-        description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        text = inspect.getdoc(function)
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_argument(command, parameter)
     return parser
@@ -158,7 +162,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     elif default is False:
         command.add_argument(option, action="store_true")
     else:
-        command.add_argument(option, type=type(default), default=default, help=f"default: {default!r}")
+        hint = f"default: {default!r}"
+        command.add_argument(option, type=type(default), default=default, help=hint)
 
 
 def _print_queries() -> None:

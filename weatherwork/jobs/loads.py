@@ -34,16 +34,16 @@ def load_days(spark: SparkSession, files: str, output: str) -> DataFrame:
     """Load daily weather files, dropping days that lack a temperature and keeping file names."""
     parsed = parse_days(read_lines(spark, files))
     out = Output(spark, output)
-    out.publish(daily_temps=parsed.accepted.drop("line_no"), rejected=parsed.rejected)
-    return out.read("daily_temps")
+    out.publish(days=parsed.accepted.drop("line_no"), rejected=parsed.rejected)
+    return out.read("days")
 
 
 def load_figures(spark: SparkSession, files: str, output: str) -> DataFrame:
     """Load per-state labour files into figures with numeric periods."""
     parsed = parse_state_figures(read_lines(spark, files, kind="state"))
     out = Output(spark, output)
-    out.publish(labor_data=parsed.records, rejected=parsed.rejected)
-    return out.read("labor_data")
+    out.publish(figures=parsed.records, rejected=parsed.rejected)
+    return out.read("figures")
 
 
 def load_catalog(spark: SparkSession, areas: str, series: str, output: str) -> DataFrame:

@@ -21,7 +21,7 @@ def histogram(rows: DataFrame, column: str, low: float, high: float, n_bins: int
     def upper_edge(number: Column) -> Column:
         return number * width + low
 
-    # The quotient can round across an edge, so the nearest edge itself is compared.
+    # Rounding can carry the quotient across an edge, so the nearest edge itself is compared.
     value = F.col(column)
     nearest = F.floor((value - low) / width + 0.5)
     number = F.least(nearest + (value >= upper_edge(nearest)).cast("int"), F.lit(n_bins))

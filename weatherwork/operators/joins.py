@@ -1,13 +1,14 @@
 """Inner equi-joins that hold up when one key has a large share of the rows."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DataType, StringType, StructType
+from pyspark.sql.types import AtomicType, StringType, StructType
 
 from weatherwork.session import shuffle_partitions
-from weatherwork.workspace import checkpoint_measured
+from weatherwork.workspace import checkpoint, checkpoint_measured
 
 BROADCAST_SETTING = "spark.weatherwork.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -26,12 +27,13 @@ class Lookup:
 
     rows: DataFrame
     n_bytes: int
+    metrics: dict[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def measure(cls, rows: DataFrame) -> "Lookup":
-        """Compute `rows` once and take their size."""
-        stored, measured = checkpoint_measured(rows, n_bytes=total_bytes(rows))
-        return cls(stored, measured["n_bytes"])
+    def measure(cls, rows: DataFrame, **metrics: Column) -> "Lookup":
+        """Compute `rows` once, taking their size and any further aggregates over them."""
+        stored, measured = checkpoint_measured(rows, n_bytes=_total_bytes(rows), **metrics)
+        return cls(stored, measured.pop("n_bytes"), measured)
 
     @property
     def is_empty(self) -> bool:
@@ -44,11 +46,14 @@ class Lookup:
         limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
         return self.n_bytes <= int(limit)
 
-    def join_to(self, facts: DataFrame, keys: list[str]) -> DataFrame:
-        """Join by broadcast if the table is small, else by a shuffle that splits crowded keys."""
+    def join_to(self, facts: DataFrame, keys: list[str], costly: bool = False) -> DataFrame:
+        """Join by broadcast if the table is small, else by a shuffle that splits crowded keys.
+
+        Finding those keys reads `facts` once more, so `costly` ones are checkpointed first.
+        """
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), keys)
-        return tiled_join(facts, self.rows, keys, LOOKUP_BAND_ROWS)
+        return tiled_join(checkpoint(facts) if costly else facts, self.rows, keys, LOOKUP_BAND_ROWS)
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
@@ -64,6 +69,9 @@ def tiled_join(
     Each side of a crowded key is dealt into bands of about `band_rows` rows. A band
     meets each band of the other side in a tile of its own, so every match is made
     once and no task makes them all. Other keys are neither salted nor copied.
+
+    A row's values choose its band, so they must be the same when a lost task is run
+    again: checkpoint a side that holds freshly summed floats.
     """
     bands = _bands_of_crowded_keys(left, right, keys, band_rows)
     if bands.is_empty:
@@ -77,7 +85,7 @@ def tiled_join(
     return left_tiles.join(right_tiles, tile).drop("left_band", "right_band")
 
 
-def total_bytes(rows: DataFrame) -> Column:
+def _total_bytes(rows: DataFrame) -> Column:
     """An aggregate: about how much memory the rows take."""
     fixed, texts = _layout(rows.schema, prefix="")
     row_bytes = sum((F.coalesce(F.octet_length(text), F.lit(0)) for text in texts), F.lit(fixed))
@@ -87,15 +95,15 @@ def total_bytes(rows: DataFrame) -> Column:
 def _layout(struct: StructType, prefix: str) -> tuple[int, list[str]]:
     """The fixed bytes of a record, and the paths of the strings that add to them."""
     fixed, texts = 8 + 8 * len(struct), []
-    for field in struct:
-        kind: DataType = field.dataType
+    for member in struct:
+        kind, path = member.dataType, prefix + member.name
         if isinstance(kind, StructType):
-            nested_fixed, nested_texts = _layout(kind, f"{prefix}{field.name}.")
+            nested_fixed, nested_texts = _layout(kind, f"{path}.")
             fixed, texts = fixed + nested_fixed, texts + nested_texts
         elif isinstance(kind, StringType):
-            texts.append(prefix + field.name)
+            texts.append(path)
         elif not isinstance(kind, AtomicType):
-            raise TypeError(f"cannot size column {prefix}{field.name} of type {kind}")
+            raise TypeError(f"cannot size column {path} of type {kind}")
     return fixed, texts
 
 

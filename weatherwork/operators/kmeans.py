@@ -1,6 +1,6 @@
 """K-means on map positions, with Euclidean distance on raw degrees.
 
-Each pass is a Spark job that shuffles one row per task and cluster. MLlib's
+Each pass is a Spark job that reduces a task to one row per cluster. MLlib's
 estimator isn't used here: it can't start from given centres, and it tries every
 centre for every point, where on a map all but a few of some thousand centres can
 be ruled out.
@@ -30,6 +30,7 @@ cloudpickle.register_pickle_by_value(nearest_centre)
 DEFAULT_SEED = 42
 # Centres travel with every task, so their number is bounded.
 MAX_CENTRES = 100_000
+MAX_FETCHED_TOTALS = 100_000
 # A fit ends when moving the centres again would save less than this share of the cost.
 SETTLED_GAIN = 0.005
 MAX_PASSES = 200
@@ -70,6 +71,7 @@ class Positions:
     rows: DataFrame
     count: int
     extent: float
+    n_partitions: int
 
     def fit(self, k: int, seed: int = DEFAULT_SEED) -> Clustering:
         """Fit up to `k` centres to all the positions."""
@@ -87,15 +89,19 @@ class Positions:
         return clustering
 
     def assign(self, centres: np.ndarray) -> Clustering:
-        """One pass: give every position to its nearest centre and total each cluster."""
+        """One pass: give every position to its nearest centre and total each cluster.
+
+        The tasks' totals are fetched as they are if few, and otherwise summed by Spark first.
+        """
         totaller = partial(nearest_centre.total_batches, centres)
         partials = self.rows.mapInArrow(totaller, TOTALS_SCHEMA)
-        found = partials.groupBy("cluster").sum("weight", *POSITION, "cost").toArrow()
-        totals = np.zeros((4, centres.shape[1]))
-        clusters, *sums = (column.to_numpy() for column in found.columns)
-        totals[:, clusters] = sums
-        weights, costs = totals[0], totals[3]
-        means = np.where(weights > 0, totals[1:3] / np.maximum(weights, 1), centres)
+        k = centres.shape[1]
+        if self.n_partitions * k > MAX_FETCHED_TOTALS:
+            partials = partials.groupBy("cluster").sum("weight", *POSITION, "cost")
+        clusters, *values = (column.to_numpy() for column in partials.toArrow().columns)
+        totals = np.array([np.bincount(clusters, value, minlength=k) for value in values], float)
+        weights, sums, costs = totals[0], totals[1:3], totals[3]
+        means = np.where(weights > 0, sums / np.maximum(weights, 1), centres)
         return Clustering(centres, weights.astype(np.int64), costs, means)
 
     def _starting_centres(self, k: int, seed: int) -> np.ndarray:
@@ -128,7 +134,7 @@ def cached_positions(rows: DataFrame) -> Iterator[Positions]:
     stored, measured = checkpoint_measured(weighted, count=F.count("*"), extent=extent)
     stored.persist()
     try:
-        yield Positions(stored, measured["count"], measured["extent"])
+        yield Positions(stored, n_partitions=stored.rdd.getNumPartitions(), **measured)
     finally:
         stored.unpersist()
 

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weatherwork.functions.geo import POSITION
-from weatherwork.operators.joins import Lookup, total_bytes
+from weatherwork.operators.joins import Lookup
 from weatherwork.session import shuffle_partitions
-from weatherwork.workspace import checkpoint_measured
 
 # Each grid cuts the side of a cell in this many parts. Powers of two keep the cuts exact.
 SPLIT = 8
@@ -24,67 +23,65 @@ MAX_GRIDS = 20
 # Pruning errs on the side of keeping a cell by this share of the distance.
 ROUNDING_MARGIN = 1e-9
 
-CELL = ["row", "column"]
+GRID_CELL = ["grid_row", "grid_column"]
 
 
 def nearest_join(
-    points: DataFrame, sites: DataFrame, site_id: str, tie_distance: float = 0.0
+    points: DataFrame, point_key: list[str], sites: DataFrame, site_id: str, tie_distance: float
 ) -> DataFrame:
-    """Add to each point the `site_id` of its nearest site and the `distance` to it.
+    """For each `point_key`, the `site_id` of the nearest site and the `distance` to it.
 
-    Both tables need non-null `lat` and `lon`, and the rows of `points` must be
-    distinct. Distance is Euclidean in degrees. Sites within `tie_distance` of the
-    nearest tie, and the lowest id wins. Without sites there are no rows.
+    Both tables need non-null `lat` and `lon`. Distance is Euclidean in degrees. Sites
+    within `tie_distance` of the nearest tie, and the lowest id wins. Without sites
+    there are no rows.
     """
-    places, side = _distinct_places(sites, site_id)
-    per_point = Window.partitionBy(points.columns)
+    places = Lookup.measure(
+        sites.groupBy(POSITION).agg(F.min(site_id).alias(site_id)),
+        extent=F.max(F.greatest(*map(F.abs, POSITION))),
+    )
+    _, exponent = math.frexp(places.metrics["extent"] or 1.0)
+    side = 2.0**exponent
 
-    quadrants = F.array(F.lit(-1).cast("long"), F.lit(0).cast("long"))
-    # A fixed count keeps Spark from merging partitions that are small but much work.
-    open_cells = points.repartition(shuffle_partitions(points.sparkSession), *points.columns)
-    open_cells = open_cells.withColumn("row", F.explode(quadrants))
-    open_cells = open_cells.withColumn("column", F.explode(quadrants))
+    per_point = Window.partitionBy(point_key)
+    open_cells = _in_every_quadrant(points, point_key)
     for _ in range(MAX_GRIDS):
-        grid, most_sites = _finer_grid(places.rows, side)
-        reachable = _within_reach(grid.join_to(open_cells, CELL), per_point, tie_distance)
-        open_cells = reachable.select(*points.columns, "part.*")
+        grid = _finer_grid(places.rows, side)
+        boxes = grid.join_to(open_cells, GRID_CELL, costly=True)
+        open_cells = _within_reach(boxes, per_point, tie_distance).select(*points.columns, "part.*")
         side /= SPLIT
-        if most_sites <= LEAF_SITES:
+        if grid.is_empty or grid.metrics["most_sites"] <= LEAF_SITES:
             break
 
-    leaves = places.rows.select(*_cell(side), site_id, F.struct(*POSITION).alias("_at"))
-    distance = _length(*(F.col(axis) - F.col("_at")[axis] for axis in POSITION))
+    leaves = places.rows.select(*_cell(side), site_id, F.struct(*POSITION).alias("site_at"))
+    distance = _length(*(F.col(axis) - F.col("site_at")[axis] for axis in POSITION))
     return (
         Lookup(leaves, 2 * places.n_bytes)
-        .join_to(open_cells, CELL)
+        .join_to(open_cells, GRID_CELL, costly=True)
         .withColumn("distance", distance)
         .withColumn("least", F.min("distance").over(per_point))
         .where(F.col("distance") <= F.col("least") + tie_distance)
-        .groupBy(points.columns)
+        .groupBy(point_key)
         .agg(F.min(F.struct(site_id, "distance")).alias("nearest"))
-        .select(*points.columns, "nearest.*")
+        .select(*point_key, "nearest.*")
     )
 
 
-def _distinct_places(sites: DataFrame, site_id: str) -> tuple[Lookup, float]:
-    """One site per position, and the side of four cells around (0, 0) that cover them all."""
-    places = sites.groupBy(POSITION).agg(F.min(site_id).alias(site_id))
-    places, measured = checkpoint_measured(
-        places, n_bytes=total_bytes(places), extent=F.max(F.greatest(*map(F.abs, POSITION)))
-    )
-    _, exponent = math.frexp(measured["extent"] or 1.0)
-    return Lookup(places, measured["n_bytes"]), 2.0**exponent
+def _in_every_quadrant(points: DataFrame, point_key: list[str]) -> DataFrame:
+    """Each point with the four cells around (0, 0), which on the coarsest grid hold all sites."""
+    halves = F.explode(F.array(F.lit(-1).cast("long"), F.lit(0).cast("long")))
+    # A fixed count keeps Spark from merging partitions that are small but much work.
+    points = points.repartition(shuffle_partitions(points.sparkSession), *point_key)
+    return points.withColumn("grid_row", halves).withColumn("grid_column", halves)
 
 
-def _finer_grid(places: DataFrame, side: float) -> tuple[Lookup, int]:
-    """The occupied parts of each cell with their bounding boxes, and the fullest part's count."""
+def _finer_grid(places: DataFrame, side: float) -> Lookup:
+    """The occupied parts of each cell, with the bounding boxes of their sites."""
     parts = places.groupBy(*_cell(side), F.struct(*_cell(side / SPLIT)).alias("part")).agg(
         F.count("*").alias("n_sites"),
         F.struct(*(F.min(axis).alias(axis) for axis in POSITION)).alias("low"),
         F.struct(*(F.max(axis).alias(axis) for axis in POSITION)).alias("high"),
     )
-    parts, measured = checkpoint_measured(parts, n_bytes=total_bytes(parts), most=F.max("n_sites"))
-    return Lookup(parts, measured["n_bytes"]), measured["most"] or 0
+    return Lookup.measure(parts, most_sites=F.max("n_sites"))
 
 
 def _within_reach(boxes: DataFrame, per_point: WindowSpec, tie_distance: float) -> DataFrame:
@@ -98,7 +95,7 @@ def _within_reach(boxes: DataFrame, per_point: WindowSpec, tie_distance: float)
 
 
 def _cell(side: float) -> list[Column]:
-    return [F.floor(F.col(axis) / side).alias(name) for axis, name in zip(POSITION, CELL)]
+    return [F.floor(F.col(axis) / side).alias(name) for axis, name in zip(POSITION, GRID_CELL)]
 
 
 def _length(north: Column, east: Column) -> Column:

@@ -39,9 +39,10 @@ class Cycle:
             "step", F.when(value.isNotNull(), F.pmod(step, F.lit(self.period)))
         ).withColumns({"u": sine, "v": cosine, "y": F.when(used.isNotNull(), value)})
         word, mask = bit_word(used), bit_mask(used)
+        masks = (F.bit_or(F.when(word == index, mask)) for index in self._words)
         return terms.groupBy(keys).agg(
             moments(u=F.col("u"), v=F.col("v"), y=F.col("y")).alias("m"),
-            F.array(*(F.bit_or(F.when(word == index, mask)) for index in self._words)).alias("steps"),
+            F.array(*masks).alias("steps"),
             *others,
         )
 

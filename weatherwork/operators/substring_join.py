@@ -13,8 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherwork.operators.joins import Lookup, lookup_join, total_bytes
-from weatherwork.workspace import checkpoint_measured
+from weatherwork.operators.joins import Lookup, lookup_join
 
 
 def substring_join(
@@ -25,7 +24,10 @@ def substring_join(
     Matching is literal and case-sensitive, without word boundaries. Null matches
     nothing, and an empty name occurs in every text.
     """
-    known, stem_lengths = _measure_names(names.dropna(subset=name_columns), name_columns)
+    in_use = F.concat(*(F.collect_set(_stem_length(F.col(name))) for name in name_columns))
+    known = Lookup.measure(names.dropna(subset=name_columns), stem_lengths=in_use)
+    stem_lengths = sorted(set(known.metrics["stem_lengths"])) or [0]
+
     text = F.col(text_column)
     keyed = texts.where(text.isNotNull()).withColumn("text_key", F.xxhash64(text))
     windows = (
@@ -33,20 +35,13 @@ def substring_join(
         .distinct()
         .select("text_key", F.explode(_windows(text, stem_lengths)).alias("window"))
     )
-    matches = known.join_to(_names_found(windows, known, name_columns), name_columns)
+    matches = known.join_to(_names_found(windows, known, name_columns), name_columns, costly=True)
     # Two texts may share a key, so the texts themselves have the last word.
     contained = reduce(and_, (text.contains(F.col(name)) for name in name_columns))
     joined = lookup_join(keyed, matches, ["text_key"]).where(contained)
     return joined.select(*texts.columns, *names.columns)
 
 
-def _measure_names(names: DataFrame, name_columns: list[str]) -> tuple[Lookup, list[int]]:
-    """The names with their size, and the stem lengths in use, of which there are at most 32."""
-    lengths = F.concat(*(F.collect_set(_stem_length(F.col(name))) for name in name_columns))
-    stored, measured = checkpoint_measured(names, n_bytes=total_bytes(names), lengths=lengths)
-    return Lookup(stored, measured["n_bytes"]), sorted(set(measured["lengths"])) or [0]
-
-
 def _names_found(windows: DataFrame, known: Lookup, name_columns: list[str]) -> DataFrame:
     """The combinations of names, one from each column, that occur in each text."""
     words = known.rows.select(F.posexplode(F.array(*name_columns)).alias("role", "word"))
@@ -60,7 +55,7 @@ def _names_found(windows: DataFrame, known: Lookup, name_columns: list[str]) ->
     # These sets hold pieces of one text, so they don't grow with the tables.
     found = (
         Lookup(words.distinct(), derived_bytes)
-        .join_to(pieces, ["word"])
+        .join_to(pieces, ["word"], costly=True)
         .groupBy("text_key")
         .agg(
             *(

@@ -17,6 +17,8 @@ PROFILE_CELL_DEGREES = 5
 
 CLIMATE_TYPES = 8
 CLIMATE_TRAITS = ["tmax", "tmin", "tmaxstd", "precip"]
+# More seeding steps than MLlib's two, which a few extreme stations could use up.
+TYPE_SEEDING_STEPS = 4
 TYPE_MAX_ITERATIONS = 60
 # In standard deviations: centres that move less than this have settled.
 TYPE_TOLERANCE = 0.01
@@ -129,6 +131,7 @@ def climate_types(
     estimator = KMeans(
         k=k,
         seed=seed,
+        initSteps=TYPE_SEEDING_STEPS,
         maxIter=TYPE_MAX_ITERATIONS,
         tol=TYPE_TOLERANCE,
         predictionCol="climate_type",

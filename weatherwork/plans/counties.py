@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from weatherwork.functions.geo import CELL, POSITION, has_position, map_cell
 from weatherwork.functions.series import is_county_rate
-from weatherwork.operators.joins import Lookup, lookup_join, total_bytes
+from weatherwork.operators.joins import Lookup, lookup_join
 from weatherwork.operators.nearest import nearest_join
 from weatherwork.operators.substring_join import substring_join
 from weatherwork.plans import labor
 from weatherwork.plans.readings import HIGH, is_measure, usable
-from weatherwork.workspace import checkpoint_measured
 
 COUNTY = ["county", "state"]
 MONTH = ["year", "month"]
@@ -115,7 +114,7 @@ def nearest_stations(
         .join(stations.where(has_position()), "sid")
         .select(*POSITION, F.struct("sid", "mean_tmax").alias("station"))
     )
-    nearest = nearest_join(counties, candidates, "station", TIE_DEGREES)
+    nearest = nearest_join(counties, COUNTY, candidates, "station", TIE_DEGREES)
     return nearest.select(*COUNTY, "station.sid", "distance", "station.mean_tmax")
 
 
@@ -127,19 +126,15 @@ def rate_against_temperature(
     stations: DataFrame,
 ) -> DataFrame:
     """How closely each county's monthly rate follows the mean high of its map cell."""
-    highs = _monthly_cell_highs(observations, stations)
-    highs, measured = checkpoint_measured(
-        highs, n_bytes=total_bytes(highs), years=F.collect_set("year")
-    )
+    highs = Lookup.measure(_monthly_cell_highs(observations, stations), years=F.collect_set("year"))
     # Rates reach back much further than the weather; the other years needn't be read.
-    recent = figures.where(F.col("year").isin(measured["years"]))
+    recent = figures.where(F.col("year").isin(highs.metrics["years"]))
     rates = _monthly_county_rates(recent, series_places(catalog, zip_codes))
 
     varies = F.least(_span("rate"), _span("high")) >= MIN_SPAN
     spread = F.stddev_pop("rate") * F.stddev_pop("high")
     return (
-        Lookup(highs, measured["n_bytes"])
-        .join_to(rates, CELL + MONTH)
+        highs.join_to(rates, CELL + MONTH, costly=True)
         .groupBy(COUNTY)
         .agg(
             F.count("*").alias("n_months"),

@@ -62,11 +62,8 @@ def rate_snapshot(
 
 
 def with_series_records(figures: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each figure and its catalogue entry, as the structs `figure` and `series`.
-
-    Both sides are plain scans, so adaptive execution can split a crowded id.
-    """
-    return figures.join(catalog, "id").select(
+    """Each figure and its catalogue entry, as the structs `figure` and `series`."""
+    return lookup_join(figures, catalog, ["id"]).select(
         F.struct(*figures.columns).alias("figure"), F.struct(*catalog.columns).alias("series")
     )
 

@@ -102,7 +102,7 @@ def _last_lines(delivered: DataFrame, keys: list[str]) -> DataFrame:
 def _merge(
     stored: DataFrame, delivered: DataFrame, keys: list[str], values: list[str], change: Column
 ) -> DataFrame:
-    """Every key with its newest `values`, the `old` ones, and what `change` calls the difference."""
+    """Every key with its newest `values`, the `old` ones, and the `change` between them."""
     old, new = F.col("old"), F.col("new")
     outcome = F.when(old.isNull(), "inserted").when(new.isNotNull(), change)
     return (

@@ -115,6 +115,7 @@ def forecast_check(observations: DataFrame, first_test_year: int = FIRST_TEST_YE
     m, is_test = F.col("m"), F.col("is_test")
     can_train = ~is_test & (m["n"] >= MIN_CURVE_VALUES) & (F.col("n_quarters") == 4)
     train, test, curve = F.col("train"), F.col("test"), F.col("curve")
+    baseline_bias = train["mean_y"] - test["mean_y"]
     return (
         _sums(highs, ["sid", "is_test"], n_quarters.alias("n_quarters"))
         .groupBy("sid")
@@ -127,7 +128,7 @@ def forecast_check(observations: DataFrame, first_test_year: int = FIRST_TEST_YE
             test["n"].alias("n_test"),
             plane_rmse(curve, test).alias("rmse"),
             plane_bias(curve, test).alias("bias"),
-            F.sqrt(test["cov_y_y"] + (test["mean_y"] - train["mean_y"]) ** 2).alias("baseline_rmse"),
+            F.sqrt(test["cov_y_y"] + baseline_bias**2).alias("baseline_rmse"),
         )
     )
 
@@ -141,5 +142,8 @@ def _curves(readings: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _high_curves(observations: DataFrame) -> DataFrame:
-    curves = _curves(usable(observations, HIGH), ["sid"]).where(BY_DAY.is_determined(F.col("steps")))
-    return curves.select("sid", "curve", plane_rmse(F.col("curve"), F.col("m")).alias("rmse"))
+    return (
+        _curves(usable(observations, HIGH), ["sid"])
+        .where(BY_DAY.is_determined(F.col("steps")))
+        .select("sid", "curve", plane_rmse(F.col("curve"), F.col("m")).alias("rmse"))
+    )

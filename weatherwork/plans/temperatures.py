@@ -1,6 +1,6 @@
 """Station temperatures, from highs and lows reported as separate readings."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from weatherwork.plans.readings import (
     only,
     usable,
 )
+from weatherwork.session import run_together
 
 UNKNOWN_ELEVATION = -999.9
 WORKING_SET_ROWS = 1_000_000
@@ -152,5 +153,8 @@ def working_set(observations: DataFrame, max_rows: int = WORKING_SET_ROWS) -> Da
     readings = observations.select(*READING_KEY, "value").where(is_measure(HIGH, LOW))
     counts = readings.groupBy("measure").count().where(F.col("count") > max_rows)
     too_long = [row.measure for row in counts.collect()]
-    cut = [first_rows(readings.where(is_measure(measure)), max_rows) for measure in too_long]
+    cut = run_together(
+        observations.sparkSession,
+        *(partial(first_rows, readings.where(is_measure(name)), max_rows) for name in too_long),
+    )
     return reduce(DataFrame.union, cut, readings.where(~is_measure(*too_long)))

@@ -82,7 +82,8 @@ LABOR_CATALOG_AUDIT_SQL = f"""
              UNION ALL
              SELECT id, 'no_area' FROM labor_series ANTI JOIN labor_areas ON code = {sql.AREA_CODE}
              UNION ALL
-             SELECT id, 'area_mismatch' FROM labor_series WHERE area IS DISTINCT FROM {sql.AREA_CODE})
+             SELECT id, 'area_mismatch' FROM labor_series
+             WHERE area IS DISTINCT FROM {sql.AREA_CODE})
     SELECT id, problem, coalesce(n, 0) AS n_figures FROM problems LEFT JOIN counts USING (id)
 """
 

@@ -33,7 +33,8 @@ def cells_with_enough_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CELLS_WITH_ENOUGH_READINGS_SQL = f"""
     SELECT cell_lat, cell_lon, count(*) FILTER (measure = 'TMAX') AS n_tmax,
-           count(*) FILTER (measure = 'TMIN') AS n_tmin, count(*) FILTER (measure = 'PRCP') AS n_prcp
+           count(*) FILTER (measure = 'TMIN') AS n_tmin,
+           count(*) FILTER (measure = 'PRCP') AS n_prcp
     FROM ({READINGS_BY_CELL_SQL})
     GROUP BY ALL HAVING n_tmax >= 20 AND n_tmin >= 20 AND n_prcp >= 3
 """

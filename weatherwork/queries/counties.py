@@ -67,7 +67,8 @@ def county_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COUNTY_MATCH_AUDIT_SQL = f"""
     SELECT id, count(county) AS n_matches,
-           CASE n_matches WHEN 0 THEN 'unmatched' WHEN 1 THEN 'single' ELSE 'ambiguous' END AS status,
+           CASE n_matches WHEN 0 THEN 'unmatched' WHEN 1 THEN 'single'
+                ELSE 'ambiguous' END AS status,
            first(county ORDER BY length(county) DESC, county, state) AS best_county,
            first(state ORDER BY length(county) DESC, county, state) AS best_state
     FROM labor_series LEFT JOIN ({SERIES_LOCATIONS_SQL}) USING (id)

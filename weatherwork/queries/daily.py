@@ -187,7 +187,8 @@ def site_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SITE_BIN_EDGES_SQL = f"""
-    SELECT site, unnest(range(floor(min(tmax))::BIGINT, ceil(max(tmax))::BIGINT + 1))::DOUBLE AS edge
+    SELECT site,
+           unnest(range(floor(min(tmax))::BIGINT, ceil(max(tmax))::BIGINT + 1))::DOUBLE AS edge
     FROM {sql.COMPLETE_DAYS} GROUP BY site
 """
 

@@ -151,7 +151,8 @@ def unemployment_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNEMPLOYMENT_YEARLY_CHANGE_SQL = f"""
     WITH rates AS (SELECT * FROM {_CURRENT_FIGURES} WHERE id LIKE '%03')
-    SELECT r.id, r.year, r.month, r.value AS rate, p.value AS prior_rate, r.value - p.value AS change
+    SELECT r.id, r.year, r.month, r.value AS rate, p.value AS prior_rate,
+           r.value - p.value AS change
     FROM rates r LEFT JOIN rates p ON p.id = r.id AND p.month = r.month AND p.year = r.year - 1
 """
 

@@ -40,7 +40,8 @@ def colors(value: str, **stops: float) -> str:
 def cell(degrees: int) -> str:
     """Columns cell_lat and cell_lon."""
     return ", ".join(
-        f"(floor({axis} / {degrees}) * {degrees})::INTEGER AS cell_{axis}" for axis in ("lat", "lon")
+        f"(floor({axis} / {degrees}) * {degrees})::INTEGER AS cell_{axis}"
+        for axis in ("lat", "lon")
     )
 
 

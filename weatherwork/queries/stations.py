@@ -144,7 +144,8 @@ def station_monthly_temperature(spark: SparkSession, data_dir: str) -> DataFrame
 
 STATION_MONTHLY_TEMPERATURE_SQL = f"""
     SELECT sid, month(date)::INTEGER AS month,
-           count(*) FILTER (measure = 'TMAX') AS n_high, count(*) FILTER (measure = 'TMIN') AS n_low,
+           count(*) FILTER (measure = 'TMAX') AS n_high,
+           count(*) FILTER (measure = 'TMIN') AS n_low,
            avg(value / 10 * 1.8 + 32) FILTER (measure = 'TMAX') AS avg_high,
            avg(value / 10 * 1.8 + 32) FILTER (measure = 'TMIN') AS avg_low
     FROM {sql.usable("TMAX", "TMIN")} GROUP BY ALL

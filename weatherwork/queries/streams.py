@@ -83,12 +83,12 @@ def stream_record_highs(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_RECORD_HIGHS_SQL = f"""
     WITH candidates AS (SELECT DISTINCT ON (sid, received_at) * FROM {sql.usable("TMAX")}
                         ORDER BY value DESC, date),
-         judged AS (SELECT *, max(value) OVER (PARTITION BY sid ORDER BY received_at ROWS BETWEEN
+         ranked AS (SELECT *, max(value) OVER (PARTITION BY sid ORDER BY received_at ROWS BETWEEN
                                                UNBOUNDED PRECEDING AND 1 PRECEDING) AS best
                     FROM candidates)
     SELECT sid, (row_number() OVER (PARTITION BY sid ORDER BY received_at))::INTEGER AS record_no,
            date, value, best AS previous_value
-    FROM judged WHERE best IS NULL OR value > best
+    FROM ranked WHERE best IS NULL OR value > best
 """
 
 

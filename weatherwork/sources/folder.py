@@ -30,10 +30,6 @@ class Folder:
             return []
         return sorted(s.getPath().getName() for s in self._files.listStatus(self._entry(name)))
 
-    def make(self, name: str) -> None:
-        """Create a subfolder unless it exists."""
-        self._files.mkdirs(self._entry(name))
-
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._entry(name))

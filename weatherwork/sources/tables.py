@@ -1,8 +1,10 @@
 """The stored Parquet tables and their schemas, which are declared and never inferred."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from weatherwork.sources.folder import Folder
+from weatherwork.sources.versioned import VersionedTable
 
 SCHEMAS = {
     "observations": (
@@ -28,7 +30,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet data at `path`, read with the schema of the table `name`."""
+    """Parquet data, or a table that a job wrote, read with the schema of the table `name`."""
+    table = VersionedTable(spark, path)
+    if table.version:
+        return table.read(schema=StructType.fromDDL(SCHEMAS[name]))
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 

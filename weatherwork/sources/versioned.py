@@ -51,12 +51,12 @@ class VersionedTable:
         """The notes of the last commit."""
         return self._commit(self.version).notes
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self, version: int | None = None, schema: StructType | None = None) -> DataFrame:
         """The rows as of `version`, by default the last. Later writes don't affect them."""
         version = version or self.version
         if version == 0:
             raise FileNotFoundError(f"no table has been committed at {self._folder.path}")
-        schema = StructType.fromJson(self._commit(version).schema)
+        schema = schema or StructType.fromJson(self._commit(version).schema)
         reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
         paths = map(self._folder.path_of, self._folders(version))
         return reader.parquet(*paths).select(schema.names)

@@ -59,7 +59,7 @@ def new_pairs(waiting: DataFrame, arrivals: DataFrame) -> DataFrame:
         return readings.where(is_measure(measure)).select(*STATION_DAY, reading)
 
     high, low = F.col("high"), F.col("low")
-    in_time = low["received_at"].between(high["received_at"] - MAX_WAIT, high["received_at"] + MAX_WAIT)
+    in_time = F.abs(high["received_at"] - low["received_at"]) <= MAX_WAIT
     return (
         tiled_join(side(HIGH, "high"), side(LOW, "low"), STATION_DAY)
         .where(in_time & (high["is_new"] | low["is_new"]))

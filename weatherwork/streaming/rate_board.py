@@ -11,7 +11,9 @@ from weatherwork.streaming.job import StreamJob
 # A newer month outranks a later revision of an older one.
 RECENCY = ["year", "month", "received_at", "rate"]
 
-BOARD_SCHEMA = "id string, year int, month int, received_at timestamp_ntz, rate double, title string"
+BOARD_SCHEMA = (
+    "id string, year int, month int, received_at timestamp_ntz, rate double, title string"
+)
 
 
 class RateBoard(StreamJob):

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from weatherwork.functions.dates import week_start
 from weatherwork.functions.units import midpoint_fahrenheit
 from weatherwork.operators.extremes import current_value
 from weatherwork.plans.readings import HIGH, LOW, is_measure, usable
 from weatherwork.streaming.job import StreamJob
 
-MONTH_SCHEMA = "sid string, month date, n_days int, total double, batch_id bigint"
+WEEK_SCHEMA = "sid string, week date, n_days int, total double, batch_id bigint"
 MEAN_SCHEMA = "sid string, n_days bigint, tave double, lat double, lon double"
 
 
@@ -17,47 +18,39 @@ class StationMeans(StreamJob):
     """Keeps each listed station's mean temperature current, whatever order readings come in.
 
     A correction may come at any time, so the state holds every day's current high
-    and low: one row of fixed size per station and month. Readings are reduced before
-    the shuffle, and a batch touches only the months it has readings for.
+    and low: one row of fixed size per station and week. Readings are reduced before
+    the shuffle, and a batch touches only the state of the weeks it has readings for.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stations: DataFrame):
         super().__init__(spark, folder)
         self._stations = stations.select("sid", "lat", "lon")
-        self._months = self.table("station_months")
+        self._weeks = self.table("station_weeks")
         self._means = self.table("station_means")
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        day = F.dayofmonth("date")
-        temperatures = F.array(*map(_temperature_on, range(1, 32)))
-        months = (
+        temperatures = F.array(*map(_temperature_on, range(7)))
+        weeks = (
             usable(feed, HIGH, LOW)
-            .withColumn("slot", F.when(is_measure(HIGH), day).otherwise(-day))
-            .groupBy("sid", F.trunc("date", "month").alias("month"))
+            .withColumns({"weekday": F.weekday("date"), "is_high": is_measure(HIGH)})
+            .groupBy("sid", week_start(F.col("date")).alias("week"))
             .agg(F.array_compact(temperatures).alias("days"))
         )
-        return months.writeStream.outputMode("update").foreachBatch(self._publish)
+        return weeks.writeStream.outputMode("update").foreachBatch(self._publish)
 
     def result(self) -> DataFrame:
         return self._means.read_or_empty(MEAN_SCHEMA)
 
     def _publish(self, changed: DataFrame, batch_id: int) -> None:
-        """Replace the changed months' totals, which is harmless to repeat, then the means."""
-        totals = changed.select(
-            "sid",
-            "month",
-            F.size("days"),
-            F.aggregate("days", F.lit(0.0), lambda total, day: total + day),
-            F.lit(batch_id),
-        )
-        self._months.replace(
-            self._months.read_or_empty(MONTH_SCHEMA)
-            .union(totals)
-            .groupBy("sid", "month")
-            .agg(*(F.max_by(name, "batch_id").alias(name) for name in ("n_days", "total", "batch_id")))
+        """Replace the changed weeks' totals, which is harmless to repeat, then the means."""
+        total = F.aggregate("days", F.lit(0.0), lambda so_far, day: so_far + day)
+        totals = self._weeks.read_or_empty(WEEK_SCHEMA).union(
+            changed.select("sid", "week", F.size("days"), total, F.lit(batch_id))
         )
+        newest = (F.max_by(name, "batch_id").alias(name) for name in totals.columns[2:])
+        self._weeks.replace(totals.groupBy("sid", "week").agg(*newest))
         self._means.replace(
-            self._months.read()
+            self._weeks.read()
             .where(F.col("n_days") > 0)
             .groupBy("sid")
             .agg(F.sum("n_days").alias("n_days"), (F.sum("total") / F.sum("n_days")).alias("tave"))
@@ -65,7 +58,7 @@ class StationMeans(StreamJob):
         )
 
 
-def _temperature_on(day: int) -> Column:
-    """An aggregate: the day's current midpoint. Its high has slot `day`, its low `-day`."""
-    slot = F.col("slot")
-    return midpoint_fahrenheit(current_value(among=slot == day), current_value(among=slot == -day))
+def _temperature_on(weekday: int) -> Column:
+    """An aggregate: the midpoint of that day's current high and low."""
+    on_day, is_high = F.col("weekday") == weekday, F.col("is_high")
+    return midpoint_fahrenheit(current_value(on_day & is_high), current_value(on_day & ~is_high))

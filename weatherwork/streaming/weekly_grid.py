@@ -22,7 +22,7 @@ WEEK_SCHEMA = (
 class WeeklyGrid(StreamJob):
     """Keeps weekly temperature and rain figures per map cell, setting very late readings aside.
 
-    Lateness is judged from each reading's own dates rather than by a watermark, so
+    Lateness follows from each reading's own dates rather than from a watermark, so
     the outcome doesn't depend on batching and late rows can be kept. The weekly
     table is the only state, and the map and the calendar bound its size.
     """
@@ -38,7 +38,8 @@ class WeeklyGrid(StreamJob):
 
     def result(self) -> DataFrame:
         mean = (F.col("total") / F.col("n_values")).alias("mean_value")
-        return self._weeks.read_or_empty(WEEK_SCHEMA).select(*WEEK_KEY, "n_values", mean, "max_value")
+        weeks = self._weeks.read_or_empty(WEEK_SCHEMA)
+        return weeks.select(*WEEK_KEY, "n_values", mean, "max_value")
 
     def _add(self, readings: DataFrame, batch_id: int) -> None:
         is_too_late = F.datediff("received_at", "date") > MAX_DAYS_LATE
