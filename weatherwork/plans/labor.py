@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weatherwork.functions import series
 from weatherwork.functions.dates import decade
 from weatherwork.functions.text import drop_ends
-from weatherwork.operators.extremes import current_value, mark_peaks, per_key
+from weatherwork.operators.extremes import current_value, mark_peaks
 from weatherwork.operators.joins import lookup_join
 from weatherwork.operators.seasonal import BY_MONTH, amplitude
 
@@ -50,7 +50,7 @@ def dated_monthly(figures: DataFrame) -> DataFrame:
 
 def current_rates(figures: DataFrame) -> DataFrame:
     """Each rate series' `rate` for each month, after revisions."""
-    return per_key(dated_monthly(rates(figures)), SERIES_MONTH, current_value().alias("rate"))
+    return dated_monthly(rates(figures)).groupBy(SERIES_MONTH).agg(current_value().alias("rate"))
 
 
 def rate_snapshot(
@@ -146,17 +146,16 @@ def state_rates(figures: DataFrame) -> DataFrame:
     series_id = F.col("id")
     is_unemployed = series_id.endswith(series.UNEMPLOYED)
     is_labor_force = series_id.endswith(series.LABOR_FORCE)
-    head_counts = (
+    counties = (
         dated_monthly(figures)
         .where(series_id.startswith(series.COUNTY) & (is_unemployed | is_labor_force))
-        .withColumn("county", drop_ends(series_id, 0, 2))
+        .groupBy(drop_ends(series_id, 0, 2).alias("county"), "year", "month")
+        .agg(
+            current_value(among=is_unemployed).alias("unemployed"),
+            current_value(among=is_labor_force).alias("labor_force"),
+        )
+        .dropna()
     )
-    counties = per_key(
-        head_counts,
-        ["county", "year", "month"],
-        current_value(among=is_unemployed).alias("unemployed"),
-        current_value(among=is_labor_force).alias("labor_force"),
-    ).dropna()
     return (
         counties.groupBy(series.state_number(F.col("county")).alias("state_no"), "year", "month")
         .agg(
