@@ -65,10 +65,11 @@ ZIP_CODES = [
 ]
 
 
-def test_station_temperatures(spark, text_file, out, capsys):
+@pytest.mark.parametrize("quick_look", [False, True])
+def test_station_temperatures(spark, text_file, out, capsys, quick_look):
     paths = text_file("2017.csv", *OBSERVATIONS), text_file("stations.txt", *STATIONS)
     assert_same_rows(
-        weather_reports.station_temperatures(spark, *paths, out.path),
+        weather_reports.station_temperatures(spark, *paths, out.path, quick_look),
         [
             ("STN00000001", 54.5, 45.0, -93.0, "NORTH ONE", 22.95, 232.05, 0.0),
             ("STN00000002", -40.0, 46.0, -94.0, "NORTH TWO", 0.0, 0.0, 255.0),

@@ -11,10 +11,15 @@ from weatherwork.sources.weather_files import parse_days, parse_observations, pa
 
 
 def station_temperatures(
-    spark: SparkSession, observations: str, stations: str, output: str
+    spark: SparkSession, observations: str, stations: str, output: str, quick_look: bool = False
 ) -> DataFrame:
-    """From observation and station files to each station's mean °F, coloured for a world map."""
+    """From observation and station files to each station's mean °F, coloured for a world map.
+
+    A `quick_look` uses only the working set of a million highs and a million lows.
+    """
     readings = parse_observations(read_lines(spark, observations)).records
+    if quick_look:
+        readings = temperatures.working_set(readings)
     listed = parse_stations(read_lines(spark, stations), require_elevation=False)
     means = temperatures.station_temperatures(readings, listed.records)
 

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructType
 
-from weatherwork.session import shuffle_partitions
 from weatherwork.workspace import checkpoint, checkpoint_measured
 
 BROADCAST_SETTING = "spark.weatherwork.maxBroadcastBytes"
@@ -78,13 +77,16 @@ def tiled_join(
         return left.join(right, keys)
     crowded = F.broadcast(bands.rows) if bands.fits_broadcast else bands.rows
     tile = [*keys, "left_band", "right_band"]
-    # A fixed count keeps Spark from merging tiles, whose inputs are small but outputs large.
-    n_tasks = shuffle_partitions(left.sparkSession)
-    left_tiles = _deal(left, crowded, keys, "left", "right").repartition(n_tasks, *tile)
-    right_tiles = _deal(right, crowded, keys, "right", "left").repartition(n_tasks, *tile)
+    left_tiles = spread(_deal(left, crowded, keys, "left", "right"), tile)
+    right_tiles = spread(_deal(right, crowded, keys, "right", "left"), tile)
     return left_tiles.join(right_tiles, tile).drop("left_band", "right_band")
 
 
+def spread(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Partition rows that are small but much work, which Spark would merge into few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _total_bytes(rows: DataFrame) -> Column:
     """An aggregate: about how much memory the rows take."""
     fixed, texts = _layout(rows.schema, prefix="")

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weatherwork.functions.geo import POSITION
-from weatherwork.operators.joins import Lookup
-from weatherwork.session import shuffle_partitions
+from weatherwork.operators.joins import Lookup, spread
 
 # Each grid cuts the side of a cell in this many parts. Powers of two keep the cuts exact.
 SPLIT = 8
@@ -42,12 +41,15 @@ def nearest_join(
     _, exponent = math.frexp(places.metrics["extent"] or 1.0)
     side = 2.0**exponent
 
-    per_point = Window.partitionBy(point_key)
-    open_cells = _in_every_quadrant(points, point_key)
+    point = ["point_hash", *point_key]
+    per_point = Window.partitionBy(point)
+    hashed = points.withColumn("point_hash", F.xxhash64(*point_key))
+    open_cells = _in_every_quadrant(spread(hashed, point))
     for _ in range(MAX_GRIDS):
         grid = _finer_grid(places.rows, side)
         boxes = grid.join_to(open_cells, GRID_CELL, costly=True)
-        open_cells = _within_reach(boxes, per_point, tie_distance).select(*points.columns, "part.*")
+        boxes = _within_reach(boxes, per_point, tie_distance)
+        open_cells = boxes.select(*point, *POSITION, "reach", "part.*")
         side /= SPLIT
         if grid.is_empty or grid.metrics["most_sites"] <= LEAF_SITES:
             break
@@ -58,20 +60,20 @@ def nearest_join(
         Lookup(leaves, 2 * places.n_bytes)
         .join_to(open_cells, GRID_CELL, costly=True)
         .withColumn("distance", distance)
+        .where(F.col("distance") <= F.col("reach"))
         .withColumn("least", F.min("distance").over(per_point))
         .where(F.col("distance") <= F.col("least") + tie_distance)
-        .groupBy(point_key)
+        .groupBy(point)
         .agg(F.min(F.struct(site_id, "distance")).alias("nearest"))
         .select(*point_key, "nearest.*")
     )
 
 
-def _in_every_quadrant(points: DataFrame, point_key: list[str]) -> DataFrame:
+def _in_every_quadrant(points: DataFrame) -> DataFrame:
     """Each point with the four cells around (0, 0), which on the coarsest grid hold all sites."""
-    halves = F.explode(F.array(F.lit(-1).cast("long"), F.lit(0).cast("long")))
-    # A fixed count keeps Spark from merging partitions that are small but much work.
-    points = points.repartition(shuffle_partitions(points.sparkSession), *point_key)
-    return points.withColumn("grid_row", halves).withColumn("grid_column", halves)
+    for axis in GRID_CELL:
+        points = points.withColumn(axis, F.explode(F.lit([-1, 0]).cast("array<bigint>")))
+    return points.withColumn("reach", F.lit(math.inf))
 
 
 def _finer_grid(places: DataFrame, side: float) -> Lookup:
@@ -85,13 +87,20 @@ def _finer_grid(places: DataFrame, side: float) -> Lookup:
 
 
 def _within_reach(boxes: DataFrame, per_point: WindowSpec, tie_distance: float) -> DataFrame:
-    """Drop each box that begins farther from the point than some other box ends."""
-    below = [F.col("low")[axis] - F.col(axis) for axis in POSITION]
-    above = [F.col(axis) - F.col("high")[axis] for axis in POSITION]
-    nearest = _length(*(F.greatest(b, a, F.lit(0.0)) for b, a in zip(below, above)))
-    farthest = _length(*(F.least(b, a) for b, a in zip(below, above)))
-    reach = F.min(farthest).over(per_point) * (1 + ROUNDING_MARGIN) + tie_distance
-    return boxes.withColumn("reach", reach).where(nearest <= F.col("reach"))
+    """Narrow each point's `reach`, within which a site surely lies, and drop boxes beyond it."""
+    to_box, to_near_edge, to_far_edge = [], [], []
+    for axis in POSITION:
+        below, above = F.col("low")[axis] - F.col(axis), F.col(axis) - F.col("high")[axis]
+        to_box.append(F.greatest(below, above, F.lit(0.0)))
+        to_near_edge.append(F.greatest(below, above))
+        to_far_edge.append(F.least(below, above))
+    # Every edge of a bounding box has a site on it, at worst at the edge's far end.
+    to_site = F.least(
+        _length(to_near_edge[0], to_far_edge[1]), _length(to_far_edge[0], to_near_edge[1])
+    )
+    reach = F.min(to_site).over(per_point) * (1 + ROUNDING_MARGIN) + tie_distance
+    is_within = _length(*to_box) <= F.col("reach")
+    return boxes.where(is_within).withColumn("reach", reach).where(is_within)
 
 
 def _cell(side: float) -> list[Column]:

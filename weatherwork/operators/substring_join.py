@@ -13,7 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherwork.operators.joins import Lookup, lookup_join
+from weatherwork.operators.joins import Lookup, lookup_join, spread
 
 
 def substring_join(
@@ -30,11 +30,8 @@ def substring_join(
 
     text = F.col(text_column)
     keyed = texts.where(text.isNotNull()).withColumn("text_key", F.xxhash64(text))
-    windows = (
-        keyed.select("text_key", text)
-        .distinct()
-        .select("text_key", F.explode(_windows(text, stem_lengths)).alias("window"))
-    )
+    distinct = spread(keyed.select("text_key", text).distinct(), ["text_key"])
+    windows = distinct.select("text_key", F.explode(_windows(text, stem_lengths)).alias("window"))
     matches = known.join_to(_names_found(windows, known, name_columns), name_columns, costly=True)
     # Two texts may share a key, so the texts themselves have the last word.
     contained = reduce(and_, (text.contains(F.col(name)) for name in name_columns))

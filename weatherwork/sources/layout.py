@@ -1,4 +1,8 @@
-"""Declared file layouts, and their application to lines."""
+"""Declared schemas for text files, and their application to lines.
+
+Spark's CSV reader isn't enough here: it has no fixed widths, it takes "NaN" and
+"1e3" for numbers, and it can't say on which line or why a record was refused.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
