@@ -11,7 +11,7 @@ from weatherwork.functions.bits import bit_mask
 from weatherwork.functions.dates import DAYS_PER_YEAR, harmonics
 from weatherwork.operators.features import with_features
 from weatherwork.operators.joins import lookup_join
-from weatherwork.operators.moments import fit_plane, plane_bias, plane_rmse, pool
+from weatherwork.operators.moments import fit_plane, moments, plane_bias, plane_rmse, pool
 from weatherwork.operators.seasonal import BY_DAY, MIN_STEPS, amplitude
 from weatherwork.plans.readings import HIGH, LOW, STATION_DAY, is_measure, usable
 
@@ -110,17 +110,20 @@ def forecast_check(observations: DataFrame, first_test_year: int = FIRST_TEST_YE
     A curve's errors follow from the moments of the test rows, so one scan does both
     the fitting and the testing. Training must cover all four quarters.
     """
-    highs = usable(observations, HIGH).withColumn("is_test", F.year("date") >= first_test_year)
-    n_quarters = F.bit_count(F.bit_or(bit_mask(F.quarter("date"))))
-    m, is_test = F.col("m"), F.col("is_test")
-    can_train = ~is_test & (m["n"] >= MIN_CURVE_VALUES) & (F.col("n_quarters") == 4)
+    trains = F.col("trains")
+    n_quarters = F.bit_count(F.bit_or(F.when(trains, bit_mask(F.quarter("date")))))
     train, test, curve = F.col("train"), F.col("test"), F.col("curve")
     baseline_bias = train["mean_y"] - test["mean_y"]
     return (
-        _sums(highs, ["sid", "is_test"], n_quarters.alias("n_quarters"))
+        with_harmonics(usable(observations, HIGH))
+        .withColumn("trains", F.year("date") < first_test_year)
         .groupBy("sid")
-        .agg(F.max(F.when(can_train, m)).alias("train"), F.max(F.when(is_test, m)).alias("test"))
-        .where(train.isNotNull() & test.isNotNull())
+        .agg(
+            _curve_moments(among=trains).alias("train"),
+            _curve_moments(among=~trains).alias("test"),
+            n_quarters.alias("n_quarters"),
+        )
+        .where((train["n"] >= MIN_CURVE_VALUES) & (F.col("n_quarters") == 4) & (test["n"] > 0))
         .withColumn("curve", fit_plane(train))
         .select(
             "sid",
@@ -133,8 +136,14 @@ def forecast_check(observations: DataFrame, first_test_year: int = FIRST_TEST_YE
     )
 
 
-def _sums(readings: DataFrame, keys: list[str], *others: Column) -> DataFrame:
-    return BY_DAY.sums(readings, keys, F.dayofyear("date"), F.col("value"), *others)
+def _curve_moments(among: Column) -> Column:
+    """An aggregate over readings `with_harmonics`: the moments of those that meet a condition."""
+    terms = {"u": "doy_sin", "v": "doy_cos", "y": "value"}
+    return moments(**{name: F.when(among, F.col(column)) for name, column in terms.items()})
+
+
+def _sums(readings: DataFrame, keys: list[str]) -> DataFrame:
+    return BY_DAY.sums(readings, keys, F.dayofyear("date"), F.col("value"))
 
 
 def _curves(readings: DataFrame, keys: list[str]) -> DataFrame:
