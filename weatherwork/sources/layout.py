@@ -33,7 +33,8 @@ def quoted_csv(line: Column, n_fields: int) -> Column:
     """Comma-separated fields that double quotes may wrap. Empty fields are null."""
     names = [f"field{number}" for number in range(n_fields)]
     record = F.from_csv(line, ", ".join(f"{name} string" for name in names), CSV_OPTIONS)
-    return F.array(*(record[name] for name in names))
+    # Bound to a lambda's argument, the line is parsed once rather than once per field.
+    return F.transform(F.array(record), lambda row: F.array(*(row[name] for name in names)))[0]
 
 
 def fixed_width(*ranges: tuple[int, int]) -> Splitter:

@@ -7,17 +7,23 @@ from weatherwork.sources.folder import Folder
 from weatherwork.sources.versioned import VersionedTable
 
 SCHEMAS = {
+    # One row per reading as it arrived; a correction is a later row with the same key.
     "observations": (
         "sid string, date date, measure string, value double, received_at timestamp_ntz"
     ),
+    # One row per station. Elevation is in metres, -999.9 if unknown.
     "stations": "sid string, lat double, lon double, elev double, name string",
+    # One row per site and day, in inches and °F. Negative amounts are unknown.
     "daily_temps": (
         "site string, day int, doy int, month int, year int, "
         "precip double, snow double, tave double, tmax double, tmin double"
     ),
+    # One row per area, and one per time series.
     "labor_areas": "code string, text string",
     "labor_series": "id string, area string, measure string, title string",
+    # One row per published figure, revisions included. Ids may be padded with spaces.
     "labor_data": "id string, year int, period string, value double, received_at timestamp_ntz",
+    # One row per postal code.
     "zip_codes": (
         "zip_code string, lat double, lon double, city string, state string, county string"
     ),

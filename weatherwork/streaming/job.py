@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a home folder, a checkpoint, and two ways to run."""
+"""What all streaming jobs share: a home folder, a checkpoint, and how they are started."""
 
 from abc import ABC, abstractmethod
 
