@@ -30,7 +30,8 @@ def test_tiles_need_no_broadcast(sides, no_broadcasts):
 
 
 def test_nothing_is_salted_unless_a_key_is_crowded(sides):
-    assert "band" not in physical_plan(tiled_join(*sides, ["key"]))
+    plan = physical_plan(tiled_join(*sides, ["key"]))
+    assert "band" not in plan and "Broadcast" not in plan
 
 
 def test_a_small_lookup_is_broadcast(sides):

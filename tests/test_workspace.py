@@ -9,20 +9,27 @@ from weatherwork.session import default_settings, run_together
 from weatherwork.workspace import checkpoint_measured, new_folder, shared_folder
 
 
-def cluster_session(setting):
+def cluster_session(setting, in_use=None):
     session = Mock()
     session.sparkContext.master = "yarn"
-    session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.getCheckpointDir.return_value = in_use
     session.conf.get.return_value = setting
     return session
 
 
-def test_a_cluster_uses_the_folder_that_it_names():
-    session = cluster_session("hdfs:///shared")
+@pytest.mark.parametrize("in_use", [None, "file:/tmp/elsewhere/1"])
+def test_a_cluster_uses_the_folder_that_it_names(in_use):
+    session = cluster_session("hdfs:///shared", in_use)
     shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
+def test_the_named_folder_is_set_up_only_once():
+    session = cluster_session("hdfs:///shared/", in_use="hdfs://host:8020/shared/1")
+    assert shared_folder(session) == "hdfs://host:8020/shared/1"
+    session.sparkContext.setCheckpointDir.assert_not_called()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session(None))

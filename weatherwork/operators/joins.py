@@ -73,13 +73,14 @@ def tiled_join(
     again: checkpoint a side that holds freshly summed floats.
     """
     bands = _bands_of_crowded_keys(left, right, keys, band_rows)
-    if bands.is_empty:
-        return left.join(right, keys)
-    crowded = F.broadcast(bands.rows) if bands.fits_broadcast else bands.rows
-    tile = [*keys, "left_band", "right_band"]
-    left_tiles = spread(_deal(left, crowded, keys, "left", "right"), tile)
-    right_tiles = spread(_deal(right, crowded, keys, "right", "left"), tile)
-    return left_tiles.join(right_tiles, tile).drop("left_band", "right_band")
+    if not bands.is_empty:
+        crowded = F.broadcast(bands.rows) if bands.fits_broadcast else bands.rows
+        tile = [*keys, "left_band", "right_band"]
+        left = spread(_deal(left, crowded, keys, "left", "right"), tile)
+        right = spread(_deal(right, crowded, keys, "right", "left"), tile)
+        keys = tile
+    # Spark's size estimates miss exploded and well-compressed rows, so it mustn't broadcast.
+    return left.hint("merge").join(right, keys).drop("left_band", "right_band")
 
 
 def spread(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,8 +1,10 @@
 """Intermediate results, kept in shared storage so that they outlive any executor."""
 
+import posixpath
 import tempfile
 import uuid
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -15,11 +17,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir() or ""
+    if named:
+        if posixpath.normpath(urlparse(named).path) not in in_use:
+            context.setCheckpointDir(named)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="weatherwork-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="weatherwork-"))
     return context.getCheckpointDir()
 
 
