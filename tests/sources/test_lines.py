@@ -32,6 +32,16 @@ def test_lines_are_not_counted_unless_their_numbers_are_used(spark, text_file):
     assert "Exchange" not in plan
 
 
+def test_numbering_lines_does_not_shuffle_them(spark, text_file):
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "BroadcastHashJoin" in physical_plan(read_lines(spark, text_file("a.txt", "x")))
+
+
+def test_lines_are_numbered_without_broadcasts(spark, text_file, no_broadcasts):
+    lines = read_lines(spark, text_file("a.txt", "x", "y"))
+    assert_same_rows(lines, [("a.txt", 1, "x"), ("a.txt", 2, "y")])
+
+
 @pytest.mark.parametrize(("archive", "kind"), [("station_lines", None), ("labor_lines", "state")])
 def test_text_files_read_the_same_as_their_archive(
     spark, data_root, text_file, tmp_path, archive, kind

@@ -45,13 +45,18 @@ class Lookup:
         limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
         return self.n_bytes <= int(limit)
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The rows, marked for broadcast if they fit."""
+        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
+
     def join_to(self, facts: DataFrame, keys: list[str], costly: bool = False) -> DataFrame:
         """Join by broadcast if the table is small, else by a shuffle that splits crowded keys.
 
         Finding those keys reads `facts` once more, so `costly` ones are checkpointed first.
         """
         if self.fits_broadcast:
-            return facts.join(F.broadcast(self.rows), keys)
+            return facts.join(self.hinted, keys)
         return tiled_join(checkpoint(facts) if costly else facts, self.rows, keys, LOOKUP_BAND_ROWS)
 
 
@@ -74,10 +79,9 @@ def tiled_join(
     """
     bands = _bands_of_crowded_keys(left, right, keys, band_rows)
     if not bands.is_empty:
-        crowded = F.broadcast(bands.rows) if bands.fits_broadcast else bands.rows
         tile = [*keys, "left_band", "right_band"]
-        left = spread(_deal(left, crowded, keys, "left", "right"), tile)
-        right = spread(_deal(right, crowded, keys, "right", "left"), tile)
+        left = spread(_deal(left, bands.hinted, keys, "left", "right"), tile)
+        right = spread(_deal(right, bands.hinted, keys, "right", "left"), tile)
         keys = tile
     # Spark's size estimates miss exploded and well-compressed rows, so it mustn't broadcast.
     return left.hint("merge").join(right, keys).drop("left_band", "right_band")

@@ -9,11 +9,15 @@ tell them apart in a fourth column, `kind`.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weatherwork.operators.joins import Lookup
 from weatherwork.sources.tables import table_path
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 LINE_POSITION = ["file_name", "line_no"]
 
+# The size of the row that holds one split's line offset.
+OFFSET_BYTES = 32
+
 
 def is_archive(path: str) -> bool:
     """Whether the path names a line archive rather than text."""
@@ -51,21 +55,24 @@ def _read_text(spark: SparkSession, path: str) -> DataFrame:
     offset per split. Spark drops the counting pass from plans that don't use `line_no`.
     """
     _pin_file_splits(spark)
-    lines = spark.read.text(path).select(
-        "_metadata.file_path",
-        source_file_name(),
+    text = spark.read.text(path)
+    lines = text.select(
+        F.xxhash64("_metadata.file_path").alias("file_key"),
         "_metadata.file_block_start",
+        source_file_name(),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),
     )
-    split = ["file_path", "file_block_start"]
-    lines_so_far = F.sum("n").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    split = ["file_key", "file_block_start"]
+    lines_so_far = F.sum("n").over(Window.partitionBy("file_key").orderBy("file_block_start"))
     offsets = (
         lines.groupBy(split)
         .agg(F.count("*").alias("n"), F.max("row_id").alias("last_id"))
         .select(*split, (lines_so_far - F.col("last_id")).alias("offset"))
     )
-    return lines.join(offsets, split, "left").select(
+    # Every split but a file's last fills a partition of its own.
+    most_splits = len(text.inputFiles()) + text.rdd.getNumPartitions()
+    return lines.join(Lookup(offsets, most_splits * OFFSET_BYTES).hinted, split, "left").select(
         "file_name", (F.col("row_id") + F.col("offset")).alias("line_no"), "line"
     )
 

@@ -37,8 +37,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Parquet data, or a table that a job wrote, read with the schema of the table `name`."""
-    table = VersionedTable(spark, path)
-    if table.version:
+    if not Folder(spark, path).is_file() and (table := VersionedTable(spark, path)).version:
         return table.read(schema=StructType.fromDDL(SCHEMAS[name]))
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
