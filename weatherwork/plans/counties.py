@@ -2,7 +2,8 @@
 
 The labour catalogue has no coordinates. A series is placed at every county whose
 name and state both occur in its title, so a title about Red Lake County is also
-placed at Lake County of the same state. `match_audit` shows where that happens.
+placed at Lake County of the same state. `match_audit` shows where that happens,
+and `revised_rates` avoids it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -79,19 +80,36 @@ def rate_history(figures: DataFrame, catalog: DataFrame, zip_codes: DataFrame) -
     return placed.select("id", "year", *COUNTY, *POSITION, "n_values", "avg_rate")
 
 
-def match_audit(catalog: DataFrame, zip_codes: DataFrame) -> DataFrame:
-    """How many places each county rate series finds, and the one with the longest name."""
-    by_specificity = F.struct((-F.length("county")).alias("brevity"), *COUNTY)
-    matches = (
+def best_places(catalog: DataFrame, zip_codes: DataFrame) -> DataFrame:
+    """Each placed series' number `n` of places, and the `best`: that with the longest name."""
+    by_specificity = F.struct((-F.length("county")).alias("brevity"), *COUNTY, *POSITION)
+    return (
         series_places(catalog, zip_codes)
         .groupBy("id")
         .agg(F.count("*").alias("n"), F.min(by_specificity).alias("best"))
     )
+
+
+def revised_rates(
+    figures: DataFrame,
+    catalog: DataFrame,
+    zip_codes: DataFrame,
+    year: int = labor.SNAPSHOT_YEAR,
+    period: str = labor.SNAPSHOT_PERIOD,
+) -> DataFrame:
+    """Like `placed_rates`, but each series once: after revisions, and at its best place."""
+    published = county_rates(figures).where((F.col("year") == year) & (F.col("period") == period))
+    placed = labor.current_rates(published).join(best_places(catalog, zip_codes), "id")
+    return placed.select("id", F.col("rate").alias("value"), "best.*").drop("brevity")
+
+
+def match_audit(catalog: DataFrame, zip_codes: DataFrame) -> DataFrame:
+    """How many places each county rate series finds, and the one with the longest name."""
     n = F.coalesce("n", F.lit(0))
     status = F.when(n == 0, "unmatched").when(n == 1, "single").otherwise("ambiguous")
     return (
         county_rates(catalog)
-        .join(matches, "id", "left")
+        .join(best_places(catalog, zip_codes), "id", "left")
         .select(
             "id",
             n.alias("n_matches"),

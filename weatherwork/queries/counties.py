@@ -48,6 +48,20 @@ COUNTY_UNEMPLOYMENT_MAP_SQL = f"""
 """
 
 
+def county_revised_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The county map with one point per series: its revised rate at its most specific county."""
+    return charts.unemployment_map(counties.revised_rates(*_labor_tables(spark, data_dir)))
+
+
+COUNTY_REVISED_MAP_SQL = f"""
+    SELECT DISTINCT ON (id) id, county, state, lon AS x, lat AS y, value,
+           {sql.colors("value", blue=0, green=4, red=8)}
+    FROM {sql.MONTHLY_FIGURES} JOIN ({SERIES_LOCATIONS_SQL}) USING (id)
+    WHERE {sql.IS_COUNTY_RATE} AND year = 2016 AND period = 'M10'
+    ORDER BY received_at DESC, value DESC, length(county) DESC, county, state
+"""
+
+
 def county_unemployment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every county's mean rate for every year, placed as the frames of a map through time."""
     return counties.rate_history(*_labor_tables(spark, data_dir))
