@@ -69,7 +69,8 @@ def test_profiles_need_enough_readings_and_three_days_for_an_amplitude(spark, ta
     rows = [row for i, count in enumerate(counts) for row in station(str(i), *count)]
     rows += station("5", 2, 2, 2) * 10
     members = frame(spark, MEMBERS, [(str(i), 45.1, -93.1, i) for i in range(6)])
-    profiles = climate.profiles(table("observations", rows), members, ["cluster"])
+    sums = climate.station_sums(table("observations", rows))
+    profiles = climate.profiles(sums, members, ["cluster"])
     assert_same_rows(
         profiles.select("cluster", "latstd", "precip", "tmax_amplitude", "tmin_amplitude"),
         [(0, 0, 10, 50, 13), (1, 0, 10, 50, 13), (5, 0, 10, None, None)],
@@ -79,7 +80,8 @@ def test_profiles_need_enough_readings_and_three_days_for_an_amplitude(spark, ta
 def test_a_profile_is_placed_by_readings_of_any_measure_and_listing(spark, table):
     rows = station("A", 20, 20, 3) + [("B", None, None, None), ("B", None, "SNOW", 1.0)]
     members = frame(spark, MEMBERS, [("A", 0.0, 0.0, 0)] + [("B", 47.0, 0.0, 0)] * 2)
-    profile = climate.profiles(table("observations", rows), members, ["cluster"]).first()
+    sums = climate.station_sums(table("observations", rows))
+    profile = climate.profiles(sums, members, ["cluster"]).first()
     assert profile.lat == pytest.approx(4.0)
 
 

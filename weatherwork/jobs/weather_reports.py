@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from weatherwork.jobs.output import Output
 from weatherwork.operators.kmeans import DEFAULT_SEED
 from weatherwork.plans import charts, climate, daily, regions, temperatures
+from weatherwork.session import run_together
 from weatherwork.sources.lines import LINE_POSITION, read_lines
 from weatherwork.sources.tables import read_as
 from weatherwork.sources.weather_files import parse_days, parse_observations, parse_stations
+from weatherwork.workspace import checkpoint
 
 
 def station_temperatures(
@@ -65,13 +67,16 @@ def climate_regions(
     listed = parse_stations(read_lines(spark, stations))
 
     out = Output(spark, output)
-    out.publish(
-        labelled_stations=regions.cluster_stations(listed.records, k, seed),
-        rejected=listed.rejected,
+    # Clustering is many short jobs that leave cores idle, so the readings are reduced meanwhile.
+    sums, *_ = run_together(
+        spark,
+        lambda: checkpoint(climate.station_sums(readings)),
+        lambda: out.publish(labelled_stations=regions.cluster_stations(listed.records, k, seed)),
+        lambda: out.publish(rejected=listed.rejected),
     )
     labelled = out.read("labelled_stations")
     out.publish(
-        profiles=climate.region_profiles(readings, labelled, list_members),
+        profiles=climate.region_profiles(sums, labelled, list_members),
         map_points=charts.cluster_map(labelled),
     )
     out.report_rejected()

@@ -24,14 +24,26 @@ TYPE_MAX_ITERATIONS = 60
 TYPE_TOLERANCE = 0.01
 
 
-def profiles(observations: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
+def station_sums(observations: DataFrame) -> DataFrame:
+    """All that profiles need of the readings, in one row of fixed size per station and measure."""
+    return BY_DAY.sums(
+        observations.withColumn("measure", F.when(is_measure(HIGH, LOW, RAIN), F.col("measure"))),
+        ["sid", "measure"],
+        F.dayofyear("date"),
+        F.when(is_measure(HIGH, LOW), F.col("value")),
+        F.count("*").alias("n_rows"),
+        moments(x=F.col("value")).alias("level"),
+    )
+
+
+def profiles(sums: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
     """The position, temperatures, rain and seasonal swing of each group with enough readings.
 
-    `members` has the `sid`, `lat` and `lon` of the stations and their group's `keys`;
-    a station listed twice counts twice. The position is a mean over readings, not
-    over stations. Readings are scanned once and reduced per station before the join.
+    `sums` are `station_sums`. `members` has the `sid`, `lat` and `lon` of the stations
+    and their group's `keys`; a station listed twice counts twice. The position is a
+    mean over readings, not over stations.
     """
-    parts = _station_parts(observations, members, keys)
+    parts = _station_parts(sums, members, keys)
     counts = [F.sum(only(measure, "n_rows")) for measure in (HIGH, LOW, RAIN)]
     pooled = pool(
         parts,
@@ -77,7 +89,7 @@ def grid_members(stations: DataFrame, degrees: int = PROFILE_CELL_DEGREES) -> Da
 
 
 def region_profiles(
-    observations: DataFrame, labelled_stations: DataFrame, list_members: bool = False
+    sums: DataFrame, labelled_stations: DataFrame, list_members: bool = False
 ) -> DataFrame:
     """The `profiles` of station clusters, each with its centre.
 
@@ -85,7 +97,7 @@ def region_profiles(
     large as its cluster, so prefer a join to `labelled_stations` for very many.
     """
     keys = ["cluster", "centre_lat", "centre_lon"]
-    described = profiles(observations, labelled_stations, keys)
+    described = profiles(sums, labelled_stations, keys)
     if not list_members:
         return described
     copies = F.array_repeat(F.struct("sid", *POSITION), F.col("count").cast("int"))
@@ -139,16 +151,8 @@ def climate_types(
     return estimator.fit(features).transform(features).select(*traits.columns, "climate_type")
 
 
-def _station_parts(observations: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
+def _station_parts(sums: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
     """One row of moments per member and measure, each column null for the other measures."""
-    sums = BY_DAY.sums(
-        observations.withColumn("measure", F.when(is_measure(HIGH, LOW, RAIN), F.col("measure"))),
-        ["sid", "measure"],
-        F.dayofyear("date"),
-        F.when(is_measure(HIGH, LOW), F.col("value")),
-        F.count("*").alias("n_rows"),
-        moments(x=F.col("value")).alias("level"),
-    )
     listed = members.groupBy(*keys, "sid", *POSITION).agg(F.count("*").alias("copies"))
     copies, n_rows = F.col("copies"), F.col("n_rows")
     weighted = sums.join(listed, "sid").withColumns(

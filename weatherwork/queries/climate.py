@@ -43,7 +43,8 @@ CELLS_WITH_ENOUGH_READINGS_SQL = f"""
 def grid_climate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The climate and seasonal swing of each five-degree cell with enough readings."""
     observations, stations = read_tables(spark, data_dir, "observations", "stations")
-    return climate.profiles(observations, climate.grid_members(stations), CELL)
+    sums = climate.station_sums(observations)
+    return climate.profiles(sums, climate.grid_members(stations), CELL)
 
 
 GRID_CLIMATE_PROFILE_SQL = f"""
@@ -113,8 +114,8 @@ def station_cluster_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_climate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The climate and seasonal swing of each cluster of stations with enough readings."""
-    observations = read_table(spark, data_dir, "observations")
-    return climate.region_profiles(observations, station_clusters(spark, data_dir))
+    sums = climate.station_sums(read_table(spark, data_dir, "observations"))
+    return climate.region_profiles(sums, station_clusters(spark, data_dir))
 
 
 def assign_new_stations(spark: SparkSession, data_dir: str) -> DataFrame:
