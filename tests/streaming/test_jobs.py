@@ -118,6 +118,17 @@ def test_a_reading_waits_exactly_a_week_for_its_partner(spark, stored, out):
     assert_same_rows(pairs.drop("sid", "date"), [(100.0, 0.0, 41.0), (None, 0.0, None)] * 2)
 
 
+def test_a_stuck_clock_pairs_by_arrival_and_old_readings_are_forgotten(
+    spark, stored, tmp_path, out
+):
+    hours = range(-1000, 2000, 7)
+    rows = [reading(measure, float(hour), hour) for hour in hours for measure in ("TMAX", "TMIN")]
+    feed = ordered_feed(spark, stored("observations", rows), "observations")
+    pairs = DailyPairs(spark, out.path).run(feed)
+    assert_matches_sql(pairs, streams.STREAM_DAILY_TEMPERATURE_PAIRS_SQL, tmp_path)
+    assert_same_rows(out.read("waiting"), [row for row in rows if row[3] >= hours[-1] - 8 * 24])
+
+
 def test_text_files_are_loaded_once_as_they_land(spark, text_file, tmp_path, out):
     def catch_up():
         return ObservationIngest(spark, out.path).run(line_feed(spark, str(tmp_path / "in")))

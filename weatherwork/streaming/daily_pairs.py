@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,6 +15,8 @@ from weatherwork.streaming.job import StreamJob, is_new_batch
 MAX_WAIT = timedelta(hours=168)
 # How far the feed may run out of `received_at` order without losing a pair.
 FEED_DISORDER = timedelta(days=1)
+# Readings are compared within spans of this many days of delay, at least twice the wait.
+SPAN_DAYS = 28
 
 PAIR_SCHEMA = "sid string, date date, tmax double, tmin double, tave double"
 
@@ -49,19 +51,25 @@ class DailyPairs(StreamJob):
 
 
 def new_pairs(waiting: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The pairs of which at least one reading is among the `arrivals`."""
+    """The pairs of which at least one reading is among the `arrivals`.
+
+    A station whose clock sticks reports one date for years. So a low meets only the
+    highs of the one or two spans that its wait reaches, not all those of its date.
+    """
     readings = waiting.withColumn("is_new", F.lit(False)).unionByName(
         arrivals.withColumn("is_new", F.lit(True))
     )
 
-    def side(measure: str, name: str) -> DataFrame:
+    def side(measure: str, name: str, shifts: list[int]) -> DataFrame:
+        spans = F.explode(F.array_distinct(F.array(*map(_span, shifts)))).alias("span")
         reading = F.struct("value", "received_at", "is_new").alias(name)
-        return readings.where(is_measure(measure)).select(*STATION_DAY, reading)
+        return readings.where(is_measure(measure)).select(*STATION_DAY, spans, reading)
 
+    highs, lows = side(HIGH, "high", [0]), side(LOW, "low", [-MAX_WAIT.days, MAX_WAIT.days])
     high, low = F.col("high"), F.col("low")
     in_time = F.abs(high["received_at"] - low["received_at"]) <= MAX_WAIT
     return (
-        tiled_join(side(HIGH, "high"), side(LOW, "low"), STATION_DAY)
+        tiled_join(highs, lows, [*STATION_DAY, "span"])
         .where(in_time & (high["is_new"] | low["is_new"]))
         .select(
             *STATION_DAY,
@@ -76,3 +84,8 @@ def still_waiting(readings: DataFrame) -> DataFrame:
     """The readings that a later arrival could yet pair with."""
     latest = readings.agg(F.max("received_at")).scalar()
     return readings.where(F.col("received_at") >= latest - (MAX_WAIT + FEED_DISORDER))
+
+
+def _span(shift_days: int) -> Column:
+    """The span of a shifted arrival. A prompt reading's whole wait falls into span 0."""
+    return F.floor((F.datediff("received_at", "date") + MAX_WAIT.days + shift_days) / SPAN_DAYS)
