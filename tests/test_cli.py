@@ -25,6 +25,27 @@ def test_a_loaded_table_can_be_shown(spark, text_file, out, capsys):
     assert "Alpha" in capsys.readouterr().out
 
 
+def test_a_rerun_leaves_one_unused_folder(spark, text_file, out, capsys):
+    for _ in range(2):
+        main(["load-zip-codes", text_file("zips.csv", "header"), out.path])
+    main(["unused", f"{out.path}/zip_codes"])
+    assert capsys.readouterr().out.count(f"{out.path}/zip_codes/") == 1
+
+
+@pytest.mark.parametrize(
+    ("command", "inputs", "written"),
+    [
+        ("stream-records", ["observations"], "alerts"),
+        ("stream-weeks", ["observations", "stations"], "weeks"),
+        ("stream-rates", ["labor_data", "labor_series"], "board"),
+    ],
+)
+def test_streams_catch_up_and_stop(spark, data_root, out, command, inputs, written):
+    main([command, *(str(data_root / "sf0.001" / f"{name}.parquet") for name in inputs), out.path])
+    assert not out.read(written).isEmpty()
+    assert not spark.streams.active
+
+
 def test_a_query_can_be_written_as_a_table(spark, data_root, out):
     folder = str(data_root / "sf0.001")
     main(["query", "high_temperature_histogram", folder, "--output", f"{out.path}/bins"])

@@ -54,6 +54,7 @@ def refine_grid(
     """Regions that start as the occupied map cells and are refined by k-means passes.
 
     Nothing is random: ties go to the lowest cell, and a centre without stations stays.
+    The map bounds the number of centres: the globe has some 700 ten-degree cells.
     """
     means = (F.avg(axis).alias(axis) for axis in POSITION)
     cells = kmeans.fetch_centres(placed(stations).groupBy(map_cell(degrees)).agg(*means), CELL)
