@@ -68,7 +68,16 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFra
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: list[str], band_rows: int = PAIRING_BAND_ROWS
 ) -> DataFrame:
-    """Join two tables in which a key may be crowded on either side or on both.
+    """Join two tables in which a key may be crowded on either side or on both."""
+    left, right, tile = deal_tiles(left, right, keys, band_rows)
+    # Spark's size estimates miss exploded and well-compressed rows, so it mustn't broadcast.
+    return left.hint("merge").join(right, tile).drop("left_band", "right_band")
+
+
+def deal_tiles(
+    left: DataFrame, right: DataFrame, keys: list[str], band_rows: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both tables with their crowded keys split, and the columns on which they now meet.
 
     Each side of a crowded key is dealt into bands of about `band_rows` rows. A band
     meets each band of the other side in a tile of its own, so every match is made
@@ -78,13 +87,12 @@ def tiled_join(
     again: checkpoint a side that holds freshly summed floats.
     """
     bands = _bands_of_crowded_keys(left, right, keys, band_rows)
-    if not bands.is_empty:
-        tile = [*keys, "left_band", "right_band"]
-        left = spread(_deal(left, bands.hinted, keys, "left", "right"), tile)
-        right = spread(_deal(right, bands.hinted, keys, "right", "left"), tile)
-        keys = tile
-    # Spark's size estimates miss exploded and well-compressed rows, so it mustn't broadcast.
-    return left.hint("merge").join(right, keys).drop("left_band", "right_band")
+    if bands.is_empty:
+        return left, right, keys
+    tile = [*keys, "left_band", "right_band"]
+    left = spread(_deal(left, bands.hinted, keys, "left", "right"), tile)
+    right = spread(_deal(right, bands.hinted, keys, "right", "left"), tile)
+    return left, right, tile
 
 
 def spread(rows: DataFrame, keys: list[str]) -> DataFrame:

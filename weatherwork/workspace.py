@@ -44,3 +44,10 @@ def checkpoint_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     observation = Observation()
     observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
     return checkpoint(observed), observation.get
+
+
+def stash(rows: DataFrame, label: str) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, so later reads can skip columns and ranges of rows."""
+    folder = new_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
