@@ -15,6 +15,7 @@ from weatherwork.llm import (
     language,
     packing,
     quality,
+    repeats,
     sharding,
     simhash,
     urls,
@@ -77,6 +78,18 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embeddings.embedding_components(vectors, label_col="label")
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, and a digest of what is left."""
+    cleaned = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, and its component of near duplicates."""
     components = simhash.simhash_components(read_table(spark, data_dir, "documents"))
