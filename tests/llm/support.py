@@ -1,7 +1,9 @@
 """Texts made up for the tests, and the odd rows that every operator must cope with."""
 
 import random
+from collections.abc import Iterable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,3 +48,12 @@ def odd_documents(long_words: int = 40_000) -> list[tuple]:
         (None, None),
         (910, "İstanbul ǅ 漢字 😀 \x00 ß"),
     ]
+
+
+def components_of(names: Iterable[int], pairs: np.ndarray) -> list[int]:
+    """The smallest name that each item reaches, given all linked pairs of items in both orders."""
+    smallest, previous = np.array(names), None
+    while not np.array_equal(smallest, previous):
+        previous = smallest.copy()
+        np.minimum.at(smallest, pairs[:, 0], previous[pairs[:, 1]])
+    return smallest.tolist()

@@ -1,13 +1,14 @@
 """Finding benchmark questions in a corpus, even with other numbers, names and units.
 
 Both sides are reduced to templates, in which such words are typed slots. Windows of the
-templates are hash-joined, and a match counts if its slots are filled consistently: where
-the question repeats a name or unit, the document must too, and only there. Windows of
-the plain words are joined as well, which catches copies whose capitals have changed.
+templates are hash-joined, and those that line up form a match. It counts if its slots are
+filled consistently: where the question repeats a name or unit, the document must too, and
+only there. Numbers are free, since equal ones are often a coincidence. Windows of the plain
+words are joined as well, which catches copies whose capitals have changed.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -33,11 +34,12 @@ WORD_TYPES = {
         how i if in is it its of on so that the then there these they this to we what when
         where which who why with you""",
 }
-# Units, which are slots where they follow a number. Each also counts with a plural s.
+# Units, which are slots where they follow a number, and the plurals that don't just add an s.
 UNITS = """mm cm m km millimeter millimetre centimeter centimetre meter metre kilometer kilometre
-    inch inches ft foot feet yard mile mg g kg gram kilogram oz ounce lb pound ton tonne ml l
+    inch ft foot yard mile mg g kg gram kilogram oz ounce lb pound ton tonne ml l
     liter litre cup pint quart gallon sec second min minute h hr hour day week month year mph
     kph cent dollar euro yen rupee percent degree acre hectare watt volt joule calorie"""
+PLURALS = {"inch": "inches", "foot": "feet"}
 
 # The filter has a 64-bit word per benchmark window, up to 64 MiB. Beyond, it lets more through.
 MAX_FILTER_WORDS = 2**23
@@ -65,10 +67,13 @@ class Canonicaliser:
 
     def __init__(self):
         self._lexer, self._hasher = Lexer(), SpanHasher()
-        known = {word: kind for kind, words in WORD_TYPES.items() for word in words.split()}
-        known |= {unit + ending: UNIT for unit in UNITS.split() for ending in ("", "s")}
-        hashes = self._lexer.words(pa.array(known.keys())).folded_hash
-        self._known, self._known_types = np.sort(hashes), np.array([*known.values()])[hashes.argsort()]
+        known = [(word, word, kind) for kind, words in WORD_TYPES.items() for word in words.split()]
+        for unit in UNITS.split():
+            known += [(unit, unit, UNIT), (PLURALS.get(unit, f"{unit}s"), unit, UNIT)]
+        spellings, stems, types = zip(*known)
+        hashes, stems = (self._lexer.words(pa.array(each)).folded_hash for each in (spellings, stems))
+        order = hashes.argsort()
+        self._known, self._stems, self._types = hashes[order], stems[order], np.array(types)[order]
         self._may_be_known = np.zeros(2**16, dtype=bool)
         self._may_be_known[hashes.astype(np.uint16)] = True
 
@@ -79,33 +84,33 @@ class Canonicaliser:
         yield View(words, words.folded_hash, np.zeros(len(words.row), dtype=np.uint8), False)
 
         # A name or number of several words fills one slot.
-        types = self._types(words)
+        types, fillers = self._classify(words)
         is_first = np.ones(len(types) + 1, dtype=bool)
         is_first[1:-1] = (types[1:] == LITERAL) | (types[1:] != types[:-1])
-        is_first[1:-1] |= (words.start[1:] != words.end[:-1] + 1) | (words.row[1:] != words.row[:-1])
+        is_first[1:-1] |= (words.start[1:] != words.end[:-1] + 1) | (np.diff(words.row) != 0)
         edges = np.flatnonzero(is_first)
-        fillers = np.add.reduceat(words.folded_hash, edges[:-1])
+        types, fillers = types[edges[:-1]], np.add.reduceat(fillers, edges[:-1])
         words = words.where(edges[:-1])._replace(end=words.end[edges[1:] - 1], folded_hash=fillers)
-        types = types[edges[:-1]]
-        placeholders = scramble(np.arange(UNIT + 1, dtype=np.uint64))
-        yield View(words, np.where(types == LITERAL, fillers, placeholders.take(types)), types, True)
+        placeholders = scramble(np.arange(UNIT + 1, dtype=np.uint64)).take(types)
+        yield View(words, np.where(types == LITERAL, fillers, placeholders), types, True)
 
     def window_hashes(self, view: View, length: int) -> np.ndarray:
         """The hash of the window that begins at each word, as a signed number."""
         hashes = self._hasher.windows(view.symbols, length)
         return scramble(hashes + np.uint64(view.is_template)).view(np.int64)
 
-    def _types(self, words: Words) -> np.ndarray:
-        is_capitalised = words.starts_upper & ~words.ends_upper
+    def _classify(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's type, and its hash with units in the singular."""
+        is_capitalised, fillers = words.starts_upper & ~words.ends_upper, words.folded_hash.copy()
         types = is_capitalised * np.uint8(NAME) + (words.kind == DIGIT) * np.uint8(NUMBER)
-        at = np.flatnonzero(self._may_be_known.take(words.folded_hash.astype(np.uint16)))
-        entry = np.searchsorted(self._known, words.folded_hash[at]) % len(self._known)
-        is_known = self._known[entry] == words.folded_hash[at]
-        at, known_types = at[is_known], self._known_types[entry[is_known]]
-        types[at[known_types != UNIT]] = known_types[known_types != UNIT]
-        units = at[(known_types == UNIT) & (at > 0)]
-        types[units[(types[units - 1] == NUMBER) & (words.row[units - 1] == words.row[units])]] = UNIT
-        return types
+        at = np.flatnonzero(self._may_be_known.take(fillers.astype(np.uint16)))
+        entry = np.searchsorted(self._known, fillers[at]) % len(self._known)
+        is_known, is_unit = self._known[entry] == fillers[at], self._types[entry] == UNIT
+        types[at[is_known & ~is_unit]] = self._types[entry[is_known & ~is_unit]]
+        follows_number = (at > 0) & (types[at - 1] == NUMBER) & (words.row[at - 1] == words.row[at])
+        is_unit &= is_known & follows_number
+        types[at[is_unit]], fillers[at[is_unit]] = UNIT, self._stems[entry[is_unit]]
+        return types, fillers
 
 
 def template_matches(
@@ -115,35 +120,50 @@ def template_matches(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Every window of a document that matches an item of `benchmark` (`item_id`, `text`).
+    """Every passage of a document that matches an item of `benchmark` (`item_id`, `text`).
 
-    A row has the document's key `doc`, the window's `start` and `end` in code points, the
-    smallest matching `item_id`, and whether the match `is_template` or word for word. Null
-    texts and items too short to be told from ordinary prose match nothing. Only windows
-    that pass a Bloom filter of the benchmark's are shuffled.
+    A row has the document's key `doc`, the `item_id`, the passage's `start` and `end` in code
+    points, and whether the match `is_template` or word for word. A window that several items
+    share is credited to the smallest. Null texts, and items too short to be told from ordinary
+    prose, match nothing. Only windows that pass a Bloom filter of the benchmark's are shuffled.
     """
+
+    def of_items(view: View, length: int, hashes: np.ndarray) -> np.ndarray:
+        lengths = np.minimum(np.bincount(view.words.row), windows.length)
+        return np.flatnonzero(lengths[view.words.row[: len(hashes)]] == length)
+
+    def may_match(view: View, length: int, hashes: np.ndarray) -> np.ndarray:
+        return _pass_filter(bloom.value, hashes)
+
     items = benchmark.select(F.col("item_id").alias("owner"), readable("text").alias("text"))
+    lengths = range(min(windows.shortest, windows.length), windows.length + 1)
+    repetitions = F.transform("fillers", lambda filler: F.array_position("fillers", filler))
     index, measured = checkpoint_measured(
-        _windows(items, lambda view, length, _: _item_windows(view, length, windows), _lengths(windows))
-        .groupBy("window", "slots")
-        .agg(F.min("owner").alias("item_id")),
+        _windows(items, of_items, lengths)
+        .groupBy("window", repetitions)
+        .agg(F.min(F.struct("owner", "place", "fillers")).alias("item"))
+        .select("window", "item"),
         count=F.count("*"),
-        lengths=F.collect_set(F.size("slots")),
+        lengths=F.collect_set(F.size("item.fillers")),
     )
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(index, measured["count"]))
 
-    def may_match(_view: View, _length: int, hashes: np.ndarray) -> np.ndarray:
-        words = bloom.value.take((hashes >> 18) & (len(bloom.value) - 1))
-        passing = np.flatnonzero((words >> (hashes & 63)) & 1)
-        for shift in (6, 12):
-            passing = passing[(words[passing] >> ((hashes[passing] >> shift) & 63)) & 1 == 1]
-        return passing
-
-    texts = docs.select(document_key(id_col, text_col).alias("owner"), readable(text_col).alias("text"))
-    candidates = _windows(texts, may_match, list(measured["lengths"]))
-    joined = candidates.join(index.withColumnRenamed("slots", "item_slots").hint("merge"), "window")
-    consistent = joined.where(F.col("slots") == F.col("item_slots"))
-    return consistent.select(F.col("owner").alias("doc"), "start", "end", "item_id", "is_template")
+    texts = docs.select(document_key(id_col, text_col), readable(text_col)).toDF("owner", "text")
+    joined = _windows(texts, may_match, list(measured["lengths"])).join(index.hint("merge"), "window")
+    filled = F.arrays_zip(F.col("fillers").alias("here"), F.col("item.fillers").alias("there"))
+    passages = joined.groupBy(
+        F.col("owner").alias("doc"),
+        F.col("item.owner").alias("item_id"),
+        "is_template",
+        F.col("place") - F.col("item.place"),
+    ).agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.array_distinct(F.flatten(F.collect_set(filled))).alias("pairs"),
+    )
+    n_here, n_there = (F.size(F.array_distinct(f"pairs.{side}")) for side in ("here", "there"))
+    is_one_to_one = F.least(n_here, n_there) == F.size("pairs")
+    return passages.where(is_one_to_one).select("doc", "item_id", "start", "end", "is_template")
 
 
 def find_contamination(
@@ -155,9 +175,9 @@ def find_contamination(
 ) -> DataFrame:
     """For each input row: its id, whether it is `contaminated`, and the evidence.
 
-    That is the number of windows that match word for word and as templates, and the sorted
-    `item_ids`, one at most per window. Rows with a null or reused id are judged by their
-    own text. Other columns are ignored.
+    That is the number of passages that match word for word and as templates, and the sorted
+    `item_ids`. Rows with a null or reused id are judged by their own text. Other columns are
+    ignored.
     """
     evidence = (
         template_matches(docs, benchmark, windows, id_col, text_col)
@@ -172,8 +192,8 @@ def find_contamination(
     return attach(keys, checkpoint(evidence), "doc").select(
         F.col("doc.id").alias(id_col),
         F.col("item_ids").isNotNull().alias("contaminated"),
-        F.coalesce("verbatim", F.lit(0)).alias("n_verbatim_windows"),
-        F.coalesce("templates", F.lit(0)).alias("n_template_windows"),
+        F.coalesce("verbatim", F.lit(0)).alias("n_verbatim"),
+        F.coalesce("templates", F.lit(0)).alias("n_templates"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
     )
 
@@ -190,23 +210,13 @@ def drop_contaminated(
     return filter_documents(docs, document_key(id_col, text_col), Lookup.measure(matched), "anti")
 
 
-def _lengths(windows: WindowSettings) -> list[int]:
-    return list(range(min(windows.shortest, windows.length), windows.length + 1))
-
-
-def _item_windows(view: View, length: int, windows: WindowSettings) -> np.ndarray:
-    """Where the windows begin in those items whose windows have this length."""
-    rows = view.words.row
-    lengths = np.minimum(np.bincount(rows), windows.length)
-    return np.flatnonzero(lengths[rows[: max(len(rows) - length + 1, 0)]] == length)
-
-
-def _windows(texts: DataFrame, choose, lengths: list[int]) -> DataFrame:
+def _windows(
+    texts: DataFrame, choose: Callable[[View, int, np.ndarray], np.ndarray], lengths: Sequence[int]
+) -> DataFrame:
     """The windows of each `owner`'s `text` whose first words `choose(view, length, hashes)` lists.
 
-    `slots` tells for each name or unit where in the window its filler first occurs. Two
-    windows agree on that exactly if their fillers correspond one to one. Numbers are free,
-    since equal ones are often a coincidence. A window that is mostly slots is left out.
+    `place` counts the words before a window, and `fillers` has a hash for each of its names
+    and units and 0 for other words. A window that is mostly slots is left out.
     """
 
     def cut(batches: Batches) -> Batches:
@@ -222,22 +232,25 @@ def _windows(texts: DataFrame, choose, lengths: list[int]) -> DataFrame:
                         yield _describe(batch["owner"], view, covered, hashes)
 
     owner = texts.schema["owner"].dataType.simpleString()
-    columns = "window long, slots array<short>, start long, end long, is_template boolean"
+    columns = "window long, fillers array<long>, place long, start long, end long, is_template boolean"
     return texts.mapInArrow(cut, f"owner {owner}, {columns}")
 
 
-def _describe(owners: pa.Array, view: View, covered: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    fillers = np.where(view.types[covered] >= NAME, view.words.folded_hash[covered], 0)
-    slots = (fillers[:, :, None] == fillers[:, None, :]).argmax(axis=2).astype(np.int16)
+def _describe(
+    owners: pa.Array, view: View, covered: np.ndarray, hashes: np.ndarray
+) -> pa.RecordBatch:
+    words, (count, length) = view.words, covered.shape
+    fillers = np.where(view.types[covered] >= NAME, words.folded_hash[covered], 0).view(np.int64)
     first, last = covered[:, 0], covered[:, -1]
     return pa.record_batch(
         {
-            "owner": owners.take(view.words.row[first]),
+            "owner": owners.take(words.row[first]),
             "window": hashes[first],
-            "slots": list_array(np.arange(len(slots) + 1) * slots.shape[1], slots.ravel()),
-            "start": view.words.start[first],
-            "end": view.words.end[last],
-            "is_template": np.full(len(slots), view.is_template),
+            "fillers": list_array(np.arange(count + 1) * length, fillers.ravel()),
+            "place": first - words.row.searchsorted(words.row[first]),
+            "start": words.start[first],
+            "end": words.end[last],
+            "is_template": np.full(count, view.is_template),
         }
     )
 
@@ -251,3 +264,12 @@ def _bloom_filter(index: DataFrame, n_windows: int) -> np.ndarray:
     words = np.zeros(n_words, dtype=np.int64)
     words[filled[0].to_numpy()] = filled[1].to_numpy()
     return words
+
+
+def _pass_filter(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The indices of the hashes that may be in the filter."""
+    words = bloom.take((hashes >> 18) & (len(bloom) - 1))
+    passing = np.flatnonzero((words >> (hashes & 63)) & 1)
+    for shift in (6, 12):
+        passing = passing[(words[passing] >> ((hashes[passing] >> shift) & 63)) & 1 == 1]
+    return passing
