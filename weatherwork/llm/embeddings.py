@@ -24,8 +24,9 @@ from weatherwork.workspace import checkpoint, checkpoint_measured
 MIN_COSINE = 0.98
 # A node's cut is fitted to about this many sampled vectors at least.
 SAMPLED_PER_NODE = 32
-# A cut may send at most this share of a node down both sides, which steers it around dense groups.
-MAX_SPILLED = 0.25
+# At most this share of a node may lie within linking distance of its cut. That steers cuts around
+# dense groups, which would be copied at every level and still lose links.
+MAX_NEAR_CUT = 0.25
 # A leaf with more vectors is compared in tiles, by several tasks.
 TILE_ROWS = 512
 # A leaf's number holds its tree above this many bits of its path.
@@ -41,7 +42,7 @@ class ForestSettings:
     """
 
     trees: int = 8
-    spill: float = 0.25
+    spill: float = 0.4
     leaf_size: int = 128
     sample_rows: int = 8_192
     seed: int = 0
@@ -58,7 +59,7 @@ class Forest:
     settings: ForestSettings
     depth: int
     fitted_depth: int
-    overlap: float
+    link_distance: float
     cuts: np.ndarray = field(init=False)
 
     @classmethod
@@ -68,7 +69,7 @@ class Forest:
         """Grow trees deep enough for `n_vectors` to fill leaves of the wanted size."""
         depth = math.ceil(math.log2(max(n_vectors / settings.leaf_size, 1)))
         fitted_depth = min(depth, int(math.log2(max(len(sample) / SAMPLED_PER_NODE, 1))))
-        forest = cls(settings, depth, fitted_depth, settings.spill * math.sqrt(2 - 2 * min_cosine))
+        forest = cls(settings, depth, fitted_depth, math.sqrt(2 - 2 * min_cosine))
         forest.cuts = np.zeros((settings.trees, depth, 2**fitted_depth))
         for cuts, levels in zip(forest.cuts, forest.project(sample)):
             node = np.zeros(len(sample), dtype=np.int64)
@@ -76,7 +77,7 @@ class Forest:
                 order = np.lexsort([heights, node])
                 for members in runs(node[order]):
                     own = order[members]
-                    cuts[level, node[own[0]]] = _even_cut(heights[own], forest.overlap)
+                    cuts[level, node[own[0]]] = _even_cut(heights[own], forest.link_distance)
                 if level < fitted_depth:
                     node = 2 * node + (heights >= cuts[level, node])
         return forest
@@ -94,13 +95,13 @@ class Forest:
 
     def leaves(self, vectors: pa.Array) -> pa.ListArray:
         """The ascending numbers of all leaves that each vector reaches."""
-        rows, leaves = [], []
+        rows, leaves, overlap = [], [], self.settings.spill * self.link_distance
         for tree, levels in enumerate(self.project(vectors)):
             row, path = np.arange(len(vectors)), np.zeros(len(vectors), dtype=np.int64)
             for level, heights in enumerate(levels):
                 node = path >> max(level - self.fitted_depth, 0)
                 above = heights[row] - self.cuts[tree, level, node]
-                left, right = above < self.overlap, above >= -self.overlap
+                left, right = above < overlap, above >= -overlap
                 row = np.concatenate([row[left], row[right]])
                 path = np.concatenate([2 * path[left], 2 * path[right] + 1])
             rows.append(row)
@@ -244,11 +245,9 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _even_cut(heights: np.ndarray, overlap: float) -> float:
-    """The cut of sorted heights that leaves the larger side smallest without spilling too many."""
-    middles = (heights[1:] + heights[:-1]) / 2
-    options = np.append(middles, heights[-1] + 2 * overlap + 1e-9)
-    left = np.searchsorted(heights, options + overlap)
-    right = len(heights) - np.searchsorted(heights, options - overlap)
-    is_allowed = left + right <= (1 + MAX_SPILLED) * len(heights)
-    return options[np.where(is_allowed, np.maximum(left, right), np.inf).argmin()]
+def _even_cut(heights: np.ndarray, link_distance: float) -> float:
+    """The most even cut of sorted heights that has few of them near it, if need be beyond all."""
+    options = np.append((heights[1:] + heights[:-1]) / 2, heights[-1] + 2 * link_distance + 1e-9)
+    near = heights.searchsorted(options + link_distance) - heights.searchsorted(options - link_distance)
+    imbalance = np.abs(2 * heights.searchsorted(options) - len(heights))
+    return options[np.where(near <= MAX_NEAR_CUT * len(heights), imbalance, np.inf).argmin()]
