@@ -5,6 +5,8 @@ The folder holds `documents` (doc_id, text, lang), `labels` (doc_id, quality), `
 each as `NAME.parquet`.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,6 +74,20 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge_urls(read_table(spark, data_dir, "pages"), is_bad, URL_RULES)
 
 
+# What the rules alone decide, in DuckDB's SQL.
+RULE_VERDICTS_SQL = f"""
+    WITH rules(verdict, on_host, on_path) AS (VALUES {", ".join(map(str, map(tuple, URL_RULES)))}),
+    parts AS (
+        SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+               translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                         '{ascii_uppercase}', '{ascii_lowercase}') AS host
+        FROM pages)
+    SELECT DISTINCT ON (page_id) page_id, host, path, on_host || on_path AS rule, verdict
+    FROM parts LEFT JOIN rules ON suffix('.' || host, '.' || on_host) AND prefix(path, on_path)
+    ORDER BY length(rule) DESC
+"""
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's number of near duplicates under its own label, and their component."""
     vectors = read_table(spark, data_dir, "embeddings")
