@@ -1,5 +1,6 @@
 """Loads, merges and refreshes: reruns, stops and untouched history. All files are made up."""
 
+import shutil
 from datetime import date, datetime
 
 import pytest
@@ -33,7 +34,7 @@ def test_loading_again_doubles_nothing_and_keeps_undated_rows(spark, text_file,
     assert_same_rows(by_year, [(2017, 1.0), (2016, 2.0), (None, 3.0)])
 
 
-def test_merging_observations_rewrites_only_their_years(spark, stored, text_file, tmp_path, out):
+def test_merging_observations_rewrites_only_their_months(spark, stored, text_file, tmp_path, out):
     seeded = upserts.seed_observations(spark, stored("observations", HISTORY), out.path)
     text_file("in/a.csv", "A,20170101,TMAX,2", "B,20170101,TMAX,7", "A,,TMAX,1")
     text_file("in/B.csv", "A,20170101,TMIN,5", "A,20170101,TMIN,", "B,20170101,TMAX,6")
@@ -46,7 +47,7 @@ def test_merging_observations_rewrites_only_their_years(spark, stored, text_file
     ]
     assert_same_rows(merged, expected)
     kept_files = set(seeded.inputFiles()) & set(merged.inputFiles())
-    assert kept_files and all("year=2016" in path for path in kept_files)
+    assert kept_files and all("month=201605" in path for path in kept_files)
     assert out.read("without_key").count() == out.read("rejected").count() == 1
 
     again = upserts.merge_observations(spark, str(tmp_path / "in"), out.path)
@@ -111,6 +112,65 @@ def test_a_file_counts_once_however_often_it_is_offered(
         )
 
 
+def test_files_of_one_name_count_if_their_lines_differ(spark, stored, text_file, tmp_path, out):
+    def n_new(path):
+        return refresh_station_months(spark, path, out.path).agg({"n_new": "sum"}).first()[0]
+
+    seed_station_months(spark, stored("observations", HISTORY[:1]), out.path)
+    assert n_new(text_file("jan/2017.csv", "A,20170101,TMAX,1")) == 1
+    text_file("feb/2017.csv", "A,20170201,TMAX,2")
+    text_file("resent/2017.csv", "A,20170201,TMAX,2")
+    assert n_new(str(tmp_path / "*" / "2017.csv")) == 2
+    skipped = [row.file_path.split("/")[-2] for row in out.read("skipped_files").collect()]
+    assert sorted(skipped) == ["jan", "resent"]
+    with pytest.raises(ValueError, match="has changed"):
+        n_new(text_file("jan/2017.csv", "A,20170101,TMAX,1", "A,20170102,TMAX,1"))
+
+
+def test_retention_after_a_stop_spares_the_ledger(spark, stored, text_file, out, monkeypatch):
+    seed_station_months(spark, stored("observations", HISTORY[:1]), out.path)
+    first = text_file("a.csv", "A,20170131,TMAX,1")
+    expected = refresh_station_months(spark, first, out.path).collect()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(VersionedTable, "replace_partitions", stop)
+        refresh_station_months(spark, text_file("b.csv", "A,20170102,TMAX,2"), out.path)
+    for folder in out.table("added_files").unused_folders():
+        shutil.rmtree(folder)
+    assert_same_rows(refresh_station_months(spark, first, out.path), expected)
+
+
+@pytest.mark.parametrize(
+    ("name", "seed", "merge", "row", "line"),
+    [
+        (
+            "observations",
+            upserts.seed_observations,
+            upserts.merge_observations,
+            lambda n: (f"S{n % 20}", date(2017, n % 3 + 1, 1), "TMAX", 1.0, EARLY),
+            "S1,20170101,TMAX,5",
+        ),
+        (
+            "labor_data",
+            upserts.seed_figures,
+            upserts.merge_figures,
+            lambda n: (f"S{n % 20}", 2015 + n % 3, "M01", 1.0, EARLY),
+            "S1\t2015\tM01\t5",
+        ),
+    ],
+    ids=["readings", "figures"],
+)
+def test_one_line_rewrites_one_small_partition_and_rejects_add_up(
+    spark, stored, text_file, out, name, seed, merge, row, line
+):
+    seeded = seed(spark, stored(name, list(map(row, range(60)))), out.path, buckets=4)
+    merged = merge(spark, text_file("a", line, "cut off"), out.path)
+    (rewritten,) = set(merged.inputFiles()) - set(seeded.inputFiles())
+    assert spark.read.parquet(rewritten).count() < 10 and merged.count() == 60
+    for _ in range(2):
+        merge(spark, text_file("b", "also cut off"), out.path)
+    assert_same_rows(out.read("rejected").select("line"), [("cut off",), ("also cut off",)])
+
+
 def test_delivered_stations_never_move_a_saved_centre(spark, stored, text_file, tmp_path, out):
     stations = stored("stations", [("A", 45.0, -93.0), ("B", 47.0, -93.0), ("C", -33.0, 151.0)])
     model = str(tmp_path / "model")

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, physical_plan
+from weatherwork.sources.folder import Folder
+from weatherwork.sources.versioned import LONGEST_CHAIN, VersionedTable
 
 SCHEMA = "year int, value string"
 
@@ -51,3 +53,30 @@ def test_tables_without_rows(spark, out):
     table.replace(table.read_or_empty(SCHEMA), "year")
     assert table.read().columns == ["year", "value"]
     assert table.read().isEmpty()
+
+
+def test_a_long_history_of_appends_opens_few_commit_files(spark, out, monkeypatch):
+    table, rows, opened = out.table("t"), spark.range(1), []
+    table.append(rows)
+    monkeypatch.setattr(VersionedTable, "_write", lambda *_: [])
+    for _ in range(3 * LONGEST_CHAIN):
+        table.append(rows)
+    read_text = Folder.read_text
+
+    def recording(folder, name):
+        opened.append(name)
+        return read_text(folder, name)
+
+    monkeypatch.setattr(Folder, "read_text", recording)
+    assert_same_rows(out.read("t"), [(0,)])
+    assert out.table("t").version == 3 * LONGEST_CHAIN + 1 and len(set(opened)) <= LONGEST_CHAIN
+
+
+def test_upserts_replace_by_key_and_are_gathered_in_time(spark, out):
+    table = out.table("t")
+    for year, value in [(2016, "a"), (2017, "b"), (2016, None), (2018, "c"), (2017, "a")]:
+        table.upsert(frame(spark, SCHEMA, [(year, value)]), ["year"], last=year)
+    assert table.unused_folders()
+    table.compact()
+    table.upsert(frame(spark, SCHEMA, [(2018, "b")]), ["year"])
+    assert_same_rows(table.read(), [(2016, None), (2017, "a"), (2018, "b")])

@@ -1,6 +1,12 @@
-"""Loading raw files into typed tables. A rerun replaces the tables and doubles nothing."""
+"""Loading raw files into typed tables. A rerun replaces the tables and doubles nothing.
 
-from pyspark.sql import DataFrame, SparkSession
+Each table has the columns of its stored counterpart, so every analysis and merge accepts it.
+All lines of one load count as received together, at the ISO time `received_at` or else now.
+"""
+
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherwork.jobs.output import Output
@@ -10,16 +16,24 @@ from weatherwork.sources.labor_files import (
     parse_state_figures,
     parse_zip_codes,
 )
-from weatherwork.sources.lines import read_lines
-from weatherwork.sources.weather_files import parse_days, parse_observations, parse_stations
+from weatherwork.sources.lines import read_below_headers, read_lines
+from weatherwork.sources.weather_files import (
+    parse_days,
+    parse_observations,
+    parse_stations,
+    site_of_file,
+)
 
 
-def load_observations(spark: SparkSession, files: str, output: str) -> DataFrame:
+def load_observations(
+    spark: SparkSession, files: str, output: str, received_at: str = ""
+) -> DataFrame:
     """Load observation files into a table partitioned by `year`, null for undated readings."""
     readings = parse_observations(read_lines(spark, files)).records
     table = Output(spark, output).table("observations")
-    table.replace(readings.withColumn("year", F.year("date")), partition_by="year")
-    return table.read().drop("year")
+    added = {"received_at": _arrival(received_at), "year": F.year("date")}
+    table.replace(readings.withColumns(added), "year")
+    return table.read().select(readings.columns)
 
 
 def load_stations(spark: SparkSession, files: str, output: str) -> DataFrame:
@@ -31,19 +45,24 @@ def load_stations(spark: SparkSession, files: str, output: str) -> DataFrame:
 
 
 def load_days(spark: SparkSession, files: str, output: str) -> DataFrame:
-    """Load daily weather files, dropping days that lack a temperature and keeping file names."""
+    """Load daily weather files, each named for its site, dropping days that lack a temperature."""
     parsed = parse_days(read_lines(spark, files))
+    days = parsed.accepted.drop("line_no")
     out = Output(spark, output)
-    out.publish(days=parsed.accepted.drop("line_no"), rejected=parsed.rejected)
-    return out.read("days")
+    out.publish(days=days.withColumn("site", site_of_file()), rejected=parsed.rejected)
+    return out.read("days").select(days.columns)
 
 
-def load_figures(spark: SparkSession, files: str, output: str) -> DataFrame:
-    """Load per-state labour files into figures with numeric periods."""
-    parsed = parse_state_figures(read_lines(spark, files, kind="state"))
+def load_figures(spark: SparkSession, files: str, output: str, received_at: str = "") -> DataFrame:
+    """Load per-state labour files into figures, and list them with numeric periods."""
+    parsed = parse_state_figures(read_lines(spark, files, kind="state"), with_period_text=True)
+    renamed = {"period": "period_number", "period_text": "period"}
+    figures = parsed.records.withColumnsRenamed(renamed)
     out = Output(spark, output)
-    out.publish(figures=parsed.records, rejected=parsed.rejected)
-    return out.read("figures")
+    out.publish(
+        figures=figures.withColumn("received_at", _arrival(received_at)), rejected=parsed.rejected
+    )
+    return out.read("figures").select("id", "year", F.col("period_number").alias("period"), "value")
 
 
 def load_catalog(spark: SparkSession, areas: str, series: str, output: str) -> DataFrame:
@@ -68,5 +87,9 @@ def load_catalog(spark: SparkSession, areas: str, series: str, output: str) -> D
 def load_zip_codes(spark: SparkSession, files: str, output: str) -> DataFrame:
     """Load quoted ZIP code files; unreadable coordinates become null."""
     out = Output(spark, output)
-    out.publish(zip_codes=parse_zip_codes(read_lines(spark, files)).records)
+    out.publish(zip_codes=parse_zip_codes(read_below_headers(spark, files)).records)
     return out.read("zip_codes")
+
+
+def _arrival(received_at: str) -> Column:
+    return F.lit(received_at or datetime.now(timezone.utc).isoformat()).cast("timestamp_ntz")

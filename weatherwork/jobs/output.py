@@ -1,5 +1,6 @@
 """Where a job's tables go, and what it prints about them."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +28,19 @@ class Output:
         """The current rows of a table."""
         return self.table(name).read()
 
-    def publish(self, **tables: DataFrame) -> None:
-        """Replace the named tables, writing them side by side."""
-        writes = (partial(self.table(name).replace, rows) for name, rows in tables.items())
-        run_together(self._spark, *writes)
+    def publish(
+        self, orders: Mapping[str, list[str]] | None = None, /, **tables: DataFrame
+    ) -> None:
+        """Replace the named tables, writing them side by side.
+
+        A table listed in `orders` is read back sorted by those columns.
+        """
+
+        def write(name: str) -> None:
+            notes = {"ordered_by": orders[name]} if orders and name in orders else {}
+            self.table(name).replace(tables[name], **notes)
+
+        run_together(self._spark, *(partial(write, name) for name in tables))
 
     def preview(self, *names: str, n_rows: int = PREVIEW_ROWS) -> None:
         """Print the first rows of published tables, which recomputes nothing."""

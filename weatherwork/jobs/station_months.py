@@ -1,8 +1,8 @@
 """A monthly summary per station and measure, kept current without rereading the history.
 
-Adding a file's readings twice would be wrong, so the names of added files are
-kept in a ledger. The summary's commit names the ledger version that goes with it;
-a ledger written by a run that then stopped is therefore never consulted.
+Adding a file's readings twice would be wrong, so added files are kept in a ledger. Each
+entry names the version of the summary that took its file in. The entries of a run that
+stopped before that version was committed are therefore ignored, and later dropped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,39 +14,71 @@ from weatherwork.plans import merges
 from weatherwork.sources.lines import read_lines
 from weatherwork.sources.tables import read_as
 from weatherwork.sources.weather_files import parse_observations
-from weatherwork.workspace import checkpoint_measured
+from weatherwork.workspace import checkpoint, checkpoint_measured
 
 SUMMARY = "station_months"
 LEDGER = "added_files"
+SKIPPED = "skipped_files"
+
+# What makes two files the same. The folder doesn't, since deliveries get moved and resent.
+FILE_IDENTITY = ["file_name", "n_lines", "fingerprint"]
+LEDGER_SCHEMA = (
+    "file_path string, file_name string, n_lines bigint, fingerprint decimal(38, 0), version int"
+)
 
 
 def seed_station_months(spark: SparkSession, stored: str, output: str) -> DataFrame:
     """Start the monthly summary, partitioned by year, from stored observations."""
     summary = Output(spark, output).table(SUMMARY)
     totals = merges.month_totals(read_as(spark, stored, "observations"), are_new=False)
-    summary.replace(totals, partition_by="year")
+    summary.replace(totals, "year", seeded_in=summary.version + 1)
     return merges.month_means(summary.read())
 
 
 def refresh_station_months(spark: SparkSession, delivery: str, output: str) -> DataFrame:
-    """Add the observation files not yet seen to the summary, rewriting only their years."""
+    """Add the observation files not yet seen to the summary, rewriting only their years.
+
+    A file has been seen if one with its name and its lines was added. Such files are listed
+    in `skipped_files`. A file that has changed since it was added stops the job.
+    """
     out = Output(spark, output)
     summary, ledger = out.table(SUMMARY), out.table(LEDGER)
-    totals = summary.read()
-    lines = read_lines(spark, delivery)
+    totals, seeded_in = summary.read(), summary.notes["seeded_in"]
+    added = ledger.read_or_empty(LEDGER_SCHEMA)
+    added = added.where(F.col("version").between(seeded_in + 1, summary.version))
 
-    offered = lines.select("file_name").distinct()
-    ledger_version = summary.notes.get("ledger_version")
-    added = ledger.read(ledger_version) if ledger_version else offered.limit(0)
-    new_files = Lookup.measure(offered.join(added, "file_name", "anti"))
+    lines = read_lines(spark, delivery, with_path=True)
+    offered = checkpoint(_describe_files(lines))
+    _refuse_changed_files(offered, added)
+    unseen = offered.join(added, FILE_IDENTITY, "anti").groupBy(FILE_IDENTITY)
+    new_files = Lookup.measure(unseen.agg(F.min("file_path").alias("file_path")))
+    out.table(SKIPPED).replace(offered.join(new_files.rows, "file_path", "anti"))
+    print(f"{out.read(SKIPPED).count()} files seen before are listed in {out.path}/{SKIPPED}")
     if new_files.is_empty:
         return merges.month_means(totals)
 
-    readings = parse_observations(new_files.join_to(lines, ["file_name"])).records
+    readings = parse_observations(new_files.join_to(lines, ["file_path", "file_name"])).records
     more, measured = checkpoint_measured(
         merges.month_totals(readings, are_new=True), years=F.collect_set("year")
     )
     updated = merges.add_month_totals(totals.where(F.col("year").isin(measured["years"])), more)
-    ledger.replace(added.union(new_files.rows))
-    summary.replace_partitions(updated, "year", ledger_version=ledger.version)
+    entries = new_files.rows.withColumn("version", F.lit(summary.version + 1))
+    ledger.replace(added.unionByName(entries))
+    summary.replace_partitions(updated, "year", seeded_in=seeded_in)
     return merges.month_means(summary.read())
+
+
+def _describe_files(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file_path", "file_name").agg(
+        F.count("*").alias("n_lines"),
+        F.sum(F.xxhash64("line").cast("decimal(28, 0)")).alias("fingerprint"),
+    )
+
+
+def _refuse_changed_files(offered: DataFrame, added: DataFrame) -> None:
+    at_known_paths = offered.join(added, "file_path", "semi")
+    if changed := at_known_paths.join(added, FILE_IDENTITY, "anti").first():
+        raise ValueError(
+            f"{changed.file_path} has changed since it was added; "
+            "deliver its new lines as a file of their own"
+        )

@@ -1,59 +1,109 @@
 """Tables with one current row per key, seeded from stored history and merged with deliveries.
 
-Merging a delivery a second time changes no value. A merge that stops leaves the
-table as it was. Lines that can't be merged go to `rejected`, whose earlier
-versions hold those of earlier deliveries.
+Readings and figures are partitioned by time and by a bucket of their id, and a merge reads
+and rewrites only the partitions that its delivery touches. Merging a delivery a second time
+changes no value. A merge that stops leaves the table as it was. Lines that can't be merged
+are added to `rejected`, with the path of their delivery.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherwork.jobs.output import Output
+from weatherwork.jobs.output import REJECTED, Output
 from weatherwork.plans import labor, merges
 from weatherwork.plans.readings import has_key
 from weatherwork.session import run_together
 from weatherwork.sources.labor_files import parse_release
+from weatherwork.sources.layout import Parsed
 from weatherwork.sources.lines import read_lines
 from weatherwork.sources.tables import read_as
+from weatherwork.sources.versioned import VersionedTable
 from weatherwork.sources.weather_files import parse_observations, parse_stations
 from weatherwork.workspace import checkpoint_measured
 
+# Unless told otherwise, a table is seeded with buckets for about this many rows per partition.
+PARTITION_ROWS = 20_000_000
+MAX_BUCKETS = 1_024
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """By a span of time, given as its column's name and an integer SQL expression, and by id."""
+
+    span: str
+    span_sql: str
+    id_column: str
+
+    def seed(self, table: VersionedTable, rows: DataFrame, buckets: int) -> None:
+        """Make `rows` the whole table."""
+        table.replace(self._placed(rows, buckets), self.span, "bucket", buckets=buckets)
+
+    def buckets_for(self, history: DataFrame) -> int:
+        """How many buckets keep the partitions of the fullest span small."""
+        fullest = history.groupBy(F.expr(self.span_sql)).count().agg(F.max("count")).first()[0]
+        return min((fullest or 0) // PARTITION_ROWS + 1, MAX_BUCKETS)
+
+    def merge(
+        self,
+        table: VersionedTable,
+        delivered: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> Column:
+        """Replace the touched partitions by `combine(stored, delivered)`, and tell their rows."""
+        buckets = table.notes["buckets"]
+        number = F.col(self.span).cast("long") * buckets + F.col("bucket")
+        placed, measured = checkpoint_measured(
+            delivered.withColumns(self._columns(buckets)), touched=F.collect_set(number)
+        )
+        is_touched = number.isin(measured["touched"])
+        merged = combine(table.read().where(is_touched), placed.select(delivered.columns))
+        merged = self._placed(merged, buckets)
+        table.replace_partitions(merged, self.span, "bucket", buckets=buckets)
+        return is_touched
 
-def seed_observations(spark: SparkSession, stored: str, output: str) -> DataFrame:
-    """Start the table of current readings, partitioned by year, from stored observations."""
+    def _columns(self, buckets: int) -> dict[str, Column]:
+        bucket = F.pmod(F.hash(self.id_column), F.lit(buckets))
+        return {self.span: F.expr(self.span_sql), "bucket": bucket}
+
+    def _placed(self, rows: DataFrame, buckets: int) -> DataFrame:
+        """Rows gathered by partition, so that each gets a few files and not one per task."""
+        return rows.withColumns(self._columns(buckets)).hint("rebalance", self.span, "bucket")
+
+
+BY_MONTH = Partitioning("month", "year(date) * 100 + month(date)", "sid")
+BY_YEAR = Partitioning("year", "year", "id")
+
+
+def seed_observations(spark: SparkSession, stored: str, output: str, buckets: int = 0) -> DataFrame:
+    """Start the table of current readings from stored observations.
+
+    Each month is divided into `buckets` by station; with 0, into as many as its size calls for.
+    """
     observations = read_as(spark, stored, "observations")
     out = Output(spark, output)
-    table = out.table("observations")
+    table, current = out.table("observations"), merges.current_readings(observations)
     run_together(
         spark,
-        lambda: table.replace(_with_year(merges.current_readings(observations)), "year"),
+        lambda: BY_MONTH.seed(table, current, buckets or BY_MONTH.buckets_for(observations)),
         lambda: out.publish(without_key=observations.where(~has_key())),
     )
-    return table.read().drop("year")
+    return table.read().select(current.columns)
 
 
 def merge_observations(spark: SparkSession, delivery: str, output: str) -> DataFrame:
-    """Merge observation files into the current readings, and list every reading's `change`.
-
-    Only the years that the delivery touches are read and rewritten.
-    """
+    """Merge observation files into the current readings, and list every reading's `change`."""
     parsed = parse_observations(read_lines(spark, delivery), require_key=True)
-    delivered, measured = checkpoint_measured(
-        merges.delivered_readings(parsed.accepted), years=F.collect_set(F.year("date"))
-    )
-    is_touched = F.col("year").isin(measured["years"])
-
     out = Output(spark, output)
-    table = out.table("observations")
-    merged = merges.merge_readings(table.read().where(is_touched), delivered)
-    run_together(
+    table, delivered = out.table("observations"), merges.delivered_readings(parsed.accepted)
+    is_touched, _ = run_together(
         spark,
-        lambda: table.replace_partitions(_with_year(merged), "year"),
-        lambda: out.publish(rejected=parsed.rejected),
+        lambda: BY_MONTH.merge(table, delivered, merges.merge_readings),
+        lambda: _add_rejected(out, parsed, delivery),
     )
-    # Other years still carry the outcome of whichever merge wrote them last.
-    change = F.when(is_touched, F.col("change")).otherwise(merges.UNCHANGED)
-    return table.read().withColumn("change", change).drop("year")
+    return table.read().select(*delivered.columns, _change_if(is_touched))
 
 
 def seed_stations(spark: SparkSession, stored: str, output: str) -> DataFrame:
@@ -68,26 +118,45 @@ def merge_stations(spark: SparkSession, delivery: str, output: str) -> DataFrame
     parsed = parse_stations(read_lines(spark, delivery))
     out = Output(spark, output)
     merged = merges.merge_stations(out.read("stations"), parsed.accepted)
-    out.publish(stations=merged, rejected=parsed.rejected)
+    run_together(
+        spark, lambda: out.publish(stations=merged), lambda: _add_rejected(out, parsed, delivery)
+    )
     return out.read("stations")
 
 
-def seed_figures(spark: SparkSession, stored: str, output: str) -> DataFrame:
-    """Start the table of current labour figures from stored releases."""
+def seed_figures(spark: SparkSession, stored: str, output: str, buckets: int = 0) -> DataFrame:
+    """Start the table of current labour figures from stored releases.
+
+    Each year is divided into `buckets` by series; with 0, into as many as its size calls for.
+    """
     figures = labor.trim_ids(read_as(spark, stored, "labor_data"))
-    out = Output(spark, output)
-    out.publish(labor_data=merges.current_figures(figures))
-    return out.read("labor_data")
+    table, current = Output(spark, output).table("labor_data"), merges.current_figures(figures)
+    BY_YEAR.seed(table, current, buckets or BY_YEAR.buckets_for(figures))
+    return table.read().select(current.columns)
 
 
 def merge_figures(spark: SparkSession, delivery: str, output: str) -> DataFrame:
     """Merge a release of state files into the figures, and show what each revision replaced."""
     parsed = parse_release(read_lines(spark, delivery, kind="state"))
     out = Output(spark, output)
-    merged = merges.merge_figures(out.read("labor_data"), parsed.accepted)
-    out.publish(labor_data=merged, rejected=parsed.rejected)
-    return out.read("labor_data")
+    table, released = out.table("labor_data"), merges.released_figures(parsed.accepted)
+    is_touched, _ = run_together(
+        spark,
+        lambda: BY_YEAR.merge(table, released, merges.merge_figures),
+        lambda: _add_rejected(out, parsed, delivery),
+    )
+    old_value = F.when(is_touched, F.col("old_value")).otherwise(F.col("value")).alias("old_value")
+    return table.read().select(*released.columns, old_value, _change_if(is_touched))
+
+
+def _change_if(is_touched: Column) -> Column:
+    """This merge's outcome. Other partitions still hold that of the merge that wrote them."""
+    return F.when(is_touched, F.col("change")).otherwise(merges.UNCHANGED).alias("change")
 
 
-def _with_year(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("year", F.year("date"))
+def _add_rejected(out: Output, parsed: Parsed, delivery: str) -> None:
+    """Add the rejected lines that an earlier merge of the same delivery hasn't listed."""
+    table, lines = out.table(REJECTED), parsed.rejected.withColumn("delivery", F.lit(delivery))
+    if table.version:
+        lines = lines.exceptAll(table.read().where(F.col("delivery") == delivery))
+    table.append(lines)

@@ -52,10 +52,15 @@ def current_figures(figures: DataFrame) -> DataFrame:
     return figures.where(is_usable).groupBy(FIGURE_KEY).agg(current_value().alias("value"))
 
 
+def released_figures(figures: DataFrame) -> DataFrame:
+    """The last released value of each series, year and period."""
+    return _last_lines(figures, FIGURE_KEY)
+
+
 def merge_figures(stored: DataFrame, released: DataFrame) -> DataFrame:
-    """Released figures over stored ones, with `old_value`; inserted, revised or unchanged."""
+    """`released_figures` over stored ones, with `old_value`; inserted, revised or unchanged."""
     change = F.when(_differs("value"), "revised")
-    merged = _merge(stored, _last_lines(released, FIGURE_KEY), FIGURE_KEY, ["value"], change)
+    merged = _merge(stored, released, FIGURE_KEY, ["value"], change)
     return merged.select(*FIGURE_KEY, "value", F.col("old.value").alias("old_value"), "change")
 
 

@@ -30,6 +30,10 @@ class Folder:
             return []
         return sorted(s.getPath().getName() for s in self._files.listStatus(self._entry(name)))
 
+    def size_of(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._entry(name))

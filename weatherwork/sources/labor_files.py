@@ -79,9 +79,11 @@ def parse_series(lines: DataFrame) -> Parsed:
     return SERIES_LAYOUT.parse(skip_headers(lines, SERIES_HEADER))
 
 
-def parse_state_figures(lines: DataFrame) -> Parsed:
-    """Fully readable figures from state files, with the period as a number."""
-    return STATE_LAYOUT.parse(skip_headers(lines, STATE_HEADER))
+def parse_state_figures(lines: DataFrame, with_period_text: bool = False) -> Parsed:
+    """Fully readable figures from state files, with the period as a number and perhaps as text."""
+    period_text = Field("period_text", 3, F.trim)
+    layout = STATE_LAYOUT.plus(period_text) if with_period_text else STATE_LAYOUT
+    return layout.parse(skip_headers(lines, STATE_HEADER))
 
 
 def parse_release(lines: DataFrame) -> Parsed:

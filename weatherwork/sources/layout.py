@@ -94,6 +94,10 @@ class Layout:
         self._fields = fields
         self._required = [field for field in fields if field.required]
 
+    def plus(self, field: Field) -> "Layout":
+        """The same layout with one more column."""
+        return Layout(self._split, *self._fields, field)
+
     def raw_fields(self, lines: DataFrame) -> DataFrame:
         """The unconverted text of each line's fields, null where the line has too few."""
         fields = (_raw(field).alias(field.name) for field in self._fields)
@@ -137,5 +141,5 @@ def _evaluate_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
 def skip_headers(lines: DataFrame, marker: str | None) -> DataFrame:
     """Drop every line that contains `marker`, or without a marker the first line of each file."""
     if marker is None:
-        return lines.where(F.col("line_no") != 1)
+        return lines.where(~F.col("line_no").eqNullSafe(1))
     return lines.where(~F.col("line").contains(marker))

@@ -24,14 +24,32 @@ def is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_lines(spark: SparkSession, path: str, kind: str | None = None) -> DataFrame:
-    """The lines of a delivery. `kind` picks one kind of file out of a mixed archive."""
+def read_lines(
+    spark: SparkSession, path: str, kind: str | None = None, with_path: bool = False
+) -> DataFrame:
+    """The lines of a delivery. `kind` picks one kind of file out of a mixed archive.
+
+    `with_path` adds `file_path`, which tells files of the same name apart.
+    """
     if not is_archive(path):
-        return _read_text(spark, path)
-    if kind is None:
-        return spark.read.schema(LINE_SCHEMA).parquet(path)
-    archive = spark.read.schema(f"{LINE_SCHEMA}, kind string").parquet(path)
-    return archive.where(F.col("kind") == kind).drop("kind")
+        lines = _read_text(spark, path)
+    else:
+        lines = spark.read.schema(f"{LINE_SCHEMA}, kind string").parquet(path)
+        lines = (lines.where(F.col("kind") == kind) if kind else lines).drop("kind")
+        lines = lines.withColumn("file_path", F.concat_ws("/", F.lit(path), "file_name"))
+    return lines if with_path else lines.drop("file_path")
+
+
+def read_below_headers(spark: SparkSession, path: str, kind: str | None = None) -> DataFrame:
+    """Like `read_lines`, for files that begin with a header and whose lines need no numbers.
+
+    Spark's CSV reader skips the headers of text files, and their blank lines, which saves
+    the pass that counts lines. It is told to split at a mark that text doesn't contain.
+    """
+    if is_archive(path):
+        return read_lines(spark, path, kind)
+    text = spark.read.csv(path, "line string", sep="\uffff\ufffe", quote="", header=True)
+    return text.select(source_file_name(), F.lit(None).cast("long").alias("line_no"), "line")
 
 
 def read_archive(
@@ -58,6 +76,7 @@ def _read_text(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(path)
     lines = text.select(
         F.xxhash64("_metadata.file_path").alias("file_key"),
+        "_metadata.file_path",
         "_metadata.file_block_start",
         source_file_name(),
         F.monotonically_increasing_id().alias("row_id"),
@@ -73,7 +92,7 @@ def _read_text(spark: SparkSession, path: str) -> DataFrame:
     # Every split but a file's last fills a partition of its own.
     most_splits = len(text.inputFiles()) + text.rdd.getNumPartitions()
     return lines.join(Lookup(offsets, most_splits * OFFSET_BYTES).hinted, split, "left").select(
-        "file_name", (F.col("row_id") + F.col("offset")).alias("line_no"), "line"
+        "file_name", (F.col("row_id") + F.col("offset")).alias("line_no"), "line", "file_path"
     )
 
 

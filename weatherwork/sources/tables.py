@@ -1,10 +1,11 @@
-"""The stored Parquet tables and their schemas, which are declared and never inferred."""
+"""The stored Parquet tables and their declared schemas, against which all input is checked."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from weatherwork.sources.folder import Folder
-from weatherwork.sources.versioned import VersionedTable
+from weatherwork.sources.versioned import VersionedTable, is_versioned
 
 SCHEMAS = {
     # One row per reading as it arrived; a correction is a later row with the same key.
@@ -35,11 +36,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Parquet data, or a table that a job wrote, read with the schema of the table `name`."""
-    if not Folder(spark, path).is_file() and (table := VersionedTable(spark, path)).version:
-        return table.read(schema=StructType.fromDDL(SCHEMAS[name]))
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+def read_as(spark: SparkSession, path: str, name: str, unneeded: Sequence[str] = ()) -> DataFrame:
+    """Parquet data, or a table that a job wrote, as the table `name` without `unneeded` columns."""
+    if is_versioned(spark, path):
+        return conform(VersionedTable(spark, path).read(), path, name, unneeded)
+    return conform(spark.read.parquet(path), path, name, unneeded)
+
+
+def conform(rows: DataFrame, path: str, name: str, unneeded: Sequence[str] = ()) -> DataFrame:
+    """The columns of the table `name`. Data that lacks one, or its type, is refused."""
+    found = dict(rows.dtypes)
+    needed = dict(map(str.split, SCHEMAS[name].split(",")))
+    needed = {column: kind for column, kind in needed.items() if column not in unneeded}
+    lacking = [f"{column} {kind}" for column, kind in needed.items() if found.get(column) != kind]
+    if lacking:
+        raise ValueError(f"{path} can't serve as {name}: it lacks {', '.join(lacking)}")
+    return rows.select(*needed)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

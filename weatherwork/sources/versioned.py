@@ -8,27 +8,38 @@ of the table. Nothing is ever deleted. One writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weatherwork.operators.extremes import last_per_key
 from weatherwork.sources.folder import Folder
 
 COMMITS = "_commits"
 # Named like a partition, so that Spark reads partitions of different writes together.
 WRITE_PREFIX = "write=w"
+# A reader opens at most this many commit files.
+LONGEST_CHAIN = 32
+# The column that tells the newer of two upserted rows.
+WRITTEN_IN = "written_in_version"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A version of a table: the `folders` of this commit and of all those `since` that version."""
+    """A version of a table: the `folders` of this commit and of all those `since` that version.
+
+    Of rows that agree on the `keys`, if there are any, only the one written last counts.
+    """
 
     since: int = 1
     folders: list[str] = field(default_factory=list)
     schema: dict[str, Any] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    keys: list[str] = field(default_factory=list)
 
 
 class VersionedTable:
@@ -37,13 +48,20 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._known_version = sum(name.endswith(".json") for name in self._folder.names_in(COMMITS))
+        self._known_version = 0
 
     @property
     def version(self) -> int:
         """The number of commits so far."""
-        while self._folder.exists(_commit_file(self._known_version + 1)):
-            self._known_version += 1
+
+        def is_free(version: int) -> bool:
+            return not self._folder.exists(_commit_file(version))
+
+        known, reach = self._known_version, 1
+        while not is_free(known + reach):
+            known, reach = known + reach, 2 * reach
+        unknown = range(known + 1, known + reach)
+        self._known_version = known + bisect_left(unknown, True, key=is_free)
         return self._known_version
 
     @property
@@ -51,38 +69,69 @@ class VersionedTable:
         """The notes of the last commit."""
         return self._commit(self.version).notes
 
-    def read(self, version: int | None = None, schema: StructType | None = None) -> DataFrame:
-        """The rows as of `version`, by default the last. Later writes don't affect them."""
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as of `version`, by default the last. Later writes don't affect them.
+
+        They come sorted if the commit has the note `ordered_by`, a list of columns.
+        """
         version = version or self.version
         if version == 0:
             raise FileNotFoundError(f"no table has been committed at {self._folder.path}")
-        schema = schema or StructType.fromJson(self._commit(version).schema)
-        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        paths = map(self._folder.path_of, self._folders(version))
-        return reader.parquet(*paths).select(schema.names)
+        commit, folders = self._commit(version), self._folders(version)
+        schema = StructType.fromJson(commit.schema)
+        columns, has_changes = schema.fieldNames(), commit.keys and len(folders) > 1
+        reader = self._spark.read.schema(schema.add(WRITTEN_IN, "long") if has_changes else schema)
+        reader = reader.option("basePath", self._folder.path)
+        rows = reader.parquet(*map(self._folder.path_of, folders))
+        if has_changes:
+            rows = last_per_key(rows, commit.keys, [WRITTEN_IN])
+        order = commit.notes.get("ordered_by")
+        return (rows.orderBy(order) if order else rows).select(columns)
 
     def read_or_empty(self, schema: str) -> DataFrame:
         """The current rows, or no rows of the given schema before the first commit."""
         return self.read() if self.version else self._spark.createDataFrame([], schema).limit(0)
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> None:
+    def replace(self, rows: DataFrame, *partition_by: str, **notes: Any) -> None:
         """Make `rows` the whole table."""
         version = self.version + 1
-        folders = self._write(rows, partition_by)
+        folders = self._write(rows, *partition_by)
         self._publish(version, Commit(version, folders, rows.schema.jsonValue(), notes))
 
-    def replace_partitions(self, rows: DataFrame, partition_by: str, **notes: Any) -> None:
+    def replace_partitions(self, rows: DataFrame, *partition_by: str, **notes: Any) -> None:
         """Replace the partitions that `rows` fall into, and leave the others untouched."""
         version = self.version + 1
-        old_and_new = self._folders(version - 1) + self._write(rows, partition_by)
-        folders = list({folder.rpartition("/")[2]: folder for folder in old_and_new}.values())
+        old_and_new = self._folders(version - 1) + self._write(rows, *partition_by)
+        folders = list({folder.partition("/")[2]: folder for folder in old_and_new}.values())
         self._publish(version, Commit(version, folders, rows.schema.jsonValue(), notes))
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add `rows` to an unpartitioned table."""
         version = self.version + 1
-        since = self._commit(version - 1).since
-        self._publish(version, Commit(since, self._write(rows), rows.schema.jsonValue(), notes))
+        since, folders = self._commit(version - 1).since, self._write(rows)
+        if version - since >= LONGEST_CHAIN:
+            since, folders = version, self._folders(version - 1) + folders
+        self._publish(version, Commit(since, folders, rows.schema.jsonValue(), notes))
+
+    def upsert(self, rows: DataFrame, keys: list[str], **notes: Any) -> None:
+        """Add `rows`, one per key, in place of those with their keys, in an unpartitioned table.
+
+        Only they are written, until the changes outweigh the rest or have become many.
+        """
+        version = self.version + 1
+        last = self._commit(version - 1)
+        base, *changes = [self._folder.size_of(name) for name in self._folders(version - 1)] or [0]
+        stamped, since = rows.withColumn(WRITTEN_IN, F.lit(version).cast("long")), last.since
+        if base and (last.keys != keys or sum(changes) > base or len(changes) + 1 >= LONGEST_CHAIN):
+            everything = stamped.unionByName(self.read(), allowMissingColumns=True)
+            stamped, since = last_per_key(everything, keys, [WRITTEN_IN]), version
+        folders = self._write(stamped.sortWithinPartitions(keys))
+        self._publish(version, Commit(since, folders, rows.schema.jsonValue(), notes, keys))
+
+    def compact(self) -> None:
+        """Gather the folders of an unpartitioned table in one, keeping its rows and notes."""
+        if not any("/" in folder for folder in self._folders(self.version)):
+            self.replace(self.read(), **self.notes)
 
     def unused_folders(self) -> list[str]:
         """The paths of superseded and unfinished writes, for a retention job to remove."""
@@ -90,12 +139,13 @@ class VersionedTable:
         writes = (name for name in self._folder.names_in("") if name.startswith(WRITE_PREFIX))
         return [self._folder.path_of(name) for name in writes if name not in used]
 
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> list[str]:
-        folder = WRITE_PREFIX + uuid.uuid4().hex
-        rows.write.parquet(self._folder.path_of(folder), partitionBy=partition_by)
-        if partition_by is None:
-            return [folder]
-        return [f"{folder}/{name}" for name in self._folder.names_in(folder) if "=" in name]
+    def _write(self, rows: DataFrame, *partition_by: str) -> list[str]:
+        folders = [WRITE_PREFIX + uuid.uuid4().hex]
+        rows.write.parquet(self._folder.path_of(folders[0]), partitionBy=list(partition_by))
+        for _ in partition_by:
+            entries = ((above, name) for above in folders for name in self._folder.names_in(above))
+            folders = [f"{above}/{name}" for above, name in entries if "=" in name]
+        return folders
 
     def _folders(self, version: int) -> list[str]:
         versions = range(self._commit(version).since, version + 1)
@@ -112,5 +162,11 @@ class VersionedTable:
         self._folder.rename(draft, _commit_file(version))
 
 
+def is_versioned(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a versioned table rather than plain Parquet data."""
+    folder = Folder(spark, path)
+    return not folder.is_file() and folder.exists(_commit_file(1))
+
+
 def _commit_file(version: int) -> str:
     return f"{COMMITS}/{version:010d}.json"

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherwork.functions.text import (
@@ -89,3 +89,8 @@ def parse_days(lines: DataFrame, header_marker: str | None = DAILY_HEADER) -> Pa
     line of each file is the header.
     """
     return DAILY_LAYOUT.parse(skip_headers(lines, header_marker))
+
+
+def site_of_file() -> Column:
+    """The site that a daily weather file is about: its `file_name` without a final `.csv`."""
+    return F.regexp_replace("file_name", r"\.csv\z", "")
