@@ -16,6 +16,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 LOOKUP_BAND_ROWS = 1_000_000
 PAIRING_BAND_ROWS = 2_000
 MAX_BANDS = 10_000
+# A lookup with more rows than this for one key is joined in tiles of that size.
+MAX_MATCHES = 1_000
 # Crowded keys are found in a sample with this many rows per band.
 SAMPLED_PER_BAND = 20
 
@@ -53,16 +55,27 @@ class Lookup:
     def join_to(self, facts: DataFrame, keys: list[str], costly: bool = False) -> DataFrame:
         """Join by broadcast if the table is small, else by a shuffle that splits crowded keys.
 
-        Finding those keys reads `facts` once more, so `costly` ones are checkpointed first.
+        A key with many rows here multiplies the facts, which a broadcast would leave in the
+        few tasks that read them, so it calls for the shuffle too. Finding crowded keys reads
+        `facts` once more, so `costly` ones are checkpointed first.
         """
-        if self.fits_broadcast:
+        multiplies = self._most_per_key(keys) > MAX_MATCHES
+        if self.fits_broadcast and not multiplies:
             return facts.join(self.hinted, keys)
-        return tiled_join(checkpoint(facts) if costly else facts, self.rows, keys, LOOKUP_BAND_ROWS)
+        band_rows = MAX_MATCHES if multiplies else LOOKUP_BAND_ROWS
+        return tiled_join(checkpoint(facts) if costly else facts, self.rows, keys, band_rows)
+
+    def _most_per_key(self, keys: list[str]) -> int:
+        if "most_per_key" in self.metrics:
+            return self.metrics["most_per_key"] or 0
+        return self.rows.groupBy(keys).count().agg(F.max("count")).first()[0] or 0
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
-    """Join `facts`, which may be skewed, to a table of unknown size with few rows per key."""
-    return Lookup.measure(lookup).join_to(facts, keys)
+    """Join `facts`, which may be skewed, to a table of unknown size and unknown rows per key."""
+    # A frequent-items sketch finds the commonest key in the pass that measures the size.
+    commonest = F.get(F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(1)), 0)
+    return Lookup.measure(lookup, most_per_key=commonest["count"]).join_to(facts, keys)
 
 
 def tiled_join(
@@ -83,8 +96,8 @@ def deal_tiles(
     meets each band of the other side in a tile of its own, so every match is made
     once and no task makes them all. Other keys are neither salted nor copied.
 
-    A row's values choose its band, so they must be the same when a lost task is run
-    again: checkpoint a side that holds freshly summed floats.
+    A row's values help to choose its band, so they must be the same when a lost task
+    is run again: checkpoint a side that holds freshly summed floats.
     """
     bands = _bands_of_crowded_keys(left, right, keys, band_rows)
     if bands.is_empty:
@@ -146,8 +159,9 @@ def _bands_of_crowded_keys(
 def _deal(rows: DataFrame, crowded: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
     """Put each row in one band of its own side and copy it for every band of the other."""
     own_bands, other_bands = (F.greatest(f"{side}_bands", F.lit(1)) for side in (own, other))
-    # The partition id parts exact copies, and unlike a random salt it is the same on a retry.
-    salted = rows.withColumn("salt", F.hash(*rows.columns, F.spark_partition_id()))
+    # A row's place parts even exact copies, and after sorting it is the same on a retry.
+    in_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+    salted = in_order.withColumn("salt", F.hash(F.monotonically_increasing_id()))
     return salted.join(crowded, keys, "left").select(
         *rows.columns,
         F.pmod("salt", own_bands).alias(f"{own}_band"),
