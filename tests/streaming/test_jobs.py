@@ -8,7 +8,9 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows
+from weatherwork.jobs import loads
 from weatherwork.queries import streams
+from weatherwork.session import default_settings
 from weatherwork.sources.tables import read_table
 from weatherwork.sources.versioned import VersionedTable
 from weatherwork.streaming.daily_pairs import DailyPairs
@@ -26,15 +28,17 @@ def reading(measure, value, hours, day=DAY, sid="A"):
     return sid, day, measure, value, datetime(1960, 1, 2) + timedelta(hours=hours)
 
 
-def crash_after_first_commit(job, feed, monkeypatch):
-    """Stop the job after it has published a table but before its checkpoint knows."""
-    publish = VersionedTable._publish
+def crash_after_commits(job, feed, monkeypatch, count=2):
+    """Stop the job after it has published some tables but before its checkpoint knows."""
+    publish, left = VersionedTable._publish, iter(range(count - 1, -1, -1))
 
     def publish_and_crash(*args):
         publish(*args)
-        raise InterruptedError
+        if not next(left):
+            raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+    stopped = pytest.raises(StreamingQueryException, match="InterruptedError")
+    with monkeypatch.context() as patch, stopped:
         patch.setattr(VersionedTable, "_publish", publish_and_crash)
         job.run(feed)
 
@@ -61,7 +65,9 @@ def test_shuffled_deliveries_and_a_crash_change_nothing(
         rows.where(F.pmod(F.hash("*"), F.lit(3)) == part).write.mode("append").parquet(inbox)
         feed = table_feed(spark, inbox, streamed)
         if part == 1:
-            crash_after_first_commit(new_job(), feed, monkeypatch)
+            crash_after_commits(new_job(), feed, monkeypatch, 1)
+        if part == 2 and job_type is StationMeans:
+            crash_after_commits(new_job(), feed, monkeypatch, 2)
         result = new_job().run(feed)
     assert_matches_sql(result, sql, Path(data_dir))
 
@@ -85,7 +91,7 @@ def test_ordered_deliveries_and_a_crash_change_nothing(
         rows.where(delivery == part).write.mode("append").parquet(inbox)
         feed = ordered_feed(spark, inbox, "observations")
         if part == 2:
-            crash_after_first_commit(job_type(spark, folder), feed, monkeypatch)
+            crash_after_commits(job_type(spark, folder), feed, monkeypatch)
         result = job_type(spark, folder).run(feed)
     assert_matches_sql(result, sql, data_dir)
 
@@ -99,7 +105,7 @@ def test_records_carry_over_a_crash(spark, stored, out, monkeypatch):
     together = [reading("TMAX", 1.0, 0), reading("TMAX", 5.0, 0, later), reading("TMAX", 5.0, 0)]
     job.run(deliver(*together))
     feed = deliver(*(reading("TMAX", v, 1 + i, later) for i, v in enumerate([5.0, 7.0, 6.0, 8.0])))
-    crash_after_first_commit(job, feed, monkeypatch)
+    crash_after_commits(job, feed, monkeypatch)
     assert_same_rows(
         RecordHighs(spark, out.path).run(feed),
         [("A", 1, DAY, 5.0, None), ("A", 2, later, 7.0, 5.0), ("A", 3, later, 8.0, 7.0)],
@@ -129,6 +135,121 @@ def test_a_stuck_clock_pairs_by_arrival_and_old_readings_are_forgotten(
     assert_same_rows(out.read("waiting"), [row for row in rows if row[3] >= hours[-1] - 8 * 24])
 
 
+@pytest.mark.parametrize(
+    ("job_type", "sql"),
+    [
+        (DailyPairs, streams.STREAM_DAILY_TEMPERATURE_PAIRS_SQL),
+        (RecordHighs, streams.STREAM_RECORD_HIGHS_SQL),
+    ],
+    ids=["daily pairs", "record highs"],
+)
+def test_a_backlog_is_worked_off_in_steps(spark, stored, tmp_path, out, monkeypatch, job_type, sql):
+    for hours in ([200, 100], [0, 200], [100, 0]):
+        rows = [reading(m, float(h + hours[0]), h) for h in hours for m in ("TMAX", "TMIN")]
+        inbox = stored("observations", rows)
+    feed = ordered_feed(spark, inbox, "observations")
+    crash_after_commits(job_type(spark, out.path, step_rows=1), feed, monkeypatch, count=5)
+    assert_matches_sql(job_type(spark, out.path).run(feed), sql, tmp_path)
+    assert out.table("out_of_order").notes["step"] == 2 and out.read("out_of_order").isEmpty()
+
+
+def test_a_wrong_clock_costs_only_its_own_station_and_is_reported(spark, stored, out, caplog):
+    deliveries = [
+        [reading("TMAX", 100.0, 0), reading("TMAX", 1.0, 400 * 24, sid="B")],
+        [reading("TMIN", 0.0, 1), reading("TMIN", 2.0, 1, sid="B"), ("C", DAY, "TMIN", 3.0, None)],
+    ]
+    for rows in deliveries:
+        feed = ordered_feed(spark, stored("observations", rows), "observations")
+        pairs = DailyPairs(spark, out.path).run(feed)
+    assert_same_rows(pairs, [("A", DAY, 100.0, 0.0, 41.0)])
+    assert_same_rows(out.read("out_of_order"), deliveries[1][1:])
+    assert "2 readings were set aside" in caplog.text
+
+
+def test_a_high_that_lands_behind_its_stations_record_is_set_aside(spark, stored, out):
+    late = [reading("TMAX", 2.0, 5), reading("TMAX", 3.0, 0, sid="B")]
+    for rows in [reading("TMAX", 1.0, 5)], late:
+        feed = ordered_feed(spark, stored("observations", rows), "observations")
+        alerts = RecordHighs(spark, out.path).run(feed)
+    assert_same_rows(alerts.select("sid", "value"), [("A", 1.0), ("B", 3.0)])
+    assert_same_rows(out.read("out_of_order"), [reading("TMAX", 2.0, 5)])
+
+
+def test_a_steadily_rising_station_is_numbered_by_several_tasks(spark, stored, out):
+    rows = [reading("TMAX", float(n), n) for n in range(2_000)]
+    feed = ordered_feed(spark, stored("observations", rows), "observations")
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        alerts = RecordHighs(spark, out.path).run(feed)
+    expected = [(n + 1, float(n), n - 1.0 if n else None) for n in range(2_000)]
+    assert_same_rows(alerts.drop("sid", "date"), expected)
+    assert len(alerts.inputFiles()) > 2
+
+
+@pytest.mark.parametrize(
+    ("job_type", "streamed", "static", "row", "names"),
+    [
+        (
+            StationMeans,
+            "observations",
+            "stations",
+            lambda n, hours: reading(["TMAX", "TMIN"][n % 2], hours, hours, sid=f"{n // 2}03"),
+            ["station_weeks", "station_totals", "station_means"],
+        ),
+        (
+            RateBoard,
+            "labor_data",
+            "labor_series",
+            lambda n, hours: (f"{n}03", 2016, "M01", 1.0, reading("", 0, hours)[-1]),
+            ["board"],
+        ),
+    ],
+    ids=["station means", "rate board"],
+)
+def test_a_one_row_batch_writes_one_row(
+    spark, table, stored, out, job_type, streamed, static, row, names
+):
+    job = job_type(spark, out.path, table(static, [(f"{n}03",) for n in range(200)]))
+    job.run(table_feed(spark, stored(streamed, [row(n, 0) for n in range(200)]), streamed))
+    before = {path for name in names for path in out.read(name).inputFiles()}
+    job.run(table_feed(spark, stored(streamed, [row(0, 1)]), streamed))
+    for name in names:
+        assert spark.read.parquet(*set(out.read(name).inputFiles()) - before).count() == 1
+
+
+def test_station_means_follow_corrections_in_any_order(spark, table, stored, out):
+    job, later = StationMeans(spark, out.path, table("stations", [("A", 1.0)])), DAY + timedelta(9)
+    deliveries = [
+        [reading("TMAX", 100.0, 5), reading("TMIN", 0.0, 5), reading("TMAX", 50.0, 5, later)],
+        [reading("TMAX", 900.0, 0), reading("TMAX", 200.0, 5), reading("TMIN", None, 9)]
+        + [reading("TMIN", -50.0, 0, later)] * 2
+        + [reading("TMAX", 1.0, 0, sid="unlisted"), reading("TMIN", 1.0, 0, sid="unlisted")],
+    ]
+    for rows in deliveries:
+        means = job.run(table_feed(spark, stored("observations", rows), "observations"))
+    assert_same_rows(means, [("A", 2, (50.0 + 32.0) / 2, 1.0, None)])
+
+
+def test_a_newer_month_outranks_a_later_revision(spark, table, stored, out):
+    early, late = datetime(2017, 1, 1), datetime(2017, 2, 1)
+    job = RateBoard(spark, out.path, table("labor_series", [("A03", None, None, "Lake")]))
+    deliveries = [
+        [("A03 ", 2016, "M02", 4.0, early), ("B03", 2016, "M01", 1.0, early)],
+        [("A03", 2016, "M01", 9.0, late), ("A03", 2016, "M13", 9.0, late)]
+        + [("A03", 2017, "M01", None, late), ("B03", 2016, "M01", 2.0, early)]
+        + [("A04", 2016, "M01", 9.0, late)],
+    ]
+    for rows in deliveries:
+        board = job.run(table_feed(spark, stored("labor_data", rows), "labor_data"))
+    assert_same_rows(board, [("A03", 2016, 2, 4.0, "Lake"), ("B03", 2016, 1, 2.0, None)])
+
+
+def test_a_table_with_superseded_versions_is_no_feed(spark, text_file, out):
+    for _ in range(2):
+        loads.load_observations(spark, text_file("a.csv", "A,19600101,TMAX,1"), out.path)
+    with pytest.raises(ValueError, match="superseded"):
+        table_feed(spark, f"{out.path}/observations", "observations")
+
+
 def test_text_files_are_loaded_once_as_they_land(spark, text_file, tmp_path, out):
     def catch_up():
         return ObservationIngest(spark, out.path).run(line_feed(spark, str(tmp_path / "in")))

@@ -1,19 +1,21 @@
 """Pairing each day's high and low as they arrive."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from weatherwork.functions.units import midpoint_fahrenheit
-from weatherwork.operators.joins import tiled_join
+from weatherwork.operators.joins import lookup_join, tiled_join
 from weatherwork.plans.readings import HIGH, LOW, STATION_DAY, has_key, is_measure
 from weatherwork.sources.tables import SCHEMAS
-from weatherwork.streaming.job import StreamJob, is_new_batch
+from weatherwork.streaming.job import is_new_batch
+from weatherwork.streaming.ordered import OrderedJob, Progress
+from weatherwork.workspace import checkpoint
 
 MAX_WAIT = timedelta(hours=168)
-# How far the feed may run out of `received_at` order without losing a pair.
+# How far a station's readings may land out of `received_at` order and still be paired.
 FEED_DISORDER = timedelta(days=1)
 # Readings are compared within spans of this many days of delay, at least twice the wait.
 SPAN_DAYS = 28
@@ -21,33 +23,35 @@ SPAN_DAYS = 28
 PAIR_SCHEMA = "sid string, date date, tmax double, tmin double, tave double"
 
 
-class DailyPairs(StreamJob):
+class DailyPairs(OrderedJob):
     """Appends a pair for each high and low of a station day that arrive within a week.
 
-    It needs an `ordered_feed`. Readings wait in a table until no partner can come any
-    more, so state covers about a week. A stream-stream join would instead put every
-    reading of a backlog through the state store, and all of a crowded station day
-    through one task.
+    Readings wait in a table until no partner can come any more, so state covers about
+    each station's last week. A stream-stream join would instead put every reading of a
+    backlog through the state store, and all of a crowded station day through one task.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._pairs = self.table("pairs")
-        self._waiting = self.table("waiting")
-
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        return feed.where(is_measure(HIGH, LOW) & has_key()).writeStream.foreachBatch(self._pair)
+    def relevant(self, feed: DataFrame) -> DataFrame:
+        return feed.where(is_measure(HIGH, LOW) & has_key())
 
     def result(self) -> DataFrame:
-        return self._pairs.read_or_empty(PAIR_SCHEMA)
+        return self.table("pairs").read_or_empty(PAIR_SCHEMA)
 
-    def _pair(self, arrivals: DataFrame, batch_id: int) -> None:
+    def advance(
+        self, arrivals: DataFrame, progress: Progress, set_aside: Callable[[DataFrame], None]
+    ) -> None:
         """Commit the pairs first: until then, the waiting readings must stay as they were."""
-        waiting = self._waiting.read_or_empty(SCHEMAS["observations"])
-        if is_new_batch(self._pairs, batch_id):
-            self._pairs.append(new_pairs(waiting, arrivals), batch_id=batch_id)
-        if is_new_batch(self._waiting, batch_id):
-            self._waiting.replace(still_waiting(waiting.unionByName(arrivals)), batch_id=batch_id)
+        pairs, state = self.table("pairs"), self.table("waiting")
+        if not is_new_batch(state, **progress):
+            return
+        waiting = state.read_or_empty(SCHEMAS["observations"])
+        timed = arrivals.join(checkpoint(_latest(waiting)).hint("merge"), "sid", "left")
+        is_late = F.coalesce(F.col("received_at") < F.col("latest") - FEED_DISORDER, F.lit(False))
+        set_aside(timed.where(is_late))
+        on_time = timed.where(~is_late).drop("latest")
+        if is_new_batch(pairs, **progress):
+            pairs.append(new_pairs(waiting, on_time), **progress)
+        state.replace(still_waiting(waiting.unionByName(on_time)), **progress)
 
 
 def new_pairs(waiting: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -81,9 +85,13 @@ def new_pairs(waiting: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def still_waiting(readings: DataFrame) -> DataFrame:
-    """The readings that a later arrival could yet pair with."""
-    latest = readings.agg(F.max("received_at")).scalar()
-    return readings.where(F.col("received_at") >= latest - (MAX_WAIT + FEED_DISORDER))
+    """The readings that a later arrival from their station could yet pair with."""
+    is_recent = F.col("received_at") >= F.col("latest") - (MAX_WAIT + FEED_DISORDER)
+    return lookup_join(readings, _latest(readings), ["sid"]).where(is_recent).drop("latest")
+
+
+def _latest(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("sid").agg(F.max("received_at").alias("latest"))
 
 
 def _span(shift_days: int) -> Column:

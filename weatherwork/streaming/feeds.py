@@ -6,7 +6,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from weatherwork.sources.folder import Folder
 from weatherwork.sources.lines import LINE_SCHEMA, is_archive, source_file_name
-from weatherwork.sources.tables import SCHEMAS
+from weatherwork.sources.tables import SCHEMAS, conform
+from weatherwork.sources.versioned import is_versioned
 
 # A batch takes in about this much for each core, so a backlog is worked off in steps.
 BATCH_BYTES_PER_CORE = 256 * 2**20
@@ -14,16 +15,17 @@ BATCH_BYTES_PER_CORE = 256 * 2**20
 
 def table_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The rows of a stored table as its files land, in batches of bounded size and any order."""
-    return _paced(spark).schema(SCHEMAS[name]).parquet(_streamable(spark, path))
+    return _parquet_feed(spark, _paced(spark), path, name)
 
 
 def ordered_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The rows of a stored table in batches that follow each other in `received_at` order.
 
-    Deliveries must land whole, and in that order. File names and times say nothing
-    of the order within a backlog, so a batch takes all that has landed.
+    Deliveries should land whole, and in that order. File names and times say nothing of
+    the order within a backlog, so a batch offers all that has landed. An `OrderedJob`
+    cuts it into bounded steps, and sets aside what lands out of order.
     """
-    return spark.readStream.schema(SCHEMAS[name]).parquet(_streamable(spark, path))
+    return _parquet_feed(spark, spark.readStream, path, name)
 
 
 def line_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -36,6 +38,15 @@ def line_feed(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _parquet_feed(spark: SparkSession, reader: DataStreamReader, path: str, name: str) -> DataFrame:
+    """Stream a folder after checking that any files already in it have the right columns."""
+    if is_versioned(spark, path):
+        raise ValueError(f"{path} also holds superseded versions; a feed must only gain files")
+    if not spark.read.schema("any_column int").parquet(path).isEmpty():
+        conform(spark.read.parquet(path), path, name)
+    return reader.schema(SCHEMAS[name]).parquet(_streamable(spark, path))
+
+
 def _paced(spark: SparkSession) -> DataStreamReader:
     n_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     return spark.readStream.option("maxBytesPerTrigger", n_bytes)

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from weatherwork.operators.joins import Lookup
 from weatherwork.session import default_settings
 from weatherwork.sources.versioned import VersionedTable
 
@@ -56,9 +57,15 @@ class StreamJob(ABC):
         return VersionedTable(self.spark, f"{self.folder}/{name}")
 
 
-def is_new_batch(table: VersionedTable, batch_id: int) -> bool:
-    """Whether the table, whose commits note their `batch_id`, still lacks this batch.
+def is_new_batch(table: VersionedTable, batch_id: int, step: int = 0) -> bool:
+    """Whether the table, whose commits note their `batch_id` and any `step`, still lacks this one.
 
     Spark offers a batch again if the job stopped before the checkpoint recorded it.
     """
-    return batch_id > table.notes.get("batch_id", -1)
+    notes = table.notes
+    return (batch_id, step) > (notes.get("batch_id", -1), notes.get("step", 0))
+
+
+def rows_with_keys(state: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """The part of the state that a batch concerns. A small batch shuffles none of the rest."""
+    return state.join(Lookup.measure(batch.select(*keys).distinct()).hinted, list(keys), "semi")

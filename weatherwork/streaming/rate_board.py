@@ -6,7 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from weatherwork.operators.extremes import last_per_key
 from weatherwork.plans import labor
-from weatherwork.streaming.job import StreamJob
+from weatherwork.streaming.job import StreamJob, rows_with_keys
+from weatherwork.workspace import checkpoint
 
 # A newer month outranks a later revision of an older one.
 RECENCY = ["year", "month", "received_at", "rate"]
@@ -37,6 +38,9 @@ class RateBoard(StreamJob):
         return self._board.read_or_empty(BOARD_SCHEMA).drop("received_at")
 
     def _upsert(self, entries: DataFrame, batch_id: int) -> None:
-        known = self._board.read_or_empty(BOARD_SCHEMA).drop("title")
-        newest = last_per_key(known.unionByName(entries), ["id"], RECENCY)
-        self._board.replace(newest.join(self._titles, "id", "left"), batch_id=batch_id)
+        """Write the rows of just those series that the batch has figures for."""
+        offered = checkpoint(last_per_key(entries, ["id"], RECENCY))
+        known = rows_with_keys(self._board.read_or_empty(BOARD_SCHEMA), offered, "id")
+        newest = last_per_key(known.drop("title").unionByName(offered), ["id"], RECENCY)
+        titles = rows_with_keys(self._titles, offered, "id")
+        self._board.upsert(newest.join(titles, "id", "left"), ["id"], batch_id=batch_id)

@@ -1,88 +1,99 @@
 """Alerts for record highs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from weatherwork.operators.extremes import last_per_key
 from weatherwork.plans.readings import HIGH, usable
-from weatherwork.streaming.job import StreamJob, is_new_batch
+from weatherwork.streaming.job import is_new_batch, rows_with_keys
+from weatherwork.streaming.ordered import OrderedJob, Progress
 from weatherwork.workspace import checkpoint
 
-# A station's highs are thinned in this many groups before they meet in one.
-THINNING_GROUPS = 256
-
-STANDING_SCHEMA = "sid string, n_records int, standing double"
+STANDING_SCHEMA = "sid string, n_records int, standing double, set_at timestamp_ntz"
 ALERT_SCHEMA = "sid string, record_no int, date date, value double, previous_value double"
 
+# A station's highs are handled in ranges of value, so that no task needs all of them.
+STATION_RANGE = ["sid", "range"]
+
 
-class RecordHighs(StreamJob):
+class RecordHighs(OrderedJob):
     """Appends an alert whenever a station reports a high above all that it reported before.
 
-    It needs an `ordered_feed`. Of highs received together only the highest counts,
-    with its earliest date. The state is a table of each station's standing record.
+    Of highs received together only the highest counts, with its earliest date. The state is
+    each station's standing record. A high that lands after that record but wasn't received
+    later could have changed alerts that are out already, so it is set aside.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._alerts = self.table("alerts")
-        self._standing = self.table("standing_records")
-
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        return usable(feed, HIGH).writeStream.foreachBatch(self._raise_alerts)
+    def relevant(self, feed: DataFrame) -> DataFrame:
+        return usable(feed, HIGH)
 
     def result(self) -> DataFrame:
-        return self._alerts.read_or_empty(ALERT_SCHEMA)
+        return self.table("alerts").read_or_empty(ALERT_SCHEMA)
 
-    def _raise_alerts(self, highs: DataFrame, batch_id: int) -> None:
+    def advance(
+        self, arrivals: DataFrame, progress: Progress, set_aside: Callable[[DataFrame], None]
+    ) -> None:
         """Commit the alerts first: until then, the standing records must stay as they were."""
-        if not is_new_batch(self._standing, batch_id):
+        raised, records = self.table("alerts"), self.table("standing_records")
+        if not is_new_batch(records, **progress):
             return
-        standing = self._standing.read_or_empty(STANDING_SCHEMA)
-        alerts = checkpoint(new_records(highs, standing))
-        if is_new_batch(self._alerts, batch_id):
-            self._alerts.append(alerts, batch_id=batch_id)
-        self._standing.replace(standing_after(standing, alerts), batch_id=batch_id)
-
-
-def new_records(highs: DataFrame, standing: DataFrame) -> DataFrame:
-    """The alerts that `highs` raise, numbered on from the `standing` records."""
-    first_of_each_value = (
-        highs.groupBy("sid", "value")
+        standing = rows_with_keys(records.read_or_empty(STANDING_SCHEMA), arrivals, "sid")
+        standing = checkpoint(standing)
+        highs = arrivals.join(standing.hint("merge"), "sid", "left")
+        is_late = F.col("received_at") <= F.col("set_at")
+        set_aside(highs.where(is_late))
+        may_be_record = F.coalesce(~is_late & (F.col("value") > F.col("standing")), F.lit(True))
+        alerts = checkpoint(new_records(highs.where(may_be_record)))
+        if is_new_batch(raised, **progress):
+            raised.append(alerts.drop("received_at"), **progress)
+        broken = alerts.select("sid", "record_no", "value", "received_at").toDF(*standing.columns)
+        records.upsert(last_per_key(broken, ["sid"], ["n_records"]), ["sid"], **progress)
+
+
+def new_records(highs: DataFrame) -> DataFrame:
+    """The alerts among highs above their station's `standing` record, numbered on from it."""
+    first_of_each_value = checkpoint(
+        highs.groupBy("sid", "value", "n_records", "standing")
         .agg(F.min(F.struct("received_at", "date")).alias("first"))
-        .select("sid", "value", "first.*")
+        .select("sid", "value", "n_records", "standing", "first.*")
     )
-    # A high that is beaten within any group of a station's highs is beaten among all.
-    group = F.pmod(F.xxhash64("value"), F.lit(THINNING_GROUPS))
-    rising = Window.partitionBy("sid").orderBy("value")
-    return (
-        _unbeaten(_unbeaten(first_of_each_value, group))
-        .join(standing, "sid", "left")
-        .where(F.col("standing").isNull() | (F.col("value") > F.col("standing")))
-        .select(
-            "sid",
-            (F.coalesce("n_records", F.lit(0)) + F.row_number().over(rising)).alias("record_no"),
-            "date",
-            "value",
-            F.coalesce(F.lag("value").over(rising), "standing").alias("previous_value"),
-        )
+    n_ranges = int(highs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = first_of_each_value.repartitionByRange(n_ranges, "sid", "value")
+    ranged = checkpoint(ranged.withColumn("range", F.spark_partition_id()))
+
+    # A record is a high that arrived before every higher one.
+    rivalled = _with_preceding(ranged, F.desc, rival=(F.min, "received_at"))
+    rival = F.least("rival_in_range", "rival_before_range")
+    records = rivalled.where(rival.isNull() | (F.col("received_at") < rival))
+    records = checkpoint(records.select(*ranged.columns, F.lit(1).alias("one")))
+    counted = _with_preceding(records, F.asc, n=(F.sum, "one"), best=(F.max, "value"))
+    earlier = (F.zeroifnull(name) for name in ("n_records", "n_before_range", "n_in_range"))
+    return counted.select(
+        "sid",
+        (sum(earlier) + 1).cast("int").alias("record_no"),
+        "date",
+        "value",
+        F.coalesce("best_in_range", "best_before_range", "standing").alias("previous_value"),
+        "received_at",
     )
 
 
-def standing_after(standing: DataFrame, alerts: DataFrame) -> DataFrame:
-    """The standing records once `alerts` have been raised."""
-    return (
-        standing.union(alerts.select("sid", "record_no", "value"))
-        .groupBy("sid")
-        .agg(F.max("n_records").alias("n_records"), F.max("standing").alias("standing"))
-    )
-
+def _with_preceding(
+    highs: DataFrame, direction: Callable[[str], Column], **totals: tuple[Callable, str]
+) -> DataFrame:
+    """Aggregate the station's preceding highs, in order of value, in two parts.
 
-def _unbeaten(highs: DataFrame, *groups: Column) -> DataFrame:
-    """The highs, all of different values, that arrived before every higher one of the station."""
-    higher = (
-        Window.partitionBy("sid", *groups)
-        .orderBy(F.desc("value"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    beaten = F.coalesce(F.min("received_at").over(higher) <= F.col("received_at"), F.lit(False))
-    return highs.withColumn("beaten", beaten).where(~F.col("beaten")).drop("beaten")
+    `NAME_in_range` covers those in the row's own range, `NAME_before_range` the others.
+    """
+    preceding = (Window.unboundedPreceding, -1)
+    by_value = Window.partitionBy(STATION_RANGE).orderBy(direction("value")).rowsBetween(*preceding)
+    by_range = Window.partitionBy("sid").orderBy(direction("range")).rowsBetween(*preceding)
+    whole, before, inside = [], [], []
+    for name, (total, column) in totals.items():
+        whole.append(total(column).alias(name))
+        before.append(total(name).over(by_range).alias(f"{name}_before_range"))
+        inside.append(total(column).over(by_value).alias(f"{name}_in_range"))
+    ranges = highs.groupBy(STATION_RANGE).agg(*whole).select(*STATION_RANGE, *before)
+    return highs.select("*", *inside).join(ranges, STATION_RANGE)

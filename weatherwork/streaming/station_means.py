@@ -7,10 +7,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from weatherwork.functions.dates import week_start
 from weatherwork.functions.units import midpoint_fahrenheit
 from weatherwork.operators.extremes import current_value
+from weatherwork.operators.joins import lookup_join
 from weatherwork.plans.readings import HIGH, LOW, is_measure, usable
-from weatherwork.streaming.job import StreamJob
+from weatherwork.streaming.job import StreamJob, is_new_batch, rows_with_keys
+from weatherwork.workspace import checkpoint, checkpoint_measured
 
-WEEK_SCHEMA = "sid string, week date, n_days int, total double, batch_id bigint"
+STATION_WEEK = ["week", "sid"]
+WEEK_SCHEMA = "week date, sid string, n_days int, total double"
+TOTAL_SCHEMA = "sid string, n_days bigint, total double"
 MEAN_SCHEMA = "sid string, n_days bigint, tave double, lat double, lon double"
 
 
@@ -19,13 +23,14 @@ class StationMeans(StreamJob):
 
     A correction may come at any time, so the state holds every day's current high
     and low: one row of fixed size per station and week. Readings are reduced before
-    the shuffle, and a batch touches only the state of the weeks it has readings for.
+    the shuffle, and a batch writes only the weeks and stations it has readings for.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stations: DataFrame):
         super().__init__(spark, folder)
         self._stations = stations.select("sid", "lat", "lon")
         self._weeks = self.table("station_weeks")
+        self._totals = self.table("station_totals")
         self._means = self.table("station_means")
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
@@ -39,23 +44,38 @@ class StationMeans(StreamJob):
         return weeks.writeStream.outputMode("update").foreachBatch(self._publish)
 
     def result(self) -> DataFrame:
-        return self._means.read_or_empty(MEAN_SCHEMA)
+        return self._means.read_or_empty(MEAN_SCHEMA).select("sid", "n_days", "tave", "lat", "lon")
 
     def _publish(self, changed: DataFrame, batch_id: int) -> None:
-        """Replace the changed weeks' totals, which is harmless to repeat, then the means."""
+        """Move each station's totals by the difference that its changed weeks make.
+
+        Every table is committed before those that it follows from, so a batch that comes
+        again finds them as they were.
+        """
         total = F.aggregate("days", F.lit(0.0), lambda so_far, day: so_far + day)
-        totals = self._weeks.read_or_empty(WEEK_SCHEMA).union(
-            changed.select("sid", "week", F.size("days"), total, F.lit(batch_id))
+        changed, measured = checkpoint_measured(
+            changed.select("week", "sid", F.size("days").alias("n_days"), total.alias("total")),
+            first_day=F.min(F.unix_date("week")),
+            last_day=F.max(F.unix_date("week")),
         )
-        newest = (F.max_by(name, "batch_id").alias(name) for name in totals.columns[2:])
-        self._weeks.replace(totals.groupBy("sid", "week").agg(*newest))
-        self._means.replace(
-            self._weeks.read()
-            .where(F.col("n_days") > 0)
+        if not is_new_batch(self._weeks, batch_id):
+            return
+        span = (F.date_from_unix_date(F.lit(measured[end])) for end in ("first_day", "last_day"))
+        weeks = self._weeks.read_or_empty(WEEK_SCHEMA).where(F.col("week").between(*span))
+        replaced = rows_with_keys(weeks, changed, *STATION_WEEK)
+        totals = checkpoint(
+            rows_with_keys(self._totals.read_or_empty(TOTAL_SCHEMA), changed, "sid")
+            .union(changed.drop("week"))
+            .union(replaced.select("sid", -F.col("n_days"), -F.col("total")))
             .groupBy("sid")
-            .agg(F.sum("n_days").alias("n_days"), (F.sum("total") / F.sum("n_days")).alias("tave"))
-            .join(self._stations, "sid")
+            .agg(F.sum("n_days").alias("n_days"), F.sum("total").alias("total"))
+            .where(F.col("n_days") > 0)
         )
+        if is_new_batch(self._totals, batch_id):
+            means = totals.select("sid", "n_days", (F.col("total") / F.col("n_days")).alias("tave"))
+            self._means.upsert(lookup_join(self._stations, means, ["sid"]), ["sid"])
+            self._totals.upsert(totals, ["sid"], batch_id=batch_id)
+        self._weeks.upsert(changed, STATION_WEEK, batch_id=batch_id)
 
 
 def _temperature_on(weekday: int) -> Column:
