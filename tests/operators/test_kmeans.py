@@ -52,3 +52,9 @@ def test_labels_are_the_numbers_in_the_table_of_centres(spark):
     labelled = kmeans.label(frame(spark, SCHEMA, [(1.0, 0.0), (0.0, 5.0)]), centres)
     assert_same_rows(labelled, [(1.0, 0.0, 7, 10.0, 0.0), (0.0, 5.0, 3, -10.0, 0.0)])
     assert kmeans.label(labelled.select("lat", "lon"), centres.limit(0)).isEmpty()
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    with pytest.warns(UserWarning, match="not settled"):
+        kmeans.fit_positions(frame(spark, SCHEMA, [(n**2 / 9, 0.0) for n in range(20)]), k=2)

@@ -7,6 +7,7 @@ be ruled out.
 """
 
 import math
+import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -74,10 +75,13 @@ class Positions:
     n_partitions: int
 
     def fit(self, k: int, seed: int = DEFAULT_SEED) -> Clustering:
-        """Fit up to `k` centres to all the positions."""
+        """Fit up to `k` centres to all the positions, with a warning if they don't settle."""
         if not 2 <= k <= MAX_CENTRES:
             raise ValueError(f"k must be between 2 and {MAX_CENTRES}, not {k}")
-        return self.refine(self._starting_centres(k, seed), MAX_PASSES, SETTLED_GAIN)
+        clustering = self.refine(self._starting_centres(k, seed), MAX_PASSES, SETTLED_GAIN)
+        if clustering.gain > SETTLED_GAIN * clustering.costs.sum():
+            warnings.warn(f"the centres had not settled after {MAX_PASSES} passes", stacklevel=2)
+        return clustering
 
     def refine(self, centres: np.ndarray, passes: int, settled_gain: float = 0.0) -> Clustering:
         """Assign and move in turn, `passes` times or until a move saves too small a share."""
