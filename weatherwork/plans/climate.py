@@ -1,7 +1,7 @@
 """The climate of groups of stations, and stations grouped by their climate. Units stay raw."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from weatherwork.functions.geo import POSITION, has_position, map_cell
@@ -11,7 +11,7 @@ from weatherwork.operators.kmeans import DEFAULT_SEED
 from weatherwork.operators.moments import moments, pool, repeated, sample_deviation, times
 from weatherwork.operators.seasonal import BY_DAY, amplitude
 from weatherwork.plans.readings import HIGH, LOW, RAIN, enough_for_climate, is_measure, only
-from weatherwork.workspace import checkpoint_measured
+from weatherwork.workspace import checkpoint, checkpoint_measured
 
 PROFILE_CELL_DEGREES = 5
 
@@ -44,14 +44,13 @@ def profiles(sums: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
     mean over readings, not over stations.
     """
     parts = _station_parts(sums, members, keys)
-    counts = [F.sum(only(measure, "n_rows")) for measure in (HIGH, LOW, RAIN)]
     pooled = pool(
         parts,
         keys,
         ["lat", "lon", "tmax", "tmin", "precip", "tmax_curve", "tmin_curve"],
         BY_DAY.merge_steps(only(HIGH, "steps")).alias("tmax_days"),
         BY_DAY.merge_steps(only(LOW, "steps")).alias("tmin_days"),
-        enough_for_climate(*counts).alias("enough"),
+        _has_enough(),
     )
     return pooled.where("enough").select(
         *keys,
@@ -64,6 +63,27 @@ def profiles(sums: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def positions(observations: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
+    """The position part of `profiles` alone, for which readings need only be counted."""
+    counts = _by_known_measure(observations).agg(F.count("*").alias("n_rows"))
+    placed = {axis: repeated(F.col(axis), F.col("n_rows")) for axis in POSITION}
+    parts = lookup_join(counts, members, ["sid"]).withColumns(placed)
+    pooled = pool(parts, keys, list(placed), _has_enough()).where("enough")
+    return pooled.select(*keys, *map(_mean, POSITION), *map(_deviation, POSITION))
+
+
+def levels(observations: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
+    """The means and deviations of `profiles` alone, without positions and annual curves."""
+    sums = _by_known_measure(observations.where(is_measure(HIGH, LOW, RAIN))).agg(
+        F.count("*").alias("n_rows"), moments(x=F.col("value")).alias("level")
+    )
+    named = {"tmax": only(HIGH, "level"), "tmin": only(LOW, "level"), "precip": only(RAIN, "level")}
+    parts = lookup_join(sums, members.select("sid", *keys), ["sid"]).withColumns(named)
+    pooled = pool(parts.drop("level"), keys, list(named), _has_enough()).where("enough")
+    extremes = ["tmax", "tmin"]
+    return pooled.select(*keys, *map(_mean, extremes), *map(_deviation, extremes), _mean("precip"))
+
+
 def supported_groups(observations: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
     """The groups of `members` that have enough readings for a profile, and how many they have."""
     counted = {"n_tmax": HIGH, "n_tmin": LOW, "n_prcp": RAIN}
@@ -100,9 +120,11 @@ def region_profiles(
     described = profiles(sums, labelled_stations, keys)
     if not list_members:
         return described
+    described = checkpoint(described)
     copies = F.array_repeat(F.struct("sid", *POSITION), F.col("count").cast("int"))
     members = (
-        labelled_stations.groupBy("cluster", "sid", *POSITION)
+        labelled_stations.join(described, "cluster", "semi")
+        .groupBy("cluster", "sid", *POSITION)
         .count()
         .groupBy("cluster")
         .agg(F.flatten(F.sort_array(F.collect_list(copies))).alias("members"))
@@ -114,13 +136,13 @@ def region_profiles(
 def station_traits(observations: DataFrame) -> DataFrame:
     """The `CLIMATE_TRAITS` of each station with enough values."""
     readings = observations.where(is_measure(HIGH, LOW, RAIN) & F.col("sid").isNotNull())
-    levels = readings.groupBy("sid").agg(
+    by_station = readings.groupBy("sid").agg(
         moments(x=only(HIGH)).alias("tmax"),
         moments(x=only(LOW)).alias("tmin"),
         moments(x=only(RAIN)).alias("precip"),
     )
     enough = enough_for_climate(F.col("tmax.n"), F.col("tmin.n"), F.col("precip.n"))
-    return levels.where(enough).select(
+    return by_station.where(enough).select(
         "sid", _mean("tmax"), _mean("tmin"), _deviation("tmax"), _mean("precip")
     )
 
@@ -187,3 +209,15 @@ def _deviation(name: str) -> Column:
 def _amplitude(name: str) -> Column:
     curve = BY_DAY.fit(F.col(f"{name}_curve"), F.col(f"{name}_days"))
     return amplitude(curve).alias(f"{name}_amplitude")
+
+
+def _by_known_measure(observations: DataFrame) -> GroupedData:
+    """Readings by station and measure, with all measures that profiles don't describe as one."""
+    measure = F.when(is_measure(HIGH, LOW, RAIN), F.col("measure"))
+    return observations.groupBy("sid", measure.alias("measure"))
+
+
+def _has_enough() -> Column:
+    """An aggregate over rows that count `n_rows` of a measure: whether they are `enough`."""
+    counts = (F.sum(only(measure, "n_rows")) for measure in (HIGH, LOW, RAIN))
+    return enough_for_climate(*counts).alias("enough")

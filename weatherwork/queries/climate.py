@@ -66,7 +66,8 @@ GRID_CLIMATE_PROFILE_SQL = f"""
 
 def cell_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each profiled cell's readings were taken: their mean position and its spread."""
-    return grid_climate_profile(spark, data_dir).select(*CELL, "lat", "lon", "latstd", "lonstd")
+    observations, stations = read_tables(spark, data_dir, "observations", "stations")
+    return climate.positions(observations, climate.grid_members(stations), CELL)
 
 
 CELL_POSITIONS_SQL = f"""
@@ -76,8 +77,8 @@ CELL_POSITIONS_SQL = f"""
 
 def cell_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profiled cell's mean high, low and rain, and the spread of its highs and lows."""
-    profile = grid_climate_profile(spark, data_dir)
-    return profile.select(*CELL, "tmax", "tmin", "tmaxstd", "tminstd", "precip")
+    observations, stations = read_tables(spark, data_dir, "observations", "stations")
+    return climate.levels(observations, climate.grid_members(stations), CELL)
 
 
 CELL_MEASURES_SQL = f"""
