@@ -1,9 +1,11 @@
 """The reports, from small text files to answers worked out by hand. All files are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from weatherwork.jobs import labor_reports, loads, weather_reports
+from weatherwork.session import default_settings
 
 DAYS = [
     "Day,DayOfYear,Month,Unused,Year,Precip,Snow,Tave,Tmax,Tmin",
@@ -65,11 +67,10 @@ ZIP_CODES = [
 ]
 
 
-@pytest.mark.parametrize("quick_look", [False, True])
-def test_station_temperatures(spark, text_file, out, capsys, quick_look):
+def test_station_temperatures(spark, text_file, out, capsys):
     paths = text_file("2017.csv", *OBSERVATIONS), text_file("stations.txt", *STATIONS)
     assert_same_rows(
-        weather_reports.station_temperatures(spark, *paths, out.path, quick_look),
+        weather_reports.station_temperatures(spark, *paths, out.path),
         [
             ("STN00000001", 54.5, 45.0, -93.0, "NORTH ONE", 22.95, 232.05, 0.0),
             ("STN00000002", -40.0, 46.0, -94.0, "NORTH TWO", 0.0, 0.0, 255.0),
@@ -116,6 +117,35 @@ def test_rain_scatter(spark, text_file, out):
     assert (points[0][-3:], points[3][-3:]) == ((0, 0, 0), (0, 255, 0))
 
 
+def test_points_in_several_files_are_read_in_drawing_order(spark, text_file, out):
+    lines = (f"1,1,1,x,1990,{n * 7 % 400},0,1,2,0" for n in range(400))
+    days = text_file("site.csv", "header", *lines)
+    with default_settings(spark, {"spark.sql.files.maxRecordsPerFile": "30"}):
+        weather_reports.rain_scatter(spark, days, out.path)
+    assert len(out.read("points").inputFiles()) > 10
+    assert [point.draw_order for point in out.read("points").collect()] == list(range(1, 401))
+
+
+def test_the_rain_threshold_and_the_measure_can_be_chosen(spark, text_file, out):
+    summary = weather_reports.daily_weather(spark, text_file("a.csv", *DAYS), out.path, rain_min=2)
+    assert_same_rows(summary.select("rainy_days", "rainy_mean_tmax"), [(1, 89.0)])
+    paths = text_file("area", *AREAS), text_file("series", *SERIES), text_file("state", *FIGURES)
+    peaks = labor_reports.peak_decades(spark, *paths, out.path, suffix="04")
+    assert_same_rows(peaks.select("id", "decade", "avg_rate"), [("LAUCN27104", 2010, 900.0)])
+
+
+def test_an_id_repeated_on_both_sides_is_multiplied_by_several_tasks(spark, text_file, out):
+    copies = 1_200
+    areas = text_file("area", *AREAS[1:2] * copies)
+    series = text_file("series", *SERIES[1:2] * copies)
+    figures = text_file("county", FIGURES[0], *FIGURES[4:5] * copies)
+    labor_reports.peak_decades(spark, areas, series, figures, out.path)
+    labor_reports.county_rates(spark, figures, series, text_file("zips", "header"), out.path)
+    for name in ("peaks", "rates"):
+        per_task = [n for _, n in out.read(name).groupBy(F.input_file_name()).count().collect()]
+        assert sum(per_task) == copies**2 and max(per_task) < 0.8 * copies**2
+
+
 def test_peak_decades(spark, text_file, out):
     paths = text_file("area", *AREAS), text_file("series", *SERIES), text_file("state", *FIGURES)
     peaks = labor_reports.peak_decades(spark, *paths, out.path)

@@ -15,6 +15,7 @@ from weatherwork.queries import (
     estimates,
     labor,
     loads,
+    nearby,
     reports,
     seasons,
     stations,
@@ -35,6 +36,7 @@ TOPICS = (
     climate,
     labor,
     counties,
+    nearby,
     estimates,
 )
 

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from weatherwork.catalog import all_queries
 from weatherwork.jobs import (
+    extensions,
     labor_reports,
     loads,
     saved_regions,
@@ -51,6 +52,11 @@ def show(spark: SparkSession, table: str, rows: int = PREVIEW_ROWS) -> None:
     VersionedTable(spark, table).read().show(rows)
 
 
+def compact(spark: SparkSession, table: str) -> None:
+    """Rewrite a table of many appended folders as one. Run it while no job writes the table."""
+    VersionedTable(spark, table).compact()
+
+
 def unused(spark: SparkSession, table: str) -> None:
     """List the folders that a table no longer needs. Run it while no job writes the table."""
     for path in VersionedTable(spark, table).unused_folders():
@@ -97,11 +103,14 @@ def stream_rates(spark: SparkSession, feed: str, series: str, output: str, every
 COMMANDS: dict[str, Callable] = {
     "station-temperatures": weather_reports.station_temperatures,
     "station-temperatures-sql": weather_reports.station_temperatures_sql,
+    "screen-readings": weather_reports.screen_readings,
     "climate-regions": weather_reports.climate_regions,
     "daily-weather": weather_reports.daily_weather,
     "rain-scatter": weather_reports.rain_scatter,
     "peak-decades": labor_reports.peak_decades,
     "county-rates": labor_reports.county_rates,
+    "extend-site-records": extensions.extend_site_records,
+    "area-panel": extensions.area_panel,
     "load-observations": loads.load_observations,
     "load-stations": loads.load_stations,
     "load-days": loads.load_days,
@@ -127,6 +136,7 @@ COMMANDS: dict[str, Callable] = {
     "query": query,
     "sql": sql,
     "show": show,
+    "compact": compact,
     "unused": unused,
 }
 

@@ -12,6 +12,7 @@ from weatherwork.functions.text import characters, drop_ends, to_integer
 # Id endings.
 RATE = "03"
 UNEMPLOYED = "04"
+EMPLOYED = "05"
 LABOR_FORCE = "06"
 
 # Id beginnings: series without seasonal adjustment, and those of counties.

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weatherwork.functions.series import RATE
 from weatherwork.jobs.output import Output, preview
 from weatherwork.operators.joins import lookup_join
 from weatherwork.plans import charts, counties, labor
@@ -13,15 +14,18 @@ from weatherwork.sources.labor_files import (
     parse_state_figures,
     parse_zip_codes,
 )
-from weatherwork.sources.lines import read_lines
+from weatherwork.sources.lines import read_below_headers, read_lines
 
 SHORT_PREVIEW_ROWS = 5
 
 
 def peak_decades(
-    spark: SparkSession, areas: str, series: str, figures: str, output: str
+    spark: SparkSession, areas: str, series: str, figures: str, output: str, suffix: str = RATE
 ) -> DataFrame:
-    """From area, series and state files to the decade in which each rate series was highest."""
+    """From area, series and state files to the decade in which each rate series was highest.
+
+    Another `suffix` picks another measure, such as 04 for the number of unemployed.
+    """
     parsed_areas = parse_areas(read_lines(spark, areas, kind="area"))
     parsed_series = parse_series(read_lines(spark, series, kind="series"))
     parsed_figures = parse_state_figures(read_lines(spark, figures, kind="state"))
@@ -31,7 +35,7 @@ def peak_decades(
 
     out = Output(spark, output)
     out.publish(
-        decade_means=labor.decade_means(parsed_figures.records),
+        decade_means=labor.decade_means(parsed_figures.records, suffix),
         rejected=parsed_areas.rejected.union(parsed_series.rejected).union(parsed_figures.rejected),
     )
     means = out.read("decade_means")
@@ -49,17 +53,19 @@ def county_rates(
     output: str,
     year: int = labor.SNAPSHOT_YEAR,
     period: str = labor.SNAPSHOT_PERIOD,
+    suffix: str = RATE,
 ) -> DataFrame:
     """From county, series and ZIP files to one month's rates, each at its county's position."""
-    county_figures = parse_county_figures(read_lines(spark, figures, kind="county")).records
+    county_figures = parse_county_figures(read_below_headers(spark, figures, kind="county")).records
     # A header matches no figure, so no series line is dropped for looking like one.
     catalog = SERIES_LAYOUT.parse(read_lines(spark, series, kind="series"))
-    snapshot = labor.rate_snapshot(county_figures, year, period)
+    snapshot = labor.rate_snapshot(county_figures, year, period, suffix)
+    codes = parse_zip_codes(read_below_headers(spark, zip_codes)).records
 
     out = Output(spark, output)
     out.publish(
-        rates=lookup_join(snapshot, labor.rates(catalog.records), ["id"]),
-        locations=counties.centroids(parse_zip_codes(read_lines(spark, zip_codes)).records),
+        rates=lookup_join(snapshot, labor.rates(catalog.records, suffix), ["id"]),
+        locations=counties.centroids(codes),
         rejected=catalog.rejected,
     )
     placed = counties.place_by_title(out.read("rates"), out.read("locations"))

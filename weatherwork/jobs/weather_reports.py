@@ -1,10 +1,11 @@
 """Reports on station temperatures, climate regions and daily weather."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weatherwork.jobs.output import Output
 from weatherwork.operators.kmeans import DEFAULT_SEED
-from weatherwork.plans import charts, climate, daily, regions, temperatures
+from weatherwork.plans import charts, climate, daily, nearby, regions, temperatures
 from weatherwork.session import run_together
 from weatherwork.sources.lines import LINE_POSITION, read_lines
 from weatherwork.sources.tables import read_as
@@ -13,15 +14,10 @@ from weatherwork.workspace import checkpoint
 
 
 def station_temperatures(
-    spark: SparkSession, observations: str, stations: str, output: str, quick_look: bool = False
+    spark: SparkSession, observations: str, stations: str, output: str
 ) -> DataFrame:
-    """From observation and station files to each station's mean °F, coloured for a world map.
-
-    A `quick_look` uses only the working set of a million highs and a million lows.
-    """
+    """From observation and station files to each station's mean °F, coloured for a world map."""
     readings = parse_observations(read_lines(spark, observations)).records
-    if quick_look:
-        readings = temperatures.working_set(readings)
     listed = parse_stations(read_lines(spark, stations), require_elevation=False)
     means = temperatures.station_temperatures(readings, listed.records)
 
@@ -43,7 +39,7 @@ def station_temperatures_sql(
     The two tables stay queryable in the session as `observations` and `stations`.
     """
     for name, path in {"observations": observations, "stations": stations}.items():
-        read_as(spark, path, name).createOrReplaceTempView(name)
+        read_as(spark, path, name, unneeded=["received_at"]).createOrReplaceTempView(name)
 
     out = Output(spark, output)
     out.publish(station_temperatures=spark.sql(temperatures.STATION_TEMPERATURES_STATEMENT))
@@ -53,6 +49,23 @@ def station_temperatures_sql(
     return means
 
 
+def screen_readings(
+    spark: SparkSession, observations: str, stations: str, output: str
+) -> DataFrame:
+    """Check stored highs and lows against their neighbours, and set the suspect ones aside.
+
+    The others are written as `observations`, a table that the temperature jobs accept.
+    """
+    readings = read_as(spark, observations, "observations")
+    screened = checkpoint(nearby.screen_readings(readings, read_as(spark, stations, "stations")))
+    is_suspect = F.col("status").isin(nearby.OUTLIER, nearby.INVERTED)
+    Output(spark, output).publish(
+        observations=screened.where(~is_suspect).select(readings.columns),
+        suspect=screened.where(is_suspect),
+    )
+    return screened.drop("received_at")
+
+
 def climate_regions(
     spark: SparkSession,
     observations: str,
@@ -84,19 +97,21 @@ def climate_regions(
     return out.read("profiles")
 
 
-def daily_weather(spark: SparkSession, days: str, output: str) -> DataFrame:
+def daily_weather(
+    spark: SparkSession, days: str, output: str, rain_min: float = daily.RAINY_INCHES
+) -> DataFrame:
     """From daily weather files to a summary of heat, rain and spread, and its chart tables."""
     parsed = parse_days(read_lines(spark, days))
 
     out = Output(spark, output)
     out.publish(days=parsed.records, rejected=parsed.rejected)
     typed = out.read("days")
-    out.publish(
-        summary=daily.weather_summary(typed),
-        hottest_days=daily.hottest_days(typed),
-        monthly_means=daily.monthly_means(typed),
-        yearly_means=daily.yearly_means(typed),
-        histogram=daily.high_histogram(typed),
+    summary = daily.weather_summary(typed, rain_min)
+    orders = {"monthly_means": ["month"], "yearly_means": ["year"], "histogram": ["bin"]}
+    run_together(
+        spark,
+        lambda: out.publish(summary=summary, hottest_days=daily.hottest_days(typed)),
+        lambda: out.publish(orders, **daily.chart_tables(typed)),
     )
     out.report_rejected()
     out.preview("summary", "hottest_days")
@@ -109,6 +124,6 @@ def rain_scatter(spark: SparkSession, days: str, output: str) -> DataFrame:
     points = charts.rain_scatter(parsed.accepted, tie_break=LINE_POSITION)
 
     out = Output(spark, output)
-    out.publish(points=points, rejected=parsed.rejected)
+    out.publish({"points": ["draw_order"]}, points=points, rejected=parsed.rejected)
     out.report_rejected()
     return points

@@ -4,17 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bin_edges(low: Column, high: Column, width: float) -> Column:
-    """An array of edges from `low` in steps of `width`, as far as needed to reach `high`."""
-    steps = F.sequence(F.lit(0), F.ceil((high - low) / width).cast("int"))
-    return F.transform(steps, lambda step: low + step * width)
+def bin_edges(value: Column, width: float) -> Column:
+    """The lower and upper edge of the value's bin, as an array. Edges are multiples of `width`."""
+    nearest = F.rint(value / width) * width
+    lower = F.when(nearest > value, nearest - width).otherwise(nearest)
+    return F.array(lower, lower + width)
 
 
-def histogram(rows: DataFrame, column: str, low: float, high: float, n_bins: int) -> DataFrame:
+def histogram(
+    rows: DataFrame, column: str, low: float, high: float, n_bins: int, weight: str | None = None
+) -> DataFrame:
     """One row (bin, lo, hi, n) per bin in bin order, empty bins too.
 
     Bins include `lo` and exclude `hi`, but the last also takes `high`. Values
-    outside the range are not counted.
+    outside the range are not counted. A row counts `weight` times, by default once.
     """
     width = (high - low) / n_bins
 
@@ -25,7 +28,8 @@ def histogram(rows: DataFrame, column: str, low: float, high: float, n_bins: int
     value = F.col(column)
     nearest = F.floor((value - low) / width + 0.5)
     number = F.least(nearest + (value >= upper_edge(nearest)).cast("int"), F.lit(n_bins))
-    hits = rows.where(value.between(low, high)).select(number.alias("bin"), F.lit(1).alias("n"))
+    count = F.col(weight) if weight else F.lit(1)
+    hits = rows.where(value.between(low, high)).select(number.alias("bin"), count.alias("n"))
     every_bin = rows.sparkSession.range(1, n_bins + 1, numPartitions=1).select("id", F.lit(0))
     return (
         hits.union(every_bin)

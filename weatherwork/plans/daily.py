@@ -13,6 +13,7 @@ from weatherwork.operators.extremes import rows_at_maximum
 from weatherwork.operators.histogram import bin_edges, histogram
 from weatherwork.operators.joins import lookup_join
 from weatherwork.operators.seasonal import BY_DAY, amplitude
+from weatherwork.workspace import checkpoint
 
 TEMPERATURES = ["tmax", "tmin", "tave"]
 
@@ -24,8 +25,9 @@ HIGHEST_HIGH = 107
 FULL_YEAR_DAYS = 300
 MIN_TREND_YEARS = 3
 ANOMALY_DEVIATIONS = 3
-# Keeps a day exactly at the limit from becoming an anomaly through rounding.
-ANOMALY_MARGIN = 1e-9
+MIN_CURVE_DAYS = 20
+# Differences below this come from rounding.
+ROUNDING = 1e-9
 
 
 def complete_days(days: DataFrame) -> DataFrame:
@@ -34,9 +36,9 @@ def complete_days(days: DataFrame) -> DataFrame:
     return days.where(tmax.isNotNull() & tmin.isNotNull() & tave.isNotNull())
 
 
-def is_rainy() -> Column:
-    """Whether the day had an inch of precipitation or more."""
-    return F.col("precip") >= RAINY_INCHES
+def is_rainy(rain_min: float = RAINY_INCHES) -> Column:
+    """Whether the day had `rain_min` inches of precipitation or more."""
+    return F.col("precip") >= rain_min
 
 
 def known(amount: str) -> Column:
@@ -84,32 +86,32 @@ def record_high(days: DataFrame, per: list[str]) -> DataFrame:
     )
 
 
-def rain_and_spread(days: DataFrame, per: list[str]) -> DataFrame:
+def rain_and_spread(days: DataFrame, per: list[str], rain_min: float = RAINY_INCHES) -> DataFrame:
     """Each group's rainy days, and the population deviation of its temperatures.
 
     Days with unknown precipitation aren't rainy but count among all days.
     """
-    n_days, n_rainy = F.count("*"), F.count_if(is_rainy())
+    n_days, n_rainy = F.count("*"), F.count_if(is_rainy(rain_min))
     return days.groupBy(per).agg(
         n_days.alias("n_days"),
         n_rainy.alias("rainy_days"),
         F.try_divide(100.0 * n_rainy, n_days).alias("rainy_pct"),
-        F.avg(F.when(is_rainy(), F.col("tmax"))).alias("rainy_mean_tmax"),
+        F.avg(F.when(is_rainy(rain_min), F.col("tmax"))).alias("rainy_mean_tmax"),
         *(F.stddev_pop(name).alias(f"std_{name}") for name in TEMPERATURES),
     )
 
 
-def weather_summary(days: DataFrame) -> DataFrame:
+def weather_summary(days: DataFrame, rain_min: float = RAINY_INCHES) -> DataFrame:
     """One row for all days: record heat, rainy days and temperature spread."""
     record = record_high(days, per=[]).select(F.struct("*")).scalar()
-    totals = rain_and_spread(days, per=[])
+    totals = rain_and_spread(days, [], rain_min)
     return totals.withColumn("record", record).select("n_days", "record.*", *totals.columns[1:])
 
 
-def site_summaries(days: DataFrame) -> DataFrame:
+def site_summaries(days: DataFrame, rain_min: float = RAINY_INCHES) -> DataFrame:
     """One row per site: its hottest day, rainy days and temperature spread."""
     records = record_high(days, per=["site"]).drop("n_hottest")
-    totals = rain_and_spread(days, per=["site"])
+    totals = rain_and_spread(days, ["site"], rain_min)
     return totals.join(records, "site").select(
         "site", "n_days", *records.columns[1:], *totals.columns[2:]
     )
@@ -131,29 +133,52 @@ def yearly_means(days: DataFrame) -> DataFrame:
     return means.orderBy("year")
 
 
-def high_histogram(days: DataFrame) -> DataFrame:
-    """The number of highs in each one-degree bin."""
-    return histogram(days, "tmax", LOWEST_HIGH, HIGHEST_HIGH, n_bins=HIGHEST_HIGH - LOWEST_HIGH)
+def high_histogram(days: DataFrame, weight: str | None = None) -> DataFrame:
+    """The number of highs in each one-degree bin; a row stands for `weight` days if given."""
+    return histogram(days, "tmax", LOWEST_HIGH, HIGHEST_HIGH, HIGHEST_HIGH - LOWEST_HIGH, weight)
 
 
-def high_bin_edges(days: DataFrame) -> DataFrame:
-    """One row per site and whole-degree `edge`, from below its lowest high to above its highest."""
-    edges = bin_edges(F.floor(F.min("tmax")), F.max("tmax"), width=1.0)
-    return days.groupBy("site").agg(edges.alias("edge")).withColumn("edge", F.explode("edge"))
+def chart_tables(days: DataFrame) -> dict[str, DataFrame]:
+    """`monthly_means`, `yearly_means` and the `histogram` of highs, from one pass over the days."""
+    tallies = days.groupBy("year", "month", "tmax")
+    tallies = checkpoint(tallies.agg(F.count("*").alias("n"), F.avg("tmin").alias("tmin")))
+
+    def means(per: str, *names: str) -> DataFrame:
+        n_days = F.sum("n")
+        averages = ((F.sum(F.col(x) * F.col("n")) / n_days).alias(f"avg_{x}") for x in names)
+        return tallies.groupBy(per).agg(n_days.alias("n_days"), *averages)
+
+    return {
+        "monthly_means": means("month", "tmax", "tmin"),
+        "yearly_means": means("year", "tmax"),
+        "histogram": high_histogram(tallies, weight="n"),
+    }
+
+
+def high_bin_edges(days: DataFrame, width: float = 1.0) -> DataFrame:
+    """One row per site and `edge` of a bin that holds one of its highs."""
+    highs = days.select("site", "tmax").distinct()
+    return highs.select("site", F.explode(bin_edges(F.col("tmax"), width)).alias("edge")).distinct()
 
 
 def seasonal_amplitudes(days: DataFrame) -> DataFrame:
-    """The sine and cosine weights of the annual curve of each site's highs, and its amplitude."""
+    """The annual curve of the highs of each site with enough days, and its amplitude."""
     curves = BY_DAY.with_curve(BY_DAY.sums(days, ["site"], F.col("doy"), F.col("tmax")))
-    return curves.select("site", "curve.a", "curve.b", amplitude(F.col("curve")).alias("amplitude"))
+    curve = F.col("curve")
+    terms = {name: curve[name] for name in "abc"} | {"amplitude": amplitude(curve)}
+    return curves.where(F.col("n_values") >= MIN_CURVE_DAYS).select(
+        "site",
+        F.col("n_values").alias("n_days"),
+        *(F.when(F.abs(x) < ROUNDING, 0.0).otherwise(x).alias(name) for name, x in terms.items()),
+    )
 
 
-def yearly_precipitation(days: DataFrame) -> DataFrame:
+def yearly_precipitation(days: DataFrame, rain_min: float = RAINY_INCHES) -> DataFrame:
     """Each site's known rain and snow by year, with the days measured and the rainy ones."""
     return days.groupBy("site", "year").agg(
         F.count("*").alias("n_days"),
         F.count(known("precip")).alias("known_days"),
-        F.count_if(is_rainy()).alias("rainy_days"),
+        F.count_if(is_rainy(rain_min)).alias("rainy_days"),
         F.sum(known("precip")).alias("precip_total"),
         F.sum(known("snow")).alias("snow_total"),
     )
@@ -161,26 +186,19 @@ def yearly_precipitation(days: DataFrame) -> DataFrame:
 
 def warming_trends(days: DataFrame) -> DataFrame:
     """The slope of each site's yearly mean high. Partial years, biased by season, are left out."""
-    doy = F.col("doy")
-    full_years = (
-        days.groupBy("site", "year", bit_word(doy))
-        .agg(
-            F.bit_count(F.bit_or(bit_mask(doy))).alias("n_dates"),
-            F.sum("tmax").alias("total"),
-            F.count("*").alias("n"),
-        )
-        .groupBy("site", "year")
-        .agg(F.sum("n_dates").alias("n_dates"), (F.sum("total") / F.sum("n")).alias("high"))
-        .where(F.col("n_dates") >= FULL_YEAR_DAYS)
-    )
-    trends = full_years.groupBy("site").agg(
-        F.count("*").alias("n_years"),
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
-        F.avg("high").alias("mean_high"),
-        (10 * F.regr_slope("high", "year")).alias("trend_per_decade"),
+    return _trends_of_full_years(days).where(F.col("n_years") >= MIN_TREND_YEARS)
+
+
+def rain_and_warming(days: DataFrame, rain_min: float = RAINY_INCHES) -> DataFrame:
+    """Each site's rainy days and their mean high, its full years, and with enough its trend."""
+    n_years = F.coalesce("n_years", F.lit(0))
+    trend = F.when(n_years >= MIN_TREND_YEARS, F.col("trend_per_decade"))
+    return (
+        rain_and_spread(days, ["site"], rain_min)
+        .join(_trends_of_full_years(days), "site", "left")
+        .withColumns({"n_years": n_years, "trend_per_decade": trend})
+        .select("site", "n_days", "rainy_days", "rainy_mean_tmax", "n_years", "trend_per_decade")
     )
-    return trends.where(F.col("n_years") >= MIN_TREND_YEARS)
 
 
 def high_anomalies(days: DataFrame, deviations: float = ANOMALY_DEVIATIONS) -> DataFrame:
@@ -190,7 +208,7 @@ def high_anomalies(days: DataFrame, deviations: float = ANOMALY_DEVIATIONS) -> D
         return F.try_divide(high - F.col("month_mean"), F.col("month_std"))
 
     def is_anomaly(high: str) -> Column:
-        return F.abs(z_score(F.col(high))) > deviations + ANOMALY_MARGIN
+        return F.abs(z_score(F.col(high))) > deviations + ROUNDING
 
     norms = days.groupBy("site", "month").agg(
         F.avg("tmax").alias("month_mean"),
@@ -231,3 +249,25 @@ def dry_spells(days: DataFrame) -> DataFrame:
         )
         .drop("spell")
     )
+
+
+def _trends_of_full_years(days: DataFrame) -> DataFrame:
+    doy = F.col("doy")
+    full_years = (
+        days.groupBy("site", "year", bit_word(doy))
+        .agg(
+            F.bit_count(F.bit_or(bit_mask(doy))).alias("n_dates"),
+            F.sum("tmax").alias("total"),
+            F.count("*").alias("n"),
+        )
+        .groupBy("site", "year")
+        .agg(F.sum("n_dates").alias("n_dates"), (F.sum("total") / F.sum("n")).alias("high"))
+        .where(F.col("n_dates") >= FULL_YEAR_DAYS)
+    )
+    return full_years.groupBy("site").agg(
+        F.count("*").alias("n_years"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.avg("high").alias("mean_high"),
+        (10 * F.regr_slope("high", "year")).alias("trend_per_decade"),
+    )

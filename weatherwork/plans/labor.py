@@ -4,7 +4,9 @@
 that resolve revisions also need `received_at`.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherwork.functions import series
@@ -13,6 +15,7 @@ from weatherwork.functions.text import drop_ends
 from weatherwork.operators.extremes import current_value, mark_peaks
 from weatherwork.operators.joins import lookup_join
 from weatherwork.operators.seasonal import BY_MONTH, amplitude
+from weatherwork.plans.merges import current_figures
 
 # The month that snapshots and maps show unless told otherwise.
 SNAPSHOT_YEAR = 2016
@@ -23,6 +26,14 @@ RATE_TOLERANCE = 1e-9
 TOP_AREAS = 10
 MIN_SEASONAL_VALUES = 20
 
+# The columns of an area's panel, and the id endings of their series.
+PANEL_MEASURES = {
+    "rate": series.RATE,
+    "unemployed": series.UNEMPLOYED,
+    "employed": series.EMPLOYED,
+    "labor_force": series.LABOR_FORCE,
+}
+
 FIGURE_COLUMNS = ["id", "year", "period", "value"]
 SERIES_MONTH = ["id", "year", "month"]
 
@@ -32,9 +43,9 @@ def trim_ids(labor_data: DataFrame) -> DataFrame:
     return labor_data.withColumn("id", F.trim("id"))
 
 
-def rates(figures: DataFrame) -> DataFrame:
-    """The figures that are unemployment rates."""
-    return figures.where(series.is_rate(F.col("id")))
+def rates(figures: DataFrame, suffix: str = series.RATE) -> DataFrame:
+    """The figures that are unemployment rates, or of the measure whose ids end in `suffix`."""
+    return figures.where(F.col("id").endswith(suffix))
 
 
 def monthly(figures: DataFrame) -> DataFrame:
@@ -54,11 +65,14 @@ def current_rates(figures: DataFrame) -> DataFrame:
 
 
 def rate_snapshot(
-    figures: DataFrame, year: int = SNAPSHOT_YEAR, period: str = SNAPSHOT_PERIOD
+    figures: DataFrame,
+    year: int = SNAPSHOT_YEAR,
+    period: str = SNAPSHOT_PERIOD,
+    suffix: str = series.RATE,
 ) -> DataFrame:
     """Every rate published for one period, revisions and null values too."""
     in_period = (F.col("year") == year) & (F.col("period") == period)
-    return rates(figures).where(in_period).select(FIGURE_COLUMNS)
+    return rates(figures, suffix).where(in_period).select(FIGURE_COLUMNS)
 
 
 def with_series_records(figures: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -68,10 +82,10 @@ def with_series_records(figures: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def decade_means(figures: DataFrame) -> DataFrame:
+def decade_means(figures: DataFrame, suffix: str = series.RATE) -> DataFrame:
     """Each rate series' mean by decade. Every figure counts, annual and revised ones too."""
     return (
-        rates(figures)
+        rates(figures, suffix)
         .where(F.col("year").isNotNull() & F.col("value").isNotNull())
         .groupBy("id", decade(F.col("year")).alias("decade"))
         .agg(F.count("*").alias("n_values"), F.avg("value").alias("avg_rate"))
@@ -183,5 +197,55 @@ def seasonality(figures: DataFrame) -> DataFrame:
     )
 
 
+def area_panel(
+    figures: DataFrame, areas: DataFrame, measures: Mapping[str, str] = PANEL_MEASURES
+) -> DataFrame:
+    """Each area's yearly means of its unadjusted monthly figures, after revisions, side by side."""
+    series_id, suffix = F.col("id"), F.right("id", F.lit(2))
+    is_wanted = series_id.startswith(series.UNADJUSTED) & suffix.isin(*measures.values())
+    current = dated_monthly(figures.where(is_wanted & (series.area_code(series_id) != "")))
+    current = current.groupBy(SERIES_MONTH).agg(current_value().alias("value"))
+    means = current.groupBy(series.area_code(series_id).alias("code"), "year").agg(
+        F.size(F.collect_set("month")).cast("long").alias("n_months"),
+        *(F.avg(F.when(suffix == measures[name], F.col("value"))).alias(name) for name in measures),
+    )
+    named = means.join(areas, "code", "left")
+    return named.select("code", "year", F.col("text").alias("area_text"), "n_months", *measures)
+
+
+def inconsistencies(figures: DataFrame) -> DataFrame:
+    """The figures that, after revisions, are over a published unit from what others imply.
+
+    The `problem` is `sum` for a labour force, `rate` for a rate and `annual` for a yearly
+    figure. Figures are reduced to one per period first, which bounds the windows.
+    """
+    suffix, value = F.right("id", F.lit(2)), F.col("value")
+    is_annual = F.col("period") == series.ANNUAL_PERIOD
+    siblings = Window.partitionBy("stem", "year", "period")
+    own_year = Window.partitionBy("stem", "year", "id")
+
+    def sibling(ending: str) -> Column:
+        return F.max(F.when(suffix == ending, value)).over(siblings)
+
+    unemployed, by_month = sibling(series.UNEMPLOYED), F.when(~is_annual, value)
+    has_all_months = F.count(by_month).over(own_year) == len(series.MONTHLY_PERIODS)
+    rate = F.try_divide(100 * unemployed, sibling(series.LABOR_FORCE))
+    implied = {
+        "sum": F.when(suffix == series.LABOR_FORCE, unemployed + sibling(series.EMPLOYED)),
+        "rate": F.when(suffix == series.RATE, rate),
+        "annual": F.when(is_annual & has_all_months, F.avg(by_month).over(own_year)),
+    }
+    unit = F.when(suffix == series.RATE, 0.1).otherwise(1.0)
+    return (
+        current_figures(figures)
+        .withColumn("stem", drop_ends(F.col("id"), 0, 2))
+        .repartition("stem", "year")
+        .withColumns(implied)
+        .unpivot(FIGURE_COLUMNS, list(implied), "problem", "expected")
+        .where(F.abs(value - F.col("expected")) > unit + RATE_TOLERANCE)
+        .select("id", "year", "period", "problem", "value", "expected")
+    )
+
+
 def _with_peaks(means: DataFrame) -> DataFrame:
     return mark_peaks(means, ["id"], "decade", "avg_rate", RATE_TOLERANCE)

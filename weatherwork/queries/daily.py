@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherwork.plans import charts, daily
+from weatherwork.plans import charts, daily, warming
 from weatherwork.queries import sql_parts as sql
 from weatherwork.sources.tables import read_table
 
@@ -182,14 +182,12 @@ HIGH_TEMPERATURE_HISTOGRAM_SQL = f"""
 
 
 def site_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-degree bin edges that cover each site's highs, as the axis of its own histogram."""
+    """The edges of the one-degree bins that hold each site's highs, as its histogram's axis."""
     return daily.high_bin_edges(_days(spark, data_dir))
 
 
 SITE_BIN_EDGES_SQL = f"""
-    SELECT site,
-           unnest(range(floor(min(tmax))::BIGINT, ceil(max(tmax))::BIGINT + 1))::DOUBLE AS edge
-    FROM {sql.COMPLETE_DAYS} GROUP BY site
+    SELECT DISTINCT site, unnest([floor(tmax), floor(tmax) + 1]) AS edge FROM {sql.COMPLETE_DAYS}
 """
 
 
@@ -222,13 +220,14 @@ SITE_WARMING_TREND_SQL = f"""
 
 
 def site_seasonal_amplitude(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seasonal swing of each site's highs, in °F."""
+    """The annual curve of each long-record site's highs, and its seasonal swing in °F."""
     return daily.seasonal_amplitudes(_days(spark, data_dir))
 
 
 SITE_SEASONAL_AMPLITUDE_SQL = f"""
     WITH highs AS (SELECT site, doy, tmax AS value FROM {sql.COMPLETE_DAYS})
-    SELECT site, a, b, amplitude FROM {sql.curves("highs", "site", position="doy")}
+    SELECT site, n_values AS n_days, a, b, c, amplitude
+    FROM {sql.curves("highs", "site", position="doy")} WHERE n_values >= 20
 """
 
 
@@ -261,6 +260,34 @@ SITE_DRY_SPELLS_SQL = """
 """
 
 
+def site_heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's runs of three or more days hotter than nine in ten for the time of year."""
+    return warming.heat_waves(_days(spark, data_dir))
+
+
+SITE_HEAT_WAVES_SQL = f"""
+    WITH highs AS (
+        SELECT site, make_date(year, 1, 1) + (doy - 1) AS date, dayofyear(date) % 365 AS step,
+               max(tmax) AS tmax
+        FROM {sql.COMPLETE_DAYS} GROUP BY site, make_date(year, 1, 1) + (doy - 1)),
+    thresholds AS (
+        SELECT site, (step + shift + 365) % 365 AS step,
+               list(tmax ORDER BY tmax)[(9 * count(*) + 9) // 10] AS threshold
+        FROM highs, range(-7, 8) shifts(shift) GROUP BY 1, 2 HAVING count(*) >= 20),
+    hot AS (
+        SELECT *, date - (row_number() OVER (PARTITION BY site ORDER BY date))::INTEGER AS wave
+        FROM highs JOIN thresholds USING (site, step) WHERE tmax > threshold)
+    SELECT site, min(date) AS start_date, max(date) AS end_date, count(*) AS n_days,
+           max(tmax) AS max_tmax, sum(tmax - threshold) AS excess
+    FROM hot GROUP BY site, wave HAVING n_days >= 3
+"""
+
+
+def network_warming_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One yearly warming line for all sites, unmoved by sites that open, close or miss months."""
+    return warming.network_series(_days(spark, data_dir))
+
+
 def _days(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.complete_days(read_table(spark, data_dir, "daily_temps"))
 

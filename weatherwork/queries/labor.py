@@ -184,5 +184,31 @@ UNEMPLOYMENT_SEASONALITY_SQL = f"""
 """
 
 
+def reconcile_labor_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that disagree with their area's head counts or with their twelve months."""
+    return labor.inconsistencies(labor.trim_ids(read_table(spark, data_dir, "labor_data")))
+
+
+RECONCILE_LABOR_FIGURES_SQL = f"""
+    WITH f AS (
+        SELECT DISTINCT ON (id, year, period) *, left(id, -2) AS stem, right(id, 2) AS suffix
+        FROM {sql.FIGURES}
+        WHERE regexp_full_match(period, 'M(0[1-9]|1[0-3])') AND value + year IS NOT NULL
+        ORDER BY received_at DESC, value DESC),
+    implied AS (
+        SELECT stem || '06' AS id, year, period, 'sum' AS problem, a.value + b.value AS expected
+        FROM f a JOIN f b USING (stem, year, period) WHERE a.suffix = '04' AND b.suffix = '05'
+        UNION ALL
+        SELECT stem || '03', year, period, 'rate', 100 * a.value / nullif(b.value, 0)
+        FROM f a JOIN f b USING (stem, year, period) WHERE a.suffix = '04' AND b.suffix = '06'
+        UNION ALL
+        SELECT id, year, 'M13', 'annual', avg(value)
+        FROM f WHERE period <> 'M13' GROUP BY id, year HAVING count(*) = 12)
+    SELECT id, year, period, problem, value, expected
+    FROM f JOIN implied USING (id, year, period)
+    WHERE abs(value - expected) > if(suffix = '03', 0.1, 1) + 1e-9
+"""
+
+
 def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return labor.trim_ids(read_table(spark, data_dir, "labor_data"))

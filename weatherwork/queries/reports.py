@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weatherwork.jobs import labor_reports, weather_reports
+from weatherwork.jobs import extensions, labor_reports, weather_reports
 from weatherwork.queries import sql_parts as sql
 from weatherwork.sources.tables import table_path
 from weatherwork.workspace import new_folder
@@ -117,3 +117,63 @@ COUNTY_UNEMPLOYMENT_SQL = f"""
     JOIN {sql.centroids(sql.ZIP_RECORDS)} ON {sql.TITLE_NAMES_COUNTY}
     WHERE id LIKE '%03' AND year = 2016 AND period = 'M10'
 """
+
+
+def extend_site_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's rainy days and warming trend, once the delivered days are in its record."""
+    paths = (table_path(data_dir, name) for name in ("daily_lines", "daily_temps"))
+    return extensions.extend_site_records(spark, *paths, new_folder(spark, "report"))
+
+
+EXTEND_SITE_RECORDS_SQL = f"""
+    WITH delivered AS (
+        SELECT regexp_replace(file_name, '[.]csv$', '') AS site, * FROM {sql.DAILY_RECORDS}),
+    record AS (
+        FROM delivered UNION ALL BY NAME
+        FROM {sql.COMPLETE_DAYS} ANTI JOIN delivered USING (site, year, doy)),
+    trends AS (
+        SELECT site, count(*) AS n, 10 * regr_slope(high, year) AS trend
+        FROM (SELECT site, year, avg(tmax) AS high FROM record
+              GROUP BY ALL HAVING count(DISTINCT doy) >= 300)
+        GROUP BY site)
+    SELECT site, count(*) AS n_days, count(line_no) AS n_delivered,
+           count(*) FILTER (precip >= 1) AS rainy_days,
+           avg(tmax) FILTER (precip >= 1) AS rainy_mean_tmax,
+           coalesce(n, 0) AS n_years, if(n >= 3, trend, NULL) AS trend_per_decade
+    FROM record LEFT JOIN trends USING (site) GROUP BY site, n, trend
+"""
+
+
+def area_labor_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's yearly rate, unemployed, employed and labour force, with the delivery loaded."""
+    lines, figures, areas = (
+        table_path(data_dir, name) for name in ("labor_lines", "labor_data", "labor_areas")
+    )
+    output = new_folder(spark, "report")
+    return extensions.area_panel(spark, lines, lines, lines, figures, areas, output)
+
+
+AREA_LABOR_PANEL_SQL = f"""
+    WITH offered AS (
+        FROM {sql.FIGURES} UNION ALL BY NAME
+        SELECT file_name, line_no, trim(f[1], ' ') AS id, {sql.integer("f[2]")} AS year,
+               trim(f[3], ' ') AS period, {sql.number("f[4]")} AS value
+        FROM ({sql.labor_fields("state", "true")} UNION ALL {sql.labor_fields("county", "true")})),
+    counted AS (
+        SELECT DISTINCT ON (id, year, period) *, {sql.AREA_CODE} AS code FROM offered
+        WHERE regexp_full_match(id, 'LAU.+0[3-6]') AND value + year IS NOT NULL
+          AND regexp_full_match(period, 'M(0[1-9]|1[0-2])')
+        ORDER BY file_name DESC NULLS LAST, line_no DESC, received_at DESC, value DESC),
+    names AS (
+        SELECT DISTINCT ON (code) code, text
+        FROM (FROM labor_areas UNION ALL BY NAME
+              SELECT file_name, line_no, trim(f[2], ' ') AS code, trim(f[3], ' ') AS text
+              FROM {sql.labor_fields("area", "NOT contains(line, 'area_type')")} WHERE len(f) >= 3)
+        ORDER BY file_name DESC NULLS LAST, line_no DESC)
+    SELECT code, year, text AS area_text, count(DISTINCT period) AS n_months,
+           avg(value) FILTER (id LIKE '%03') AS rate,
+           avg(value) FILTER (id LIKE '%04') AS unemployed,
+           avg(value) FILTER (id LIKE '%05') AS employed,
+           avg(value) FILTER (id LIKE '%06') AS labor_force
+    FROM counted LEFT JOIN names USING (code) GROUP BY ALL
+"""

@@ -53,6 +53,13 @@ def usable(*measures: str) -> str:
           AND sid IS NOT NULL AND date IS NOT NULL AND value IS NOT NULL)"""
 
 
+def current_readings(*measures: str) -> str:
+    """The latest usable reading of each station, date and measure, the highest on ties."""
+    return f"""(
+        SELECT DISTINCT ON (sid, date, measure) * FROM {usable(*measures)}
+        ORDER BY received_at DESC, value DESC)"""
+
+
 def pairs(readings: str) -> str:
     """Every high with every low of the same station and day."""
     return f"""(
