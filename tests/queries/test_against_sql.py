@@ -1,10 +1,12 @@
 """Every query that has an equivalent in SQL returns what DuckDB finds, by a plan that scales."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.odd_rows import write_with_odd_rows
 from tests.support import assert_matches_sql, physical_plan
 from weatherwork.catalog import all_queries
+from weatherwork.jobs import labor_reports
 
 QUERIES = {name: query for name, query in all_queries().items() if query.sql}
 UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
@@ -17,9 +19,40 @@ def data_dir(data_root, tmp_path_factory):
     return folder
 
 
+@pytest.fixture
+def unscalable_steps(spark, monkeypatch):
+    """Find such steps in a result's plan, and in all that were checkpointed or written for it."""
+    plans = []
+
+    def record(owner, method, rows_of):
+        original = getattr(owner, method)
+
+        def recording(self, *args, **kwargs):
+            plans.append(physical_plan(rows_of(self)))
+            return original(self, *args, **kwargs)
+
+        monkeypatch.setattr(owner, method, recording)
+
+    record(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return lambda result: {
+        step
+        for plan in [*plans, physical_plan(result)]
+        for step in UNSCALABLE_STEPS
+        if step in plan
+    }
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(spark, data_dir, name):
+def test_query(spark, data_dir, unscalable_steps, name):
     result = QUERIES[name].run(spark, str(data_dir))
-    plan = physical_plan(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert not unscalable_steps(result)
     assert_matches_sql(result, QUERIES[name].sql, data_dir)
+
+
+def test_a_cross_join_inside_a_job_is_noticed(spark, data_dir, unscalable_steps, monkeypatch):
+    def cross_join(facts, lookup, keys):
+        return facts.crossJoin(lookup.drop(*keys))
+
+    monkeypatch.setattr(labor_reports, "lookup_join", cross_join)
+    assert unscalable_steps(QUERIES["county_unemployment"].run(spark, str(data_dir)))
