@@ -64,4 +64,5 @@ if __name__ == "__main__":
     parser.add_argument("data_folder")
     parser.add_argument("output_folder", help="must not exist yet")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data_folder).write.parquet(arguments.output_folder)
+    batches = run(build_session("corpus-pipeline"), arguments.data_folder)
+    batches.write.parquet(arguments.output_folder)
