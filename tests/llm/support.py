@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.support import frame
 
+SYLLABLES = "ka lo mi tu ren sa vo di nel pa or ith"
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """id row key doc node root label score range rank start end size group order shard
     slot bucket window spans origin position host path verdict n bad kept tile length""".split()
 
 
-def prose(seed: int, n_words: int, syllables: str = "ka lo mi tu ren sa vo di nel pa or ith") -> str:
+def prose(seed: int, n_words: int, syllables: str = SYLLABLES) -> str:
     """Sentences of invented words; different seeds share no long passage."""
     pick, parts = random.Random(seed), syllables.split()
     words = ["".join(pick.choices(parts, k=pick.randint(1, 4))) for _ in range(n_words)]
@@ -22,7 +23,7 @@ def prose(seed: int, n_words: int, syllables: str = "ka lo mi tu ren sa vo di ne
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """Rows of `doc_id`, `text` and perhaps `lang`, in several partitions and with clashing columns."""
+    """Rows of `doc_id`, `text` and perhaps `lang`, in several partitions, with clashing columns."""
     return with_clashing_columns(frame(spark, "doc_id long, text string, lang string", rows))
 
 

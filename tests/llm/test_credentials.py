@@ -65,12 +65,14 @@ def test_the_cost_is_the_least_over_all_segmentations():
     guesser, pick = guessing.Guesser(), random.Random(0)
 
     def piece_bits(value, start, end):
-        found = [*guesser._words(value, end), *guessing._dates(value, end), *guessing._walks(value, end)]
+        patterns = guesser._words, guessing._dates, guessing._walks
+        found = [piece for pattern in patterns for piece in pattern(value, end)]
         costs = [piece.bits for piece in found if piece.start == start]
         for period in range(1, min(start, end - start) + 1):
             if value[start:end] == value[start - period : end - period]:
                 costs.append(math.log2(period) + 3)
-        return min([*costs, sum(map(guessing._random_bits, value[start:end]))]) + guessing.PIECE_BITS
+        costs.append(sum(map(guessing._random_bits, value[start:end])))
+        return min(costs) + guessing.PIECE_BITS
 
     for _ in range(60):
         value = "".join(pick.choices(["love", "2001", "qwe", "ab", "ab", "aaa", "7", "!"], k=5))

@@ -8,7 +8,8 @@ QUESTION = (
     "{a} walks {n} {u} to the market and {b} walks {m} {v} to the harbour. "
     "How much farther than {c} does {p} walk?"
 )
-ORIGINAL = {"a": "Maria", "b": "Tom", "c": "Tom", "p": "she", "n": "12", "m": "7", "u": "km", "v": "km"}
+ORIGINAL = {"a": "Maria", "b": "Tom", "c": "Tom", "p": "she", "n": "12", "m": "7"}
+ORIGINAL |= {"u": "km", "v": "km"}
 VARIANT = {"a": "Émile Roy", "b": "Ada", "c": "Ada", "p": "he", "n": "1,250.5", "m": "twenty-one"}
 VARIANT |= {"u": "miles", "v": "mile"}
 ITEMS = [
@@ -38,9 +39,11 @@ def benchmark(spark, items):
 
 
 def test_copies_and_consistent_variants_are_found(spark):
-    rows = [(n, f"{prose(n, 50_000 if n == 2 else 20)} {text} {prose(n, 9)}") for n, text in enumerate(CASES)]
+    leads = [prose(n, 50_000 if n == 2 else 20) for n in range(len(CASES))]
+    rows = [(n, f"{leads[n]} {text} {prose(n, 9)}") for n, text in enumerate(CASES)]
     halves = [(50, "name the longest river"), (51, "that flows entirely underground")] * 3
-    docs = documents(spark, rows + halves + odd_documents()).coalesce(1).sortWithinPartitions("doc_id")
+    docs = documents(spark, rows + halves + odd_documents())
+    docs = docs.coalesce(1).sortWithinPartitions("doc_id")
     found = decontamination.find_contamination(docs, benchmark(spark, ITEMS)).collect()
     assert len(found) == docs.count()
     flagged = {row.doc_id: row for row in found if row.contaminated}
@@ -52,7 +55,8 @@ def test_copies_and_consistent_variants_are_found(spark):
 def test_spans_point_at_the_match_even_through_a_full_filter(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_FILTER_WORDS", 1)
     text = f"😀 {prose(1, 200)} {ITEMS[1][1]} {prose(2, 200)}"
-    matches = decontamination.template_matches(documents(spark, [(1, text)]), benchmark(spark, ITEMS))
+    docs = documents(spark, [(1, text)])
+    matches = decontamination.template_matches(docs, benchmark(spark, ITEMS))
     assert {text[row.start : row.end] + "." for row in matches.collect()} == {ITEMS[1][1]}
 
 
@@ -72,7 +76,9 @@ def test_empty_tables(spark):
 
 def test_the_query_finds_every_quoted_item_and_little_else(spark, data_root):
     folder = str(data_root / "sf0.01")
-    docs, items = (queries.read_table(spark, folder, n).collect() for n in ("documents", "benchmark"))
+    docs = queries.read_table(spark, folder, "documents").collect()
+    items = queries.read_table(spark, folder, "benchmark").collect()
     quoting = {doc.doc_id for doc in docs if any(item.text in doc.text for item in items)}
-    found = {row.doc_id for row in queries.benchmark_leaks(spark, folder).collect() if row.contaminated}
+    leaks = queries.benchmark_leaks(spark, folder).where("contaminated")
+    found = {row.doc_id for row in leaks.collect()}
     assert quoting and quoting <= found and len(found) <= 1.2 * len(quoting)

@@ -61,7 +61,8 @@ def test_odd_vectors(spark):
     rows = [(n, vector, 1) for n, vector in enumerate(unusable)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0, 0.0], 1)]
     lonely = [(n, 0, n, True) for n, _, _ in rows]
-    rows += [(31, [1e300, 0.0], 1), (31, [1e300, -0.0], 1), (30, [1e-300, 0.0], 1), (None, [1.0, 0.0], 1)]
+    rows += [(31, [1e300, 0.0], 1), (31, [1e300, -0.0], 1), (30, [1e-300, 0.0], 1)]
+    rows.append((None, [1.0, 0.0], 1))
     linked = [(31, 3, 30, False), (31, 3, 30, False), (30, 3, 30, True), (None, 3, 30, False)]
     assert_same_rows(find(spark, rows), lonely + linked)
 

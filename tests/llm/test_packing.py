@@ -27,12 +27,14 @@ def padded_size(histogram, bounds):
 def test_the_bounds_are_the_best_of_all():
     pick = random.Random(0)
     for _ in range(300):
-        histogram = {n: pick.choice([1, 1, 2, 50]) for n in pick.sample(range(1, 30), pick.randint(1, 9))}
+        lengths = pick.sample(range(1, 30), pick.randint(1, 9))
+        histogram = {length: pick.choice([1, 1, 2, 50]) for length in lengths}
         n_buckets, (*shorter, longest) = pick.randint(1, 5), sorted(histogram)
         ways = combinations(shorter, min(n_buckets - 1, len(shorter)))
         bounds = packing.optimal_bounds(histogram, n_buckets)
         assert len(bounds) <= n_buckets
-        assert padded_size(histogram, bounds) == min(padded_size(histogram, [*w, longest]) for w in ways)
+        least = min(padded_size(histogram, [*way, longest]) for way in ways)
+        assert padded_size(histogram, bounds) == least
 
 
 def test_every_token_of_odd_rows_comes_back_from_the_batches(spark, byte_vocabulary):
@@ -54,11 +56,10 @@ def test_every_token_of_odd_rows_comes_back_from_the_batches(spark, byte_vocabul
 
 def test_batches_follow_the_order_and_replace_clashing_columns(spark):
     rows = frame(spark, "name string, n_tokens int", zip("abcdef", [2, 9, 3, 3, 10, 1]))
-    batched = packing.form_batches(with_clashing_columns(rows), ["name"], n_buckets=2, token_budget=10)
-    assert sorted(batched.select("name", "padded_length", "batch_id", "slot", "rank").collect()) == [
-        (name, *place, "other")
-        for name, place in zip("abcdef", [(3, 0, 0), (10, 2, 0), (3, 0, 1), (3, 0, 2), (10, 3, 0), (3, 1, 0)])
-    ]
+    batched = packing.form_batches(with_clashing_columns(rows), ["name"], "n_tokens", 2, 10)
+    places = [(3, 0, 0), (10, 2, 0), (3, 0, 1), (3, 0, 2), (10, 3, 0), (3, 1, 0)]
+    found = batched.select("name", "padded_length", "batch_id", "slot", "rank").collect()
+    assert sorted(found) == [(name, *place, "other") for name, place in zip("abcdef", places)]
 
 
 def test_long_texts_are_handed_over_whole_and_between_words():

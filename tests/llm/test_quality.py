@@ -39,13 +39,15 @@ def test_junk_goes_and_odd_rows_get_a_score(spark):
 def test_without_both_classes_every_text_gets_the_prior(spark, marks, score):
     docs = documents(spark, [(1, "one"), (2, "two")])
     model = quality.fit_quality(docs, labels(spark, marks))
-    assert [row.score for row in quality.score_quality(docs, model).collect()] == pytest.approx([score] * 2)
+    scores = [row.score for row in quality.score_quality(docs, model).collect()]
+    assert scores == pytest.approx([score] * 2)
     assert quality.score_quality(documents(spark, []), model).count() == 0
 
 
 def test_counts_cover_all_documents_while_the_sample_is_bounded(spark):
     texts = [prose(n, 5) for n in range(300)]
-    labelled = documents(spark, list(enumerate(texts))).select((F.col("doc_id") % 2).alias("label"), "text")
+    docs = documents(spark, list(enumerate(texts)))
+    labelled = docs.select((F.col("doc_id") % 2).alias("label"), "text")
     counts, sizes = quality.count_by_class(labelled)
     expected = np.bincount(quality.word_ngrams(Lexer(), pa.array(texts[1::2])).features)
     assert sizes.tolist() == [150, 150] and (np.trim_zeros(counts[1], "b") == expected).all()

@@ -13,7 +13,8 @@ def by_brute_force(rows, length):
     """Each distinct row's removed spans and kept bytes, from a set of all strings seen so far."""
     texts = {(doc_id, (text or "").encode()) for doc_id, text in rows}
     seen, results = set(), {}
-    for doc_id, text in sorted(texts, key=lambda t: (t[0] is None, t[0], hashlib.sha256(t[1]).digest())):
+    order = {(n, text): (n is None, n, hashlib.sha256(text).digest()) for n, text in texts}
+    for doc_id, text in sorted(texts, key=order.get):
         spans = []
         for start in range(len(text) - length + 1):
             if text[start : start + length] in seen:

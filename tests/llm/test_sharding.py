@@ -53,11 +53,12 @@ def test_slack_is_shared_instead_of_leaving_the_last_shard_empty():
 
 
 def test_odd_rows_and_a_crowd_of_copies_over_many_ranges(spark, tmp_path):
-    rows = odd_documents(9_000) + [(n, prose(n if n % 3 else 0, 20 + 9 * (n % 3))) for n in range(60)]
+    rows = [(n, prose(n if n % 3 else 0, 20 + 9 * (n % 3))) for n in range(60)]
+    rows += odd_documents(9_000)
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         sharded = sharding.shard_documents(documents(spark, rows), 3)
     sharding.write_shards(sharded, str(tmp_path / "shards"))
-    found = sorted(spark.read.parquet(str(tmp_path / "shards")).collect(), key=lambda r: (r.shard, r.slot))
+    found = spark.read.parquet(str(tmp_path / "shards")).orderBy("shard", "slot").collect()
     assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
     assert {row["size"] for row in found} == {"other"}
     assert_gapless_slots(found)
@@ -79,9 +80,10 @@ def test_no_rows_and_no_shards(spark):
 
 def test_the_query_fills_eight_even_shards(spark, data_root):
     folder = str(data_root / "sf0.01")
-    texts = {row.doc_id: row.text.encode() for row in queries.read_table(spark, folder, "documents").collect()}
+    docs = queries.read_table(spark, folder, "documents").collect()
+    texts = sorted((row.doc_id, row.text.encode()) for row in docs)
     found = queries.document_shards(spark, folder).collect()
-    assert sorted(row[:3] for row in found) == sorted((n, len(t) + 1, zlib.crc32(t)) for n, t in texts.items())
+    assert sorted(row[:3] for row in found) == [(n, len(t) + 1, zlib.crc32(t)) for n, t in texts]
     assert_gapless_slots(found)
     loads = [sum(row["size"] for row in found if row.shard == shard) for shard in range(8)]
     assert max(loads) < 1.1 * min(loads)

@@ -80,7 +80,8 @@ def test_a_long_chain_is_one_component(spark):
 
 
 def test_one_row_of_each_group_stays(spark):
-    docs = documents(spark, odd_documents(300) + [(None, prose(906, 60)), (5, prose(908, 60).upper())])
+    copies = [(None, prose(906, 60)), (5, prose(908, 60).upper())]
+    docs = documents(spark, odd_documents(300) + copies)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 5, 901, 904, 905, 906, 907, 910]

@@ -31,7 +31,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
 def test_hosts_with_few_pages_inherit_their_domains_reputation(spark):
     pages = {f"{n}.farm.co.uk": [True] * 19 + [False] for n in range(6)}
     pages |= {f"{n}.fine{n % 3}.co.uk": [False] * 19 + [True] for n in range(12)}
-    pages |= {"new.farm.co.uk": [None], "unlucky.fine0.co.uk": [True], "user@0.farm.co.uk:8": [False]}
+    pages |= {"new.farm.co.uk": [None], "unlucky.fine0.co.uk": [True], "me@0.farm.co.uk:8": [False]}
     rows = [(1, f"https://{host}/", spam) for host in pages for spam in pages[host]]
     rows.append((2, "https://0.farm.co.uk/about", True))
     found = judge(spark, rows, [urls.Rule(urls.ALLOW, "uk", "/about")]).collect()
@@ -50,7 +50,7 @@ def test_a_lone_site_has_the_uniform_prior(spark):
 
 def test_weak_labels(spark):
     rows = [
-        ("http://roads.example/", "<script>if(a<b){$$$}</script><p>Plain words &amp; more</p>", False),
+        ("http://roads.example/", "<script>if(a<b){$$$}</script><p>Words &amp; more</p>", False),
         ("http://a.example/", "<p>Buy$$$ now!!!</p>", True),
         ("http://best-casino.example/", None, True),
         (None, "<p></p>", None),

@@ -62,5 +62,6 @@ def smallest_in_component(nodes: DataFrame, links: DataFrame, value: str) -> Dat
 
 def _downward(rows: DataFrame, one: Column, other: Column, *more: Column) -> DataFrame:
     """Links from the larger end, `node`, to the smaller, `root`, without loops."""
-    links = rows.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"), *more)
+    ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
+    links = rows.select(*ends, *more)
     return links.where(F.col("node") != F.col("root"))

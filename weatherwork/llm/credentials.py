@@ -77,7 +77,9 @@ class Scanner:
             spans[row] += list(self._costly_values(found, spans[row]))
         return [sorted(own, key=lambda span: span[1]) for own in spans]
 
-    def _costly_values(self, values: dict[tuple[int, int], str], known: list[Span]) -> Iterator[Span]:
+    def _costly_values(
+        self, values: dict[tuple[int, int], str], known: list[Span]
+    ) -> Iterator[Span]:
         waiting, covered_to = sorted((span[1:] for span in known), reverse=True), 0
         for (start, end), value in sorted(values.items()):
             while waiting and waiting[-1][0] <= start:
@@ -97,7 +99,8 @@ def frequent_words(
     Only words that stand free count, so that a leaked value doesn't explain itself.
     """
     tokens = docs.select(F.explode(F.split(F.lower(text_col), " ")).alias("word"))
-    uses = tokens.where(F.length("word").between(SHORTEST_WORD, LONGEST_WORD)).groupBy("word").count()
+    fitting = tokens.where(F.length("word").between(SHORTEST_WORD, LONGEST_WORD))
+    uses = fitting.groupBy("word").count()
     words = uses.where((F.col("count") >= min_uses) & F.col("word").rlike(r"^\p{L}+\z"))
     return [row.word for row in words.orderBy(F.desc("count"), "word").limit(count).collect()]
 
@@ -133,7 +136,9 @@ def redact_secrets(
     @F.arrow_udf("string")
     def changed(texts: pa.Array) -> pa.Array:
         found = zip(texts, shared.value.scan(texts))
-        redacted = [_redact(text.as_py(), spans, placeholder) if spans else None for text, spans in found]
+        redacted = [
+            _redact(text.as_py(), spans, placeholder) if spans else None for text, spans in found
+        ]
         return pa.array(redacted, pa.string())
 
     new_text = changed(readable(text_col))
@@ -149,7 +154,7 @@ def describe_spans(spans: Column) -> Column:
 
 
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
-    """The leftmost non-overlapping matches. Arrow's faster engine first picks the texts with any."""
+    """The leftmost non-overlapping matches. Arrow's faster engine first picks the texts."""
     compiled = re.compile(pattern, re.ASCII)
     has_match = pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
     for row in np.flatnonzero(has_match).tolist():

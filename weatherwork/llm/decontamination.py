@@ -71,7 +71,7 @@ class Canonicaliser:
         for unit in UNITS.split():
             known += [(unit, unit, UNIT), (PLURALS.get(unit, f"{unit}s"), unit, UNIT)]
         spellings, stems, types = zip(*known)
-        hashes, stems = (self._lexer.words(pa.array(each)).folded_hash for each in (spellings, stems))
+        hashes, stems = (self._lexer.words(pa.array(x)).folded_hash for x in (spellings, stems))
         order = hashes.argsort()
         self._known, self._stems, self._types = hashes[order], stems[order], np.array(types)[order]
         self._may_be_known = np.zeros(2**16, dtype=bool)
@@ -149,7 +149,8 @@ def template_matches(
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(index, measured["count"]))
 
     texts = docs.select(document_key(id_col, text_col), readable(text_col)).toDF("owner", "text")
-    joined = _windows(texts, may_match, list(measured["lengths"])).join(index.hint("merge"), "window")
+    candidates = _windows(texts, may_match, list(measured["lengths"]))
+    joined = candidates.join(index.hint("merge"), "window")
     filled = F.arrays_zip(F.col("fillers").alias("here"), F.col("item.fillers").alias("there"))
     passages = joined.groupBy(
         F.col("owner").alias("doc"),
@@ -232,8 +233,8 @@ def _windows(
                         yield _describe(batch["owner"], view, covered, hashes)
 
     owner = texts.schema["owner"].dataType.simpleString()
-    columns = "window long, fillers array<long>, place long, start long, end long, is_template boolean"
-    return texts.mapInArrow(cut, f"owner {owner}, {columns}")
+    columns = "window long, fillers array<long>, place long, start long, end long"
+    return texts.mapInArrow(cut, f"owner {owner}, {columns}, is_template boolean")
 
 
 def _describe(

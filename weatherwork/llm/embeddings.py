@@ -138,7 +138,8 @@ def embedding_components(
     # Exact copies enter the forest as one node that knows their number.
     distinct = rows.where(can_link).groupBy("label", "vector")
     distinct = distinct.agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    nodes, measured = checkpoint_measured(distinct.withColumn("node", _digest()), count=F.count("*"))
+    distinct = distinct.withColumn("node", _digest())
+    nodes, measured = checkpoint_measured(distinct, count=F.count("*"))
     sample = nodes.orderBy("node").limit(settings.sample_rows).select("vector").toArrow()
     forest = Forest.fit(sample[0].combine_chunks(), measured["count"], min_cosine, settings)
 
@@ -248,6 +249,7 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
 def _even_cut(heights: np.ndarray, link_distance: float) -> float:
     """The most even cut of sorted heights that has few of them near it, if need be beyond all."""
     options = np.append((heights[1:] + heights[:-1]) / 2, heights[-1] + 2 * link_distance + 1e-9)
-    near = heights.searchsorted(options + link_distance) - heights.searchsorted(options - link_distance)
+    below, above = heights.searchsorted([options - link_distance, options + link_distance])
+    near = above - below
     imbalance = np.abs(2 * heights.searchsorted(options) - len(heights))
     return options[np.where(near <= MAX_NEAR_CUT * len(heights), imbalance, np.inf).argmin()]

@@ -95,7 +95,7 @@ class Guesser:
         return pieces[::-1]
 
     def _words(self, value: str, end: int) -> Iterator[Piece]:
-        """Known words. Capitals cost a bit in their usual places, else one each, as do look-alikes."""
+        """Known words. Each capital or look-alike costs a bit, and all capitals one in all."""
         for start in range(max(end - LONGEST_WORD, 0), end - SHORTEST_WORD + 1):
             written = value[start:end]
             lowered = written.lower()

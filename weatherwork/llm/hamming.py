@@ -42,7 +42,7 @@ class Part(NamedTuple):
 
     def flips(self, threshold: int) -> np.ndarray:
         """Every way to change at most `threshold` of the bits."""
-        ways = (way for count in range(threshold + 1) for way in combinations(self.positions, count))
+        ways = (way for n in range(threshold + 1) for way in combinations(self.positions, n))
         return np.array([Part(list(way)).mask for way in ways], dtype=np.int64)
 
     def cells(self, codes: np.ndarray) -> np.ndarray:
@@ -87,7 +87,8 @@ def hamming_links(codes: DataFrame, max_distance: int) -> DataFrame:
             costs = [table[:, part.cells(nodes)] for part, table in zip(parts, cost_tables.value)]
             for number, thresholds in enumerate(allocate_thresholds(costs, max_distance)):
                 for threshold, changes in enumerate(flips[number]):
-                    yield from _probes(nodes[thresholds == threshold], number, parts[number], changes)
+                    probing = nodes[thresholds == threshold]
+                    yield from _probes(probing, number, parts[number], changes)
 
     signatures = F.array(*(F.col("node").bitwiseAND(int(part.mask)) for part in parts))
     index = codes.select(F.posexplode(signatures).alias("part", "signature"), "node")
@@ -189,6 +190,7 @@ def _verify(batches: Batches, max_distance: int) -> Batches:
         for some in slices_of_weight(count, PAIRS_AT_ONCE):
             one = np.repeat(probing[some], count[some])
             other = indexed[expand_ranges(first[some], count[some])]
-            is_link = (one > other) & (np.bitwise_count((one ^ other).view(np.uint64)) <= max_distance)
+            distance = np.bitwise_count((one ^ other).view(np.uint64))
+            is_link = (one > other) & (distance <= max_distance)
             linked, roots = local_roots(one[is_link], other[is_link])
             yield pa.record_batch({"node": linked, "other": roots})

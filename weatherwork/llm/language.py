@@ -85,7 +85,8 @@ class LanguageModel:
             rows = np.flatnonzero(chosen == number)
             lengths = np.diff(matrix.edges)[rows]
             at = expand_ranges(matrix.edges[rows], lengths)
-            members = FeatureCounts(np.cumsum([0, *lengths]), matrix.features[at], matrix.counts[at])
+            edges = np.cumsum([0, *lengths])
+            members = FeatureCounts(edges, matrix.features[at], matrix.counts[at])
             languages[rows], lead = self.families[number].vote(members, values[at])
             confidences = sigmoid(CONFIDENCE_SLOPE * np.array([margins[number, rows], lead]))
             scores[rows] = confidences.prod(axis=0)

@@ -59,7 +59,9 @@ def draw_sample(labelled: DataFrame, featurize: Featurizer, max_rows: int) -> Sa
 
     uniform = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
     rows = labelled.select(F.col("label").cast("string"), "text", uniform.alias("draw"))
-    sizes = rows.groupBy("label").agg(F.approx_count_distinct("draw"), F.avg(F.octet_length("text")))
+    sizes = rows.groupBy("label").agg(
+        F.approx_count_distinct("draw"), F.avg(F.octet_length("text"))
+    )
     classes = sizes.limit(MAX_CLASSES + 1).collect()
     if len(classes) > MAX_CLASSES:
         raise ValueError(f"the labels have more than {MAX_CLASSES} different values")

@@ -78,10 +78,8 @@ class Lexer:
         start, end = cuts[visible], cuts[visible + 1]
         row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(start, edges)))
         hashes = scramble(self._hasher.spans(folded, start, end))
-        origin = edges[row]
-        return Words(
-            row, start - origin, end - origin, kind[start], hashes, is_upper[start], is_upper[end - 1]
-        )
+        origin, capitals = edges[row], (is_upper[start], is_upper[end - 1])
+        return Words(row, start - origin, end - origin, kind[start], hashes, *capitals)
 
 
 class FeatureCounts(NamedTuple):

@@ -82,8 +82,10 @@ def fit_quality(
     fewest = np.bincount(classes, minlength=2).min()
     if fewest == 0:
         return QualityModel(model.ratios, model.machine, 0.0, prior)
-    can_hold_out = fewest >= CALIBRATION_FOLDS
-    margins = _unseen_margins(counts, matrix, classes, cost) if can_hold_out else model.margins(matrix)
+    if fewest >= CALIBRATION_FOLDS:
+        margins = _unseen_margins(counts, matrix, classes, cost)
+    else:
+        margins = model.margins(matrix)
     return QualityModel(model.ratios, model.machine, *_calibrate(margins, classes, class_sizes))
 
 

@@ -138,7 +138,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, by a model that has not seen the fifth marked `held_out`."""
     docs = read_table(spark, data_dir, "documents")
-    scored = quality.score_quality(docs, quality.fit_quality(docs, training_labels(spark, data_dir)))
+    model = quality.fit_quality(docs, training_labels(spark, data_dir))
+    scored = quality.score_quality(docs, model)
     return scored.select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", "predicted")
 
 

@@ -34,15 +34,16 @@ def remove_repeats(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    text = utf8(text_col)
+    doc_id, text = F.col(id_col), utf8(text_col)
     digest = F.unhex(F.sha2(text, 256)).alias("digest")
     keyed = docs.select(
-        F.struct(F.col(id_col).isNull().alias("is_last"), F.col(id_col).alias("id"), digest).alias("doc"),
+        F.struct(doc_id.isNull().alias("is_last"), doc_id.alias("id"), digest).alias("doc"),
         text.alias("text"),
         F.length(text).cast("long").alias("n_bytes"),
     )
     long_enough = F.col("n_bytes") >= min_bytes
-    found = attach(keyed, _ranges_of_originals(keyed.where(long_enough), min_bytes, block_size), "doc")
+    originals = _ranges_of_originals(keyed.where(long_enough), min_bytes, block_size)
+    found = attach(keyed, originals, "doc")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end")))
     is_copy = F.col("ranges").isNull() & long_enough
     removed = F.when(is_copy, whole).otherwise(F.coalesce(_joined_up(F.col("ranges")), F.array()))
@@ -67,21 +68,24 @@ def _ranges_of_originals(keyed: DataFrame, min_bytes: int, block_size: int) -> D
     placed = running_totals(originals, ["doc"], origin=F.col("n_bytes"))
     placed = checkpoint(placed.select("doc", "origin"))
     with scratch_space(keyed.sparkSession) as scratch:
-        texts = keyed.select("doc", "text").dropDuplicates(["doc"]).join(placed.hint("merge"), "doc")
+        distinct = keyed.select("doc", "text").dropDuplicates(["doc"])
+        texts = distinct.join(placed.hint("merge"), "doc")
         texts = scratch.keep(texts.drop("doc"))
         passages = scratch.replace(suspect_passages(texts, total["n_bytes"] or 0, min_bytes))
         n_bytes = passages.agg(F.sum(F.length("text"))).first()[0] or 0
         ranges = scratch.replace(repeated_ranges(passages, n_bytes, min_bytes, scratch, block_size))
         listed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges")
         by_text = attach(placed, ranges.groupBy("origin").agg(listed), "origin")
-        return scratch.replace(by_text.select("doc", F.coalesce("ranges", F.array()).alias("ranges")))
+        by_text = by_text.select("doc", F.coalesce("ranges", F.array()).alias("ranges"))
+        return scratch.replace(by_text)
 
 
 def _joined_up(ranges: Column) -> Column:
     """Maximal spans from ranges whose starts and ends both ascend."""
     firsts = F.filter(ranges, lambda r, i: (i == 0) | (r.start > F.get(ranges, i - 1).end))
-    lasts = F.filter(ranges, lambda r, i: F.coalesce(r.end < F.get(ranges, i + 1).start, F.lit(True)))
-    return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.start.alias("start"), b.end.alias("end")))
+    final = F.size(ranges) - 1
+    lasts = F.filter(ranges, lambda r, i: (i == final) | (r.end < F.get(ranges, i + 1).start))
+    return F.zip_with(firsts, lasts, lambda first, last: first.withField("end", last.end))
 
 
 def _cut_out(text: bytes | None, spans: list[dict]) -> bytes | None:

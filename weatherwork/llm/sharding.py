@@ -171,9 +171,11 @@ def _lay_out(rows: DataFrame) -> DataFrame:
     rows = checkpoint(rows)
     groups = rows.groupBy("group").agg(F.min("order").alias("first"), F.sum("size").alias("extent"))
     grouped = attach(rows, checkpoint(groups), "group").withColumn("place", F.col("first.value"))
-    placed = running_totals(grouped, ["place", "group", "order"], start=F.col("size"), rank=F.lit(1))
+    order = ["place", "group", "order"]
+    placed = running_totals(grouped, order, start=F.col("size"), rank=F.lit(1))
     end, leads = F.col("start") + F.col("extent"), F.col("order") == F.col("first")
-    return stash(placed.select("row", "start", "rank", end.alias("end"), leads.alias("leads")), "layout")
+    layout = placed.select("row", "start", "rank", end.alias("end"), leads.alias("leads"))
+    return stash(layout, "layout")
 
 
 def _last_cut_up_to(offset: Column, cuts: list[int], first: int) -> Column:

@@ -72,7 +72,8 @@ def drop_near_duplicates(
     repeated = Lookup.measure(surplus.where("stays").select("doc"))
     if repeated.is_empty:
         return kept
-    rows = filter_documents(docs, key, repeated, "semi").select(key, F.struct("*")).toDF("key", "row")
+    rows = filter_documents(docs, key, repeated, "semi")
+    rows = rows.select(key.alias("key"), F.struct("*").alias("row"))
     return kept.union(rows.dropDuplicates(["key"]).select("row.*"))
 
 

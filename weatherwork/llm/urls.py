@@ -97,7 +97,8 @@ def judge_urls(
     site = F.regexp_replace("host", r"(?s)^.*@|\.?(?::\d*)?\z", "")
     parsed = checkpoint(parsed.withColumn("site", site))
     reputations = site_reputations(parsed.where(F.col("site") != ""), z, suffixes)
-    rated = attach(parsed, checkpoint(reputations.select("site", "bad_rate", "bad_rate_low")), "site")
+    reputations = checkpoint(reputations.select("site", "bad_rate", "bad_rate_low"))
+    rated = attach(parsed, reputations, "site")
     by_reputation = F.when(F.col("bad_rate_low") > max_bad_rate, BLOCK).otherwise(ALLOW)
     return rated.withColumn("fit", _longest_fit(rules)).select(
         F.col("id").alias(id_col),
@@ -113,7 +114,7 @@ def judge_urls(
 def site_reputations(
     outcomes: DataFrame, z: float = 1.645, suffixes: Iterable[str] = COMPOUND_SUFFIXES
 ) -> DataFrame:
-    """From rows of `site` and `is_bad`: each site's counts, posterior `bad_rate` and lower bound."""
+    """From rows of `site` and `is_bad`: each site's counts, posterior `bad_rate` and its bound."""
     counts = outcomes.groupBy("site").agg(
         F.count("is_bad").alias("n"), F.count_if("is_bad").alias("bad")
     )
@@ -138,14 +139,16 @@ def site_reputations(
     mean = (F.col("bad") + strengths["site"] * F.col("prior")) / weight
     rated = rated.withColumn("bad_rate", mean)
     low = _wilson_lower_bound(F.col("bad_rate"), weight + 1, z)
-    return rated.select("site", "domain", "suffix", "n", "bad", "bad_rate", low.alias("bad_rate_low"))
+    rated = rated.withColumn("bad_rate_low", low)
+    return rated.select("site", "domain", "suffix", "n", "bad", "bad_rate", "bad_rate_low")
 
 
 def _ancestors(site: Column, suffixes: list[str]) -> dict[str, Column]:
     """The groups above a site. An IP address is its own domain, under a suffix for all of them."""
     labels = F.lit(1)
     for count in sorted({suffix.count(".") + 1 for suffix in suffixes}):
-        labels = F.when(F.substring_index(site, ".", -count).isin(suffixes), count).otherwise(labels)
+        is_listed = F.substring_index(site, ".", -count).isin(suffixes)
+        labels = F.when(is_listed, count).otherwise(labels)
 
     def ending(count: Column) -> Column:
         return F.call_function("substring_index", site, F.lit("."), -count)
