@@ -28,7 +28,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
     assert_same_rows(found.select("host", "path", "rule", "verdict"), [case[1:] for case in cases])
 
 
-def test_hosts_with_few_pages_inherit_their_domains_reputation(spark):
+def test_hosts_with_few_pages_inherit_their_domains_reputation(spark, no_broadcasts):
     pages = {f"{n}.farm.co.uk": [True] * 19 + [False] for n in range(6)}
     pages |= {f"{n}.fine{n % 3}.co.uk": [False] * 19 + [True] for n in range(12)}
     pages |= {"new.farm.co.uk": [None], "unlucky.fine0.co.uk": [True], "me@0.farm.co.uk:8": [False]}

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherwork.llm.frames import attach
+from weatherwork.operators.joins import Lookup, lookup_join
 from weatherwork.workspace import checkpoint, checkpoint_measured
 
 ALLOW, BLOCK = "allow", "block"
@@ -97,8 +98,11 @@ def judge_urls(
     site = F.regexp_replace("host", r"(?s)^.*@|\.?(?::\d*)?\z", "")
     parsed = checkpoint(parsed.withColumn("site", site))
     reputations = site_reputations(parsed.where(F.col("site") != ""), z, suffixes)
-    reputations = checkpoint(reputations.select("site", "bad_rate", "bad_rate_low"))
-    rated = attach(parsed, reputations, "site")
+    rates = Lookup.measure(reputations.select("site", "bad_rate", "bad_rate_low"))
+    if rates.fits_broadcast:
+        rated = parsed.join(rates.hinted, "site", "left")
+    else:
+        rated = attach(parsed, rates.rows, "site")
     by_reputation = F.when(F.col("bad_rate_low") > max_bad_rate, BLOCK).otherwise(ALLOW)
     return rated.withColumn("fit", _longest_fit(rules)).select(
         F.col("id").alias(id_col),
@@ -133,7 +137,7 @@ def site_reputations(
         )
         # A child's prior is its parent's posterior without the child's own pages.
         prior = (F.col("parent_bad") - F.col("bad")) / (F.col("parent_n") - F.col("n"))
-        rated = attach(tables[child], checkpoint(evidence), parent).withColumn("prior", prior)
+        rated = lookup_join(tables[child], evidence, [parent]).withColumn("prior", prior)
 
     weight = F.col("n") + strengths["site"]
     mean = (F.col("bad") + strengths["site"] * F.col("prior")) / weight
