@@ -143,6 +143,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", "predicted")
 
 
+ALL = (
+    document_shards,
+    document_languages,
+    training_batches,
+    page_verdicts,
+    embedding_duplicates,
+    repeated_strings,
+    simhash_duplicates,
+    benchmark_leaks,
+    document_secrets,
+    document_quality,
+)
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality labels, without the fifth that is kept for measuring accuracy."""
     return read_table(spark, data_dir, "labels").where(~_in_fold(0, of=5))
