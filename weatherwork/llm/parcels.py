@@ -7,7 +7,8 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from weatherwork.llm.arrays import runs
 from weatherwork.session import default_settings
@@ -16,6 +17,7 @@ from weatherwork.workspace import new_folder
 PARCELS = "to long, sender long, content binary"
 # Every job here ends in a stored table, so no later one can need its shuffle files.
 PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+SMALLEST_PIECE = 2**17
 
 Columns = list[np.ndarray]
 
@@ -50,7 +52,7 @@ def wrap_records(columns: Columns, to: np.ndarray, sender: int) -> pa.Table:
     kinds = "".join(column.dtype.char for column in columns).encode() + b" "
     planes, parts = np.concatenate([_planes(column) for column in columns]), list(runs(to))
     compressor = zstandard.ZstdCompressor(level=1)
-    contents = [kinds + compressor.compress(planes[:, part].tobytes()) for part in parts]
+    contents = [kinds + compressor.compress(planes[:, part].copy()) for part in parts]
     return parcel_table([to[part.start] for part in parts], sender, contents)
 
 
@@ -67,6 +69,18 @@ def unwrap_records(parcels: pa.Table) -> tuple[Columns, np.ndarray]:
     return columns, np.repeat(parcels["sender"].to_numpy(), counts)
 
 
+def by_bucket(parcels: DataFrame) -> GroupedData:
+    """Group parcels by address. Buckets are few and large, so tasks get them in turn."""
+    n_tasks = _shuffle_partitions(parcels.sparkSession)
+    dealt = parcels.withColumn("task", (F.col("to") % n_tasks).cast("int"))
+    return dealt.repartitionById(n_tasks, "task").groupBy("task", "to")
+
+
+def piece_size(spark: SparkSession, total: int, largest: int) -> int:
+    """How much of `total` to handle together: `largest`, or less to keep all tasks busy."""
+    return min(max(total // _shuffle_partitions(spark), SMALLEST_PIECE), largest)
+
+
 class Scratch:
     """Tables in shared storage for the steps of one job, which removes each when it has served."""
 
@@ -97,6 +111,10 @@ def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
         yield Scratch(spark)
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _planes(array: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T.copy()
 

@@ -29,14 +29,16 @@ from weatherwork.llm.parcels import (
     PARCELS,
     Columns,
     Scratch,
+    by_bucket,
     pack,
     parcel_table,
+    piece_size,
     unpack,
     unwrap_records,
     wrap_records,
 )
 
-# Blocks and buckets hold about this many suffixes, and more only to keep to the most splitters.
+# Blocks and buckets hold about this many suffixes at most, more only to keep to the most splitters.
 BLOCK_SIZE = 2**20
 MAX_BUCKETS = 2**16
 SAMPLED_PER_BUCKET = 32
@@ -199,15 +201,17 @@ def repeated_ranges(
     and a `likeness` by which similar ones share a block. The result's ranges have an `origin`,
     and a `start` and `end` counted from it.
     """
+    block_size = piece_size(passages.sparkSession, n_bytes, block_size)
     block_size = max(block_size, -(-n_bytes // MAX_BUCKETS))
     n_blocks = max(-(-n_bytes // block_size), 1)
     alike = ["likeness", "position"]
-    ordered = passages.repartitionByRange(-(-n_blocks // 4), *alike).sortWithinPartitions(alike)
-    blocks = scratch.replace(ordered.mapInArrow(lambda rows: _fill_blocks(rows, block_size), PARCELS))
+    ordered = passages.repartitionByRange(n_blocks, *alike).sortWithinPartitions(alike)
+    filled = ordered.mapInArrow(lambda rows: _fill_blocks(rows, block_size * 3 // 2), PARCELS)
+    blocks = scratch.replace(filled)
     *inner, outermost = sorts_needed(depth)
     for sort in inner:
         n_buckets = int(np.ceil(n_blocks * (2 / 3) ** (sort.level + isinstance(sort, TripleSort))))
-        blocks = scratch.replace(_with_ranks(blocks, sort, n_buckets, block_size))
+        blocks = _with_ranks(blocks, sort, n_buckets, block_size, scratch)
     return _later_occurrences(blocks, outermost, n_blocks, block_size)
 
 
@@ -303,7 +307,8 @@ class _Router:
         own = np.flatnonzero(example >= 0)
         places = (np.cumsum(example >= 0, dtype=np.uint32) - 1).take(ranks)
         example = example[own]
-        return [column.take(example) for column in records], splitter_ranks.searchsorted(own), places
+        distinct = [column.take(example) for column in records]
+        return distinct, splitter_ranks.searchsorted(own), places
 
 
 def _ask_buckets(requests: DataFrame, answer) -> DataFrame:
@@ -311,9 +316,11 @@ def _ask_buckets(requests: DataFrame, answer) -> DataFrame:
 
     def handle(parcels: pa.Table) -> pa.Table:
         to = parcels["to"][0].as_py()
-        return answer(to, *unwrap_records(parcels)) if to < MAX_BUCKETS else parcels
+        if to < MAX_BUCKETS:
+            return answer(to, *unwrap_records(parcels))
+        return parcels.select(["to", "sender", "content"])
 
-    return requests.groupBy("to").applyInArrow(handle, PARCELS)
+    return by_bucket(requests).applyInArrow(handle, PARCELS)
 
 
 def _open_replies(parcels: pa.Table, kind: type) -> tuple[bytes, np.ndarray]:
@@ -323,8 +330,10 @@ def _open_replies(parcels: pa.Table, kind: type) -> tuple[bytes, np.ndarray]:
     return own["content"][0].as_py(), answers
 
 
-def _with_ranks(blocks: DataFrame, sort: DirectSort, n_buckets: int, bucket_size: int) -> DataFrame:
-    """The blocks with one more string: names that order the sort's suffixes across all blocks."""
+def _with_ranks(
+    blocks: DataFrame, sort: DirectSort, n_buckets: int, bucket_size: int, scratch: Scratch
+) -> DataFrame:
+    """The stored blocks with one more string: names that order the sort's suffixes across all."""
     router = _Router(blocks, sort, n_buckets, bucket_size)
     stride = 4 * bucket_size if n_buckets > 1 else 2**32
     name_type = np.uint32 if n_buckets * stride <= 2**32 else np.uint64
@@ -336,7 +345,8 @@ def _with_ranks(blocks: DataFrame, sort: DirectSort, n_buckets: int, bucket_size
             distinct, buckets, places[at] = router.route(sort.records(block, at))
             kept = sort.still_needed(block)
             yield from wrap_records(distinct, buckets, block.address).to_batches()
-            yield from kept._replace(names=(*kept.names, sort.arrange(places))).as_parcel().to_batches()
+            waiting = kept._replace(names=(*kept.names, sort.arrange(places)))
+            yield from waiting.as_parcel().to_batches()
 
     def name(bucket: int, records: Columns, senders: np.ndarray) -> pa.Table:
         ranks = sort.ranks(records)
@@ -351,7 +361,10 @@ def _with_ranks(blocks: DataFrame, sort: DirectSort, n_buckets: int, bucket_size
         return block._replace(names=(*kept, np.pad(names, (0, 1)).take(places))).as_parcel()
 
     replies = _ask_buckets(blocks.mapInArrow(send, PARCELS), name)
-    return replies.groupBy("to").applyInArrow(receive, PARCELS)
+    if isinstance(sort, MergeSort):
+        # Its requests are the largest data of all, so they go before the new blocks are made.
+        replies = scratch.replace(replies)
+    return scratch.replace(replies.groupBy("to").applyInArrow(receive, PARCELS))
 
 
 def _later_occurrences(

@@ -23,7 +23,14 @@ from weatherwork.llm.arrays import (
     slices_of_weight,
     text_slices,
 )
-from weatherwork.llm.parcels import PARCELS, Columns, unwrap_records, wrap_records
+from weatherwork.llm.parcels import (
+    PARCELS,
+    Columns,
+    by_bucket,
+    piece_size,
+    unwrap_records,
+    wrap_records,
+)
 
 # The anchors of so many bytes of text are sent together, and counted by one task.
 BUCKET_BYTES = 2**23
@@ -37,7 +44,7 @@ def suspect_passages(texts: DataFrame, n_bytes: int, depth: int) -> DataFrame:
 
     `texts` is a stored table of `n_bytes` of binary `text`, each at its `origin` in the corpus.
     """
-    n_buckets = n_bytes // BUCKET_BYTES + 1
+    n_buckets = n_bytes // piece_size(texts.sparkSession, n_bytes, BUCKET_BYTES) + 1
 
     def send(batches: Batches) -> Batches:
         hasher = SpanHasher()
@@ -47,8 +54,7 @@ def suspect_passages(texts: DataFrame, n_bytes: int, depth: int) -> DataFrame:
                 yield from _address(list(map(np.concatenate, zip(*found))), n_buckets).to_batches()
 
     shared = (
-        texts.mapInArrow(send, PARCELS)
-        .groupBy("to")
+        by_bucket(texts.mapInArrow(send, PARCELS))
         .applyInArrow(_shared_anchors, "origin long, start int, count int, likeness int")
         .groupBy("origin")
         .agg(F.collect_list(F.struct("start", "count", "likeness")).alias("anchors"))
@@ -94,7 +100,8 @@ def _shared_anchors(parcels: pa.Table) -> pa.Table:
     (hashes, origins, starts, lengths, is_shared), _ = unwrap_records(parcels)
     _, inverse, counts = np.unique(hashes, return_inverse=True, return_counts=True)
     shared = np.flatnonzero(is_shared | (counts[inverse] > 1))
-    columns = {"origin": origins, "start": starts, "count": lengths, "likeness": hashes.astype(np.int32)}
+    likeness = hashes.astype(np.int32)
+    columns = {"origin": origins, "start": starts, "count": lengths, "likeness": likeness}
     return pa.table({name: column[shared] for name, column in columns.items()})
 
 
@@ -102,7 +109,7 @@ def _cut_passages(batches: Batches, depth: int) -> Batches:
     """Join each text's runs of suspect strings where they overlap."""
     for batch in text_slices(batches):
         row = pc.list_parent_indices(batch["anchors"]).to_numpy()
-        start, count, likeness = (field.to_numpy() for field in batch["anchors"].flatten().flatten())
+        start, count, likeness = (x.to_numpy() for x in batch["anchors"].flatten().flatten())
         order = np.lexsort([start, row])
         start, end, likeness = start[order], (start + count + depth - 1)[order], likeness[order]
         gaps = np.cumsum(start > np.roll(end, 1))
