@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import documents, odd_documents, prose
-from weatherwork.llm import queries, suffix_sort
+from weatherwork.llm import queries, repeats, suffix_sort
 from weatherwork.llm.repeats import remove_repeats
 
 
@@ -62,6 +62,13 @@ def test_texts_of_two_letters_where_nearly_everything_ties(spark):
     assert_as_brute_force(spark, rows, 23, block_size=500)
 
 
+def test_too_much_text_for_one_sort_gives_the_same_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCKS_PER_SORT", 2)
+    monkeypatch.setattr(repeats, "SPLIT_GROWTH", 1)
+    rows = [(n, prose(n, 20) + prose(0, 20 + n) + "ab" * n) for n in range(1, 20)]
+    assert_as_brute_force(spark, rows, 16, block_size=1_200)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 

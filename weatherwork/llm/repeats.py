@@ -4,17 +4,23 @@ Two kinds of text need no sorting, and are set aside first without changing the
 later copies of a whole text, and stretches that provably share nothing with any other.
 """
 
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherwork.llm.frames import attach, running_totals, utf8
-from weatherwork.llm.parcels import scratch_space
+from weatherwork.llm.parcels import Scratch, scratch_space
 from weatherwork.llm.suffix_sort import BLOCK_SIZE, repeated_ranges
-from weatherwork.llm.winnowing import suspect_passages
+from weatherwork.llm.winnowing import split_by_anchor, suspect_passages
 from weatherwork.workspace import checkpoint, checkpoint_measured
 
 MIN_BYTES = 100
+# More text than this is sorted in independent parts, which bounds splitters, tasks and disk.
+BLOCKS_PER_SORT = 2**15
+# The parts' passages overlap, and so are together about this many times as long.
+SPLIT_GROWTH = 5
 
 
 def remove_repeats(
@@ -72,14 +78,29 @@ def _ranges_of_originals(keyed: DataFrame, min_bytes: int, block_size: int) -> D
         texts = distinct.join(placed.hint("merge"), "doc")
         texts = scratch.keep(texts.drop("doc"))
         passages = scratch.replace(suspect_passages(texts, total["n_bytes"] or 0, min_bytes))
-        n_bytes = passages.agg(F.sum(F.length("text"))).first()[0] or 0
-        ranges = scratch.replace(repeated_ranges(passages, n_bytes, min_bytes, scratch, block_size))
+        ranges = _sort_in_parts(passages, min_bytes, block_size, scratch)
         listed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges")
         by_text = attach(placed, ranges.groupBy("origin").agg(listed), "origin")
         by_text = by_text.select("doc", F.coalesce("ranges", F.array()).alias("ranges"))
         return scratch.replace(by_text)
 
 
+def _sort_in_parts(passages: DataFrame, depth: int, block_size: int, scratch: Scratch) -> DataFrame:
+    """The `repeated_ranges` of the passages, from one sort or if need be from several."""
+    size = F.sum(F.length("text"))
+    n_bytes, limit = passages.agg(size).first()[0] or 0, BLOCKS_PER_SORT * block_size
+    if n_bytes <= limit:
+        return scratch.replace(repeated_ranges(passages, n_bytes, depth, scratch, block_size))
+    parts = split_by_anchor(passages, depth, SPLIT_GROWTH * n_bytes // limit)
+    parts = parts.repartitionByRange("part", "position").sortWithinPartitions("part")
+    parts = scratch.replace(parts)
+    found = []
+    for part, n_bytes in parts.groupBy("part").agg(size).collect():
+        own, space = parts.where(F.col("part") == part), Scratch(parts.sparkSession)
+        found.append(space.replace(repeated_ranges(own, n_bytes, depth, space, block_size)))
+    return reduce(DataFrame.union, found)
+
+
 def _joined_up(ranges: Column) -> Column:
     """Maximal spans from ranges whose starts and ends both ascend."""
     firsts = F.filter(ranges, lambda r, i: (i == 0) | (r.start > F.get(ranges, i - 1).end))

@@ -63,6 +63,29 @@ def suspect_passages(texts: DataFrame, n_bytes: int, depth: int) -> DataFrame:
     return suspects.mapInArrow(lambda batches: _cut_passages(batches, depth), PASSAGES)
 
 
+def split_by_anchor(passages: DataFrame, depth: int, n_parts: int) -> DataFrame:
+    """The same strings in shorter passages, each with a `part` that equal strings share."""
+
+    def split(batches: Batches) -> Batches:
+        hasher = SpanHasher()
+        for batch in text_slices(batches):
+            numbered = pa.record_batch({"origin": np.arange(len(batch)), "text": batch["text"]})
+            hashes, rows, starts, counts, _ = _anchors(numbered, depth, hasher)
+            texts, hashes = batch["text"].to_pylist(), hashes.astype(np.int64)
+            places = zip(rows.tolist(), starts.tolist(), (starts + counts + depth - 1).tolist())
+            yield pa.record_batch(
+                {
+                    "origin": batch["origin"].take(rows),
+                    "position": batch["position"].to_numpy()[rows] + starts,
+                    "likeness": hashes,
+                    "text": [texts[row][start:end] for row, start, end in places],
+                    "part": hashes % n_parts,
+                }
+            )
+
+    return passages.mapInArrow(split, f"{PASSAGES}, part long")
+
+
 def _anchors(texts: pa.RecordBatch, depth: int, hasher: SpanHasher) -> Columns:
     """The runs of strings with one anchor: that, origin, start, length and whether it recurs."""
     data = np.frombuffer(b"".join(texts["text"].to_pylist()), np.uint8)
