@@ -1,5 +1,6 @@
 """Inner equi-joins that hold up when one key has a large share of the rows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -24,17 +25,27 @@ SAMPLED_PER_BAND = 20
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with a measured upper bound on its size, which decides how it is joined."""
+    """A table with a measured upper bound on its size, which decides how it is joined.
+
+    `most_per_key` is about the most rows that share a join key; if unknown, a join counts them.
+    """
 
     rows: DataFrame
     n_bytes: int
+    most_per_key: int | None = None
     metrics: dict[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def measure(cls, rows: DataFrame, **metrics: Column) -> "Lookup":
-        """Compute `rows` once, taking their size and any further aggregates over them."""
+    def measure(cls, rows: DataFrame, keys: Sequence[str] = (), **metrics: Column) -> "Lookup":
+        """Compute `rows` once, taking their size and any further aggregates over them.
+
+        Given the join `keys`, a frequent-items sketch finds the commonest in the same pass.
+        """
+        if keys:
+            commonest = F.get(F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(1)), 0)
+            metrics["most_per_key"] = F.zeroifnull(commonest["count"])
         stored, measured = checkpoint_measured(rows, n_bytes=_total_bytes(rows), **metrics)
-        return cls(stored, measured.pop("n_bytes"), measured)
+        return cls(stored, measured.pop("n_bytes"), measured.pop("most_per_key", None), measured)
 
     @property
     def is_empty(self) -> bool:
@@ -66,16 +77,14 @@ class Lookup:
         return tiled_join(checkpoint(facts) if costly else facts, self.rows, keys, band_rows)
 
     def _most_per_key(self, keys: list[str]) -> int:
-        if "most_per_key" in self.metrics:
-            return self.metrics["most_per_key"] or 0
+        if self.most_per_key is not None:
+            return self.most_per_key
         return self.rows.groupBy(keys).count().agg(F.max("count")).first()[0] or 0
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
     """Join `facts`, which may be skewed, to a table of unknown size and unknown rows per key."""
-    # A frequent-items sketch finds the commonest key in the pass that measures the size.
-    commonest = F.get(F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(1)), 0)
-    return Lookup.measure(lookup, most_per_key=commonest["count"]).join_to(facts, keys)
+    return Lookup.measure(lookup, keys).join_to(facts, keys)
 
 
 def tiled_join(

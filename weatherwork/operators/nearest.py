@@ -57,7 +57,7 @@ def nearest_join(
     leaves = places.rows.select(*_cell(side), site_id, F.struct(*POSITION).alias("site_at"))
     distance = _length(*(F.col(axis) - F.col("site_at")[axis] for axis in POSITION))
     return (
-        Lookup(leaves, 2 * places.n_bytes, {"most_per_key": grid.metrics["most_sites"]})
+        Lookup(leaves, 2 * places.n_bytes, grid.metrics["most_sites"])
         .join_to(open_cells, GRID_CELL, costly=True)
         .withColumn("distance", distance)
         .where(F.col("distance") <= F.col("reach"))
@@ -83,7 +83,7 @@ def _finer_grid(places: DataFrame, side: float) -> Lookup:
         F.struct(*(F.min(axis).alias(axis) for axis in POSITION)).alias("low"),
         F.struct(*(F.max(axis).alias(axis) for axis in POSITION)).alias("high"),
     )
-    return Lookup.measure(parts, most_sites=F.max("n_sites"), most_per_key=F.lit(SPLIT**2))
+    return Lookup.measure(parts, GRID_CELL, most_sites=F.max("n_sites"))
 
 
 def _within_reach(boxes: DataFrame, per_point: WindowSpec, tie_distance: float) -> DataFrame:

@@ -71,7 +71,7 @@ def _crowded_tiles(points: DataFrame, sites: DataFrame, tile: list[str], tile_pa
     sizes = _boxes(points, tile).join(sites.groupBy(tile).count(), tile)
     is_crowded = (F.col("n_points") > 1) & (F.col("count") > tile_pairs / F.col("n_points"))
     crowded = sizes.where(is_crowded).select(*tile, "low", "high")
-    return Lookup.measure(crowded, most_per_key=F.lit(1))
+    return Lookup.measure(crowded, tile)
 
 
 def _quartered(

@@ -25,7 +25,7 @@ def substring_join(
     nothing, and an empty name occurs in every text.
     """
     in_use = F.concat(*(F.collect_set(_stem_length(F.col(name))) for name in name_columns))
-    known = Lookup.measure(names.dropna(subset=name_columns), stem_lengths=in_use)
+    known = Lookup.measure(names.dropna(subset=name_columns), name_columns, stem_lengths=in_use)
     stem_lengths = sorted(set(known.metrics["stem_lengths"])) or [0]
 
     text = F.col(text_column)
@@ -45,13 +45,13 @@ def _names_found(windows: DataFrame, known: Lookup, name_columns: list[str]) ->
     stems = words.select(_stem(F.col("word")).alias("stem"), F.length("word").alias("length"))
     derived_bytes = known.n_bytes * len(name_columns)
     pieces = (
-        Lookup(stems.distinct(), derived_bytes)
+        Lookup(stems.distinct(), derived_bytes, max(known.metrics["stem_lengths"], default=1))
         .join_to(windows.withColumn("stem", _stem(F.col("window"))), ["stem"])
         .select("text_key", F.left("window", "length").alias("word"))
     )
     # These sets hold pieces of one text, so they don't grow with the tables.
     found = (
-        Lookup(words.distinct(), derived_bytes)
+        Lookup(words.distinct(), derived_bytes, len(name_columns))
         .join_to(pieces, ["word"], costly=True)
         .groupBy("text_key")
         .agg(

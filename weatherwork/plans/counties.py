@@ -144,7 +144,8 @@ def rate_against_temperature(
     stations: DataFrame,
 ) -> DataFrame:
     """How closely each county's monthly rate follows the mean high of its map cell."""
-    highs = Lookup.measure(_monthly_cell_highs(observations, stations), years=F.collect_set("year"))
+    highs = _monthly_cell_highs(observations, stations)
+    highs = Lookup.measure(highs, CELL + MONTH, years=F.collect_set("year"))
     # Rates reach back much further than the weather; the other years needn't be read.
     recent = figures.where(F.col("year").isin(highs.metrics["years"]))
     rates = _monthly_county_rates(recent, series_places(catalog, zip_codes))
