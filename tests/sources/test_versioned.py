@@ -59,7 +59,7 @@ def test_a_long_history_of_appends_opens_few_commit_files(spark, out, monkeypatc
     table, rows, opened = out.table("t"), spark.range(1), []
     table.append(rows)
     monkeypatch.setattr(VersionedTable, "_write", lambda *_: [])
-    for _ in range(3 * LONGEST_CHAIN):
+    for _ in range(1_000):
         table.append(rows)
     read_text = Folder.read_text
 
@@ -69,7 +69,7 @@ def test_a_long_history_of_appends_opens_few_commit_files(spark, out, monkeypatc
 
     monkeypatch.setattr(Folder, "read_text", recording)
     assert_same_rows(out.read("t"), [(0,)])
-    assert out.table("t").version == 3 * LONGEST_CHAIN + 1 and len(set(opened)) <= LONGEST_CHAIN
+    assert out.table("t").version == 1_001 and len(set(opened)) <= LONGEST_CHAIN
 
 
 def test_upserts_replace_by_key_and_are_gathered_in_time(spark, out):

@@ -153,6 +153,14 @@ def test_a_backlog_is_worked_off_in_steps(spark, stored, tmp_path, out, monkeypa
     assert out.table("out_of_order").notes["step"] == 2 and out.read("out_of_order").isEmpty()
 
 
+def test_a_few_new_readings_do_not_rewrite_those_that_wait(spark, stored, out):
+    job = DailyPairs(spark, out.path)
+    highs = [reading("TMAX", 1.0, 0, sid=str(n)) for n in range(200)]
+    for rows in highs, [reading("TMIN", 0.0, 1, sid="7")]:
+        pairs = job.run(ordered_feed(spark, stored("observations", rows), "observations"))
+    assert pairs.count() == 1 and not out.table("waiting").unused_folders()
+
+
 def test_a_wrong_clock_costs_only_its_own_station_and_is_reported(spark, stored, out, caplog):
     deliveries = [
         [reading("TMAX", 100.0, 0), reading("TMAX", 1.0, 400 * 24, sid="B")],

@@ -69,6 +69,12 @@ class VersionedTable:
         """The notes of the last commit."""
         return self._commit(self.version).notes
 
+    @property
+    def is_fragmented(self) -> bool:
+        """Whether later folders outweigh the first or are many, so that a rewrite pays off."""
+        first, *later = [self._folder.size_of(name) for name in self._folders(self.version)] or [0]
+        return sum(later) > first or len(later) + 1 >= LONGEST_CHAIN
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of `version`, by default the last. Later writes don't affect them.
 
@@ -116,13 +122,12 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, keys: list[str], **notes: Any) -> None:
         """Add `rows`, one per key, in place of those with their keys, in an unpartitioned table.
 
-        Only they are written, until the changes outweigh the rest or have become many.
+        Only they are written, unless the table `is_fragmented`.
         """
         version = self.version + 1
         last = self._commit(version - 1)
-        base, *changes = [self._folder.size_of(name) for name in self._folders(version - 1)] or [0]
         stamped, since = rows.withColumn(WRITTEN_IN, F.lit(version).cast("long")), last.since
-        if base and (last.keys != keys or sum(changes) > base or len(changes) + 1 >= LONGEST_CHAIN):
+        if version > 1 and (last.keys != keys or self.is_fragmented):
             everything = stamped.unionByName(self.read(), allowMissingColumns=True)
             stamped, since = last_per_key(everything, keys, [WRITTEN_IN]), version
         folders = self._write(stamped.sortWithinPartitions(keys))

@@ -10,7 +10,7 @@ from weatherwork.functions.units import midpoint_fahrenheit
 from weatherwork.operators.joins import lookup_join, tiled_join
 from weatherwork.plans.readings import HIGH, LOW, STATION_DAY, has_key, is_measure
 from weatherwork.sources.tables import SCHEMAS
-from weatherwork.streaming.job import is_new_batch
+from weatherwork.streaming.job import is_new_batch, rows_with_keys
 from weatherwork.streaming.ordered import OrderedJob, Progress
 from weatherwork.workspace import checkpoint
 
@@ -26,9 +26,9 @@ PAIR_SCHEMA = "sid string, date date, tmax double, tmin double, tave double"
 class DailyPairs(OrderedJob):
     """Appends a pair for each high and low of a station day that arrive within a week.
 
-    Readings wait in a table until no partner can come any more, so state covers about
-    each station's last week. A stream-stream join would instead put every reading of a
-    backlog through the state store, and all of a crowded station day through one task.
+    Readings wait in a table, which is cut back to about each station's last week whenever
+    it has doubled. A stream-stream join would instead put every reading of a backlog
+    through the state store, and all of a crowded station day through one task.
     """
 
     def relevant(self, feed: DataFrame) -> DataFrame:
@@ -45,13 +45,17 @@ class DailyPairs(OrderedJob):
         if not is_new_batch(state, **progress):
             return
         waiting = state.read_or_empty(SCHEMAS["observations"])
-        timed = arrivals.join(checkpoint(_latest(waiting)).hint("merge"), "sid", "left")
+        concerned = rows_with_keys(waiting, arrivals, "sid")
+        timed = arrivals.join(checkpoint(_latest(concerned)).hint("merge"), "sid", "left")
         is_late = F.coalesce(F.col("received_at") < F.col("latest") - FEED_DISORDER, F.lit(False))
         set_aside(timed.where(is_late))
         on_time = timed.where(~is_late).drop("latest")
         if is_new_batch(pairs, **progress):
-            pairs.append(new_pairs(waiting, on_time), **progress)
-        state.replace(still_waiting(waiting.unionByName(on_time)), **progress)
+            pairs.append(new_pairs(concerned, on_time), **progress)
+        if state.version and not state.is_fragmented:
+            state.append(on_time, **progress)
+        else:
+            state.replace(still_waiting(waiting.unionByName(on_time)), **progress)
 
 
 def new_pairs(waiting: DataFrame, arrivals: DataFrame) -> DataFrame:
