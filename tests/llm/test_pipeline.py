@@ -15,7 +15,7 @@ QUESTION = prose(500, 30)
 def data_folder(spark, tmp_path):
     def write(docs, labels):
         tables = {
-            "documents": documents(spark, docs).selectExpr("*", "long(length(text)) AS n_chars"),
+            "documents": documents(spark, docs).selectExpr("*", "bigint(length(text)) AS n_chars"),
             "labels": frame(spark, "doc_id long, quality int", labels),
             "benchmark": frame(spark, "item_id long, text string", [(1, QUESTION)]),
         }
