@@ -140,7 +140,9 @@ def embedding_components(
     distinct = distinct.agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     distinct = distinct.withColumn("node", _digest())
     nodes, measured = checkpoint_measured(distinct, count=F.count("*"))
-    sample = nodes.orderBy("node").limit(settings.sample_rows).select("vector").toArrow()
+    draw = F.pmod(F.xxhash64("node"), F.lit(measured["count"] + 1))
+    sample = nodes.where(draw < settings.sample_rows).orderBy("node")
+    sample = sample.limit(settings.sample_rows).select("vector").toArrow()
     forest = Forest.fit(sample[0].combine_chunks(), measured["count"], min_cosine, settings)
 
     found = checkpoint(_compare_in_leaves(nodes, forest, min_cosine))
