@@ -1,7 +1,6 @@
 """The corpus pipeline from end to end. Its secret and its spoiled texts are made up."""
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import documents, odd_documents, prose
