@@ -7,6 +7,7 @@ words ("the password is required") are not.
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from weatherwork.llm.frames import readable
 from weatherwork.llm.guessing import LONGEST_WORD, SHORTEST_WORD, Guesser
 from weatherwork.llm.sharing import Shared
+from weatherwork.workspace import checkpoint
 
 MIN_BITS = 20.0
 DICTIONARY_WORDS = 30_000
@@ -102,7 +104,13 @@ def frequent_words(
     fitting = tokens.where(F.length("word").between(SHORTEST_WORD, LONGEST_WORD))
     uses = fitting.groupBy("word").count()
     words = uses.where((F.col("count") >= min_uses) & F.col("word").rlike(r"^\p{L}+\z"))
-    return [row.word for row in words.orderBy(F.desc("count"), "word").limit(count).collect()]
+    # Counts by order of magnitude locate the cut, so that not every task sends `count` words.
+    words = checkpoint(words.withColumn("level", F.floor(4 * F.log2("count"))))
+    levels = sorted(words.groupBy("level").count().collect(), reverse=True)
+    above = accumulate((n_words for _, n_words in levels), initial=0)
+    needed = [level for (level, _), n_above in zip(levels, above) if n_above < count]
+    commonest = words.where(F.col("level").isin(needed)).orderBy(F.desc("count"), "word")
+    return [row.word for row in commonest.limit(count).collect()]
 
 
 def find_secrets(
