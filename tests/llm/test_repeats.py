@@ -66,7 +66,7 @@ def test_too_much_text_for_one_sort_gives_the_same_in_parts(spark, monkeypatch):
     monkeypatch.setattr(repeats, "BLOCKS_PER_SORT", 2)
     monkeypatch.setattr(repeats, "SPLIT_GROWTH", 1)
     rows = [(n, prose(n, 20) + prose(0, 20 + n) + "ab" * n) for n in range(1, 20)]
-    assert_as_brute_force(spark, rows, 16, block_size=1_200)
+    assert_as_brute_force(spark, rows, 16, block_size=1_600)
 
 
 def test_an_empty_table_gives_no_rows(spark):
@@ -77,7 +77,7 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_recursion_orders_prefixes_as_a_plain_sort_does(depth):
     text = bytes(random.Random(depth).choices(b"\x00a\xff", [1, 40, 1], k=1_501))
     lengths = np.array([700, 3, 798])
-    block = suffix_sort.Block(lengths, lengths, lengths, np.frombuffer(text, np.uint8))
+    block = suffix_sort.Block(0, lengths, lengths, lengths, np.frombuffer(text, np.uint8))
     for sort in suffix_sort.sorts_needed(depth):
         at = sort.suffixes(block)
         ranks = np.zeros(len(block.symbols(sort.level)), dtype=np.uint64)

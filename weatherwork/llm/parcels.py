@@ -69,8 +69,8 @@ def unwrap_records(parcels: pa.Table) -> tuple[Columns, np.ndarray]:
     return columns, np.repeat(parcels["sender"].to_numpy(), counts)
 
 
-def by_bucket(parcels: DataFrame) -> GroupedData:
-    """Group parcels by address. Buckets are few and large, so tasks get them in turn."""
+def by_address(parcels: DataFrame) -> GroupedData:
+    """Group parcels by address. The groups are few and large, so tasks get them in turn."""
     n_tasks = _shuffle_partitions(parcels.sparkSession)
     dealt = parcels.withColumn("task", (F.col("to") % n_tasks).cast("int"))
     return dealt.repartitionById(n_tasks, "task").groupBy("task", "to")
@@ -91,7 +91,7 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Store rows in a new folder, and continue from there."""
         self._folders.append(new_folder(self._spark, "scratch"))
-        rows.write.option("compression", "zstd").parquet(self._folders[-1])
+        rows.write.option("parquet.enable.dictionary", "false").parquet(self._folders[-1])
         return self._spark.read.schema(rows.schema).parquet(self._folders[-1])
 
     def replace(self, rows: DataFrame) -> DataFrame:

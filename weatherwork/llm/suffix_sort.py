@@ -17,19 +17,22 @@ to the buckets between sampled splitters. A bucket sorts what it gets and answer
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from weatherwork.llm.arrays import Batches, expand_ranges, run_starts
 from weatherwork.llm.parcels import (
     PARCELS,
     Columns,
     Scratch,
-    by_bucket,
+    by_address,
     pack,
     parcel_table,
     piece_size,
@@ -50,8 +53,10 @@ class Block(NamedTuple):
     """Passages laid end to end, and the strings of names that the recursion has made of them.
 
     A passage has its `position` in the whole corpus, and that of its text, its `origin`.
+    Blocks have their addresses after those of the buckets.
     """
 
+    address: int
     origins: np.ndarray
     positions: np.ndarray
     lengths: np.ndarray
@@ -59,19 +64,14 @@ class Block(NamedTuple):
     names: tuple[np.ndarray, ...] = ()
 
     @classmethod
-    def unpack(cls, content: bytes) -> "Block":
+    def unpack(cls, address: int, content: bytes) -> "Block":
         """The block that was packed."""
         arrays = unpack(content)
-        return cls(*arrays[:4], tuple(arrays[4:]))
+        return cls(address, *arrays[:4], tuple(arrays[4:]))
 
     def as_parcel(self) -> pa.Table:
         """The block, addressed to itself."""
-        return parcel_table([self.address], SELF, [pack([*self[:4], *self.names])])
-
-    @property
-    def address(self) -> int:
-        """A number that no bucket and no other block has."""
-        return MAX_BUCKETS + int(self.positions[0])
+        return parcel_table([self.address], SELF, [pack([*self[1:5], *self.names])])
 
     def symbols(self, level: int) -> np.ndarray:
         """The string at a level of the recursion. Three bytes, as a number, are their own name."""
@@ -123,7 +123,7 @@ class DirectSort:
 
 @dataclass(frozen=True)
 class TripleSort(DirectSort):
-    """Orders the sampled triples, whose ranks are the string of the next level."""
+    """Orders the sample by its first triples, whose ranks are the string of the next level."""
 
     depth: int = 3
 
@@ -149,8 +149,7 @@ class MergeSort(DirectSort):
 
     def records(self, block: Block, at: np.ndarray) -> Columns:
         symbols = block.symbols(self.level)
-        ranks = np.zeros(len(symbols), dtype=block.names[-1].dtype)
-        ranks[1::3], ranks[2::3] = np.split(block.names[-1], [len(ranks[1::3])])
+        ranks = _unsample(block.names[-1], len(symbols))
         phase = (at.astype(np.uint32) % 3).astype(np.uint8)
         steps = [0, 1, *range(3 * sample_depth(self.depth), self.depth)]
         near, far = ranks.take(at + (phase == 0)), ranks[1:].take(at + (phase != 1))
@@ -188,6 +187,8 @@ def sorts_needed(depth: int, level: int = 0) -> list[DirectSort]:
     """The recursion, as the sorts that order a level's suffixes by `depth` symbols."""
     if sample_depth(depth) < 1:
         return [DirectSort(level, depth)]
+    if sample_depth(depth) <= 2:
+        return [TripleSort(level, 3 * sample_depth(depth)), MergeSort(level, depth)]
     naming = [TripleSort(level)] if level else []
     return [*naming, *sorts_needed(sample_depth(depth), level + 1), MergeSort(level, depth)]
 
@@ -206,8 +207,7 @@ def repeated_ranges(
     n_blocks = max(-(-n_bytes // block_size), 1)
     alike = ["likeness", "position"]
     ordered = passages.repartitionByRange(n_blocks, *alike).sortWithinPartitions(alike)
-    filled = ordered.mapInArrow(lambda rows: _fill_blocks(rows, block_size * 3 // 2), PARCELS)
-    blocks = scratch.replace(filled)
+    blocks = scratch.replace(_as_blocks(ordered, block_size * 3 // 2))
     *inner, outermost = sorts_needed(depth)
     for sort in inner:
         n_buckets = int(np.ceil(n_blocks * (2 / 3) ** (sort.level + isinstance(sort, TripleSort))))
@@ -221,32 +221,40 @@ def sort_rows(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
     The leading bits nearly always decide, so only ties that differ later are sorted again.
     """
     n_rows = len(columns[0])
-    spare_bits = 64 - n_rows.bit_length()
+    index_bits = n_rows.bit_length()
+    spare_bits = 64 - index_bits
     words = _bit_words(columns, spare_bits)
-    keys = next(words)
-    order, is_new = keys.argsort(), np.ones(n_rows, dtype=bool)
-    keys = keys.take(order)
+    # Sorting numbers that end in their own index is much faster than sorting indices.
+    keys = next(words) << index_bits | np.arange(n_rows, dtype=np.uint64)
+    keys.sort()
+    order, is_new = (keys & (2**index_bits - 1)).view(np.int64), np.ones(n_rows, dtype=bool)
+    keys >>= index_bits
     is_new[1:] = keys[1:] != keys[:-1]
     for word in words:
-        keys, tie = word.take(order), np.cumsum(is_new)
-        is_open = np.zeros(n_rows + 1, dtype=bool)
-        is_open[tie[1:][~is_new[1:] & (keys[1:] != keys[:-1])]] = True
-        at = np.flatnonzero(is_open.take(tie))
-        moved = at[(tie[at].astype(np.uint64) << spare_bits | keys[at]).argsort()]
-        order[at], keys[at] = order[moved], keys[moved]
-        is_new[1:] |= keys[1:] != keys[:-1]
+        keys = word.take(order)
+        undecided = np.flatnonzero(~is_new[1:] & (keys[1:] != keys[:-1]))
+        if len(undecided):
+            edges = np.flatnonzero(np.append(is_new, True))
+            ties = edges.searchsorted(undecided, "right") - 1
+            ties = ties[run_starts(ties)]
+            lengths = edges[ties + 1] - edges[ties]
+            at = expand_ranges(edges[ties], lengths)
+            keys = np.repeat(ties.astype(np.uint64), lengths) << spare_bits | keys.take(at)
+            moved = keys.argsort()
+            order[at] = order.take(at.take(moved))
+            is_new[at[run_starts(keys.take(moved))]] = True
     return order, is_new
 
 
-def _bit_words(columns: Columns, later_bits: int) -> Iterator[np.ndarray]:
-    """The columns' significant bits in a row: first 64 of them, then `later_bits` at a time."""
-    word, free = np.uint64(0), 64
+def _bit_words(columns: Columns, word_bits: int) -> Iterator[np.ndarray]:
+    """The columns' significant bits in a row, `word_bits` at a time."""
+    word, free = np.uint64(0), word_bits
     for column in columns:
-        width, column = int(column.max(initial=0)).bit_length(), column.astype(np.uint64)
+        width = int(column.max(initial=0)).bit_length()
         while width > free:
             width -= free
             yield word << free | column >> width
-            word, free, column = np.uint64(0), later_bits, column & (2**width - 1)
+            word, free, column = np.uint64(0), word_bits, column & (2**width - 1)
         word, free = word << width | column, free - width
     yield word
 
@@ -256,25 +264,38 @@ def _sample(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[1::3], values[2::3]])
 
 
-def _fill_blocks(batches: Batches, block_size: int) -> Batches:
-    def block_of(rows: list[dict]) -> Batches:
-        numbers = np.array([(row["origin"], row["position"], len(row["text"])) for row in rows])
-        text = np.frombuffer(b"".join(row["text"] for row in rows), np.uint8)
-        yield from Block(*numbers.T, text).as_parcel().to_batches()
+def _unsample(sampled: np.ndarray, length: int) -> np.ndarray:
+    """Sampled values back at their positions, with zeros at the others."""
+    values = np.zeros(length, dtype=sampled.dtype)
+    values[1::3], values[2::3] = np.split(sampled, [len(values[1::3])])
+    return values
+
+
+def _as_blocks(passages: DataFrame, largest: int) -> DataFrame:
+    """Each partition's passages as a block, or as several if they have over `largest` bytes."""
+
+    def fill(batches: Batches) -> Batches:
+        filled = 0
 
-    held, size = [], 0
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        held.append(row)
-        size += len(row["text"])
-        if size >= block_size:
-            yield from block_of(held)
-            held, size = [], 0
-    if held:
-        yield from block_of(held)
+        def block_number(row: dict) -> int:
+            nonlocal filled
+            filled += len(row["text"])
+            return (filled // largest << 32) + row["partition"]
+
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for number, members in groupby(rows, block_number):
+            origins, positions, texts = zip(*map(itemgetter("origin", "position", "text"), members))
+            places = np.array([origins, positions, list(map(len, texts))])
+            text = np.frombuffer(b"".join(texts), np.uint8)
+            yield from Block(MAX_BUCKETS + number, *places, text).as_parcel().to_batches()
+
+    return passages.withColumn("partition", F.spark_partition_id()).mapInArrow(fill, PARCELS)
 
 
 def _blocks(batches: Batches) -> Iterator[Block]:
-    return (Block.unpack(content.as_py()) for batch in batches for content in batch["content"])
+    for batch in batches:
+        for address, content in zip(batch["to"], batch["content"]):
+            yield Block.unpack(address.as_py(), content.as_py())
 
 
 class _Router:
@@ -320,7 +341,7 @@ def _ask_buckets(requests: DataFrame, answer) -> DataFrame:
             return answer(to, *unwrap_records(parcels))
         return parcels.select(["to", "sender", "content"])
 
-    return by_bucket(requests).applyInArrow(handle, PARCELS)
+    return by_address(requests).applyInArrow(handle, PARCELS)
 
 
 def _open_replies(parcels: pa.Table, kind: type) -> tuple[bytes, np.ndarray]:
@@ -341,10 +362,10 @@ def _with_ranks(
     def send(batches: Batches) -> Batches:
         for block in _blocks(batches):
             at = sort.suffixes(block)
-            places = np.zeros(len(block.symbols(sort.level)), dtype=np.uint32)
-            distinct, buckets, places[at] = router.route(sort.records(block, at))
-            kept = sort.still_needed(block)
+            distinct, buckets, place_of = router.route(sort.records(block, at))
             yield from wrap_records(distinct, buckets, block.address).to_batches()
+            places = np.zeros(len(block.symbols(sort.level)), dtype=np.uint32)
+            places[at], kept = place_of, sort.still_needed(block)
             waiting = kept._replace(names=(*kept.names, sort.arrange(places)))
             yield from waiting.as_parcel().to_batches()
 
@@ -356,7 +377,7 @@ def _with_ranks(
 
     def receive(parcels: pa.Table) -> pa.Table:
         own, names = _open_replies(parcels, name_type)
-        block = Block.unpack(own)
+        block = Block.unpack(parcels["to"][0].as_py(), own)
         *kept, places = block.names
         return block._replace(names=(*kept, np.pad(names, (0, 1)).take(places))).as_parcel()
 
@@ -364,7 +385,7 @@ def _with_ranks(
     if isinstance(sort, MergeSort):
         # Its requests are the largest data of all, so they go before the new blocks are made.
         replies = scratch.replace(replies)
-    return scratch.replace(replies.groupBy("to").applyInArrow(receive, PARCELS))
+    return scratch.replace(by_address(replies).applyInArrow(receive, PARCELS))
 
 
 def _later_occurrences(
@@ -401,7 +422,7 @@ def _later_occurrences(
         return pa.table({"origin": origin, "start": start, "end": end})
 
     replies = _ask_buckets(blocks.mapInArrow(send, PARCELS), judge)
-    return replies.groupBy("to").applyInArrow(receive, "origin long, start long, end long")
+    return by_address(replies).applyInArrow(receive, "origin long, start long, end long")
 
 
 def _earliest(ranks: np.ndarray, positions: np.ndarray, n_ranks: int) -> np.ndarray:

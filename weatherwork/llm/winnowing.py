@@ -26,7 +26,7 @@ from weatherwork.llm.arrays import (
 from weatherwork.llm.parcels import (
     PARCELS,
     Columns,
-    by_bucket,
+    by_address,
     piece_size,
     unwrap_records,
     wrap_records,
@@ -54,7 +54,7 @@ def suspect_passages(texts: DataFrame, n_bytes: int, depth: int) -> DataFrame:
                 yield from _address(list(map(np.concatenate, zip(*found))), n_buckets).to_batches()
 
     shared = (
-        by_bucket(texts.mapInArrow(send, PARCELS))
+        by_address(texts.mapInArrow(send, PARCELS))
         .applyInArrow(_shared_anchors, "origin long, start int, count int, likeness int")
         .groupBy("origin")
         .agg(F.collect_list(F.struct("start", "count", "likeness")).alias("anchors"))
