@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate, combinations_with_replacement, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, odd_documents, prose
 from weatherwork.llm import queries, sharding
@@ -72,6 +73,40 @@ def test_odd_rows_and_a_crowd_of_copies_over_many_ranges(spark, tmp_path):
     assert max(loads.values()) == least_largest_shard(list(groups.values()), 3)
 
 
+@pytest.fixture
+def page_reads(monkeypatch):
+    """For each read of a layout, the number of groups in its fullest page."""
+    fullest, read = [], sharding.Layout._read
+
+    def recorded(layout, pages):
+        read(layout, pages)
+        fullest.append(max(len(layout._pages[page][0]) for page in pages))
+
+    monkeypatch.setattr(sharding.Layout, "_read", recorded)
+    return fullest
+
+
+def shard_loads(spark, n_rows, size, n_shards):
+    rows = spark.range(n_rows).withColumn("size", size)
+    sharded = sharding.assign_shards(rows, n_shards, F.col("size"), F.col("id"), F.col("id"))
+    return [load for _, load in sharded.groupBy("shard").sum("size").collect()]
+
+
+def test_hundreds_of_shards_take_few_reads(spark, page_reads):
+    loads = shard_loads(spark, 200_000, 1 + F.crc32(F.col("id").cast("string")) % 8_000, 200)
+    sizes = [1 + zlib.crc32(str(n).encode()) % 8_000 for n in range(200_000)]
+    assert len(loads) == 200 and sum(loads) == sum(sizes)
+    assert max(loads) == sharding.smallest_capacity(ListedLayout(sizes), 200)
+    assert len(page_reads) < 30
+
+
+def test_pages_stay_small_where_tiny_groups_lie_beside_huge_ones(spark, page_reads, monkeypatch):
+    monkeypatch.setattr(sharding, "MAX_PAGE_GROUPS", 50)
+    size = F.when(F.col("id").between(1, 2_000), 1).otherwise(2**33)
+    assert shard_loads(spark, 2_002, size, 2) == [2**33 + 1_000] * 2
+    assert max(page_reads) <= 51
+
+
 def test_no_rows_and_no_shards(spark):
     assert sharding.shard_documents(documents(spark, []), 8).count() == 0
     with pytest.raises(ValueError, match="n_shards"):

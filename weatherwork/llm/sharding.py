@@ -6,9 +6,8 @@ The search for the smallest capacity therefore reads a few small pages of the la
 Everything here is built from DataFrame functions.
 """
 
-from bisect import bisect_right
-from functools import reduce
-from operator import or_
+from array import array
+from bisect import bisect_left, bisect_right
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +15,12 @@ from pyspark.sql import functions as F
 from weatherwork.llm.frames import attach, running_totals, unpack, utf8
 from weatherwork.workspace import checkpoint, stash
 
-# A page spans this many units of size, and so at most this many groups.
-PAGE_SIZE = 2**15
-PAGES_PER_READ = 16
-PAGES_KEPT = 64
+# The more shards, the further a cut wanders during the search, so the more groups a page holds.
+PAGE_GROUPS_PER_SHARD = 4
+# Pages hold at most this many groups on average, and no more than this many start in any one.
+MAX_MEAN_PAGE_GROUPS, MAX_PAGE_GROUPS = 2**9, 2**13
+PAGES_PER_READ = 64
+GROUPS_KEPT = 2**22
 
 
 def text_size(text_col: str) -> Column:
@@ -67,7 +68,7 @@ def assign_shards(
             F.struct(order.alias("value"), F.monotonically_increasing_id()).alias("order"),
         )
     )
-    layout = Layout(placed.where("leads").select("start", "end", "rank"))
+    layout = Layout(placed.where("leads").select("start", "end", "rank"), n_shards)
     cuts = even_cuts(layout, n_shards, smallest_capacity(layout, n_shards))
     first_ranks = F.lit([layout.rank_at(cut) for cut in cuts]).cast("array<long>")
     sharded = placed.withColumn("shard", _last_cut_up_to(F.col("start"), cuts, 0))
@@ -84,11 +85,14 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 class Layout:
     """Finds the group at an offset in a table of their `start`, `end` and first row's `rank`."""
 
-    def __init__(self, groups: DataFrame):
-        total, largest = groups.agg(F.max("end"), F.max(F.col("end") - F.col("start"))).first()
+    def __init__(self, groups: DataFrame, n_shards: int):
+        extent = F.col("end") - F.col("start")
+        total, largest, count = groups.agg(F.max("end"), F.max(extent), F.count("*")).first()
         self.total, self.largest = total or 0, largest or 0
+        per_page = min(PAGE_GROUPS_PER_SHARD * n_shards, MAX_MEAN_PAGE_GROUPS)
+        self._page_size = _bounded_page_size(groups, per_page * self.total // max(count, 1))
         self._groups = groups
-        self._pages: dict[int, list[tuple[int, int, int]]] = {}
+        self._pages: dict[int, list[array]] = {}
 
     def cuts_around(self, offset: int, stride: int) -> tuple[int, int]:
         """The last possible cut up to `offset` and the next one, kept within the layout.
@@ -104,20 +108,23 @@ class Layout:
         return self._group_at(cut, 0)[2] if cut else 0
 
     def _group_at(self, offset: int, stride: int) -> tuple[int, int, int]:
-        if offset // PAGE_SIZE not in self._pages:
+        if offset // self._page_size not in self._pages:
+            if sum(len(starts) for starts, _, _ in self._pages.values()) > GROUPS_KEPT:
+                self._pages.clear()
             ahead = (offset + step * stride for step in range(PAGES_PER_READ))
-            self._read({at // PAGE_SIZE for at in ahead if 0 <= at < self.total})
-        page = self._pages[offset // PAGE_SIZE]
-        return page[bisect_right(page, offset, key=lambda group: group[0]) - 1]
+            wanted = {at // self._page_size for at in ahead if 0 <= at < self.total}
+            self._read(wanted - self._pages.keys())
+        starts, ends, ranks = self._pages[offset // self._page_size]
+        place = bisect_right(starts, offset) - 1
+        return starts[place], ends[place], ranks[place]
 
     def _read(self, pages: set[int]) -> None:
-        spans = {page: (page * PAGE_SIZE, (page + 1) * PAGE_SIZE) for page in pages}
-        overlaps = ((F.col("end") > low) & (F.col("start") < high) for low, high in spans.values())
-        groups = sorted(map(tuple, self._groups.where(reduce(or_, overlaps)).collect()))
-        if len(self._pages) >= PAGES_KEPT:
-            self._pages.clear()
+        spans = {page: (page * self._page_size, (page + 1) * self._page_size) for page in pages}
+        overlaps = " OR ".join(f"`end` > {low} AND start < {high}" for low, high in spans.values())
+        starts, ends, ranks = zip(*sorted(self._groups.where(overlaps).collect()))
         for page, (low, high) in spans.items():
-            self._pages[page] = [group for group in groups if group[1] > low and group[0] < high]
+            own = slice(bisect_right(ends, low), bisect_left(starts, high))
+            self._pages[page] = [array("q", column[own]) for column in (starts, ends, ranks)]
 
 
 def smallest_capacity(layout: Layout, n_shards: int) -> int:
@@ -163,6 +170,17 @@ def even_cuts(layout: Layout, n_shards: int, capacity: int) -> list[int]:
     return [0, *(cut for cut in cuts[1:] if cut < layout.total)]
 
 
+def _bounded_page_size(groups: DataFrame, size: int) -> int:
+    """A span of offsets, `size` or less, of which none has over `MAX_PAGE_GROUPS` starts."""
+    while size > MAX_PAGE_GROUPS:
+        pages = groups.groupBy(F.expr(f"start div {size}")).count()
+        fullest = pages.agg(F.max("count")).first()[0]
+        if fullest <= MAX_PAGE_GROUPS:
+            break
+        size = max(size * MAX_PAGE_GROUPS // (2 * fullest), MAX_PAGE_GROUPS)
+    return size
+
+
 def _lay_out(rows: DataFrame) -> DataFrame:
     """Give each row its `start` and `rank`, and the row that `leads` a group the group's `end`.
 
