@@ -58,3 +58,19 @@ def test_a_fit_that_runs_out_of_passes_says_so(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
     with pytest.warns(UserWarning, match="not settled"):
         kmeans.fit_positions(frame(spark, SCHEMA, [(n**2 / 9, 0.0) for n in range(20)]), k=2)
+
+
+@pytest.mark.parametrize("n_points, k", [(1, 2), (5, 5), (3_001, 400)])
+@pytest.mark.parametrize("in_grid_order", [True, False])
+def test_seeding_by_bands_draws_what_updating_every_point_draws(n_points, k, in_grid_order):
+    generator = np.random.default_rng(0)
+    points = generator.normal(size=(2, n_points)) * generator.choice([1, 30], n_points)
+    weights = generator.integers(1, 50, n_points)
+    if in_grid_order:
+        points = points[:, points[0].argsort()]
+    chosen, odds, gaps = [], weights, np.inf
+    for draw in np.random.default_rng(7).random(k):
+        chosen.append(odds.cumsum().searchsorted(draw * odds.sum()))
+        gaps = np.minimum(gaps, np.square(points - points[:, chosen[-1:]]).sum(axis=0))
+        odds = weights * gaps
+    assert np.array_equal(kmeans._spread_out(points, weights, k, seed=7), points[:, chosen])

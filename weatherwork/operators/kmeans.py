@@ -171,13 +171,33 @@ def fetch_centres(centres: DataFrame, order: list[str]) -> pa.Table:
 
 
 def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Draw `k` points, favouring those far from the ones drawn before (k-means++)."""
-    lat, lon = points
-    chosen, odds, gaps = [], weights, np.inf
+    """Draw `k` points, favouring those far from the ones drawn before (k-means++).
+
+    The points are cut into runs, which are narrow bands of latitude if they come in grid
+    order. A draw picks a band and then a point, and updates only the bands within its reach.
+    """
+    width = math.isqrt(len(weights))
+    padding = (0, -len(weights) % width)
+    lat, lon = (np.pad(axis, padding, "edge").reshape(-1, width) for axis in points)
+    weights = np.pad(weights, padding).reshape(-1, width)
+    south, north = lat.min(axis=1), lat.max(axis=1)
+    gaps, odds = np.full(lat.shape, np.inf), weights.astype(float)
+    chosen, widest_gaps, band_odds = [], gaps.max(axis=1), odds.sum(axis=1)
     for draw in np.random.default_rng(seed).random(k):
-        totals = np.cumsum(odds)
-        index = np.searchsorted(totals, draw * totals[-1])
-        chosen.append(index)
-        gaps = np.minimum(gaps, np.square(lat - lat[index]) + np.square(lon - lon[index]))
-        odds = weights * gaps
+        band, rest = _locate(band_odds, draw * band_odds.sum())
+        chosen.append(band * width + _locate(odds[band], rest)[0])
+        new_lat, new_lon = points[:, chosen[-1]]
+        outside = np.maximum(np.maximum(south - new_lat, new_lat - north), 0)
+        (near,) = (np.square(outside) < widest_gaps).nonzero()
+        distances = np.square(lat[near] - new_lat) + np.square(lon[near] - new_lon)
+        gaps[near] = near_gaps = np.minimum(gaps[near], distances)
+        odds[near] = near_odds = weights[near] * near_gaps
+        widest_gaps[near], band_odds[near] = near_gaps.max(axis=1), near_odds.sum(axis=1)
     return points[:, chosen]
+
+
+def _locate(amounts: np.ndarray, target: float) -> tuple[int, float]:
+    """Which of the amounts, laid end to end, reaches `target`, and how far into it that is."""
+    totals = amounts.cumsum()
+    index = totals.searchsorted(min(target, totals[-1]))
+    return index, target - (totals[index - 1] if index else 0)
