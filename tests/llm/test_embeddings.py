@@ -39,7 +39,7 @@ def test_links_in_a_tiled_crowd_are_counted_once_as_by_brute_force(spark, monkey
     smallest = components_of(range(len(vectors)), np.argwhere(is_link))
     rows = zip(range(len(vectors)), vectors.tolist(), labels.tolist())
     assert_same_rows(
-        find(spark, rows, settings=embeddings.ForestSettings(leaf_size=32)),
+        find(spark, rows, settings=embeddings.ForestSettings(leaf_size=32, trees_at_once=3)),
         [(n, int(is_link[n].sum()) - 1, least, n == least) for n, least in enumerate(smallest)],
     )
 

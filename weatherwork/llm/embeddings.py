@@ -8,6 +8,7 @@ that the two share, so links are counted exactly once without ever being listed.
 
 import math
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 from weatherwork.llm.arrays import Batches, list_array, runs, whole_groups
 from weatherwork.llm.components import local_roots, smallest_in_component
 from weatherwork.llm.frames import attach
+from weatherwork.llm.parcels import PROMPT_CLEANUP
 from weatherwork.operators.joins import Lookup, spread
-from weatherwork.workspace import checkpoint, checkpoint_measured
+from weatherwork.session import default_settings
+from weatherwork.workspace import checkpoint, checkpoint_measured, stash
 
 MIN_COSINE = 0.98
 # A node's cut is fitted to about this many sampled vectors at least.
@@ -39,6 +42,7 @@ class ForestSettings:
 
     `spill` is the overlap on either side of a cut, as a share of the distance at which
     vectors link. The cuts are fitted to at most `sample_rows` vectors; all are indexed.
+    Each tree shuffles the vectors once more, so `trees_at_once` trades disk for fewer jobs.
     """
 
     trees: int = 8
@@ -46,6 +50,7 @@ class ForestSettings:
     leaf_size: int = 128
     sample_rows: int = 8_192
     seed: int = 0
+    trees_at_once: int = 1
 
 
 @dataclass
@@ -139,13 +144,14 @@ def embedding_components(
     distinct = rows.where(can_link).groupBy("label", "vector")
     distinct = distinct.agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     distinct = distinct.withColumn("node", _digest())
-    nodes, measured = checkpoint_measured(distinct, count=F.count("*"))
+    with default_settings(vectors.sparkSession, PROMPT_CLEANUP):
+        nodes, measured = checkpoint_measured(distinct, count=F.count("*"))
     draw = F.pmod(F.xxhash64("node"), F.lit(measured["count"] + 1))
     sample = nodes.where(draw < settings.sample_rows).orderBy("node")
     sample = sample.limit(settings.sample_rows).select("vector").toArrow()
     forest = Forest.fit(sample[0].combine_chunks(), measured["count"], min_cosine, settings)
 
-    found = checkpoint(_compare_in_leaves(nodes, forest, min_cosine))
+    found = _search_forest(nodes, forest, min_cosine)
     partners = checkpoint(found.groupBy("node").agg(F.sum("partners").alias("partners")))
     named = smallest_in_component(nodes.select("node", "first", "copies"), found, "first")
     n_links = F.coalesce("partners", F.lit(0)) + F.col("copies") - 1
@@ -171,17 +177,30 @@ def _has_direction(vector: Column) -> Column:
     return F.coalesce(is_finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _compare_in_leaves(nodes: DataFrame, forest: Forest, min_cosine: float) -> DataFrame:
-    """Rows of a `node`, some of its `partners` as a count, and an `other` node that it reaches."""
+def _search_forest(nodes: DataFrame, forest: Forest, min_cosine: float) -> DataFrame:
+    """Rows of a `node`, some of its `partners` as a count, and an `other` node that it reaches.
+
+    The trees take turns, and a turn's shuffle files are dropped once its findings are stored.
+    """
 
     @F.arrow_udf("array<long>")
     def leaves_of(vectors: pa.Array) -> pa.Array:
         return forest.leaves(vectors)
 
-    routed = checkpoint(nodes.drop("first").withColumn("leaves", leaves_of("vector")))
+    routed = stash(nodes.drop("first").withColumn("leaves", leaves_of("vector")), "routed")
     members = routed.select("*", F.posexplode("leaves").alias("place", "leaf"))
     sizes = members.groupBy("leaf").agg(F.ceil(F.count("*") / TILE_ROWS).alias("bands"))
     crowded = Lookup.measure(sizes.where(F.col("bands") > 1))
+    tree, at_once, found = F.shiftright("leaf", PATH_BITS), forest.settings.trees_at_once, []
+    with default_settings(nodes.sparkSession, PROMPT_CLEANUP):
+        for first in range(0, forest.settings.trees, at_once):
+            in_turn = members.where(tree.between(first, first + at_once - 1))
+            found.append(stash(_compare_in_leaves(in_turn, crowded, min_cosine), "links"))
+    return reduce(lambda earlier, later: earlier.union(later), found)
+
+
+def _compare_in_leaves(members: DataFrame, crowded: Lookup, min_cosine: float) -> DataFrame:
+    """Compare the members of each leaf, those of a `crowded` one in a tile per pair of bands."""
     bands, band, facing = F.coalesce("bands", F.lit(1)), F.col("band"), F.col("facing")
     tiles = (
         members.join(crowded.hinted, "leaf", "left")
