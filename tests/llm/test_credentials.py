@@ -1,6 +1,7 @@
 """Every password, key and token here is made up for the tests."""
 
 import hashlib
+import json
 import math
 import random
 
@@ -23,14 +24,15 @@ def secrets_in(text, words=()):
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        ('😀 {"API_Key" : "abcdef"}', [("assign", 'API_Key" : "abcdef')]),
-        ("token=none secret:token=abcdef", [("assign", "secret:token=abcdef")]),
+        ('😀 {"API_Key" : "abcdef"}', [("assign", "abcdef")]),
+        ("token=none secret:token=abcdef", [("assign", "token=abcdef")]),
         ("ſecret=aaaaaaaa", []),
         (f"x{ACCESS_KEY} {ACCESS_KEY[:-1]}", [("access", ACCESS_KEY)]),
-        (f"token={HEX} {HEX[1:]}", [("assign", f"token={HEX}"), ("hex", HEX)]),
+        (f"token={HEX} {HEX[1:]}", [("assign", HEX), ("hex", HEX)]),
+        (f"apikey: {ACCESS_KEY}", [("assign", ACCESS_KEY), ("access", ACCESS_KEY)]),
         ("The password is Xk7#pq!v9Zr.", [("credential", "Xk7#pq!v9Zr")]),
         ("postgres://app:r7Gq!x2Lp@db.example/", [("credential", "r7Gq!x2Lp")]),
-        ("passwd='Vb3kq9#z!T'", [("assign", "passwd='Vb3kq9"), ("credential", "Vb3kq9#z!T")]),
+        ("passwd='Vb3kq9#z!T'", [("assign", "Vb3kq9"), ("credential", "Vb3kq9#z!T")]),
         ("The password is required. pwd: ************ --password changeme", []),
         ("pwd=${DB_PASSWORD} pwd=<your-own-value> pwd=os.getenv(name)", []),
         ("Xk7#pq!v9Zr without any context", []),
@@ -88,7 +90,7 @@ def test_the_query_counts_and_digests_the_fixed_kinds(spark, tmp_path):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     found = queries.document_secrets(spark, str(tmp_path)).collect()
     at = len(lead)
-    base = f"assign:{at}:{at + 30},hex:{at + 6}:{at + 30}"
+    base = f"assign:{at + 6}:{at + 30},hex:{at + 6}:{at + 30}"
     spans = f"{base},credential:{at + 35}:{at + 46}"
     assert len(found) == len(rows)
     assert {tuple(row[1:]) for row in found} == {
@@ -103,8 +105,14 @@ def test_redaction_touches_only_secrets(spark):
     redacted = credentials.redact_secrets(docs, credentials.Scanner(), length_col="n_chars")
     assert redacted.dtypes == docs.dtypes
     assert sorted(redacted.select("doc_id", "text", "n_chars").collect()) == [
-        (1, "é [SECRET], [SECRET].", 21),
+        (1, "é token=[SECRET], [SECRET].", 27),
         (2, None, -1),
         (3, "clean", -1),
     ]
     assert credentials.find_secrets(documents(spark, []), credentials.Scanner()).count() == 0
+
+
+def test_a_redacted_settings_file_still_parses(spark):
+    docs = documents(spark, [(1, json.dumps({"user": "app", "password": "made-up-1"}))])
+    redacted = credentials.redact_secrets(docs, credentials.Scanner()).first()
+    assert json.loads(redacted.text) == {"user": "app", "password": credentials.PLACEHOLDER}

@@ -39,7 +39,8 @@ def test_each_stage_acts_on_its_own_cases(spark, data_folder):
         ids -= dropped[name]
     assert list(dropped.values()) == [set(range(15)), {101, 102}, {103}, set()]
     redacted = docs.where("doc_id = 104").first()
-    assert redacted.text == f"{prose(104, 80)} [SECRET]" and redacted.n_chars == len(redacted.text)
+    assert redacted.text == f"{prose(104, 80)} password=[SECRET]"
+    assert redacted.n_chars == len(redacted.text)
     packed = corpus_pipeline.pack(spark, docs, folder)
     assert packed.where("token_start = 0").count() == docs.count()
 

@@ -24,7 +24,7 @@ MIN_BITS = 20.0
 DICTIONARY_WORDS = 30_000
 PLACEHOLDER = "[SECRET]"
 
-# By kind, in the order of listing: a pattern, one of its groups, and that group's least length.
+# By kind, in the order of listing: a pattern, the group that is the secret, and its least length.
 FIXED_PATTERNS = {
     "assign": (
         r"""(?i:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -63,14 +63,14 @@ class Scanner:
     def scan(self, texts: pa.Array) -> list[list[Span]]:
         """Each text's spans by start, then by kind in the order of listing.
 
-        A fixed pattern's span is its whole match. A credential's span is the value, and is
-        added unless one of the others already covers it.
+        A span covers the secret alone, without the name that it is assigned to. A credential
+        is added unless one of the other spans already covers it.
         """
         spans: list[list[Span]] = [[] for _ in texts]
         for kind, (pattern, group, shortest) in FIXED_PATTERNS.items():
             for row, match in _matches(texts, pattern):
                 if len(match[group]) >= shortest:
-                    spans[row].append((kind, *match.span()))
+                    spans[row].append((kind, *match.span(group)))
         values: dict[int, dict[tuple[int, int], str]] = {}
         for pattern in CONTEXTS:
             for row, match in _matches(texts, pattern):
