@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterative jobs repeat more plans than the default of 100 compiled classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
