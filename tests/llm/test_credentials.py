@@ -84,6 +84,23 @@ def test_the_cost_is_the_least_over_all_segmentations():
         assert guesser.bits(value) == pytest.approx(least[-1])
 
 
+def test_stopping_early_never_changes_a_verdict():
+    # The long word is costly until its last letter makes it cheap.
+    long_word = "unquestionablyoverlong"
+    guesser, pick = guessing.Guesser([long_word]), random.Random(0)
+    parts = [long_word, "love", "2001-02-03", "qwertyuiop", "x7#Lq9!zR4-mW2_k" * 3, "a" * 40, "7"]
+    for _ in range(80):
+        value = "".join(pick.choices(parts, k=pick.randrange(5)))
+        bits = guesser.bits(value)
+        assert guesser.costs_at_least(value, bits - 0.01)
+        assert not guesser.costs_at_least(value, bits + 0.01)
+
+
+def test_a_huge_value_is_found_whole():
+    value = "".join(random.Random(0).choices("ghijklmnopGHIJKLMNOP", k=2_000_000))
+    assert secrets_in(f"pwd={value}") == [("credential", value)]
+
+
 def test_the_query_counts_and_digests_the_fixed_kinds(spark, tmp_path):
     lead = prose(1, 30_000) + " é😀 "
     rows = odd_documents() + [(1, f"{lead}token={HEX} pwd=Xk7#pq!v9Zr"), (2, "pwd=" + "#" * 20_000)]

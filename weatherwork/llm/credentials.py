@@ -88,7 +88,7 @@ class Scanner:
                 covered_to = max(covered_to, waiting.pop()[1])
             if end <= covered_to or REFERENCE.match(value):
                 continue
-            if self._guesser.bits(value) >= self._min_bits:
+            if self._guesser.costs_at_least(value, self._min_bits):
                 covered_to = end
                 yield GUESSED, start, end
 

@@ -7,6 +7,7 @@ those of consecutive pieces add up.
 
 import math
 import re
+from collections import deque
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -67,13 +68,34 @@ class Guesser:
         """The cost of the cheapest segmentation; 0 for the empty string."""
         return sum(piece.bits + PIECE_BITS for piece in self.segment(value))
 
+    def costs_at_least(self, value: str, bits: float) -> bool:
+        """Whether the cost reaches `bits`, found without going on once that is certain.
+
+        Words, dates and walks are short, and a long random span or repeat gets no dearer
+        when cut. So a value never costs less than the cheapest of any few prefixes in a row.
+        """
+        recent = deque([0.0], maxlen=max(LONGEST_WORD, LONGEST_PERIOD, LONGEST_WALK))
+        for cost, _ in self._prefixes(value):
+            recent.append(cost)
+            if min(recent) >= bits:
+                break
+        return recent[-1] >= bits
+
     def segment(self, value: str) -> list[Piece]:
-        """The cheapest pieces that make up `value`, in time linear in its length.
+        """The cheapest pieces that make up `value`, in time linear in its length."""
+        last = [piece for _, piece in self._prefixes(value)]
+        pieces = last[-1:]
+        while pieces and pieces[-1].start:
+            pieces.append(last[pieces[-1].start - 1])
+        return pieces[::-1]
+
+    def _prefixes(self, value: str) -> Iterator[tuple[float, Piece]]:
+        """The lowest cost of each longer and longer prefix, and the piece that ends it.
 
         `least[end]` is the lowest cost of `value[:end]`. Random spans and repeats can have
         any length, so the best start of one that is still open is carried along.
         """
-        least, last = [0.0], [None]
+        least = [0.0]
         random_span = Piece("random", 0, 0, 0.0)
         repeat_starts: dict[int, int] = {}
         for end, char in enumerate(value, start=1):
@@ -87,12 +109,9 @@ class Guesser:
                 *_walks(value, end),
                 *_repeats(value, end, repeat_starts, least),
             ]
-            last.append(min(options, key=lambda piece: least[piece.start] + piece.bits))
-            least.append(least[last[-1].start] + last[-1].bits + PIECE_BITS)
-        pieces = [last[-1]] if value else []
-        while pieces and pieces[-1].start:
-            pieces.append(last[pieces[-1].start])
-        return pieces[::-1]
+            last = min(options, key=lambda piece: least[piece.start] + piece.bits)
+            least.append(least[last.start] + last.bits + PIECE_BITS)
+            yield least[-1], last
 
     def _words(self, value: str, end: int) -> Iterator[Piece]:
         """Known words. Each capital or look-alike costs a bit, and all capitals one in all."""
