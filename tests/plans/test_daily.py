@@ -26,6 +26,26 @@ def test_tied_records_all_count_but_the_earliest_is_named(table):
     assert_same_rows(daily.first_hottest_day(days), [("A", 1990, 300, 99.0)])
 
 
+def test_the_summary_pools_its_tallies_without_losing_precision(table):
+    # Lows of 1e8 ± 1 and ± 3 would lose their spread in a plain sum of squares.
+    readings = [(1991, 5, 90.0, -3), (1990, 9, 90.0, -1), (1990, 7, 90.0, 3), (1980, 1, 50.0, 1)]
+    rows = [
+        ("A", 1, doy, 1, year, float(low), 0.0, 7.0, high, 1e8 + low)
+        for year, doy, high, low in readings
+    ]
+    tables = daily.report_tables(table("daily_temps", rows))
+    assert tables["hottest_days"].count() == 3
+    assert_same_rows(
+        tables["summary"], [(4, 90.0, 3, 1990, 7, 2, 50.0, 70.0, 300**0.5, 5**0.5, 0.0)]
+    )
+
+
+def test_no_days_still_have_a_summary(table):
+    tables = daily.report_tables(table("daily_temps", []))
+    assert tables["hottest_days"].isEmpty()
+    assert_same_rows(tables["summary"], [(0, None, 0, None, None, 0, *[None] * 5)])
+
+
 def test_dry_spells_cross_year_ends_and_end_at_wet_unknown_or_absent_dates(table):
     rows = [
         *(day(1990, 365, 30.0), day(1991, 1, None), day(1991, 1, 40.0, precip=-1.0)),

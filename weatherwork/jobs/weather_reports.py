@@ -105,14 +105,8 @@ def daily_weather(
 
     out = Output(spark, output)
     out.publish(days=parsed.records, rejected=parsed.rejected)
-    typed = out.read("days")
-    summary = daily.weather_summary(typed, rain_min)
     orders = {"monthly_means": ["month"], "yearly_means": ["year"], "histogram": ["bin"]}
-    run_together(
-        spark,
-        lambda: out.publish(summary=summary, hottest_days=daily.hottest_days(typed)),
-        lambda: out.publish(orders, **daily.chart_tables(typed)),
-    )
+    out.publish(orders, **daily.report_tables(out.read("days"), rain_min))
     out.report_rejected()
     out.preview("summary", "hottest_days")
     return out.read("summary")

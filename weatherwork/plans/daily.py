@@ -13,7 +13,7 @@ from weatherwork.operators.extremes import rows_at_maximum
 from weatherwork.operators.histogram import bin_edges, histogram
 from weatherwork.operators.joins import lookup_join
 from weatherwork.operators.seasonal import BY_DAY, amplitude
-from weatherwork.workspace import checkpoint
+from weatherwork.workspace import checkpoint_measured
 
 TEMPERATURES = ["tmax", "tmin", "tave"]
 
@@ -101,13 +101,6 @@ def rain_and_spread(days: DataFrame, per: list[str], rain_min: float = RAINY_INC
     )
 
 
-def weather_summary(days: DataFrame, rain_min: float = RAINY_INCHES) -> DataFrame:
-    """One row for all days: record heat, rainy days and temperature spread."""
-    record = record_high(days, per=[]).select(F.struct("*")).scalar()
-    totals = rain_and_spread(days, [], rain_min)
-    return totals.withColumn("record", record).select("n_days", "record.*", *totals.columns[1:])
-
-
 def site_summaries(days: DataFrame, rain_min: float = RAINY_INCHES) -> DataFrame:
     """One row per site: its hottest day, rainy days and temperature spread."""
     records = record_high(days, per=["site"]).drop("n_hottest")
@@ -138,17 +131,51 @@ def high_histogram(days: DataFrame, weight: str | None = None) -> DataFrame:
     return histogram(days, "tmax", LOWEST_HIGH, HIGHEST_HIGH, HIGHEST_HIGH - LOWEST_HIGH, weight)
 
 
-def chart_tables(days: DataFrame) -> dict[str, DataFrame]:
-    """`monthly_means`, `yearly_means` and the `histogram` of highs, from one pass over the days."""
-    tallies = days.groupBy("year", "month", "tmax")
-    tallies = checkpoint(tallies.agg(F.count("*").alias("n"), F.avg("tmin").alias("tmin")))
+def report_tables(days: DataFrame, rain_min: float = RAINY_INCHES) -> dict[str, DataFrame]:
+    """The `summary`, `hottest_days`, `monthly_means`, `yearly_means` and `histogram` of highs.
+
+    One pass tallies the days by month and high. Only the hottest days are read again, by a
+    filter that reaches the scan.
+    """
+
+    def mean(value: Column, weight: str = "n") -> Column:
+        return F.try_divide(F.sum(value * F.col(weight)), F.sum(weight))
 
     def means(per: str, *names: str) -> DataFrame:
-        n_days = F.sum("n")
-        averages = ((F.sum(F.col(x) * F.col("n")) / n_days).alias(f"avg_{x}") for x in names)
-        return tallies.groupBy(per).agg(n_days.alias("n_days"), *averages)
+        averages = (mean(F.col(name)).alias(f"avg_{name}") for name in names)
+        return tallies.groupBy(per).agg(F.sum("n").alias("n_days"), *averages)
 
+    def deviation(name: str) -> Column:
+        offset = F.col(name) - F.lit(overall[name])
+        return F.sqrt(mean(F.col(f"var_{name}") + offset * offset)).alias(f"std_{name}")
+
+    tallies, overall = checkpoint_measured(
+        days.groupBy("year", "month", "tmax").agg(
+            F.count("*").alias("n"),
+            F.count_if(is_rainy(rain_min)).alias("n_rainy"),
+            F.min("doy").alias("doy"),
+            *(F.var_pop(name).alias(f"var_{name}") for name in TEMPERATURES),
+            *(F.avg(name).alias(name) for name in ("tmin", "tave")),
+        ),
+        record=F.max("tmax"),
+        **{name: mean(F.col(name)) for name in TEMPERATURES},
+    )
+    is_record = F.col("tmax") == F.lit(overall["record"])
+    earliest = F.min(F.when(is_record, F.struct("year", "doy")))
+    summary = tallies.agg(
+        F.zeroifnull(F.sum("n")).alias("n_days"),
+        F.max("tmax").alias("max_tmax"),
+        F.zeroifnull(F.sum(F.when(is_record, F.col("n")))).alias("n_hottest"),
+        earliest["year"].alias("hottest_year"),
+        earliest["doy"].alias("hottest_doy"),
+        F.zeroifnull(F.sum("n_rainy")).alias("rainy_days"),
+        F.try_divide(100.0 * F.sum("n_rainy"), F.sum("n")).alias("rainy_pct"),
+        mean(F.col("tmax"), weight="n_rainy").alias("rainy_mean_tmax"),
+        *map(deviation, TEMPERATURES),
+    )
     return {
+        "summary": summary,
+        "hottest_days": days.where(is_record),
         "monthly_means": means("month", "tmax", "tmin"),
         "yearly_means": means("year", "tmax"),
         "histogram": high_histogram(tallies, weight="n"),
