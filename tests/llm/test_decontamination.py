@@ -52,6 +52,28 @@ def test_copies_and_consistent_variants_are_found(spark):
     assert flagged[2].n_verbatim == 0 < flagged[2].n_templates
 
 
+def test_items_that_share_a_template_are_each_checked_and_listed(spark):
+    thirds = {1: "Maria", 2: "Zoe", 3: "Ida", 4: "Zoe"}
+    items = benchmark(spark, [(n, QUESTION.format(**ORIGINAL | {"c": thirds[n]})) for n in thirds])
+    names = ["Émile Roy", "Noor", "Ada"]
+    rows = [(n, QUESTION.format(**VARIANT | {"c": name})) for n, name in enumerate(names)]
+    docs = documents(spark, rows)
+    assert sorted(decontamination.find_contamination(docs, items).collect()) == [
+        (0, True, 0, 1, [1]),
+        (1, True, 0, 1, [2, 3, 4]),
+        (2, False, 0, 0, []),
+    ]
+    assert [row.doc_id for row in decontamination.drop_contaminated(docs, items).collect()] == [2]
+
+
+def test_a_crowded_window_is_credited_to_all_its_items(spark):
+    opening = prose(1_000, 15)
+    items = [(n, f"{opening} {prose(n, 20)}") for n in range(700)]
+    docs = documents(spark, [(1, opening)])
+    found = decontamination.find_contamination(docs, benchmark(spark, items))
+    assert found.collect() == [(1, True, 1, 1, list(range(700)))]
+
+
 def test_spans_point_at_the_match_even_through_a_full_filter(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_FILTER_WORDS", 1)
     text = f"😀 {prose(1, 200)} {ITEMS[1][1]} {prose(2, 200)}"

@@ -5,19 +5,31 @@ templates are hash-joined, and those that line up form a match. It counts if its
 filled consistently: where the question repeats a name or unit, the document must too, and
 only there. Numbers are free, since equal ones are often a coincidence. Windows of the plain
 words are joined as well, which catches copies whose capitals have changed.
+
+Items that read alike and repeat their slots alike have one form. They match the same passages,
+so a passage is checked once against each form with which it shares a window.
 """
 
+import hashlib
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherwork.llm.arrays import Batches, SpanHasher, list_array, scramble, text_slices
+from weatherwork.llm.arrays import (
+    Batches,
+    SpanHasher,
+    list_array,
+    run_starts,
+    scramble,
+    text_slices,
+)
 from weatherwork.llm.frames import attach, document_key, filter_documents, readable
 from weatherwork.llm.lexing import DIGIT, SYMBOL, Lexer, Words
 from weatherwork.operators.joins import Lookup
@@ -43,6 +55,8 @@ PLURALS = {"inch": "inches", "foot": "feet"}
 
 # The filter has a 64-bit word per benchmark window, up to 64 MiB. Beyond, it lets more through.
 MAX_FILTER_WORDS = 2**23
+# A window that many forms share is joined in tiles of about this many, to spread the work.
+TILE_FORMS = 256
 
 
 @dataclass(frozen=True)
@@ -123,48 +137,15 @@ def template_matches(
     """Every passage of a document that matches an item of `benchmark` (`item_id`, `text`).
 
     A row has the document's key `doc`, the `item_id`, the passage's `start` and `end` in code
-    points, and whether the match `is_template` or word for word. A window that several items
-    share is credited to the smallest. Null texts, and items too short to be told from ordinary
-    prose, match nothing. Only windows that pass a Bloom filter of the benchmark's are shuffled.
+    points, and whether the match `is_template` or word for word. A passage that matches several
+    items has a row for each. Null texts, and items too short to be told from ordinary prose,
+    match nothing. Only windows that pass a Bloom filter of the benchmark's are shuffled.
     """
-
-    def of_items(view: View, length: int, hashes: np.ndarray) -> np.ndarray:
-        lengths = np.minimum(np.bincount(view.words.row), windows.length)
-        return np.flatnonzero(lengths[view.words.row[: len(hashes)]] == length)
-
-    def may_match(view: View, length: int, hashes: np.ndarray) -> np.ndarray:
-        return _pass_filter(bloom.value, hashes)
-
-    items = benchmark.select(F.col("item_id").alias("owner"), readable("text").alias("text"))
-    lengths = range(min(windows.shortest, windows.length), windows.length + 1)
-    repetitions = F.transform("fillers", lambda filler: F.array_position("fillers", filler))
-    index, measured = checkpoint_measured(
-        _windows(items, of_items, lengths)
-        .groupBy("window", repetitions)
-        .agg(F.min(F.struct("owner", "place", "fillers")).alias("item"))
-        .select("window", "item"),
-        count=F.count("*"),
-        lengths=F.collect_set(F.size("item.fillers")),
-    )
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(index, measured["count"]))
-
-    texts = docs.select(document_key(id_col, text_col), readable(text_col)).toDF("owner", "text")
-    candidates = _windows(texts, may_match, list(measured["lengths"]))
-    joined = candidates.join(index.hint("merge"), "window")
-    filled = F.arrays_zip(F.col("fillers").alias("here"), F.col("item.fillers").alias("there"))
-    passages = joined.groupBy(
-        F.col("owner").alias("doc"),
-        F.col("item.owner").alias("item_id"),
-        "is_template",
-        F.col("place") - F.col("item.place"),
-    ).agg(
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        F.array_distinct(F.flatten(F.collect_set(filled))).alias("pairs"),
-    )
-    n_here, n_there = (F.size(F.array_distinct(f"pairs.{side}")) for side in ("here", "there"))
-    is_one_to_one = F.least(n_here, n_there) == F.size("pairs")
-    return passages.where(is_one_to_one).select("doc", "item_id", "start", "end", "is_template")
+    item_windows, lengths = _item_windows(benchmark, windows)
+    members = Lookup.measure(item_windows.select("owner.*").distinct())
+    passages = _form_matches(docs, item_windows, lengths, id_col, text_col)
+    matches = passages.join(members.hinted, "form")
+    return matches.select("doc", "item_id", "start", "end", "is_template")
 
 
 def find_contamination(
@@ -177,15 +158,19 @@ def find_contamination(
     """For each input row: its id, whether it is `contaminated`, and the evidence.
 
     That is the number of passages that match word for word and as templates, and the sorted
-    `item_ids`. Rows with a null or reused id are judged by their own text. Other columns are
-    ignored.
+    `item_ids`. A passage counts once, however many items it matches. Rows with a null or reused
+    id are judged by their own text. Other columns are ignored.
     """
+
+    def n_passages(chosen: Column) -> Column:
+        return F.size(F.collect_set(F.when(chosen, F.struct("start", "end")))).cast("long")
+
     evidence = (
         template_matches(docs, benchmark, windows, id_col, text_col)
         .groupBy("doc")
         .agg(
-            F.count_if(~F.col("is_template")).alias("verbatim"),
-            F.count_if("is_template").alias("templates"),
+            n_passages(~F.col("is_template")).alias("verbatim"),
+            n_passages(F.col("is_template")).alias("templates"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
     )
@@ -207,36 +192,124 @@ def drop_contaminated(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows that match no benchmark item, with their columns untouched."""
-    matched = template_matches(docs, benchmark, windows, id_col, text_col).select("doc").distinct()
+    item_windows, lengths = _item_windows(benchmark, windows)
+    matched = _form_matches(docs, item_windows, lengths, id_col, text_col).select("doc").distinct()
     return filter_documents(docs, document_key(id_col, text_col), Lookup.measure(matched), "anti")
 
 
+def _item_windows(benchmark: DataFrame, windows: WindowSettings) -> tuple[DataFrame, list[int]]:
+    """Every window of every item, owned by its `item_id` and `form`, and the lengths they have."""
+
+    def of_items(view: View, length: int, hashes: np.ndarray) -> np.ndarray:
+        lengths = np.minimum(np.bincount(view.words.row), windows.length)
+        return np.flatnonzero(lengths[view.words.row[: len(hashes)]] == length)
+
+    items = benchmark.select(F.col("item_id").alias("owner"), readable("text").alias("text"))
+    lengths = range(min(windows.shortest, windows.length), windows.length + 1)
+    found, measured = checkpoint_measured(
+        _windows(items, of_items, lengths, as_forms=True), lengths=F.collect_set(F.size("fillers"))
+    )
+    return found, list(measured["lengths"])
+
+
+def _form_matches(
+    docs: DataFrame, item_windows: DataFrame, lengths: list[int], id_col: str, text_col: str
+) -> DataFrame:
+    """Every passage that matches a form: `doc`, `form`, `start`, `end` and `is_template`."""
+
+    def may_match(view: View, length: int, hashes: np.ndarray) -> np.ndarray:
+        return _pass_filter(bloom.value, hashes)
+
+    item = F.struct("owner.form", "place", "fillers").alias("item")
+    entries = item_windows.select("window", item).distinct()
+    index, measured = checkpoint_measured(entries, count=F.count("*"))
+    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(index, measured["count"]))
+
+    texts = docs.select(document_key(id_col, text_col), readable(text_col)).toDF("owner", "text")
+    joined = _join_in_tiles(_windows(texts, may_match, lengths), index)
+    filled = F.arrays_zip(F.col("fillers").alias("here"), F.col("item.fillers").alias("there"))
+    passages = joined.groupBy(
+        F.col("owner").alias("doc"),
+        F.col("item.form").alias("form"),
+        "is_template",
+        F.col("place") - F.col("item.place"),
+    ).agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.array_distinct(F.flatten(F.collect_set(filled))).alias("pairs"),
+    )
+    n_here, n_there = (F.size(F.array_distinct(f"pairs.{side}")) for side in ("here", "there"))
+    is_one_to_one = F.least(n_here, n_there) == F.size("pairs")
+    return passages.where(is_one_to_one).select("doc", "form", "start", "end", "is_template")
+
+
+def _join_in_tiles(candidates: DataFrame, index: DataFrame) -> DataFrame:
+    """Join on `window`. A crowded window's entries are dealt to tiles, and candidates visit all."""
+    sizes = index.groupBy("window").agg(F.ceil(F.count("*") / TILE_FORMS).alias("n_tiles"))
+    crowded = Lookup.measure(sizes.where(F.col("n_tiles") > 1)).hinted
+    candidates, index = (rows.join(crowded, "window", "left") for rows in (candidates, index))
+    n_tiles = F.coalesce("n_tiles", F.lit(1))
+    visits = candidates.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+    tiles = index.withColumn("tile", F.pmod(F.xxhash64("item.form", "item.place"), n_tiles))
+    return visits.join(tiles.hint("merge"), ["window", "tile"]).drop("n_tiles")
+
+
 def _windows(
-    texts: DataFrame, choose: Callable[[View, int, np.ndarray], np.ndarray], lengths: Sequence[int]
+    texts: DataFrame,
+    choose: Callable[[View, int, np.ndarray], np.ndarray],
+    lengths: Sequence[int],
+    as_forms: bool = False,
 ) -> DataFrame:
     """The windows of each `owner`'s `text` whose first words `choose(view, length, hashes)` lists.
 
     `place` counts the words before a window, and `fillers` has a hash for each of its names
-    and units and 0 for other words. A window that is mostly slots is left out.
+    and units and 0 for other words. A window that is mostly slots is left out. With `as_forms`,
+    fillers are numbered within their text, and the owner becomes its `item_id` and `form`.
     """
 
     def cut(batches: Batches) -> Batches:
         canonicaliser = Canonicaliser()
         for batch in text_slices(batches):
             for view in canonicaliser.views(batch["text"]):
+                owners = batch["owner"]
+                if as_forms:
+                    view = _number_fillers(view)
+                    fields = [owners, _forms(view, len(batch))]
+                    owners = pa.StructArray.from_arrays(fields, ["item_id", "form"])
                 for length in lengths:
                     hashes = canonicaliser.window_hashes(view, length)
                     covered = choose(view, length, hashes)[:, None] + np.arange(length)
                     in_one_text = view.words.row[covered[:, 0]] == view.words.row[covered[:, -1]]
                     is_telling = 2 * (view.types[covered] == LITERAL).sum(axis=1) >= length - 1
                     if len(covered := covered[in_one_text & is_telling]):
-                        yield _describe(batch["owner"], view, covered, hashes)
+                        yield _describe(owners, view, covered, hashes)
 
     owner = texts.schema["owner"].dataType.simpleString()
+    if as_forms:
+        owner = f"struct<item_id {owner}, form binary>"
     columns = "window long, fillers array<long>, place long, start long, end long"
     return texts.mapInArrow(cut, f"owner {owner}, {columns}, is_template boolean")
 
 
+def _number_fillers(view: View) -> View:
+    """Let each name and unit be the place, from 1, of its first use in its text, and all else 0."""
+    words, slots = view.words, np.flatnonzero(view.types >= NAME)
+    slots = slots[np.lexsort((words.folded_hash[slots], words.row[slots]))]
+    firsts = run_starts(words.row[slots], words.folded_hash[slots])
+    first_uses = np.repeat(slots[firsts], np.diff(firsts, append=len(slots)))
+    numbers = np.zeros(len(words.row), dtype=np.uint64)
+    numbers[slots] = first_uses - words.row.searchsorted(words.row[slots]) + 1
+    return view._replace(words=words._replace(folded_hash=numbers))
+
+
+def _forms(view: View, n_texts: int) -> pa.Array:
+    """A digest of each whole text's symbols and numbered fillers."""
+    content, kind = np.column_stack([view.symbols, view.words.folded_hash]), [view.is_template]
+    edges = view.words.row.searchsorted(np.arange(n_texts + 1))
+    texts = (bytes(kind) + content[start:end].tobytes() for start, end in pairwise(edges))
+    return pa.array([hashlib.blake2b(text, digest_size=16).digest() for text in texts], pa.binary())
+
+
 def _describe(
     owners: pa.Array, view: View, covered: np.ndarray, hashes: np.ndarray
 ) -> pa.RecordBatch:
