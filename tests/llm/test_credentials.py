@@ -4,6 +4,8 @@ import hashlib
 import json
 import math
 import random
+from itertools import islice, product
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -49,6 +51,16 @@ def test_the_corpus_teaches_which_words_are_ordinary(spark):
     assert secrets_in("Passwort: erforderlich") and not secrets_in("Passwort: erforderlich", words)
 
 
+def test_the_rarest_word_that_is_cheap_to_guess_is_still_ordinary(spark):
+    last_cheap_rank = int(2 ** (credentials.MIN_BITS - guessing.PIECE_BITS)) - 1
+    spellings = ("q" + "".join(letters) for letters in product(ascii_lowercase, repeat=4))
+    earlier = islice(spellings, last_cheap_rank - len(guessing.COMMON_WORDS) - 1)
+    docs = documents(spark, [(1, " ".join([*earlier, "unverzichtbar", "zweckdienlich"]))] * 3)
+    words = credentials.frequent_words(docs)
+    assert not secrets_in("The password is unverzichtbar", words)
+    assert secrets_in("The password is zweckdienlich", [*words, "zweckdienlich"])
+
+
 @pytest.mark.parametrize(
     ("value", "pieces"),
     [

@@ -5,6 +5,7 @@ a credential is a secret if it is costly to guess, which placeholders and ordina
 words ("the password is required") are not.
 """
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
@@ -16,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherwork.llm.frames import readable
-from weatherwork.llm.guessing import LONGEST_WORD, SHORTEST_WORD, Guesser
+from weatherwork.llm.guessing import LONGEST_WORD, PIECE_BITS, SHORTEST_WORD, Guesser
 from weatherwork.llm.sharing import Shared
 from weatherwork.workspace import checkpoint
 
 MIN_BITS = 20.0
-DICTIONARY_WORDS = 30_000
+# A word of any later rank costs `MIN_BITS` by itself, so knowing it would change no verdict.
+DICTIONARY_WORDS = math.ceil(2 ** (MIN_BITS - PIECE_BITS))
 PLACEHOLDER = "[SECRET]"
 
 # By kind, in the order of listing: a pattern, the group that is the secret, and its least length.
@@ -98,7 +100,9 @@ def frequent_words(
 ) -> list[str]:
     """The corpus's `count` commonest words, so that ordinary words are cheap in any language.
 
-    Only words that stand free count, so that a leaked value doesn't explain itself.
+    Only words that stand free count, so that a leaked value doesn't explain itself. The default
+    `count` takes every word that can matter at `MIN_BITS`; a scanner with another `min_bits`
+    needs `2 ** (min_bits - PIECE_BITS)` words.
     """
     tokens = docs.select(F.explode(F.split(F.lower(text_col), " ")).alias("word"))
     fitting = tokens.where(F.length("word").between(SHORTEST_WORD, LONGEST_WORD))
