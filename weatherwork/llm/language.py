@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from weatherwork.llm.arrays import Batches, expand_ranges, text_slices
 from weatherwork.llm.frames import readable
-from weatherwork.llm.learning import Machine, draw_sample, fit_machine, sigmoid
+from weatherwork.llm.learning import SAMPLE_BYTES, Machine, draw_sample, fit_machine, sigmoid
 from weatherwork.llm.lexing import IDEOGRAPH, LETTER, FeatureCounts, Lexer, count_ngrams
 from weatherwork.llm.sharing import Shared
 
@@ -100,14 +100,17 @@ def fit_languages(
     family_of: Mapping[str, str] = FAMILY_OF,
     max_rows: int = 8_000,
     cost: float = 1.0,
+    max_bytes: float = SAMPLE_BYTES,
 ) -> LanguageModel:
     """Learn from at most `max_rows` distinct texts that have a label and a letter.
 
+    Where texts are long, fewer are drawn, so that their expected size stays within `max_bytes`
+    (64 MiB by default; `math.inf` lifts the bound). Copies of a text count once in both bounds.
     A language that `family_of` doesn't list is a family of its own.
     """
     labelled = docs.select(F.col(label_col).alias("label"), readable(text_col).alias("text"))
     usable = labelled.where(F.col("label").isNotNull() & _has_letter(F.col("text")))
-    labels, matrix = draw_sample(usable, _character_ngrams, max_rows)
+    labels, matrix = draw_sample(usable, _character_ngrams, max_rows, max_bytes)
     values = _feature_values(matrix)
 
     def separate(these: np.ndarray, those: np.ndarray) -> Machine:

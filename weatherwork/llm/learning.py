@@ -13,7 +13,7 @@ from weatherwork.llm.arrays import Batches, list_array, text_slices
 from weatherwork.llm.lexing import FeatureCounts, Lexer
 
 MAX_CLASSES = 1_000
-# Where texts are long, fewer are drawn, so that a sample's expected size stays within this.
+# The default bound on the expected size of a sample's texts, whose features one process holds.
 SAMPLE_BYTES = 64 * 2**20
 MAX_SWEEPS = 1_000
 TOLERANCE = 0.05
@@ -42,11 +42,15 @@ class Machine(NamedTuple):
         return matrix.row_sums(dense.take(matrix.features) * values) + self.bias
 
 
-def draw_sample(labelled: DataFrame, featurize: Featurizer, max_rows: int) -> Sample:
+def draw_sample(
+    labelled: DataFrame, featurize: Featurizer, max_rows: int, max_bytes: float = SAMPLE_BYTES
+) -> Sample:
     """Fetch the features of at most `max_rows` distinct (`label`, `text`) rows.
 
-    Each class gets an equal share. A hash of the text decides what is drawn, so the
-    sample doesn't depend on ids, partitioning or how often a text is repeated.
+    Each class gets an equal share of `max_rows` and of `max_bytes`: where its distinct texts
+    are long, fewer are drawn, so that their expected size fits. No text is cut. A hash of the
+    text decides what is drawn, so the sample doesn't depend on ids, partitioning or how often
+    a text is repeated.
     """
 
     def featurize_rows(batches: Batches) -> Batches:
@@ -59,14 +63,13 @@ def draw_sample(labelled: DataFrame, featurize: Featurizer, max_rows: int) -> Sa
 
     uniform = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
     rows = labelled.select(F.col("label").cast("string"), "text", uniform.alias("draw"))
-    sizes = rows.groupBy("label").agg(
-        F.approx_count_distinct("draw"), F.avg(F.octet_length("text"))
-    )
+    distinct = rows.select("label", "draw", F.octet_length("text").alias("bytes")).distinct()
+    sizes = distinct.groupBy("label").agg(F.count("*"), F.avg("bytes"))
     classes = sizes.limit(MAX_CLASSES + 1).collect()
     if len(classes) > MAX_CLASSES:
         raise ValueError(f"the labels have more than {MAX_CLASSES} different values")
     shares = [
-        min(max_rows, SAMPLE_BYTES / (mean_bytes + 1)) / len(classes) / n_texts
+        min(max_rows, max_bytes / (mean_bytes + 1)) / len(classes) / n_texts
         for _, n_texts, mean_bytes in classes
     ]
     share_of = F.map_from_arrays(

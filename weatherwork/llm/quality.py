@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from weatherwork.llm.arrays import Batches, tally, text_slices
 from weatherwork.llm.frames import readable
-from weatherwork.llm.learning import Machine, draw_sample, fit_machine, sigmoid
+from weatherwork.llm.learning import SAMPLE_BYTES, Machine, draw_sample, fit_machine, sigmoid
 from weatherwork.llm.lexing import FeatureCounts, Lexer, count_ngrams
 from weatherwork.llm.sharing import Shared
 from weatherwork.operators.joins import Lookup
@@ -54,10 +54,13 @@ def fit_quality(
     label_col: str = "quality",
     max_rows: int = 6_000,
     cost: float = 4.0,
+    max_bytes: float = SAMPLE_BYTES,
 ) -> QualityModel:
     """Learn from the documents that `labels` marks 1 (good) or 0 (bad).
 
-    The machine sees at most `max_rows` distinct texts. Other label values, null ids and
+    The machine sees at most `max_rows` distinct texts, and fewer where they are long, so that
+    their expected size stays within `max_bytes` (64 MiB by default; `math.inf` lifts the
+    bound). Copies of a text count once in both bounds. Other label values, null ids and
     ids with conflicting labels are ignored. Without examples of both classes, every
     text gets the smoothed share of good ones, which is 0.5 if there are no labels.
     """
@@ -75,7 +78,7 @@ def fit_quality(
         labelled = checkpoint(labelled)
 
     counts, class_sizes = count_by_class(labelled)
-    sampled_labels, matrix = draw_sample(labelled, word_ngrams, max_rows)
+    sampled_labels, matrix = draw_sample(labelled, word_ngrams, max_rows, max_bytes)
     classes = sampled_labels.astype(int)
     model = _fit(counts, matrix, 2 * classes - 1, cost)
     prior = float(np.log((class_sizes[1] + 1) / (class_sizes[0] + 1)))
