@@ -38,8 +38,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token sequence in a batch of sequences of similar length."""
-    return packing.pack_documents(docs)
+    """Place every token sequence in a batch of sequences of similar length.
+
+    Each row carries its `tokens`, since its range counts into the redacted text, which
+    `documents` doesn't hold. `packing.padded_batches` builds the batches from these rows alone.
+    """
+    return packing.pack_documents(docs, keep_tokens=True)
 
 
 STAGES = [

@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.support import documents, odd_documents, prose
 from tests.support import frame
+from weatherwork.llm import packing
 from weatherwork.workspace import stash
 
 QUESTION = prose(500, 30)
@@ -45,5 +46,13 @@ def test_each_stage_acts_on_its_own_cases(spark, data_folder):
     assert packed.where("token_start = 0").count() == docs.count()
 
 
+def test_the_output_alone_gives_the_batches_of_the_redacted_text(spark, data_folder):
+    lead = f"{prose(1, 80)} password="
+    packed = corpus_pipeline.run(spark, data_folder([(1, f"{lead}made-up-1")], []))
+    redacted = packing.tokenize(documents(spark, [(1, f"{lead}[SECRET]")]), keep_tokens=True)
+    (batch,) = packing.padded_batches(packed, pad_token=0).collect()
+    assert batch.input_ids == [redacted.first().tokens]
+
+
 def test_an_empty_corpus_gives_no_batches(spark, data_folder):
     assert corpus_pipeline.run(spark, data_folder([], [])).count() == 0

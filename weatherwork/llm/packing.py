@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherwork.llm.arrays import Batches, expand_ranges, list_array, text_slices
-from weatherwork.llm.frames import readable, running_totals, unpack
-from weatherwork.workspace import checkpoint
+from weatherwork.llm.frames import attach, readable, running_totals, unpack
+from weatherwork.workspace import checkpoint, stash
 
 MAX_LENGTH = 8_192
 N_BUCKETS = 16
@@ -42,7 +42,14 @@ def pack_documents(
 ) -> DataFrame:
     """Tokenize documents and place every sequence in a batch; see the two steps below."""
     sequences = tokenize(docs, vocabulary, max_length, keep_tokens, id_col, text_col)
-    return form_batches(sequences, [id_col, "token_start"], "n_tokens", n_buckets, token_budget)
+    order = [id_col, "token_start"]
+    if not keep_tokens:
+        return form_batches(sequences, order, "n_tokens", n_buckets, token_budget)
+    # Forming batches copies its rows several times, so the tokens wait in Parquet meanwhile.
+    stored = stash(sequences.withColumn("sequence_key", F.monotonically_increasing_id()), "tokens")
+    plan = form_batches(stored.drop("tokens"), order, "n_tokens", n_buckets, token_budget)
+    places = checkpoint(plan.drop(*sequences.columns))
+    return attach(stored, places, "sequence_key").drop("sequence_key")
 
 
 def tokenize(
