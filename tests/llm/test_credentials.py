@@ -44,6 +44,17 @@ def test_what_counts_as_a_secret(text, expected):
     assert secrets_in(text) == expected
 
 
+def test_whole_matches_begin_at_the_name_but_the_value_decides():
+    text = f"😀 token=aaaaa apikey: {ACCESS_KEY} passwd='Vb3kq9#z!T'"
+    (spans,) = credentials.Scanner().scan(pa.array([text]), whole_matches=True)
+    assert [(kind, text[start:end]) for kind, start, end in spans] == [
+        ("assign", f"apikey: {ACCESS_KEY}"),
+        ("access", ACCESS_KEY),
+        ("assign", "passwd='Vb3kq9"),
+        ("credential", "Vb3kq9#z!T"),
+    ]
+
+
 def test_the_corpus_teaches_which_words_are_ordinary(spark):
     docs = documents(spark, [(1, "Erforderlich ist erforderlich pwd=zqxvkjw")] * 2 + [(2, None)])
     words = credentials.frequent_words(docs)
@@ -119,7 +130,7 @@ def test_the_query_counts_and_digests_the_fixed_kinds(spark, tmp_path):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     found = queries.document_secrets(spark, str(tmp_path)).collect()
     at = len(lead)
-    base = f"assign:{at + 6}:{at + 30},hex:{at + 6}:{at + 30}"
+    base = f"assign:{at}:{at + 30},hex:{at + 6}:{at + 30}"
     spans = f"{base},credential:{at + 35}:{at + 46}"
     assert len(found) == len(rows)
     assert {tuple(row[1:]) for row in found} == {

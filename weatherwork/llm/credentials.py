@@ -62,23 +62,26 @@ class Scanner:
     def __init__(self, words: Iterable[str] = (), min_bits: float = MIN_BITS):
         self._guesser, self._min_bits = Guesser(words), min_bits
 
-    def scan(self, texts: pa.Array) -> list[list[Span]]:
+    def scan(self, texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
         """Each text's spans by start, then by kind in the order of listing.
 
         A span covers the secret alone, without the name that it is assigned to. A credential
-        is added unless one of the other spans already covers it.
+        is added unless one of the other spans already covers it. With `whole_matches` the same
+        secrets are found, but a fixed pattern's span is all that it matched, name included.
         """
         spans: list[list[Span]] = [[] for _ in texts]
+        secrets: dict[int, list[Span]] = {}
         for kind, (pattern, group, shortest) in FIXED_PATTERNS.items():
             for row, match in _matches(texts, pattern):
                 if len(match[group]) >= shortest:
-                    spans[row].append((kind, *match.span(group)))
+                    secrets.setdefault(row, []).append((kind, *match.span(group)))
+                    spans[row].append((kind, *match.span(0 if whole_matches else group)))
         values: dict[int, dict[tuple[int, int], str]] = {}
         for pattern in CONTEXTS:
             for row, match in _matches(texts, pattern):
                 values.setdefault(row, {})[match.span(match.lastindex)] = match[match.lastindex]
         for row, found in values.items():
-            spans[row] += list(self._costly_values(found, spans[row]))
+            spans[row] += list(self._costly_values(found, secrets.get(row, [])))
         return [sorted(own, key=lambda span: span[1]) for own in spans]
 
     def _costly_values(
@@ -118,15 +121,22 @@ def frequent_words(
 
 
 def find_secrets(
-    docs: DataFrame, scanner: Scanner, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    scanner: Scanner,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    whole_matches: bool = False,
 ) -> DataFrame:
-    """For each input row, its id and its `spans`, none for a null text. Nothing is shuffled."""
+    """For each input row, its id and its `spans`, none for a null text. Nothing is shuffled.
+
+    With `whole_matches`, an assignment's span begins at its name instead of its value.
+    """
     shared = Shared(docs.sparkSession, scanner)
     span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
     @F.arrow_udf("array<struct<kind string, start long, end long>>")
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.scan(texts), pa.list_(span_type))
+        return pa.array(shared.value.scan(texts, whole_matches), pa.list_(span_type))
 
     return docs.select(id_col, scan(readable(text_col)).alias("spans"))
 
