@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, physical_plan
+from weatherwork.operators import joins
 from weatherwork.operators.joins import Lookup, lookup_join, tiled_join
 
 
@@ -34,6 +35,17 @@ def test_nothing_is_salted_unless_a_key_is_crowded(sides):
     assert "band" not in plan and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize("n_crowded", [0, 500])
+def test_larger_tables_get_more_tasks_instead_of_larger_ones(spark, monkeypatch, n_crowded):
+    monkeypatch.setattr(joins, "TASK_ROWS", 200, raising=False)
+    left = spark.range(4_000).select(F.greatest("id", F.lit(n_crowded)).alias("key"), "id")
+    right = spark.range(4_000).select(F.col("id").alias("key"))
+    joined = tiled_join(left, right, ["key"], band_rows=20)
+    assert_same_rows(joined, left.join(right, "key"))
+    per_task = joined.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] <= 200
+
+
 def test_a_small_lookup_is_broadcast(sides):
     assert "BroadcastHashJoin" in physical_plan(lookup_join(*sides, ["key"]))
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructType
 
@@ -21,6 +21,8 @@ MAX_BANDS = 10_000
 MAX_MATCHES = 1_000
 # Crowded keys are found in a sample with this many rows per band.
 SAMPLED_PER_BAND = 20
+# Large tables get a partition for every so many rows, which bounds what a task must sort.
+TASK_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -103,23 +105,33 @@ def deal_tiles(
 
     Each side of a crowded key is dealt into bands of about `band_rows` rows. A band
     meets each band of the other side in a tile of its own, so every match is made
-    once and no task makes them all. Other keys are neither salted nor copied.
+    once and no task makes them all. Other keys are neither salted nor copied. The number
+    of tasks grows with the tables, beyond the session's number of shuffle partitions.
 
     A row's values help to choose its band, so they must be the same when a lost task
     is run again: checkpoint a side that holds freshly summed floats.
     """
-    bands = _bands_of_crowded_keys(left, right, keys, band_rows)
+    bands, n_rows = _bands_of_crowded_keys(left, right, keys, band_rows)
     if bands.is_empty:
-        return left, right, keys
+        if n_rows // TASK_ROWS <= _shuffle_partitions(left):
+            return left, right, keys
+        return spread(left, keys, n_rows), spread(right, keys, n_rows), keys
     tile = [*keys, "left_band", "right_band"]
-    left = spread(_deal(left, bands.hinted, keys, "left", "right"), tile)
-    right = spread(_deal(right, bands.hinted, keys, "right", "left"), tile)
+    left = spread(_deal(left, bands.hinted, keys, "left", "right"), tile, n_rows)
+    right = spread(_deal(right, bands.hinted, keys, "right", "left"), tile, n_rows)
     return left, right, tile
 
 
-def spread(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Partition rows that are small but much work, which Spark would merge into few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def spread(rows: DataFrame, keys: list[str], n_rows: int = 0) -> DataFrame:
+    """Partition rows that are small but much work, which Spark would merge into few tasks.
+
+    Given about how many rows the tasks will share, none gets many more than `TASK_ROWS`.
+    """
+    return rows.repartition(max(_shuffle_partitions(rows), n_rows // TASK_ROWS), *keys)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _total_bytes(rows: DataFrame) -> Column:
@@ -146,33 +158,46 @@ def _layout(struct: StructType, prefix: str) -> tuple[int, list[str]]:
 
 def _bands_of_crowded_keys(
     left: DataFrame, right: DataFrame, keys: list[str], band_rows: int
-) -> Lookup:
-    """How many bands each crowded key needs. The estimate affects balance, never the result."""
+) -> tuple[Lookup, int]:
+    """How many bands each crowded key needs, and how many rows the two tables have.
+
+    The estimates affect balance, never the result.
+    """
 
     def bands(on_side: Column) -> Column:
         return F.least(F.ceil(F.count_if(on_side) / sampled_per_band), F.lit(MAX_BANDS)).cast("int")
 
     sampled_per_band = min(SAMPLED_PER_BAND, band_rows)
-    is_left = F.col("is_left")
+    is_left, sampled = F.col("is_left"), Observation()
     counted = (
         left.select(*keys, F.lit(True).alias("is_left"))
         .union(right.select(*keys, F.lit(False)))
         .dropna(subset=keys)
         .sample(fraction=sampled_per_band / band_rows, seed=0)
         .groupBy(keys)
-        .agg(bands(is_left).alias("left_bands"), bands(~is_left).alias("right_bands"))
+        .agg(
+            bands(is_left).alias("left_bands"),
+            bands(~is_left).alias("right_bands"),
+            F.count("*").alias("n_sampled"),
+        )
+        .observe(sampled, F.zeroifnull(F.sum("n_sampled")).alias("n_rows"))
+        .drop("n_sampled")
     )
-    return Lookup.measure(counted.where(F.greatest("left_bands", "right_bands") > 1))
+    crowded = Lookup.measure(counted.where(F.greatest("left_bands", "right_bands") > 1))
+    return crowded, sampled.get["n_rows"] * band_rows // sampled_per_band
 
 
 def _deal(rows: DataFrame, crowded: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
     """Put each row in one band of its own side and copy it for every band of the other."""
     own_bands, other_bands = (F.greatest(f"{side}_bands", F.lit(1)) for side in (own, other))
     # A row's place parts even exact copies, and after sorting it is the same on a retry.
-    in_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
-    salted = in_order.withColumn("salt", F.hash(F.monotonically_increasing_id()))
-    return salted.join(crowded, keys, "left").select(
+    # Only the rows of crowded keys need one, so the others pass by the sort.
+    in_order = rows.join(crowded, keys).sortWithinPartitions(
+        F.xxhash64(*rows.columns), *rows.columns
+    )
+    dealt = in_order.withColumn("salt", F.hash(F.monotonically_increasing_id())).select(
         *rows.columns,
         F.pmod("salt", own_bands).alias(f"{own}_band"),
         F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(f"{other}_band"),
     )
+    return dealt.union(rows.join(crowded, keys, "anti").select(*rows.columns, F.lit(0), F.lit(0)))
