@@ -2,11 +2,16 @@
 
 import math
 import random
+from datetime import date, datetime
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.support import frame
+from tests.support import assert_matches_sql, frame
+from weatherwork.operators import nearest_in_tile, neighbours
 from weatherwork.operators.neighbours import TILE_PAIRS, nearest_sites
+from weatherwork.queries import nearby
 
 SCHEMA = "day int, lat double, lon double, name string"
 
@@ -29,3 +34,42 @@ def test_crowds_ties_remote_points_and_small_groups(spark, tile_pairs):
     assert sorted((*row[:3], [site.name for site in row.nearest]) for row in found) == sorted(
         (*point, by_distance(point)) for point in points if point[0] != 3
     )
+
+
+def test_a_large_tile_is_searched_exactly_without_measuring_every_pair(monkeypatch):
+    draw = np.random.default_rng(1)
+    at, site_at = (draw.standard_t(2, (2, 20_001)).round(1) for _ in range(2))
+    points = pa.table({"lat": at[0], "lon": at[1]})
+    sites = pa.table({"lat": site_at[0], "lon": site_at[1], "id": np.arange(20_001)})
+    measure, sizes = nearest_in_tile._squared_distances, []
+
+    def counting(*positions):
+        squares = measure(*positions)
+        sizes.append(squares.size)
+        return squares
+
+    def ids(_, found):
+        return [pa.array(found[None].numbers("id").tolist())]
+
+    monkeypatch.setattr(nearest_in_tile, "_squared_distances", counting)
+    schema = points.schema.append(pa.field("ids", pa.list_(pa.int64())))
+    found = nearest_in_tile.rank_sites("id", 5, None, ids, schema, points, sites)["ids"]
+    assert sum(sizes) < len(points) * len(sites) / 20
+    for point in range(0, len(points), 50):
+        distances = np.hypot(*(site_at - at[:, point, None])).round(9)
+        assert found[point].as_py() == distances.argsort(kind="stable")[:5].tolist()
+
+
+def test_a_quartered_day_keeps_the_remote_stations_of_a_rare_measure(
+    spark, stored, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(neighbours, "TILE_ROWS", 700)
+    grid = [(f"s{n}", float(n // 20), float(n % 20)) for n in range(400)]
+    day, arrival = date(2017, 1, 1), datetime(2017, 1, 3)
+    readings = [(sid, day, "TMAX", lat * lon, arrival) for sid, lat, lon in grid]
+    readings += [("far", day, "PRCP", 7.0, arrival), ("s0", date(2017, 1, 2), "TMIN", 1.0, arrival)]
+    stored("observations", readings)
+    stored("stations", [*grid, ("far", -60.0, 170.0)])
+    stored("zip_codes", [(sid, lat + 0.5, lon // 2 * 2, "", "ZZ", sid) for sid, lat, lon in grid])
+    weather = nearby.county_daily_weather(spark, str(tmp_path))
+    assert_matches_sql(weather, nearby.COUNTY_DAILY_WEATHER_SQL, tmp_path)

@@ -1,32 +1,190 @@
-"""The part of the search for neighbours that runs inside tasks, on one tile at a time."""
+"""The part of the search for neighbours that runs inside tasks, on one tile at a time.
+
+The tile's points are quartered into ever smaller blocks, each keeping only the sites within
+its reach, so that a point is measured against a few dozen sites however many the tile has.
+"""
+
+from collections.abc import Callable, Iterator
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 TIE_DECIMALS = 9
 DISTANCES_AT_ONCE = 100_000
+BLOCK_POINTS = 16
+# Pruning errs on the side of keeping a site by this distance, which covers ties and rounding.
+REACH_MARGIN = 1e-6
+
+
+class Nearest(NamedTuple):
+    """Row `i` of `chosen` numbers the `sites` nearest to point `i`, in order of `distances`."""
+
+    sites: pa.Table
+    chosen: np.ndarray
+    distances: np.ndarray
+
+    def numbers(self, column: str) -> np.ndarray:
+        """A numeric column of the sites, in the shape of `chosen`."""
+        return self.sites[column].to_numpy()[self.chosen]
+
+
+# The nearest sites of each kind that a tile has. Sites without kinds are filed under `None`.
+Found = dict[Any, Nearest]
+Summarise = Callable[[pa.Table, Found], list[pa.Array]]
+
+
+class Candidates(NamedTuple):
+    """For each of the `blocks` in turn, as many ascending site numbers as `counts` says."""
+
+    blocks: np.ndarray
+    counts: np.ndarray
+    sites: np.ndarray
 
 
 def rank_sites(
-    details: list[str], site_id: str, k: int, points: pa.Table, sites: pa.Table
+    site_id: str,
+    k: int,
+    kind: str | None,
+    summarise: Summarise,
+    schema: pa.Schema,
+    points: pa.Table,
+    sites: pa.Table,
 ) -> pa.Table:
-    """The points, each with the `details` and `distance` of its `nearest` sites in order."""
-    sites, k = sites.sort_by(site_id), min(k, len(sites))
-    points = points.drop_columns("tile")[: len(points) if k else 0]
-    lat, lon, site_lat, site_lon = (
-        table[axis].to_numpy() for table in (points, sites) for axis in ("lat", "lon")
-    )
-    chosen, distances = np.empty((len(points), k), dtype=np.int64), np.empty((len(points), k))
-    step = DISTANCES_AT_ONCE // max(len(sites), 1) + 1
-    for start in range(0, len(points), step):
-        some = slice(start, start + step)
-        exact = np.sqrt((lat[some, None] - site_lat) ** 2 + (lon[some, None] - site_lon) ** 2)
-        rounded, rows = exact.round(TIE_DECIMALS), np.arange(len(exact))
-        for place in range(k):
-            best = rounded.argmin(axis=1)
-            chosen[some, place], distances[some, place] = best, exact[rows, best]
-            rounded[rows, best] = np.inf
+    """The points, each with the columns that `summarise` makes of its nearest sites."""
+    if not len(points) or not len(sites):
+        return schema.empty_table()
+    sites = sites.combine_chunks().sort_by(site_id)
+    of_kind = {None: sites}
+    if kind:
+        kinds = sites[kind].unique()
+        of_kind = {each.as_py(): sites.filter(pc.equal(sites[kind], each)) for each in kinds}
+    at = _positions(points)
+    blocks = _compact_blocks(at)
+    found = {name: _nearest(at, blocks, rows, k) for name, rows in of_kind.items()}
+    added = summarise(points, found)
+    return pa.table([*points.select(schema.names[: -len(added)]).columns, *added], schema=schema)
+
+
+def listing(details: list[str], points: pa.Table, found: Found) -> list[pa.Array]:
+    """The `details` and `distance` of each point's sites, as an array of records."""
+    ((sites, chosen, distances),) = found.values()
     columns = [sites[name].combine_chunks().take(chosen.ravel()) for name in details]
     entries = pa.StructArray.from_arrays([*columns, distances.ravel()], [*details, "distance"])
-    edges = pa.array(np.arange(len(points) + 1) * k, pa.int32())
-    return points.append_column("nearest", pa.ListArray.from_arrays(edges, entries))
+    edges = pa.array(np.arange(len(points) + 1) * chosen.shape[1], pa.int32())
+    return [pa.ListArray.from_arrays(edges, entries)]
+
+
+def weighted_means(
+    column: str, kinds: list, min_distance: float, points: pa.Table, found: Found
+) -> list[pa.Array]:
+    """Each kind's mean of `column` by inverse-square weights, then the farthest distance used."""
+
+    def mean(near: Nearest) -> pa.Array:
+        squares = np.maximum(near.distances, min_distance) ** 2
+        return pa.array((near.numbers(column) / squares).sum(axis=1) / (1 / squares).sum(axis=1))
+
+    missing = pa.nulls(len(points), pa.float64())
+    farthest = pa.array(np.max([near.distances.max(axis=1) for near in found.values()], axis=0))
+    return [*(mean(found[kind]) if kind in found else missing for kind in kinds), farthest]
+
+
+def _positions(rows: pa.Table) -> np.ndarray:
+    return np.stack([rows[axis].to_numpy() for axis in ("lat", "lon")]).astype(np.float64)
+
+
+def _compact_blocks(at: np.ndarray) -> np.ndarray:
+    """Point numbers in rows of equal length, by halving every block across its longer side.
+
+    A few points are repeated to fill the rows.
+    """
+    n_points = at.shape[1]
+    depth = ((n_points - 1) // BLOCK_POINTS).bit_length()
+    blocks = np.arange(n_points + -n_points % 2**depth)[None] % n_points
+    for _ in range(depth):
+        lat, lon = at.take(blocks, axis=1)
+        along = np.where((np.ptp(lat, axis=1) > np.ptp(lon, axis=1))[:, None], lat, lon)
+        half = blocks.shape[1] // 2
+        blocks = np.take_along_axis(blocks, along.argpartition(half), axis=1).reshape(-1, half)
+    return blocks
+
+
+def _nearest(at: np.ndarray, blocks: np.ndarray, sites: pa.Table, k: int) -> Nearest:
+    site_at = _positions(sites)
+    usable = _first_of_each_position(site_at, k)
+    k = min(k, len(usable))
+    # Rows of candidates are padded with a last site that is infinitely far away.
+    site_at = np.append(site_at.take(usable, axis=1), [[np.inf], [np.inf]], axis=1)
+    block_at = at.take(blocks, axis=1)
+    chosen, distances = np.empty((k, at.shape[1]), dtype=np.int64), np.empty((k, at.shape[1]))
+    for some, candidates in _padded(_within_reach(block_at, site_at, k)):
+        width = candidates.shape[1]
+        exact = _squared_distances(block_at[:, some], site_at.take(candidates, axis=1))
+        exact = np.sqrt(exact, out=exact).ravel()
+        rounded, points = exact.round(TIE_DECIMALS), blocks[some].ravel()
+        rows = np.arange(len(points))
+        point_starts, block_starts = rows * width, rows // blocks.shape[1] * width
+        for place in range(k):
+            best = rounded.reshape(-1, width).argmin(axis=1)
+            chosen[place][points] = candidates.take(block_starts + best)
+            best += point_starts
+            distances[place][points] = exact[best]
+            rounded[best] = np.inf
+    return Nearest(sites, usable[chosen].T, distances.T)
+
+
+def _first_of_each_position(at: np.ndarray, k: int) -> np.ndarray:
+    """The numbers of the sites that have fewer than `k` before them at their position."""
+    places = at[0] + 1j * at[1]
+    order = places.argsort(kind="stable")
+    places = places[order]
+    return np.delete(np.arange(len(order)), order[k:][places[k:] == places[:-k]])
+
+
+def _within_reach(block_at: np.ndarray, site_at: np.ndarray, k: int) -> Candidates:
+    """Each block's candidates, narrowed from those of the larger blocks that hold it.
+
+    If k sites lie within d of a block's centre and its points within r, then every point has
+    k sites within d + r, and needs none that is further than d + 2r from the centre.
+    """
+    n_sites, n_smallest = site_at.shape[1] - 1, block_at.shape[1]
+    lows, highs = block_at.min(axis=2), block_at.max(axis=2)
+    kept = Candidates(np.array([0]), np.array([n_sites]), np.arange(n_sites))
+    while (n_blocks := len(kept.blocks)) < n_smallest:
+        n_parts = min(4, n_smallest // n_blocks)
+        low = lows.reshape(2, n_blocks, n_parts, -1).min(axis=3)
+        high = highs.reshape(2, n_blocks, n_parts, -1).max(axis=3)
+        centres, diameters = (low + high) / 2, np.hypot(*(high - low))
+        narrowed = []
+        for some, candidates in _padded(kept):
+            squares = _squared_distances(centres[:, some], site_at.take(candidates, axis=1))
+            reach = np.sqrt(np.partition(squares, k - 1)[..., k - 1]) + diameters[some]
+            is_near = ~(squares > (reach[..., None] + REACH_MARGIN) ** 2)
+            parts = some[:, None] * n_parts + np.arange(n_parts)
+            near = np.broadcast_to(candidates[:, None], is_near.shape)[is_near]
+            narrowed.append((parts.ravel(), is_near.sum(axis=2).ravel(), near))
+        kept = Candidates(*map(np.concatenate, zip(*narrowed)))
+    return kept
+
+
+def _padded(kept: Candidates) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of blocks with about equally many candidates, and those in rows filled with -1."""
+    starts = np.cumsum(kept.counts) - kept.counts
+    size_class = np.ceil(3 * np.log2(kept.counts))
+    for each in np.unique(size_class):
+        alike = np.flatnonzero(size_class == each)
+        places = np.arange(kept.counts[alike].max())
+        step = DISTANCES_AT_ONCE // (BLOCK_POINTS * len(places)) + 1
+        for rows in np.split(alike, range(step, len(alike), step)):
+            sites = kept.sites.take(starts[rows, None] + places, mode="clip")
+            yield kept.blocks[rows], np.where(places < kept.counts[rows, None], sites, -1)
+
+
+def _squared_distances(at: np.ndarray, site_at: np.ndarray) -> np.ndarray:
+    """For each block, from each of its positions to each of its sites."""
+    north, east = (own[:, :, None] - other[:, None] for own, other in zip(at, site_at))
+    north *= north
+    east *= east
+    north += east
+    return north

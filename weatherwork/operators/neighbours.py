@@ -1,27 +1,47 @@
 """The k nearest sites of every point, within groups such as the stations that reported on a day.
 
 A *tile* is some points together with every site that could be among their nearest. Each
-group starts as one tile. A tile that is too much work for a task is quartered, and each
-quarter keeps only the sites within its reach, until all can be compared by brute force.
+group starts as one tile. A tile that is too large for a task is quartered, and each
+quarter keeps only the sites within its reach, until all fit. Tasks go on in the same way.
 """
 
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
 from weatherwork.functions.geo import POSITION
 from weatherwork.operators import nearest_in_tile
 from weatherwork.operators.joins import Lookup, lookup_join, spread
-from weatherwork.workspace import checkpoint
+from weatherwork.workspace import checkpoint, checkpoint_measured
 
 cloudpickle.register_pickle_by_value(nearest_in_tile)
 
-TILE_PAIRS = 4_000_000
-# Pruning errs on the side of keeping a site by this distance, which covers ties and rounding.
-REACH_MARGIN = 1e-6
+# A task holds a tile's points and sites, but measures only a small share of their pairs.
+TILE_ROWS = 2_000_000
+TILE_PAIRS = (TILE_ROWS // 2) ** 2
+
+
+class Summary(NamedTuple):
+    """The `columns` that tasks `compute` from each point's nearest sites.
+
+    If `kind` names a column of the sites, the nearest are found for each of its values.
+    """
+
+    columns: StructType
+    compute: nearest_in_tile.Summarise
+    kind: str | None = None
+
+
+def weighted_means(column: str, kind: str, names: dict[str, str], min_distance: float) -> Summary:
+    """Inverse-square means of `column` for the kinds that `names` map to, and `max_distance`."""
+    columns = StructType.fromDDL(", ".join(f"{name} double" for name in [*names, "max_distance"]))
+    compute = partial(nearest_in_tile.weighted_means, column, list(names.values()), min_distance)
+    return Summary(columns, compute, kind)
 
 
 def nearest_sites(
@@ -31,34 +51,52 @@ def nearest_sites(
     site_id: str,
     k: int,
     tile_pairs: int = TILE_PAIRS,
+    summary: Summary | None = None,
 ) -> DataFrame:
     """For each distinct `group`, `lat` and `lon` of the points, the array of its `nearest` sites.
 
     Each entry has the site's columns other than those three, and its `distance`, which is
     Euclidean in degrees. Distances equal at nine decimals go by `site_id`. Groups and positions
     must not be null. A group with fewer than `k` sites gives all, and one with none no rows.
+
+    Given a `summary`, every row of the points is returned whole, with the summary's columns in
+    place of the array. Both tables are read more than once, so store those that are costly.
     """
-    tile = [*group, "tile"]
-    # Of the sites that share a position, only the first k can matter.
-    place = F.row_number().over(Window.partitionBy(*group, *POSITION).orderBy(site_id))
-    details = sites.drop(*group, *POSITION).schema.add("distance", "double")
-    sites = sites.withColumn("place", place).where(F.col("place") <= k).drop("place")
-    points = points.select(*group, *POSITION).distinct()
-    schema = StructType([*points.schema, StructField("nearest", ArrayType(details))]).toNullable()
-    points, sites = (checkpoint(rows.withColumn("tile", F.lit(""))) for rows in (points, sites))
+    if summary is None:
+        points = points.select(*group, *POSITION).distinct()
+        summary = _listing(sites.drop(*group, *POSITION).schema)
+    kinds = [summary.kind] if summary.kind else []
+    schema = StructType([*points.schema, *summary.columns]).toNullable()
+    settings = site_id, k, summary.kind, summary.compute, to_arrow_schema(schema)
+    rank = partial(nearest_in_tile.rank_sites, *settings)
 
+    tile = [*group, "tile"]
+    points, sites = (rows.withColumn("tile", F.lit("")) for rows in (points, sites))
+    crowded, n_rows = _crowded_tiles(points, sites, tile, tile_pairs)
+    if not crowded.is_empty:
+        # Of the sites that share a position, only the first k can matter.
+        place = F.row_number().over(Window.partitionBy(*group, *kinds, *POSITION).orderBy(site_id))
+        sites = sites.withColumn("place", place).where(F.col("place") <= k)
+        sites = checkpoint(sites.drop("place"))
     settled: list[list[DataFrame]] = []
-    while not (crowded := _crowded_tiles(points, sites, tile, tile_pairs)).is_empty:
+    while not crowded.is_empty:
         settled.append([rows.join(crowded.hinted, tile, "anti") for rows in (points, sites)])
-        points, sites = _quartered(points, sites, crowded, tile, site_id, k)
+        points, sites = _quartered(points, sites, crowded, tile, kinds, site_id, k)
+        crowded, _ = _crowded_tiles(points, sites, tile, tile_pairs)
+    keys = tile if settled else group or tile
     points, sites = (
-        spread(reduce(DataFrame.unionByName, parts), tile).groupBy(tile)
+        spread(reduce(DataFrame.unionByName, parts), keys, n_rows).groupBy(keys)
         for parts in zip(*settled, (points, sites))
     )
-    rank = partial(nearest_in_tile.rank_sites, details.names[:-1], site_id, k)
     return points.cogroup(sites).applyInArrow(lambda left, right: rank(left, right), schema)
 
 
+def _listing(details: StructType) -> Summary:
+    entry = StructType([*details]).add("distance", "double")
+    columns = StructType().add("nearest", ArrayType(entry))
+    return Summary(columns, partial(nearest_in_tile.listing, details.names))
+
+
 def _boxes(points: DataFrame, tile: list[str]) -> DataFrame:
     return points.groupBy(tile).agg(
         F.count("*").alias("n_points"),
@@ -67,23 +105,39 @@ def _boxes(points: DataFrame, tile: list[str]) -> DataFrame:
     )
 
 
-def _crowded_tiles(points: DataFrame, sites: DataFrame, tile: list[str], tile_pairs: int) -> Lookup:
-    sizes = _boxes(points, tile).join(sites.groupBy(tile).count(), tile)
-    is_crowded = (F.col("n_points") > 1) & (F.col("count") > tile_pairs / F.col("n_points"))
-    crowded = sizes.where(is_crowded).select(*tile, "low", "high")
-    return Lookup.measure(crowded, tile)
+def _crowded_tiles(
+    points: DataFrame, sites: DataFrame, tile: list[str], tile_pairs: int
+) -> tuple[Lookup, int]:
+    """The boxes of the tiles that are too large for a task, and the rows of all tiles."""
+    n_points, n_sites = F.col("n_points"), F.col("count")
+    sizes, total = checkpoint_measured(
+        _boxes(points, tile).join(sites.groupBy(tile).count(), tile),
+        n_rows=F.zeroifnull(F.sum(n_points + n_sites)),
+    )
+    is_large = (n_points + n_sites > TILE_ROWS) | (n_sites > tile_pairs / n_points)
+    crowded = sizes.where((n_points > 1) & is_large).select(*tile, "low", "high")
+    return Lookup.measure(crowded, tile), total["n_rows"]
 
 
 def _quartered(
-    points: DataFrame, sites: DataFrame, crowded: Lookup, tile: list[str], site_id: str, k: int
+    points: DataFrame,
+    sites: DataFrame,
+    crowded: Lookup,
+    tile: list[str],
+    kinds: list[str],
+    site_id: str,
+    k: int,
 ) -> tuple[DataFrame, DataFrame]:
     """The points of the crowded tiles by quarter, and the sites that each quarter may need."""
     north, east = (
         (F.col(axis) - F.col("low")[axis] > F.col("high")[axis] - F.col(axis)).cast("int")
         for axis in POSITION
     )
+    # Points that all share one position can go to any quarter.
+    dealt = F.pmod(F.hash(F.monotonically_increasing_id(), "tile"), F.lit(4))
+    quarter = F.when(F.col("low") == F.col("high"), dealt).otherwise(2 * north + east)
     deeper = F.concat("tile", "quarter")
-    divided = crowded.join_to(points, tile).withColumn("quarter", 2 * north + east)
+    divided = crowded.join_to(points, tile).withColumn("quarter", quarter)
     points = checkpoint(divided.withColumn("tile", deeper).select(points.columns))
     copies = crowded.join_to(sites, tile).withColumn("quarter", F.explode(F.lit([0, 1, 2, 3])))
     copies = copies.withColumn("tile", deeper).select(sites.columns)
@@ -93,9 +147,9 @@ def _quartered(
     lot = F.pmod(F.xxhash64(site_id), F.lit(k))
     best = (F.min(F.when(lot == number, _to_box(F.least))) for number in range(k))
     reach = F.array_max(F.array(*(F.coalesce(each, F.lit(float("inf"))) for each in best)))
-    reaches = boxed.groupBy(tile).agg((reach + REACH_MARGIN).alias("reach"))
+    reaches = boxed.groupBy(tile + kinds).agg((reach + nearest_in_tile.REACH_MARGIN).alias("reach"))
     nearest_edge = _to_box(lambda below, above: F.greatest(below, above, F.lit(0.0)))
-    within_reach = lookup_join(boxed, reaches, tile).where(nearest_edge <= F.col("reach"))
+    within_reach = lookup_join(boxed, reaches, tile + kinds).where(nearest_edge <= F.col("reach"))
     return points, checkpoint(within_reach.select(sites.columns))
 
 

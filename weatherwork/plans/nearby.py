@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from weatherwork.functions.geo import POSITION, has_position
 from weatherwork.operators.extremes import last_per_key
-from weatherwork.operators.joins import lookup_join
-from weatherwork.operators.neighbours import nearest_sites
+from weatherwork.operators.joins import lookup_join, spread
+from weatherwork.operators.neighbours import nearest_sites, weighted_means
 from weatherwork.plans.counties import COUNTY, centroids
 from weatherwork.plans.readings import HIGH, LOW, RAIN, READING_KEY, STATION_DAY, only, usable
-from weatherwork.workspace import checkpoint
+from weatherwork.workspace import checkpoint, stash
 
 NEIGHBOURS = 5
 MIN_NEIGHBOURS = 3
@@ -27,21 +27,16 @@ def county_weather(zip_codes: DataFrame, stations: DataFrame, observations: Data
 
     A county has a row for every date on which any placed station reported.
     """
-    counties = checkpoint(centroids(zip_codes).select(*COUNTY, *POSITION).dropna())
-    readings = _current(observations, HIGH, LOW, RAIN).drop("received_at")
-    sites = checkpoint(lookup_join(readings, _placed(stations), ["sid"]))
+    counties = checkpoint(spread(centroids(zip_codes).select(*COUNTY, *POSITION).dropna(), COUNTY))
+    readings = stash(_current(observations, HIGH, LOW, RAIN).drop("received_at"), "readings")
+    sites = stash(lookup_join(readings, _placed(stations), ["sid"]), "sites")
     # The calendar bounds this list.
-    days = sites.agg(F.collect_set(F.struct(*DAY_MEASURE))).scalar()
-    wanted = counties.select(*POSITION, days.alias("days")).select(*POSITION, F.inline("days"))
-    estimates = nearest_sites(wanted, sites, DAY_MEASURE, "sid", NEIGHBOURS).withColumns(
-        {"value": _weighted_mean(F.col("nearest")), "reach": F.array_max("nearest.distance")}
-    )
+    dates = sites.agg(F.collect_set("date")).scalar()
+    wanted = counties.withColumn("dates", dates).withColumn("date", F.explode("dates"))
     names = {"tmax": HIGH, "tmin": LOW, "precip": RAIN}
-    weather = estimates.groupBy(*POSITION, "date").agg(
-        *(F.max(only(measure)).alias(name) for name, measure in names.items()),
-        F.max("reach").alias("max_distance"),
-    )
-    return lookup_join(weather, counties, POSITION).select(*COUNTY, "date", *names, "max_distance")
+    means = weighted_means("value", "measure", names, MIN_DISTANCE)
+    weather = nearest_sites(wanted.drop("dates"), sites, ["date"], "sid", NEIGHBOURS, summary=means)
+    return weather.drop(*POSITION)
 
 
 def screen_readings(observations: DataFrame, stations: DataFrame) -> DataFrame:
@@ -84,16 +79,6 @@ def _placed(stations: DataFrame) -> DataFrame:
     return stations.where(has_position()).select("sid", *POSITION)
 
 
-def _weighted_mean(sites: Column) -> Column:
-    def total(amount) -> Column:
-        def add(so_far: Column, site: Column) -> Column:
-            return so_far + amount(site) / F.greatest(site["distance"], F.lit(MIN_DISTANCE)) ** 2
-
-        return F.aggregate(sites, F.lit(0.0), add)
-
-    return total(lambda site: site["value"]) / total(lambda site: 1.0)
-
-
 def _median_if_enough(ordered: Column) -> Column:
     size = F.size(ordered)
     lower, upper = (F.get(ordered, F.shiftright(size - shift, 1)) for shift in (1, 0))
