@@ -90,6 +90,21 @@ def weighted_means(
     return [*(mean(found[kind]) if kind in found else missing for kind in kinds), farthest]
 
 
+def median_of_others(
+    column: str, site_id: str, fewest: int, most: int, points: pa.Table, found: Found
+) -> list[pa.Array]:
+    """The median of `column` over up to `most` sites with another id; null below `fewest`."""
+    (near,) = found.values()
+    ids = near.sites[site_id]
+    differs = [pc.not_equal(ids.take(place), points[site_id]) for place in near.chosen.T]
+    is_used = np.stack([each.to_numpy() for each in differs], axis=1)
+    is_used &= is_used.cumsum(axis=1) <= most
+    ordered = np.sort(np.where(is_used, near.numbers(column), np.nan))
+    rows, size = np.arange(len(points)), is_used.sum(axis=1)
+    median = (ordered[rows, (size - 1) // 2] + ordered[rows, size // 2]) / 2
+    return [pa.array(median, mask=size < fewest)]
+
+
 def _positions(rows: pa.Table) -> np.ndarray:
     return np.stack([rows[axis].to_numpy() for axis in ("lat", "lon")]).astype(np.float64)
 

@@ -44,6 +44,12 @@ def weighted_means(column: str, kind: str, names: dict[str, str], min_distance:
     return Summary(columns, compute, kind)
 
 
+def median_of_others(column: str, name: str, site_id: str, fewest: int, most: int) -> Summary:
+    """For points that are sites too: the median of `column` over their `most` nearest others."""
+    compute = partial(nearest_in_tile.median_of_others, column, site_id, fewest, most)
+    return Summary(StructType().add(name, "double"), compute)
+
+
 def nearest_sites(
     points: DataFrame,
     sites: DataFrame,
@@ -85,9 +91,11 @@ def nearest_sites(
         crowded, _ = _crowded_tiles(points, sites, tile, tile_pairs)
     keys = tile if settled else group or tile
     points, sites = (
-        spread(reduce(DataFrame.unionByName, parts), keys, n_rows).groupBy(keys)
+        spread(reduce(DataFrame.unionByName, parts), keys, n_rows)
         for parts in zip(*settled, (points, sites))
     )
+    # Naming the columns anew lets Spark tell the sides apart when both stem from one table.
+    points, sites = (rows.toDF(*rows.columns).groupBy(keys) for rows in (points, sites))
     return points.cogroup(sites).applyInArrow(lambda left, right: rank(left, right), schema)
 
 

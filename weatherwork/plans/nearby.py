@@ -1,12 +1,12 @@
 """Weather at a place, judged or estimated from the stations that reported around it that day."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherwork.functions.geo import POSITION, has_position
 from weatherwork.operators.extremes import last_per_key
 from weatherwork.operators.joins import lookup_join, spread
-from weatherwork.operators.neighbours import nearest_sites, weighted_means
+from weatherwork.operators.neighbours import median_of_others, nearest_sites, weighted_means
 from weatherwork.plans.counties import COUNTY, centroids
 from weatherwork.plans.readings import HIGH, LOW, RAIN, READING_KEY, STATION_DAY, only, usable
 from weatherwork.workspace import checkpoint, stash
@@ -46,28 +46,28 @@ def screen_readings(observations: DataFrame, stations: DataFrame) -> DataFrame:
     reduced to one per day and measure, so the calendar bounds every window.
     """
     month = Window.partitionBy("sid", "measure", F.trunc("date", "month"))
-    readings = checkpoint(
-        _current(observations, HIGH, LOW)
-        .withColumn("anomaly", F.col("value") - F.median("value").over(month))
+    low, high = (F.max(only(each)).over(Window.partitionBy(STATION_DAY)) for each in (LOW, HIGH))
+    readings = stash(
+        spread(_current(observations, HIGH, LOW), ["sid"], observations.count())
         .join(_placed(stations), "sid", "left")
+        .withColumn("anomaly", F.col("value") - F.median("value").over(month))
+        .withColumn("is_inverted", low > high),
+        "anomalies",
     )
-    placed = readings.where(has_position()).select(*DAY_MEASURE, *POSITION, "sid", "anomaly")
+    placed = readings.where(has_position())
+    sites = placed.select(*DAY_MEASURE, *POSITION, "sid", "anomaly")
+    median = median_of_others("anomaly", "neighbour_anomaly", "sid", MIN_NEIGHBOURS, NEIGHBOURS)
     # One more than needed, since a station is usually among its own nearest.
-    around = nearest_sites(placed, placed, DAY_MEASURE, "sid", NEIGHBOURS + 1)
-    others = F.filter("nearest", lambda site: site["sid"] != F.col("sid"))["anomaly"]
-    station_day = Window.partitionBy(STATION_DAY)
+    compared = nearest_sites(placed, sites, DAY_MEASURE, "sid", NEIGHBOURS + 1, summary=median)
     expected = F.col("neighbour_anomaly")
     status = (
         F.when(F.abs(F.col("anomaly") - expected) > MAX_DEPARTURE, OUTLIER)
-        .when(F.max(only(LOW)).over(station_day) > F.max(only(HIGH)).over(station_day), INVERTED)
+        .when(F.col("is_inverted"), INVERTED)
         .when(expected.isNull(), UNCHECKED)
         .otherwise(OK)
     )
-    return (
-        readings.join(around, [*DAY_MEASURE, *POSITION], "left")
-        .withColumn("others", F.sort_array(F.slice(others, 1, NEIGHBOURS)))
-        .withColumn("neighbour_anomaly", _median_if_enough(F.col("others")))
-        .select(*READING_KEY, "value", "received_at", "anomaly", expected, status.alias("status"))
+    return compared.unionByName(readings.where(~has_position()), allowMissingColumns=True).select(
+        *READING_KEY, "value", "received_at", "anomaly", expected, status.alias("status")
     )
 
 
@@ -77,9 +77,3 @@ def _current(observations: DataFrame, *measures: str) -> DataFrame:
 
 def _placed(stations: DataFrame) -> DataFrame:
     return stations.where(has_position()).select("sid", *POSITION)
-
-
-def _median_if_enough(ordered: Column) -> Column:
-    size = F.size(ordered)
-    lower, upper = (F.get(ordered, F.shiftright(size - shift, 1)) for shift in (1, 0))
-    return F.when(size >= MIN_NEIGHBOURS, (lower + upper) / 2)
