@@ -89,6 +89,57 @@ def test_the_recursion_orders_prefixes_as_a_plain_sort_does(depth):
     assert ranks[at].tolist() == [rank_of[prefix] for prefix in prefixes]
 
 
+def sorts_of_one_block(passages, depth):
+    """Each sort of the recursion, with the block as it reaches that sort and its suffixes."""
+    lengths, text = np.array(list(map(len, passages))), b"".join(passages)
+    block = suffix_sort.Block(0, lengths, lengths, lengths, np.frombuffer(text, np.uint8))
+    for sort in suffix_sort.sorts_needed(depth):
+        at = sort.suffixes(block)
+        yield sort, block, at
+        ranks = np.zeros(len(block.symbols(sort.level)), dtype=np.uint32)
+        ranks[at] = sort.ranks(sort.records(block, at))
+        kept = sort.still_needed(block)
+        block = kept._replace(names=(*kept.names, sort.arrange(ranks)))
+
+
+def test_strings_of_the_default_length_are_ordered_by_four_sorts():
+    text = prose(3, 300).encode()
+    *inner, (outermost, block, at) = sorts_of_one_block([text], repeats.MIN_BYTES)
+    in_order = at[outermost.ranks(outermost.records(block, at)).argsort()]
+    assert in_order.tolist() == sorted(range(len(text) - 99), key=lambda start: text[start:])
+    assert len(inner) == 3
+
+
+def test_a_passage_quoted_many_times_in_a_block_is_merged_once():
+    quoted = prose(4, 100).encode()
+    *_, (merge, block, at) = sorts_of_one_block([quoted[n:] for n in range(30)], 100)
+    needed, _ = merge.stand_ins(block, at)
+    assert needed.tolist() == list(range(len(quoted) - 99))
+
+
+@pytest.mark.parametrize("depth", [5, 23, 29, 40, 70, 100, 101, 300])
+def test_suffixes_that_nearly_tie_do_not_stand_in_for_each_other(depth):
+    pick = random.Random(depth)
+    sizes = [depth, 900, depth - 1, 1, depth + 1, 1_300]
+    passages = [bytes(pick.choices(b"\x00a\xff", [1, depth, 1], k=size)) for size in sizes]
+    *_, (merge, block, at) = sorts_of_one_block(passages, depth)
+    needed, stand_in = merge.stand_ins(block, at)
+    ranks = merge.ranks(merge.records(block, needed))[stand_in]
+    prefixes = [block.text[start : start + depth].tobytes() for start in at]
+    rank_of = {prefix: rank for rank, prefix in enumerate(sorted(set(prefixes)))}
+    assert ranks.tolist() == [rank_of[prefix] for prefix in prefixes]
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 255, 3_000])
+def test_rows_wider_than_a_word_are_sorted_stably(n_rows):
+    pick, kinds = np.random.default_rng(n_rows), [np.uint32, *[np.uint8] * 4, np.uint64, np.uint32]
+    columns = [pick.choice(np.array([0, 1, np.iinfo(kind).max], kind), n_rows) for kind in kinds]
+    rows = list(zip(*(column.tolist() for column in columns)))
+    order, is_new = suffix_sort.sort_rows(columns)
+    assert order.tolist() == sorted(range(n_rows), key=rows.__getitem__)
+    assert [rows[n] for n in order[is_new]] == sorted(set(rows))
+
+
 def test_the_query_agrees_with_brute_force(spark, data_root):
     folder = str(data_root / "sf0.01")
     rows = queries.read_table(spark, folder, "documents").select("doc_id", "text").collect()

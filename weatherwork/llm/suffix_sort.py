@@ -8,6 +8,7 @@ To order all suffixes by their first `depth` symbols:
 3. Merge in the remaining suffixes. Any two positions reach the sample together within two
    steps, so a few symbols and one rank compare them.
 
+The last names stand for two triples each, so that a few of them end the recursion in one sort.
 Adjacent suffixes with equal prefixes then tell which strings are repeats.
 
 The text lies in blocks of whole passages. Every sort is a sample sort: a block reduces its
@@ -17,7 +18,7 @@ to the buckets between sampled splitters. A bucket sorts what it gets and answer
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -45,6 +46,12 @@ from weatherwork.llm.parcels import (
 BLOCK_SIZE = 2**20
 MAX_BUCKETS = 2**16
 SAMPLED_PER_BUCKET = 32
+# Making a block costs less than starting a task, so a task makes up to this many.
+BLOCKS_PER_TASK = 8
+# Up to this depth, a prefix of names for pairs is shorter than a record of the merge.
+PAIRED_DEPTH = 10
+# A stored block comes with records drawn from it, among which the next sort finds its splitters.
+BLOCKS = f"{PARCELS}, drawn binary"
 # The sender of what a block passes through a shuffle to itself.
 SELF = -1
 
@@ -80,13 +87,14 @@ class Block(NamedTuple):
         text = np.pad(self.text, (0, 2)).astype(np.uint32)
         return _sample(text[:-2] << 16 | text[1:-1] << 8 | text[2:])
 
-    def room(self, level: int) -> np.ndarray:
-        """For each symbol at a level, how many lie within its passage from there on."""
-        ends = np.repeat(np.cumsum(self.lengths, dtype=np.uint32), self.lengths)
-        room = ends - np.arange(len(ends), dtype=np.uint32)
+    def has_room(self, level: int, depth: int) -> np.ndarray:
+        """For each symbol at a level, whether its passage holds `depth` symbols from there on."""
+        too_late = np.minimum(self.lengths, depth * 3**level - 1)
+        stretches = np.column_stack([self.lengths - too_late, too_late]).ravel()
+        fits = np.repeat(np.tile([True, False], len(self.lengths)), stretches)
         for _ in range(level):
-            room = _sample(room) // 3
-        return room
+            fits = _sample(fits)
+        return fits
 
 
 @dataclass(frozen=True)
@@ -96,14 +104,23 @@ class DirectSort:
     level: int
     depth: int
 
+    @property
+    def steps(self) -> list[int]:
+        """Which of a prefix's symbols its record holds."""
+        return list(range(self.depth))
+
     def suffixes(self, block: Block) -> np.ndarray:
         """Where the suffixes to be sorted start."""
-        return np.flatnonzero(block.room(self.level) >= self.depth)
+        return np.flatnonzero(block.has_room(self.level, self.depth))
+
+    def stand_ins(self, block: Block, at: np.ndarray) -> tuple[np.ndarray, np.ndarray | slice]:
+        """Which of the suffixes `at` need sorting, and each suffix's equal among those."""
+        return at, slice(None)
 
     def records(self, block: Block, at: np.ndarray) -> Columns:
         """What is needed to compare the suffixes that start `at` these places."""
         symbols = block.symbols(self.level)
-        return [symbols[step:].take(at) for step in range(self.depth)]
+        return [symbols[step:].take(at) for step in self.steps]
 
     def ranks(self, records: Columns) -> np.ndarray:
         """The records' gapless ranks from 0, the same for equal prefixes."""
@@ -128,7 +145,7 @@ class TripleSort(DirectSort):
     depth: int = 3
 
     def suffixes(self, block: Block) -> np.ndarray:
-        is_wanted = block.room(self.level) >= self.depth
+        is_wanted = block.has_room(self.level, self.depth)
         is_wanted[::3] = False
         return np.flatnonzero(is_wanted)
 
@@ -139,6 +156,15 @@ class TripleSort(DirectSort):
         return _sample(values)
 
 
+@dataclass(frozen=True)
+class PairSort(DirectSort):
+    """Orders the suffixes at a level whose names each stand for the next symbol as well."""
+
+    @property
+    def steps(self) -> list[int]:
+        return [*range(0, self.depth - 2, 2), self.depth - 2]
+
+
 @dataclass(frozen=True)
 class MergeSort(DirectSort):
     """Orders all suffixes at a level, given the sample's ranks as the block's last string.
@@ -147,35 +173,64 @@ class MergeSort(DirectSort):
     positions, its first two symbols, and the last ones, which a rank may not reach.
     """
 
+    @property
+    def steps(self) -> list[int]:
+        return [0, 1, *range(3 * sample_depth(self.depth), self.depth)]
+
+    def stand_ins(self, block: Block, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Compare each suffix with the first that it meets in the sample at an equal rank.
+
+        The sample's order thus settles most ties, and only one of each goes through the merge.
+        """
+        symbols = block.symbols(self.level)
+        sampled = TripleSort(self.level, 3 * sample_depth(self.depth)).suffixes(block)
+        order, is_new = sort_rows([_unsample(block.names[-1], len(symbols)).take(sampled)])
+        by_rank, ties = sampled.astype(np.int32).take(order), np.flatnonzero(is_new)
+        back = np.zeros(len(symbols) + 2, dtype=np.int32)
+        back[by_rank] = by_rank - np.repeat(by_rank.take(ties), np.diff(ties, append=len(order)))
+        back = np.maximum(np.maximum(back[:-2], back[1:-1]), back[2:])
+        is_needed = block.has_room(self.level, self.depth)
+        later = np.flatnonzero(is_needed & (back > 0))
+        earlier = later - back.take(later)
+        is_equal = (earlier >= 0) & is_needed.take(earlier)
+        for step in self.steps:
+            is_equal &= symbols[step:].take(later) == symbols[step:].take(earlier, mode="clip")
+        later, earlier = later[is_equal], earlier[is_equal]
+        is_needed[later] = False
+        is_needed[earlier] = True
+        needed, place = np.flatnonzero(is_needed), np.empty(len(symbols), dtype=np.int32)
+        place[needed] = np.arange(len(needed), dtype=np.int32)
+        place[later] = place.take(earlier)
+        return needed, place.take(at)
+
     def records(self, block: Block, at: np.ndarray) -> Columns:
         symbols = block.symbols(self.level)
         ranks = _unsample(block.names[-1], len(symbols))
-        phase = (at.astype(np.uint32) % 3).astype(np.uint8)
-        steps = [0, 1, *range(3 * sample_depth(self.depth), self.depth)]
+        phase = np.tile(np.arange(3, dtype=np.uint8), len(symbols) // 3 + 1).take(at)
         near, far = ranks.take(at + (phase == 0)), ranks[1:].take(at + (phase != 1))
-        return [phase, near, far, *(symbols[step:].take(at) for step in steps)]
+        return [phase, near, far, *(symbols[step:].take(at) for step in self.steps)]
 
     def ranks(self, records: Columns) -> np.ndarray:
         """Merge the remainders two at a time, and count the smaller records of all three."""
         phase, near, far, *symbols = records
         members = [np.flatnonzero(phase == remainder) for remainder in range(3)]
-        n_smaller = np.zeros(len(phase), dtype=np.int64)
+        symbols = [[column.take(own) for column in symbols] for own in members]
+        n_smaller = [np.zeros(len(own), dtype=np.int32) for own in members]
         # The two remainders that meet in the sample after so many steps, and their ranks there.
         meetings = ((0, 1, near, 2, near), (1, 0, near, 1, far), (2, 2, far, 0, far))
         for steps, one, one_ranks, other, other_ranks in meetings:
-            both = np.concatenate([members[one], members[other]])
             ranks = np.concatenate([one_ranks.take(members[one]), other_ranks.take(members[other])])
-            head = [column.take(both) for column in symbols[:steps]]
-            tail = [column.take(both) for column in symbols[2 + steps :]]
-            order, is_new = sort_rows([*head, ranks, *tail])
-            tie_start = np.maximum.accumulate(np.arange(len(both)) * is_new)
-            is_one = order < len(members[one])
+            both = list(map(np.concatenate, zip(symbols[one], symbols[other])))
+            columns, n_ones = [*both[:steps], ranks, *both[2 + steps :]], len(members[one])
             # Each remainder is `one` once, and counts its own smaller records only then.
-            ones_before = (np.cumsum(is_one) - is_one).take(tie_start)
-            np.add.at(n_smaller, both.take(order), np.where(is_one, tie_start, ones_before))
-        is_taken = np.zeros(len(phase), dtype=bool)
-        is_taken[n_smaller] = True
-        return np.cumsum(is_taken, dtype=np.int32).take(n_smaller) - np.int64(1)
+            counts = _count_smaller(columns, n_ones)
+            n_smaller[one] += counts[:n_ones]
+            n_smaller[other] += counts[n_ones:]
+        is_taken, merged = np.zeros(len(phase), dtype=bool), np.empty(len(phase), dtype=np.int64)
+        for own, counts in zip(members, n_smaller):
+            merged[own] = counts
+        is_taken[merged] = True
+        return np.cumsum(is_taken, dtype=np.int32).take(merged) - np.int64(1)
 
 
 def sample_depth(depth: int) -> int:
@@ -189,6 +244,9 @@ def sorts_needed(depth: int, level: int = 0) -> list[DirectSort]:
         return [DirectSort(level, depth)]
     if sample_depth(depth) <= 2:
         return [TripleSort(level, 3 * sample_depth(depth)), MergeSort(level, depth)]
+    if level and sample_depth(depth) <= PAIRED_DEPTH:
+        pairs = PairSort(level + 1, sample_depth(depth))
+        return [TripleSort(level, 6), pairs, MergeSort(level, depth)]
     naming = [TripleSort(level)] if level else []
     return [*naming, *sorts_needed(sample_depth(depth), level + 1), MergeSort(level, depth)]
 
@@ -205,58 +263,78 @@ def repeated_ranges(
     block_size = piece_size(passages.sparkSession, n_bytes, block_size)
     block_size = max(block_size, -(-n_bytes // MAX_BUCKETS))
     n_blocks = max(-(-n_bytes // block_size), 1)
-    alike = ["likeness", "position"]
-    ordered = passages.repartitionByRange(n_blocks, *alike).sortWithinPartitions(alike)
-    blocks = scratch.replace(_as_blocks(ordered, block_size * 3 // 2))
-    *inner, outermost = sorts_needed(depth)
-    for sort in inner:
+    task_size = piece_size(passages.sparkSession, n_bytes, BLOCKS_PER_TASK * block_size)
+    sorts = sorts_needed(depth)
+    blocks = scratch.replace(_as_blocks(passages, n_bytes // task_size or 1, block_size, sorts[0]))
+    for sort, following in pairwise(sorts):
         n_buckets = int(np.ceil(n_blocks * (2 / 3) ** (sort.level + isinstance(sort, TripleSort))))
-        blocks = _with_ranks(blocks, sort, n_buckets, block_size, scratch)
-    return _later_occurrences(blocks, outermost, n_blocks, block_size)
+        blocks = _with_ranks(blocks, sort, following, n_buckets, block_size, scratch)
+    return _later_occurrences(blocks, sorts[-1], n_blocks, block_size)
 
 
 def sort_rows(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
-    """The order of rows of unsigned numbers, and which rows then differ from the one before.
+    """The stable order of rows of unsigned numbers, and which then differ from the one before.
 
     The leading bits nearly always decide, so only ties that differ later are sorted again.
     """
     n_rows = len(columns[0])
     index_bits = n_rows.bit_length()
-    spare_bits = 64 - index_bits
-    words = _bit_words(columns, spare_bits)
+    keys, rest = _leading_bits(columns, 64 - index_bits)
     # Sorting numbers that end in their own index is much faster than sorting indices.
-    keys = next(words) << index_bits | np.arange(n_rows, dtype=np.uint64)
+    order, is_new = np.arange(n_rows), np.ones(n_rows, dtype=bool)
+    keys <<= index_bits
+    keys |= order.view(np.uint64)
     keys.sort()
-    order, is_new = (keys & (2**index_bits - 1)).view(np.int64), np.ones(n_rows, dtype=bool)
+    np.bitwise_and(keys.view(np.int64), 2**index_bits - 1, out=order)
     keys >>= index_bits
-    is_new[1:] = keys[1:] != keys[:-1]
-    for word in words:
-        keys = word.take(order)
-        undecided = np.flatnonzero(~is_new[1:] & (keys[1:] != keys[:-1]))
-        if len(undecided):
-            edges = np.flatnonzero(np.append(is_new, True))
-            ties = edges.searchsorted(undecided, "right") - 1
-            ties = ties[run_starts(ties)]
-            lengths = edges[ties + 1] - edges[ties]
-            at = expand_ranges(edges[ties], lengths)
-            keys = np.repeat(ties.astype(np.uint64), lengths) << spare_bits | keys.take(at)
-            moved = keys.argsort()
-            order[at] = order.take(at.take(moved))
-            is_new[at[run_starts(keys.take(moved))]] = True
+    np.not_equal(keys[1:], keys[:-1], out=is_new[1:])
+    if rest and len(at := _undecided(rest, order, is_new)):
+        rows, ties = order.take(at), np.cumsum(is_new.take(at), dtype=np.uint32)
+        moved, is_new[at] = sort_rows([ties, *(column.take(rows) for column in rest)])
+        order[at] = rows.take(moved)
     return order, is_new
 
 
-def _bit_words(columns: Columns, word_bits: int) -> Iterator[np.ndarray]:
-    """The columns' significant bits in a row, `word_bits` at a time."""
-    word, free = np.uint64(0), word_bits
-    for column in columns:
+def _leading_bits(columns: Columns, n_bits: int) -> tuple[np.ndarray, Columns]:
+    """The first `n_bits` of the columns' significant bits in a row, and the columns of the rest."""
+    word = np.zeros(len(columns[0]), dtype=np.uint64)
+    for done, column in enumerate(columns, 1):
         width = int(column.max(initial=0)).bit_length()
-        while width > free:
-            width -= free
-            yield word << free | column >> width
-            word, free, column = np.uint64(0), word_bits, column & (2**width - 1)
-        word, free = word << width | column, free - width
-    yield word
+        word <<= min(width, n_bits)
+        if width > n_bits:
+            word |= column >> (width - n_bits)
+            return word, [column & (2 ** (width - n_bits) - 1), *columns[done:]]
+        word |= column
+        n_bits -= width
+    return word, []
+
+
+def _undecided(columns: Columns, order: np.ndarray, is_new: np.ndarray) -> np.ndarray:
+    """The places in the order of those ties whose rows differ in further columns."""
+    at = np.flatnonzero(~(is_new & np.append(is_new[1:], True)))
+    rows, is_first = order.take(at), is_new.take(at)
+    differs = np.zeros(len(at), dtype=bool)
+    for column in columns:
+        values = column.take(rows)
+        differs[1:] |= values[1:] != values[:-1]
+    ties, is_open = np.cumsum(is_first), np.zeros(len(at) + 1, dtype=bool)
+    is_open[ties.compress(differs & ~is_first)] = True
+    return at.compress(is_open.take(ties))
+
+
+def _count_smaller(columns: Columns, n_ones: int) -> np.ndarray:
+    """How many rows are smaller: of all for the first `n_ones` rows, of those for the others."""
+    order, is_new = sort_rows(columns)
+    is_one = order < n_ones
+    before = np.arange(len(order), dtype=np.int32)
+    ones_before = np.cumsum(is_one, dtype=np.int32)
+    ones_before -= is_one
+    tied = np.flatnonzero(~is_new)
+    firsts = np.maximum.accumulate((tied - 1) * is_new.take(tied - 1))
+    before[tied], ones_before[tied] = firsts, ones_before.take(firsts)
+    counts = np.empty_like(before)
+    counts[order] = ones_before + (before - ones_before) * is_one
+    return counts
 
 
 def _sample(values: np.ndarray) -> np.ndarray:
@@ -271,8 +349,8 @@ def _unsample(sampled: np.ndarray, length: int) -> np.ndarray:
     return values
 
 
-def _as_blocks(passages: DataFrame, largest: int) -> DataFrame:
-    """Each partition's passages as a block, or as several if they have over `largest` bytes."""
+def _as_blocks(passages: DataFrame, n_tasks: int, block_size: int, first: DirectSort) -> DataFrame:
+    """Like passages together, in blocks of about `block_size` bytes, ready for the `first` sort."""
 
     def fill(batches: Batches) -> Batches:
         filled = 0
@@ -280,16 +358,26 @@ def _as_blocks(passages: DataFrame, largest: int) -> DataFrame:
         def block_number(row: dict) -> int:
             nonlocal filled
             filled += len(row["text"])
-            return (filled // largest << 32) + row["partition"]
+            return (filled // block_size << 32) + row["partition"]
 
         rows = (row for batch in batches for row in batch.to_pylist())
         for number, members in groupby(rows, block_number):
             origins, positions, texts = zip(*map(itemgetter("origin", "position", "text"), members))
             places = np.array([origins, positions, list(map(len, texts))])
-            text = np.frombuffer(b"".join(texts), np.uint8)
-            yield from Block(MAX_BUCKETS + number, *places, text).as_parcel().to_batches()
+            block = Block(MAX_BUCKETS + number, *places, np.frombuffer(b"".join(texts), np.uint8))
+            yield from _with_drawn(block, first, block_size).to_batches()
+
+    alike = ["likeness", "position"]
+    ordered = passages.repartitionByRange(n_tasks, *alike).sortWithinPartitions(alike)
+    return ordered.withColumn("partition", F.spark_partition_id()).mapInArrow(fill, BLOCKS)
 
-    return passages.withColumn("partition", F.spark_partition_id()).mapInArrow(fill, PARCELS)
+
+def _with_drawn(block: Block, sort: DirectSort, bucket_size: int) -> pa.Table:
+    """The block as a row of `BLOCKS`. Drawing now saves the sort a pass over all blocks."""
+    at, random = sort.suffixes(block), np.random.default_rng(block.address)
+    count = random.binomial(len(at), min(SAMPLED_PER_BUCKET / bucket_size, 1))
+    drawn = pack(sort.records(block, random.choice(at, count))) if count else None
+    return block.as_parcel().append_column("drawn", pa.array([drawn], pa.binary()))
 
 
 def _blocks(batches: Batches) -> Iterator[Block]:
@@ -302,34 +390,29 @@ class _Router:
     """Deals the distinct records of a block to buckets of consecutive ranks."""
 
     def __init__(self, blocks: DataFrame, sort: DirectSort, n_buckets: int, bucket_size: int):
-        def draw(batches: Batches) -> Batches:
-            for block in _blocks(batches):
-                at, random = sort.suffixes(block), np.random.default_rng(block.address)
-                count = random.binomial(len(at), min(SAMPLED_PER_BUCKET / bucket_size, 1))
-                records = sort.records(block, random.choice(at, count))
-                yield from wrap_records(records, np.zeros(count, dtype=int), SELF).to_batches()
-
         self._sort, splitters = sort, []
-        if n_buckets > 1 and len(drawn := blocks.mapInArrow(draw, PARCELS).toArrow()):
-            sample, _ = unwrap_records(drawn)
+        if n_buckets > 1 and (drawn := blocks.select("drawn").dropna().collect()):
+            sample = list(map(np.concatenate, zip(*(unpack(row.drawn) for row in drawn))))
             order = sort.ranks(sample).argsort()
             chosen = order[np.arange(1, n_buckets) * len(order) // n_buckets]
             splitters = [column[chosen] for column in sample]
         self._splitters = blocks.sparkSession.sparkContext.broadcast(splitters)
 
-    def route(self, records: Columns) -> tuple[Columns, np.ndarray, np.ndarray]:
-        """The distinct records in order, their buckets, and each record's place among them."""
-        count = len(records[0])
+    def route(self, block: Block, at: np.ndarray) -> tuple[Columns, np.ndarray, np.ndarray]:
+        """The suffixes' distinct records in order, their buckets, and each suffix's place there."""
+        needed, stand_in = self._sort.stand_ins(block, at)
+        records, count = self._sort.records(block, needed), len(needed)
         if self._splitters.value:
             records = [np.concatenate(pair) for pair in zip(records, self._splitters.value)]
         ranks, splitter_ranks = np.split(self._sort.ranks(records), [count])
-        example = np.full(len(records[0]), -1)
-        example[ranks] = np.arange(count)
+        example = np.full(len(records[0]), -1, dtype=np.int32)
+        example[ranks] = np.arange(count, dtype=np.int32)
         own = np.flatnonzero(example >= 0)
         places = (np.cumsum(example >= 0, dtype=np.uint32) - 1).take(ranks)
-        example = example[own]
+        example = example.take(own).astype(np.int64)
         distinct = [column.take(example) for column in records]
-        return distinct, splitter_ranks.searchsorted(own), places
+        sizes = np.diff(own.searchsorted(splitter_ranks, "right"), prepend=0, append=len(own))
+        return distinct, np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), places[stand_in]
 
 
 def _ask_buckets(requests: DataFrame, answer) -> DataFrame:
@@ -352,7 +435,12 @@ def _open_replies(parcels: pa.Table, kind: type) -> tuple[bytes, np.ndarray]:
 
 
 def _with_ranks(
-    blocks: DataFrame, sort: DirectSort, n_buckets: int, bucket_size: int, scratch: Scratch
+    blocks: DataFrame,
+    sort: DirectSort,
+    following: DirectSort,
+    n_buckets: int,
+    bucket_size: int,
+    scratch: Scratch,
 ) -> DataFrame:
     """The stored blocks with one more string: names that order the sort's suffixes across all."""
     router = _Router(blocks, sort, n_buckets, bucket_size)
@@ -362,7 +450,7 @@ def _with_ranks(
     def send(batches: Batches) -> Batches:
         for block in _blocks(batches):
             at = sort.suffixes(block)
-            distinct, buckets, place_of = router.route(sort.records(block, at))
+            distinct, buckets, place_of = router.route(block, at)
             yield from wrap_records(distinct, buckets, block.address).to_batches()
             places = np.zeros(len(block.symbols(sort.level)), dtype=np.uint32)
             places[at], kept = place_of, sort.still_needed(block)
@@ -379,13 +467,14 @@ def _with_ranks(
         own, names = _open_replies(parcels, name_type)
         block = Block.unpack(parcels["to"][0].as_py(), own)
         *kept, places = block.names
-        return block._replace(names=(*kept, np.pad(names, (0, 1)).take(places))).as_parcel()
+        named = block._replace(names=(*kept, np.pad(names, (0, 1)).take(places)))
+        return _with_drawn(named, following, bucket_size)
 
     replies = _ask_buckets(blocks.mapInArrow(send, PARCELS), name)
-    if isinstance(sort, MergeSort):
+    if not isinstance(sort, TripleSort):
         # Its requests are the largest data of all, so they go before the new blocks are made.
         replies = scratch.replace(replies)
-    return scratch.replace(by_address(replies).applyInArrow(receive, PARCELS))
+    return scratch.replace(by_address(replies).applyInArrow(receive, BLOCKS))
 
 
 def _later_occurrences(
@@ -397,7 +486,7 @@ def _later_occurrences(
     def send(batches: Batches) -> Batches:
         for block in _blocks(batches):
             at = sort.suffixes(block)
-            distinct, buckets, places = router.route(sort.records(block, at))
+            distinct, buckets, places = router.route(block, at)
             positions = expand_ranges(block.positions, block.lengths).take(at)
             earliest = _earliest(places, positions, len(buckets))
             repeats = positions[positions > earliest.take(places)]

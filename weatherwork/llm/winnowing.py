@@ -31,6 +31,7 @@ from weatherwork.llm.parcels import (
     unwrap_records,
     wrap_records,
 )
+from weatherwork.llm.suffix_sort import sort_rows
 
 # The anchors of so many bytes of text are sent together, and counted by one task.
 BUCKET_BYTES = 2**23
@@ -109,20 +110,25 @@ def _anchors(texts: pa.RecordBatch, depth: int, hasher: SpanHasher) -> Columns:
 def _address(anchors: Columns, n_buckets: int) -> pa.Table:
     """Send one of each hash to its bucket. Further ones are known to be shared, and go anywhere."""
     hashes, *places, recurs = anchors
-    distinct, inverse, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    example = np.empty(len(distinct), dtype=np.int64)
-    example[inverse] = np.arange(len(hashes))
+    example, is_shared = _compare_hashes(hashes)
     buckets = np.arange(len(hashes)) * n_buckets // max(len(hashes), 1)
-    buckets[example] = distinct % n_buckets
+    buckets[example] = hashes.take(example) % n_buckets
     order = buckets.astype(np.min_scalar_type(n_buckets)).argsort(kind="stable")
-    records = [column.take(order) for column in (hashes, *places, recurs | (counts[inverse] > 1))]
+    records = [column.take(order) for column in (hashes, *places, recurs | is_shared)]
     return wrap_records(records, buckets[order], 0)
 
 
+def _compare_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct hash first occurs, and which hashes occur more than once."""
+    order, is_new = sort_rows([hashes])
+    again, is_shared = np.flatnonzero(~is_new), np.zeros(len(hashes), dtype=bool)
+    is_shared[order.take(again)] = is_shared[order.take(again - 1)] = True
+    return order.compress(is_new), is_shared
+
+
 def _shared_anchors(parcels: pa.Table) -> pa.Table:
     (hashes, origins, starts, lengths, is_shared), _ = unwrap_records(parcels)
-    _, inverse, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    shared = np.flatnonzero(is_shared | (counts[inverse] > 1))
+    shared = np.flatnonzero(is_shared | _compare_hashes(hashes)[1])
     likeness = hashes.astype(np.int32)
     columns = {"origin": origins, "start": starts, "count": lengths, "likeness": likeness}
     return pa.table({name: column[shared] for name, column in columns.items()})
